@@ -45,7 +45,7 @@ def freeze(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def freeze_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def freeze_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`freeze`, and compute aggregates of the rows in the same pass."""
     observation = Observation()
     frozen = freeze(rows.observe(observation, *[metric.alias(name) for name, metric in metrics.items()]))

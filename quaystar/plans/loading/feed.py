@@ -47,10 +47,8 @@ def vessel_size() -> Column:
     return draw_between(*VESSEL_SIZE_RANGE, 1, "tamanho", *match_key(D_VESSEL).values())
 
 
-def unseen_members(voyages: DataFrame, link: Link, stored: DataFrame, floor: int | None = None) -> DataFrame:
-    """The members that feed voyages name and ``stored`` lacks, numbered in order of first use."""
-    mentions = project(voyages, "record_no", **MEMBER_FIELDS[link])
-    members = unseen_by_key(mentions, stored, link.parent, ["record_no"], floor)
+def complete_members(members: DataFrame, link: Link) -> DataFrame:
+    """Add or clean the attributes that cannot be taken from the feed as they are."""
     if link is VESSEL:
         return members.withColumns({"tamanho": vessel_size(), "nomeempresa": F.lit(UNKNOWN_COMPANY)})
     if link is SKIPPER:
@@ -58,9 +56,23 @@ def unseen_members(voyages: DataFrame, link: Link, stored: DataFrame, floor: int
     return members
 
 
+def unseen_members(voyages: DataFrame, link: Link, star: Tables, rules: Rules) -> DataFrame:
+    """The members that feed voyages name and the star lacks, numbered in order of first use."""
+    mentions = project(voyages, "record_no", **MEMBER_FIELDS[link])
+    unseen = unseen_by_key(mentions, star(link.parent), link.parent, ["record_no"], rules.key_floor)
+    return complete_members(unseen, link)
+
+
+def planned_members(records: DataFrame, star: Tables, rules: Rules = DEFAULT_RULES) -> dict[Link, DataFrame]:
+    """The vessels, skippers and origins that loading these records would add, without adding them."""
+    voyages = stage(new_voyages(records, star(FACT)), "feed-voyages").rows
+    steps = [partial(unseen_members, voyages, link, star, rules) for link in MEMBER_LINKS]
+    return dict(zip(MEMBER_LINKS, concurrently(records.sparkSession, *steps), strict=True))
+
+
 def add_members(change: StarChange, voyages: DataFrame, link: Link, rules: Rules) -> Written:
     dimension = link.parent
-    members = unseen_members(voyages, link, change.table(dimension), rules.key_floor)
+    members = unseen_members(voyages, link, change.table, rules)
     written = change.add_members(dimension, members, first=F.min(dimension.key), last=F.max(dimension.key))
     if written.count:
         note_minted(change, dimension, **written.metrics)

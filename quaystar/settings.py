@@ -11,6 +11,10 @@ from quaystar.model.operational import HOME_PORT
 from quaystar.sources.jdbc import Database
 
 
+class MissingSetting(ValueError):
+    """A job needs a location that the settings do not give."""
+
+
 def _setting(purpose: str, default: Any = None, parse: Callable[[str], Any] = str) -> Any:
     return field(default=default, metadata={"purpose": purpose, "parse": parse})
 
@@ -42,6 +46,7 @@ class Settings(Rules):
     enrichment_feed: str | None = _setting("enrichment feed, in the same forms")
     landing: str | None = _setting("folder with voyage/ and enrichment/ folders of CSV files")
     inbox: str | None = _setting("folder with one folder per table that streaming jobs watch")
+    follow: bool = _setting("keep watching the inbox instead of stopping when it is drained", False, _switch)
     warehouse: str | None = _setting("folder of the warehouse")
     output: str | None = _setting("folder for the tables that reports and other jobs keep")
 

@@ -12,7 +12,7 @@ from quaystar.jobs import Place
 from quaystar.model.feeds import FILE_ARCHIVE, FILE_KINDS
 from quaystar.model.spec import Feed, Table, Tables
 from quaystar.model.star import FACT, STAR_TABLES
-from quaystar.settings import Settings
+from quaystar.settings import MissingSetting, Settings
 from quaystar.sources.archive import unpack
 from quaystar.sources.csv_files import read_csv_feed
 from quaystar.sources.export import exported_star, import_export
@@ -43,7 +43,7 @@ class Site:
         """A feed's unparsed records. A missing feed is an error."""
         path = getattr(self.settings, feed.name) or table_path(self._folder(feed.name), feed)
         if path.rstrip("/").endswith(".parquet"):
-            return read_parquet(self.spark, require(self.spark, path), feed)
+            return read_parquet(self.spark, path, feed)
         return read_csv_feed(self.spark, path, feed)
 
     def landing(self, *feeds: Feed) -> list[str]:
@@ -102,7 +102,7 @@ class Site:
     def _folder(self, setting: str) -> str:
         folder = getattr(self.settings, setting) or self.settings.data
         if not folder:
-            raise ValueError(f"this job needs the setting {setting!r} or 'data'")
+            raise MissingSetting(f"this job needs the setting {setting!r} or 'data'")
         return folder
 
     def _exists(self, path: str) -> bool:

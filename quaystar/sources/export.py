@@ -18,6 +18,9 @@ from quaystar.sources.files import require
 from quaystar.sources.parquet import folder_tables, table_path
 from quaystar.sources.warehouse import StarChange
 
+# The operational table in which an export keeps the members of each dimension.
+MEMBER_SOURCES = {D_VESSEL: VESSELS, D_SKIPPER: SKIPPERS, D_LOCATION: PORTS}
+
 _LINK_TO = {link.parent: link for link in MEMBER_LINKS}
 
 

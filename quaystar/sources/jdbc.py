@@ -34,6 +34,7 @@ class Dialect:
     limited_text: str
     timestamp: str
     same_text: str
+    count: str = "COUNT(*)"
 
 
 DIALECTS = {
@@ -50,6 +51,7 @@ DIALECTS = {
         limited_text="NVARCHAR({utf16_units})",
         timestamp="DATETIME2(6)",
         same_text="({column} + N'.') COLLATE Latin1_General_BIN2 = N'{text}.'",
+        count="COUNT_BIG(*)",
     ),
     # Spark binds a null string as a CLOB, which Derby refuses for a VARCHAR column.
     "derby": Dialect(
@@ -105,10 +107,15 @@ class Database:
         rows = spark.read.jdbc(self.url, f"({sql}) fetched", predicates=pieces, properties=self._options())
         return rows.toDF(*[column.lower() for column in rows.columns])
 
-    def read_table(self, spark: SparkSession, table: Table, rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
-        """A whole table with its declared types, read in parallel by ranges of its first column."""
-        pieces = self.pieces(spark, table.name, next(iter(table.columns)), rows_per_piece)
-        return conform(spark.read.jdbc(self.url, table.name, predicates=pieces, properties=self._options()), table)
+    def read_table(self, spark: SparkSession, table: Table, split_on: str | None = None) -> DataFrame:
+        """A whole table with its declared types, read in parallel by ranges of a column, by default the first."""
+        pieces = self.pieces(spark, table.name, split_on or next(iter(table.columns)))
+        rows = spark.read.jdbc(self.url, table.name, predicates=pieces, properties=self._options())
+        return conform(rows.toDF(*[column.lower() for column in rows.columns]), table)
+
+    def count(self, spark: SparkSession, table: str) -> int:
+        (rows,) = self._integers(spark, f"SELECT {self.dialect.count} FROM {table}")
+        return rows
 
     def pieces(self, spark: SparkSession, table: str, key: str, rows_per_piece: int = ROWS_PER_PIECE) -> list[str]:
         """Conditions on an integer column that split a table into parts of similar size; each row meets one.
@@ -116,10 +123,9 @@ class Database:
         Ranges of equal width would put nearly everything into one part as soon as a few ids lie far off,
         so the cuts follow a small histogram that the database computes.
         """
-        count = "SUM(CAST(1 AS DECIMAL(20, 0)))"
-        summary = f"MIN({key}) AS lowest, MAX({key}) AS highest, {count} AS total"
-        low, high, total = self.read_query(spark, f"SELECT {summary} FROM {table}").first()
-        wanted = min(MAX_CONNECTIONS, spark.sparkContext.defaultParallelism, int(total or 0) // rows_per_piece)
+        summary = f"MIN({key}) AS lowest, MAX({key}) AS highest, {self.dialect.count} AS total"
+        low, high, total = self._integers(spark, f"SELECT {summary} FROM {table}")
+        wanted = min(MAX_CONNECTIONS, spark.sparkContext.defaultParallelism, total // rows_per_piece)
         if wanted < 2 or low == high:
             return ["1 = 1"]
         width = (high - low) // _HISTOGRAM_BARS + 1
@@ -162,6 +168,13 @@ class Database:
         with self._connection(spark) as connection:
             return connection.createStatement().executeLargeUpdate(statement)
 
+    def _integers(self, spark: SparkSession, sql: str) -> list[int]:
+        """The one row of a query of integer aggregates, with null as 0."""
+        with self._connection(spark) as connection:
+            result = connection.createStatement().executeQuery(sql)
+            result.next()
+            return [result.getLong(place + 1) for place in range(result.getMetaData().getColumnCount())]
+
     def _column_type(self, table: Table, column: str) -> str:
         if limit := table.max_length(column):
             return self.dialect.limited_text.format(code_points=limit, utf16_units=2 * limit)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quaystar.model.spec import Table, Tables
+from quaystar.sources.files import require
 
 
 def table_path(folder: str, table: Table) -> str:
@@ -11,7 +12,7 @@ def table_path(folder: str, table: Table) -> str:
 
 def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read with the declared schema, which needs no pass over the footers and fails on a type drift."""
-    return spark.read.schema(table.schema).parquet(path)
+    return spark.read.schema(table.schema).parquet(require(spark, path))
 
 
 def folder_tables(spark: SparkSession, folder: str) -> Tables:

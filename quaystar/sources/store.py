@@ -112,10 +112,13 @@ class TableStore(Snapshot):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._files = FileSystem(spark, root)
-        root = self._files.qualified(root)
-        latest = self._files.last_match(f"{root}/_versions/*.json")
-        empty = {"version": 0, "tables": {}, "notes": {}}
-        super().__init__(spark, root, json.loads(self._files.read_text(latest)) if latest else empty)
+        super().__init__(spark, self._files.qualified(root), {"version": 0, "tables": {}, "notes": {}})
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Move on to whatever other jobs have published since the store was opened."""
+        if latest := self._files.last_match(f"{self.root}/_versions/*.json"):
+            self._manifest = json.loads(self._files.read_text(latest))
 
     @contextmanager
     def change(self) -> Iterator[Change]:
