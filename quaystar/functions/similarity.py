@@ -1,0 +1,16 @@
+"""Finding similar names through equal keys, so that they can be grouped or joined instead of compared."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def one_edit_keys(name: str) -> Column:
+    """Generates keys ``head``, ``tail`` that two different names share exactly if they are one edit apart.
+
+    A key is the name around one gap: in place of a character, or between two. Names that differ by a replaced
+    character share a gap of the first kind; a deleted character matches one of each kind.
+    """
+    replaced = f"struct(left({name}, at - 1) AS head, substring({name}, at + 1) AS tail)"
+    inserted = f"struct(left({name}, -at) AS head, substring({name}, 1 - at) AS tail)"
+    gaps = f"sequence(-length({name}), length({name}))"
+    return F.expr(f"inline(transform({gaps}, at -> if(at > 0, {replaced}, {inserted})))")
