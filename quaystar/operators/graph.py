@@ -67,7 +67,7 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame, block_ed
 def _local_leaders(seed: int, max_edges: int) -> Callable[[Iterator], Iterator]:
     """The task side of :func:`connected_components`: each node with its leader in each block that has it."""
 
-    def contract(batches: list):
+    def merge_block(batches: list):
         ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(batches).columns])
         scrambled = ends.astype(np.uint64) + np.uint64(seed * 0x9E3779B9)
         for _ in range(2):
@@ -89,10 +89,10 @@ def _local_leaders(seed: int, max_edges: int) -> Callable[[Iterator], Iterator]:
             held.append(batch)
             size += batch.num_rows
             if size >= max_edges:
-                yield contract(held)
+                yield merge_block(held)
                 held, size = [], 0
         if size:
-            yield contract(held)
+            yield merge_block(held)
 
     return in_chunks
 
@@ -129,7 +129,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, block_edges: int = BLOCK_
     ends = edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, outgoing, incoming)")
     degrees = aggregate(ends, "node", outgoing=F.sum("outgoing"), incoming=F.sum("incoming"))
     share = F.col("weight") / F.col("outgoing") * damping
-    flows = project(lookup(edges, project(degrees, "outgoing", source="node"), ["source"]), "source", "target", weight=share)
+    weighed = lookup(edges, project(degrees, "outgoing", source="node"), ["source"])
+    flows = project(weighed, "source", "target", weight=share)
     settled = _fixed_point(project(degrees, "node", base=F.lit(1.0)), flows, _Spread(mul, np.add, F.sum), block_edges)
     score = F.col("value") / settled.agg(F.sum("value")).scalar()
     return degrees.join(project(settled, "node", score=score), "node")

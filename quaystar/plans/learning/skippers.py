@@ -105,7 +105,8 @@ def _pairs(people: DataFrame, profiles: DataFrame) -> DataFrame:
 def _with_evidence(pairs: DataFrame, age_offset: float | None, sightings: DataFrame, voyages: DataFrame) -> DataFrame:
     """Grade each pair's agreement, and pick the profile's skipper who has sailed the person's vessels most."""
     # The shared voyages are the labels, so they must not count as evidence too.
-    postings = aggregate(new_rows(voyages, sightings.select("idviagem").distinct(), "idviagem"), "profile", "vessel", "idcondutor", voyages=F.count("*"))
+    unshared = new_rows(voyages, sightings.select("idviagem").distinct(), "idviagem")
+    postings = aggregate(unshared, "profile", "vessel", "idcondutor", voyages=F.count("*"))
     regulars = keep_last(postings, ["profile", "vessel"], ["voyages", "idcondutor"])
     pair = [*PERSON, "profile"]
     sailed = pairs.select(*pair).join(sightings.select(*PERSON, "vessel").distinct(), list(PERSON))
@@ -113,10 +114,11 @@ def _with_evidence(pairs: DataFrame, age_offset: float | None, sightings: DataFr
     # Operational ages were taken on one unknown day; the feed's are those on the day of the voyage.
     aged = F.col("years") - F.coalesce(F.lit(age_offset), "years")
     years_off = F.abs(F.col("idade").cast("double") - F.col("source_age") - aged)
+    age_gap = F.when(F.col("source_age") <= 0, 2).when(years_off <= 1.25, 0).when(years_off <= 3, 1).otherwise(3)
     return pairs.join(shared.select(*pair, "idcondutor"), pair, "left").withColumns(
         {
             "name_edits": F.expr("int(nome <> source_name)"),
-            "age_gap": F.when(F.expr("source_age <= 0"), 2).when(years_off <= 1.25, 0).when(years_off <= 3, 1).otherwise(3),
+            "age_gap": age_gap,
             "certification_gap": F.expr(
                 "CASE WHEN '' IN (certificacao, source_certification) THEN 1"
                 " WHEN certificacao = source_certification THEN 0 ELSE 2 END"
@@ -155,7 +157,8 @@ def link_skippers(records: DataFrame, source: Tables) -> tuple[DataFrame, dict[s
     voyages = follow(source(VOYAGES), SAILED_BY, {SKIPPERS: skippers}.get, "idcondutor", "profile")
     voyages = follow(voyages, SAILED_IN, source, how="left", vessel=_tidy("nomebarco"))
     people = stage(_people(sightings, voyages), "feed-skippers").rows
-    offset = F.expr("avg(if(role = 'train' AND profile = true_profile AND source_age > 0, years - idade + source_age, NULL))")
+    is_example = F.expr("role = 'train' AND profile = true_profile AND source_age > 0")
+    offset = F.avg(F.when(is_example, F.expr("years - idade + source_age")))
     pairs = stage(_pairs(people, skippers.where("idcondutor = profile").drop("idcondutor")), "pairs", offset=offset)
     graded = stage(_with_evidence(pairs.rows, pairs.metrics["offset"], sightings, voyages), "graded-pairs").rows
     weights = learn_weights(graded)

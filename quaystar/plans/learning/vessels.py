@@ -71,7 +71,8 @@ def impute_vessel_size(spark: SparkSession, place: Place) -> DataFrame:
         imputed=F.isnull("log_size"),
     )
     with site.output("impute_vessel_size").change() as change:
-        return keep_predictions(change, predictions, F.expr("if(imputed, NULL, tamanhobarco)"), "predicted_size", middle)
+        known_size = F.expr("if(imputed, NULL, tamanhobarco)")
+        return keep_predictions(change, predictions, known_size, "predicted_size", middle)
 
 
 def _on_line(line: str) -> Column:

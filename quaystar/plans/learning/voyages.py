@@ -125,4 +125,5 @@ def fee_anomalies(spark: SparkSession, place: Place) -> DataFrame:
     residual = F.col("receita_taxas_eur") - F.col("expected_eur")
     typical_error = fitted.agg(F.sqrt(F.avg(residual * residual))).first()[0] or 0.0
     limit = max(ANOMALY_ERRORS * typical_error, ANOMALY_FLOOR_EUR)
-    return fitted.withColumn("verdict", F.when(residual > limit, "high").when(residual < -limit, "low").otherwise("normal"))
+    verdict = F.when(residual > limit, "high").when(residual < -limit, "low").otherwise("normal")
+    return fitted.withColumn("verdict", verdict)

@@ -47,7 +47,7 @@ class Load:
 
 def single_row(spark: SparkSession, **values) -> DataFrame:
     """One row of constants, with whole numbers as bigint."""
-    typed = {name: F.lit(value).cast("bigint") if isinstance(value, int) else F.lit(value) for name, value in values.items()}
+    typed = {name: F.lit(v).cast("bigint") if isinstance(v, int) else F.lit(v) for name, v in values.items()}
     return spark.range(1, numPartitions=1).withColumns(typed).drop("id")
 
 

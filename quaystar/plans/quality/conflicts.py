@@ -82,4 +82,5 @@ def overlapping_voyages(spark: SparkSession, place: Place) -> DataFrame:
     site = Site(spark, place)
     sailed = completed_voyages(site.source, site.settings).where("datachegada > datapartida")
     counts = count_overlaps(sailed, VOYAGES.key, "datapartida", "datachegada", [SAILED_IN.column, SAILED_BY.column])
-    return counts.toDF(VOYAGES.key, "vessel_overlaps", "skipper_overlaps").where("vessel_overlaps + skipper_overlaps > 0")
+    overlaps = counts.toDF(VOYAGES.key, "vessel_overlaps", "skipper_overlaps")
+    return overlaps.where("vessel_overlaps + skipper_overlaps > 0")

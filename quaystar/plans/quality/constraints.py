@@ -87,11 +87,12 @@ def check_column_limits(spark: SparkSession, place: Place) -> DataFrame:
 
     def big_totals(totals: DataFrame, measure: str) -> DataFrame:
         found = totals.where(misfits(FACT, measure)).join(source(VOYAGES), VOYAGES.key)
-        return project(found, table_name=F.lit(VOYAGES.name), row_id=VOYAGES.key, column_name=F.lit(measure), found=measure)
+        where = {"table_name": F.lit(VOYAGES.name), "column_name": F.lit(measure)}
+        return project(found, **where, row_id=VOYAGES.key, found=measure)
 
     violations = [
         *map(long_texts, (VESSELS, COMPANIES, SKIPPERS, PORTS)),
         big_totals(fee_totals(source(FEES)), "receita_taxas_eur"),
         big_totals(container_totals(source(CONTAINERS)), "peso_total_contentores_kg"),
     ]
-    return project(union_all(violations), "table_name", "row_id", "column_name", found=F.col("found").cast("decimal(24,3)"))
+    return union_all(violations).select("table_name", "row_id", "column_name", F.col("found").cast("decimal(24,3)"))

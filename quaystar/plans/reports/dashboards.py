@@ -43,7 +43,8 @@ def refresh_dashboards(store: TableStore, star: Tables) -> None:
     def data_set(key: str, attribute: str | None) -> DataFrame:
         rows = totals.where(F.col("key_no") == keys.index(key))
         if attribute:
-            return _indicators(follow(rows.withColumnRenamed("key", key), links[key], star, how="left", label=attribute))
+            rows = rows.withColumnRenamed("key", key)
+            return _indicators(follow(rows, links[key], star, how="left", label=attribute))
         return _indicators(rows.withColumn("label", F.col("key").cast("string")))
 
     with store.change() as change:

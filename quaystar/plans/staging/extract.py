@@ -42,7 +42,7 @@ TOTALS = ("num_contentores", "peso_total_contentores_kg", "receita_taxas_eur")
 
 
 def is_completed(rules: Rules = DEFAULT_RULES) -> Column:
-    """Whether a voyage is finished. The exact comparison, which is the default, is pushed to the source."""
+    """Whether a voyage is finished. The exact comparison, which is the default, is pushed to a Parquet scan."""
     status = F.collate("status", rules.status_collation) if rules.status_collation else F.col("status")
     return status == COMPLETED
 

@@ -93,7 +93,8 @@ def fee_revenue(spark: SparkSession, place: Place) -> DataFrame:
 def left_join_children(spark: SparkSession, place: Place) -> DataFrame:
     """Each operational voyage with the rows and totals of both its containers and its fees, zero if none."""
     source = Site(spark, place).source
-    return extract.with_totals(source(VOYAGES), source).select(VOYAGES.key, "container_rows", "fee_rows", *extract.TOTALS)
+    voyages = extract.with_totals(source(VOYAGES), source)
+    return voyages.select(VOYAGES.key, "container_rows", "fee_rows", *extract.TOTALS)
 
 
 @job

@@ -82,7 +82,8 @@ def normalize_code(spark: SparkSession, place: Place) -> DataFrame:
 @job
 def encode_sea_state(spark: SparkSession, place: Place) -> DataFrame:
     """Every enrichment record's sea-state label and its code."""
-    return project(Site(spark, place).feed(ENRICHMENT_FEED), "record_no", "estado_mar", code=sea_state_code("estado_mar"))
+    records = Site(spark, place).feed(ENRICHMENT_FEED)
+    return project(records, "record_no", "estado_mar", code=sea_state_code("estado_mar"))
 
 
 @job

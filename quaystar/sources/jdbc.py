@@ -185,7 +185,8 @@ class Database:
         return {name: value for name, value in (("user", self.user), ("password", self.password)) if value}
 
     def _options(self) -> dict[str, str]:
-        reading = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
+        # A filter pushed to the database would compare text by its collation instead of exactly.
+        reading = {"fetchsize": "10000", "preferTimestampNTZ": "true", "pushDownPredicate": "false"}
         return {"driver": self.dialect.jdbc_class, **reading, **self._login()}
 
     @contextmanager

@@ -23,18 +23,20 @@ def run_sql(sql: str, folder: str | Path) -> tuple[list[tuple[str, str]], list[t
         return columns, result.fetchall()
 
 
+def sql_rows(sql: str, folder: str | Path) -> list[tuple]:
+    return run_sql(sql, folder)[1]
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """All rows as plain tuples, in a fixed order."""
     return in_order(tuple(row) for row in frame.collect())
 
 
 def in_order(rows) -> list[tuple]:
-    def place(row: tuple) -> list:
-        return [(value is None, value) for value in row if not isinstance(value, float)]
-
+    """Rows sorted by their exact columns, nulls last."""
     rows = list(rows)
     inexact = {index for row in rows for index, value in enumerate(row) if isinstance(value, float)}
-    return sorted(rows, key=lambda row: place([v for index, v in enumerate(row) if index not in inexact]))
+    return sorted(rows, key=lambda row: [(v is None, v) for index, v in enumerate(row) if index not in inexact])
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
