@@ -9,6 +9,7 @@ import sys
 from collections.abc import Mapping, Sequence
 from itertools import groupby
 
+from quaystar.execution import scratch_scope
 from quaystar.jobs import Job, all_jobs
 from quaystar.operators.integrity import IntegrityError
 from quaystar.operators.validation import RejectedInput
@@ -53,14 +54,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("quaystar").setLevel(logging.INFO)
     settings = Settings.from_env(**{key: value for key, value in options.items() if value is not None})
     spark = build_session(f"quaystar {name}")
-    try:
-        result = jobs[name](spark, settings)
-    except (FileNotFoundError, IntegrityError, MissingSetting, RejectedInput) as error:
-        print(f"{name}: {error}", file=sys.stderr)
-        return 1
-    if path:
-        result.write.parquet(path)
-        result = spark.read.parquet(path)
-    if show:
-        result.show(show)
+    with scratch_scope(spark):
+        try:
+            result = jobs[name](spark, settings)
+        except (FileNotFoundError, IntegrityError, MissingSetting, RejectedInput) as error:
+            print(f"{name}: {error}", file=sys.stderr)
+            return 1
+        if path:
+            result.write.parquet(path)
+            result = spark.read.parquet(path)
+        if show:
+            result.show(show)
     return 0

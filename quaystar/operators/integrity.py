@@ -8,22 +8,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaystar.model.spec import Table, Tables
-from quaystar.operators.relational import aggregate, union_all
+from quaystar.operators.relational import aggregate, project, union_all
 
 
 class IntegrityError(RuntimeError):
     """Rows break a primary, mandatory or foreign key."""
 
 
+def _name(number: str, names: Iterable[str]) -> str:
+    """SQL for the name at a position. Rows cross shuffles with a small number and get their labels afterwards."""
+    return f"array({', '.join(map(repr, names))})[{number}]"
+
+
 def key_violations(keys: Mapping[str, DataFrame]) -> DataFrame:
     """Null and repeated values in named one-column sets of keys, with their ``occurrences``."""
-    values = union_all(
-        rows.toDF("key_value").selectExpr(f"'{name}' AS table_name", "key_value") for name, rows in keys.items()
-    )
-    return (
-        aggregate(values, "table_name", "key_value", occurrences=F.count("*"))
-        .where("key_value IS NULL OR occurrences > 1")
-        .selectExpr("*", "if(key_value IS NULL, 'null_key', 'duplicate_key') AS problem")
+    values = union_all(rows.toDF("key").selectExpr(f"{n} AS set_no", "key") for n, rows in enumerate(keys.values()))
+    return project(
+        aggregate(values, "set_no", "key", copies="count(*)").where("key IS NULL OR copies > 1"),
+        table_name=_name("set_no", keys),
+        key_value="key",
+        occurrences="copies",
+        problem="if(key IS NULL, 'null_key', 'duplicate_key')",
     )
 
 
@@ -41,23 +46,24 @@ def orphans(children: Mapping[Table, DataFrame], parents: Tables, nulls_too: boo
 
     Each child is scanned once for all its links, and counted per id before any join, so a hot id is one row.
     """
+    links = [(table, link) for table in children for link in table.links]
+    targets = list(dict.fromkeys(link.parent for _, link in links))
 
     def pointers(table: Table, rows: DataFrame) -> DataFrame:
-        stacked = ", ".join(f"'{link.column}', {link.column}, '{link.parent.name}'" for link in table.links)
-        return rows.selectExpr(
-            f"'{table.name}' AS table_name",
-            f"stack({len(table.links)}, {stacked}) AS (column_name, missing_id, parent_table)",
-        )
+        stacked = [f"{links.index((table, link))}, {targets.index(link.parent)}, {link.column}" for link in table.links]
+        return rows.selectExpr(f"stack({len(stacked)}, {', '.join(stacked)}) AS (link_no, parent_no, id)")
 
     used = union_all(pointers(table, rows) for table, rows in children.items())
-    if not nulls_too:
-        used = used.where("missing_id IS NOT NULL")
-    known = union_all(
-        parents(parent).selectExpr(f"'{parent.name}' AS parent_table", f"{parent.key} AS missing_id")
-        for parent in dict.fromkeys(link.parent for table in children for link in table.links)
+    counted = aggregate(used if nulls_too else used.where("id IS NOT NULL"), *used.columns, uses="count(*)")
+    known = union_all(parents(t).selectExpr(f"{n} AS parent_no", f"{t.key} AS id") for n, t in enumerate(targets))
+    return project(
+        counted.join(known, ["parent_no", "id"], "left_anti"),
+        table_name=_name("link_no", [table.name for table, _ in links]),
+        column_name=_name("link_no", [link.column for _, link in links]),
+        missing_id="id",
+        parent_table=_name("parent_no", [table.name for table in targets]),
+        orphan_rows="uses",
     )
-    counted = aggregate(used, *used.columns, orphan_rows=F.count("*"))
-    return counted.join(known, ["parent_table", "missing_id"], "left_anti").select(*counted.columns)
 
 
 def require_none(violations: DataFrame, what: str) -> None:

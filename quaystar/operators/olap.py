@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
+from itertools import product
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaystar.model.spec import Table, Tables
-from quaystar.operators.relational import aggregate, follow, named
+from quaystar.operators.relational import aggregate, follow, named, project
 
 
 def wide_view(fact: Table, star: Tables) -> DataFrame:
@@ -42,6 +43,27 @@ def cube(rows: DataFrame, dimensions: Sequence[str], **measures: Column) -> Data
     return totals.select("rolled_up", *dimensions, *measures)
 
 
+def distinct_cube(cells: DataFrame, dimensions: Sequence[str], member: str, fixed: Collection[str] = ()) -> DataFrame:
+    """The rows of :func:`cube` with the exact number of distinct ``members`` in each.
+
+    ``cells`` must already be reduced to one row per member and cell, which bounds a member's rows. They are
+    brought together once, so copying them to every subtotal and dropping repeats needs no further shuffle.
+    Along the ``fixed`` dimensions, where a member has only one value, the counts simply add up.
+    """
+    bits = {name: 1 << place for place, name in enumerate(reversed(dimensions))}
+
+    def to_subtotals(rows: DataFrame, along: Collection[str]) -> DataFrame:
+        subsets = [sum(chosen) for chosen in product(*[(0, bits[name]) for name in along])]
+        blanked = {name: F.expr(f"if(_subset & {bits[name]} = 0, {name}, NULL)") for name in along}
+        copies = rows.withColumn("_subset", F.explode(F.lit(subsets)))
+        return copies.withColumns({**blanked, "rolled_up": F.expr("rolled_up + _subset")}).drop("_subset")
+
+    together = project(cells, member, *dimensions, rolled_up="0").repartition(member)
+    memberships = to_subtotals(together, [name for name in dimensions if name not in fixed]).distinct()
+    counts = aggregate(memberships, "rolled_up", *dimensions, members=F.count(member))
+    return aggregate(to_subtotals(counts, fixed), "rolled_up", *dimensions, members="sum(members)")
+
+
 def dice(rows: DataFrame, members: Mapping[str, Collection], by: Sequence[str], **measures: Column) -> DataFrame:
     """Measures at the grain ``by``, over the rows that have one of the chosen members in each column."""
     for column, chosen in members.items():

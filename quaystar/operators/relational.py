@@ -14,26 +14,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quaystar.execution import stage
 from quaystar.model.spec import Link, Tables
 
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+_FEW_FILES = 16
 
 
 def named(columns: Mapping[str, Column | str]) -> list[Column]:
-    """Each column or column name under its key in the mapping."""
-    return [(F.col(value) if isinstance(value, str) else value).alias(name) for name, value in columns.items()]
+    """Each value, a column or a SQL expression such as a column's name, under its key in the mapping."""
+    return [
+        F.expr(f"{value} AS `{name}`") if isinstance(value, str) else value.alias(name)
+        for name, value in columns.items()
+    ]
 
 
-def project(rows: DataFrame, *kept: str, **columns: Column | str) -> DataFrame:
-    """Select the ``kept`` columns, followed by new ones given as ``name=expression or old name``."""
+def project(rows: DataFrame, /, *kept: str, **columns: Column | str) -> DataFrame:
+    """Select the ``kept`` columns, followed by new ones given as ``name=expression``."""
     return rows.select(*kept, *named(columns))
 
 
-def aggregate(rows: DataFrame, *by: Column | str, **aggregates: Column) -> DataFrame:
+def aggregate(rows: DataFrame, /, *by: Column | str, **aggregates: Column | str) -> DataFrame:
     """One row per value of ``by``, with aggregates given as ``name=expression``."""
     return rows.groupBy(*by).agg(*named(aggregates))
 
 
+def aggregate_with_distinct_ids(rows: DataFrame, by: str, ids: str, name: str, **sums: Column | str) -> DataFrame:
+    """Per value of ``by``, the exact number of distinct integer ``ids`` as ``name``, and additive aggregates.
+
+    Ids are gathered into 64-bit bitmaps, so neighbouring ids cross the first shuffle as one row. A group with
+    very many ids has many bitmaps, which spread over all tasks.
+    """
+    bitmap = f"bit_or(shiftleft(1L, int({ids} & 63)))"
+    runs = aggregate(rows, by, F.shiftright(ids, 6), _ids=bitmap, **sums)
+    return aggregate(runs, by, **{name: "sum(bit_count(_ids))"}, **{total: f"sum({total})" for total in sums})
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
@@ -57,15 +73,15 @@ def lookup(
 ) -> DataFrame:
     """Join many rows to a ``table`` that was just aggregated to one row per key.
 
-    Adaptive execution splits a hot key only if both sides of a join come straight from a shuffle, which
-    the output of an aggregate does not. Rebalancing the small side restores that, and shows Spark its
-    true size in time to broadcast it.
+    Adaptive execution splits a hot key only if both sides of a join come straight from a shuffle, and Spark
+    sees no need to shuffle an aggregate by its own key. So the table is joined on a computed copy of that key.
+    This costs nothing when the table is small enough to be broadcast.
     """
-    table = table.hint("rebalance")
+    table = table.withColumns({column: F.expr(f"greatest({column}, {column})") for column in on})
     if not nulls_match:
         return rows.join(table, list(on), how)
     twins = {column: f"_twin_{column}" for column in on}
-    same = [F.col(column).eqNullSafe(F.col(twin)) for column, twin in twins.items()]
+    same = F.expr(" AND ".join(f"{column} <=> {twin}" for column, twin in twins.items()))
     return rows.join(table.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
@@ -83,26 +99,41 @@ def new_rows(incoming: DataFrame, stored: DataFrame, *key: str) -> DataFrame:
     return incoming.join(stored.select(*key), list(key), "left_anti")
 
 
+def narrowed_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """A table to use in place of ``stored`` when only its rows with one of ``keys`` matter.
+
+    An anti-join cannot broadcast its left side, so checking a small batch against a huge table would shuffle
+    the table. A semi-join the other way round only scans it, provided the keys are few enough to broadcast;
+    staging them lets Spark check that. For a table of a few files, this is not worth the two writes.
+    """
+    if len(stored.inputFiles()) <= _FEW_FILES:
+        return stored
+    wanted = stage(keys.distinct(), "wanted-keys").rows
+    return stage(stored.join(wanted, keys.columns, "left_semi"), "wanted-rows").rows
+
+
 def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
     """For each key, the whole row that comes first in ``order``, plus any aggregates of all its rows."""
-    return _keep(F.min_by, rows, key, order, aggregates)
+    return _keep("min_by", rows, key, order, aggregates)
 
 
 def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
     """For each key, the whole row that comes last in ``order``, nulls included, plus any aggregates."""
-    return _keep(F.max_by, rows, key, order, aggregates)
+    return _keep("max_by", rows, key, order, aggregates)
 
 
-def _keep(pick, rows: DataFrame, key: Sequence[str], order: Sequence[str], aggregates) -> DataFrame:
+def _keep(
+    pick: str, rows: DataFrame, key: Sequence[str], order: Sequence[str], aggregates: Mapping[str, Column]
+) -> DataFrame:
     """An aggregate rather than a window, so that each task reduces a hot key to one row before the shuffle."""
     values = [field for field in rows.schema if field.name not in key]
-    names = [field.name for field in values]
     if len(order) == 1 and all(isinstance(field.dataType, _FIXED_WIDTH) for field in values):
         # Column by column, fixed-width values fit Spark's hash aggregate and need no sort.
-        return aggregate(rows, *key, **{name: pick(name, order[0]) for name in names}, **aggregates)
-    place = F.struct(*order) if len(order) > 1 else order[0]
-    picked = aggregate(rows, *key, _row=pick(F.struct(*names), place), **aggregates)
-    return picked.select(*key, "_row.*", *aggregates)
+        picks = {field.name: f"{pick}({field.name}, {order[0]})" for field in values}
+        return aggregate(rows, *key, **picks, **aggregates)
+    place = f"struct({', '.join(order)})" if len(order) > 1 else order[0]
+    row = f"{pick}(struct({', '.join(field.name for field in values)}), {place})"
+    return aggregate(rows, *key, _row=row, **aggregates).select(*key, "_row.*", *aggregates)
 
 
 def update_by_key(target: DataFrame, updates: DataFrame, key: str, when: Column | None = None) -> DataFrame:

@@ -59,8 +59,7 @@ def parse_field(feed: Feed, field: str) -> Column:
 @cache
 def _parsed_fields(feed: Feed) -> Column:
     values = [parse_field(feed, field).alias(field) for field in feed.columns if field not in feed.text_columns]
-    # A one-element generator keeps the optimiser from copying the parsers into every later filter.
-    return F.explode(F.array(F.struct(*values))).alias("_parsed")
+    return F.inline(F.array(F.struct(*values)))
 
 
 def _is_faulty(feed: Feed, field: str) -> str:
@@ -76,16 +75,13 @@ def parse_records(records: DataFrame, feed: Feed) -> DataFrame:
     as they came.
     """
     others = [column for column in records.columns if column not in feed.columns]
-    typed = [
-        f"coalesce({field}, '') AS {field}" if field in feed.text_columns else f"_parsed.{field} AS {field}"
-        for field in feed.columns
-    ]
+    texts = [F.expr(f"coalesce({field}, '') AS {field}") for field in feed.text_columns]
+    raw = F.expr(f"struct({', '.join(feed.columns)}) AS raw")
     faulty = " OR ".join(_is_faulty(feed, field) for field in feed.columns)
-    return (
-        records.select("*", _parsed_fields(feed))
-        .selectExpr(*others, f"struct({', '.join(feed.columns)}) AS raw", *typed)
-        .selectExpr("*", f"NOT ({faulty}) AS sound")
-    )
+    # Values and verdict come out of one-element generators. Otherwise the optimiser would copy the parsers into
+    # every later filter and run them again there.
+    typed = records.select(*others, raw, *texts, _parsed_fields(feed))
+    return typed.selectExpr(*others, "raw", *feed.columns, f"explode(array(NOT ({faulty}))) AS sound")
 
 
 def sound_records(records: DataFrame, feed: Feed) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystar.execution import concurrently, stage
+from quaystar.functions.numbers import ratio
 from quaystar.functions.similarity import one_edit_keys
 from quaystar.functions.text import strip
 from quaystar.jobs import Place, job
@@ -27,7 +28,6 @@ from quaystar.model.operational import SAILED_BY, SAILED_IN, SKIPPERS, VOYAGES
 from quaystar.model.spec import Tables
 from quaystar.operators.relational import aggregate, follow, keep_first, keep_last, lookup, new_rows, project
 from quaystar.operators.validation import sound_records
-from quaystar.plans.reports.measures import ratio
 from quaystar.site import Site
 
 log = logging.getLogger(__name__)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystar.execution import freeze, stage
+from quaystar.functions.numbers import clamp, ratio
 from quaystar.functions.text import fold
 from quaystar.jobs import Place, job
 from quaystar.model.feeds import VESSEL_SIZE_RANGE
@@ -15,7 +16,6 @@ from quaystar.operators.learning import nearest_of_k_means
 from quaystar.operators.olap import rollup
 from quaystar.operators.relational import aggregate, project
 from quaystar.plans.learning.evaluation import keep_predictions
-from quaystar.plans.reports.measures import ratio
 from quaystar.site import Site
 
 FOLDS = 5
@@ -34,8 +34,7 @@ def impute_vessel_size(spark: SparkSession, place: Place) -> DataFrame:
     the whole fleet. The lines of all folds come from one aggregate, in which a vessel trains every fold but its own.
     """
     site = Site(spark, place)
-    smallest, largest = map(float, VESSEL_SIZE_RANGE)
-    middle = F.lit((smallest + largest) / 2)
+    middle = F.lit(sum(VESSEL_SIZE_RANGE) / 2)
     vessels = project(
         site.source(VESSELS),
         *("idbarco", "tamanhobarco"),
@@ -67,7 +66,7 @@ def impute_vessel_size(spark: SparkSession, place: Place) -> DataFrame:
     predictions = project(
         joined,
         *("idbarco", "tamanhobarco"),
-        predicted_size=F.round(F.least(F.greatest(estimate, F.lit(smallest)), F.lit(largest)), 2),
+        predicted_size=F.round(clamp(estimate, *VESSEL_SIZE_RANGE), 2),
         imputed=F.isnull("log_size"),
     )
     with site.output("impute_vessel_size").change() as change:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystar.execution import stage
+from quaystar.functions.numbers import clamp, ratio
 from quaystar.functions.text import fold
 from quaystar.jobs import Place, job
 from quaystar.model.spec import Tables
@@ -15,7 +16,6 @@ from quaystar.model.star import DEPARTURE, FACT, ORIGIN, SEA_STATES, VESSEL
 from quaystar.operators.learning import least_squares
 from quaystar.operators.relational import aggregate, follow, lookup, project
 from quaystar.plans.learning.evaluation import fit_save_and_score, keep_predictions
-from quaystar.plans.reports.measures import ratio
 from quaystar.site import Site
 
 FEE_INPUTS = ("num_contentores", "peso_total_contentores_kg", "teu_total")
@@ -39,10 +39,6 @@ def _categories(**values: str) -> dict[str, Column]:
     return {f"{name}_{copy}": text for name, text in texts.items() for copy in (1, 2)}
 
 
-def _clamp(value: Column, low: float, high: float) -> Column:
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
-
-
 @job
 def predict_voyage_duration(spark: SparkSession, place: Place) -> DataFrame:
     """The latest year's voyages with their hours as predicted by a model and by the fleet's average speed.
@@ -67,7 +63,7 @@ def predict_voyage_duration(spark: SparkSession, place: Place) -> DataFrame:
             fit_save_and_score(change, training, facts.rows.where(is_test), "log_hours", inputs, slots=256),
             *(FACT.key, "actual_hours"),
             baseline_hours=F.col("distancia_km") * hours_per_km,
-            predicted_hours=F.round(F.exp(_clamp(F.col("prediction"), -20, 20)), 2),
+            predicted_hours=F.round(F.exp(clamp(F.col("prediction"), -20, 20)), 2),
         )
         return keep_predictions(change, predictions, F.col("actual_hours"), "predicted_hours", F.col("baseline_hours"))
 
@@ -90,7 +86,7 @@ def impute_sea_state(spark: SparkSession, place: Place) -> DataFrame:
     }
     facts = stage(
         project(
-            described.withColumn("log_speed", _clamp(F.log(speed / 20), -2, 2)),
+            described.withColumn("log_speed", clamp(F.log(speed / 20), -2, 2)),
             *(FACT.key, "ano", "estado_mar"),
             label=F.when(F.col("estado_mar").isin(*SEA_STATES), F.col("estado_mar")),
             **inputs,
@@ -104,7 +100,7 @@ def impute_sea_state(spark: SparkSession, place: Place) -> DataFrame:
         predictions = project(
             fit_save_and_score(change, training, wanted, "label", inputs, slots=512),
             *(FACT.key, "role", "estado_mar"),
-            predicted_state=F.round(_clamp(F.col("prediction"), min(SEA_STATES), max(SEA_STATES))).cast("int"),
+            predicted_state=F.round(clamp(F.col("prediction"), min(SEA_STATES), max(SEA_STATES))).cast("int"),
         )
         tested = F.expr("if(role = 'test', estado_mar, NULL)")
         return keep_predictions(change, predictions, tested, "predicted_state", F.lit(_median_state(training)))

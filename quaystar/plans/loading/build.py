@@ -6,10 +6,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaystar.execution import concurrently, stage
+from quaystar.execution import concurrently
 from quaystar.jobs import Place, job
 from quaystar.model.feeds import ENRICHMENT_FEED, VOYAGE_FEED
-from quaystar.model.spec import Feed, Tables
+from quaystar.model.spec import Tables
 from quaystar.model.star import FACT, STAR_TABLES
 from quaystar.operators.integrity import key_violations, null_violations, orphans, require_none
 from quaystar.plans.loading.common import LoadReport, dated_facts
@@ -67,13 +67,8 @@ def load_csv_folder(spark: SparkSession, place: Place) -> DataFrame:
     """Load a landing folder's voyage files and then its enrichment files into a new star; returns all facts."""
     site = Site(spark, place)
     feeds = (VOYAGE_FEED, ENRICHMENT_FEED)
-
-    def read_once(feed: Feed, folder: str) -> DataFrame:
-        return stage(read_csv_feed(spark, folder, feed), feed.name).rows
-
-    voyages, sea_reports = concurrently(
-        spark, *[partial(read_once, feed, folder) for feed, folder in zip(feeds, site.landing(*feeds), strict=True)]
-    )
+    folders = zip(site.landing(*feeds), feeds, strict=True)
+    voyages, sea_reports = concurrently(spark, *[partial(read_csv_feed, spark, *folder) for folder in folders])
     warehouse = site.blank_warehouse()
     load_feed_records(warehouse, voyages, site.settings)
     load_sea_reports(warehouse, sea_reports, site.settings)

@@ -15,16 +15,9 @@ from quaystar.model.feeds import UNKNOWN_COMPANY, VESSEL_SIZE_RANGE, VOYAGE_FEED
 from quaystar.model.spec import Link, Tables
 from quaystar.model.star import D_DATE, D_VESSEL, FACT, MEMBER_LINKS, ORIGIN, SKIPPER, VESSEL
 from quaystar.operators.dimensions import match_key, resolve_keys, unseen_by_key
-from quaystar.operators.relational import new_rows, project
-from quaystar.operators.validation import parse_records, refuse_any, rejected_records
-from quaystar.plans.loading.common import (
-    Load,
-    LoadReport,
-    add_dates,
-    insert_facts,
-    quarantine_records,
-    with_date_keys,
-)
+from quaystar.operators.relational import narrowed_to, new_rows, project
+from quaystar.operators.validation import parse_field, parse_records, refuse_any, rejected_records
+from quaystar.plans.loading.common import Load, LoadReport, add_dates, insert_facts, quarantine_records, with_date_keys
 from quaystar.plans.loading.minted import note_minted
 from quaystar.plans.staging.feeds import new_voyages, reported_hours
 from quaystar.settings import DEFAULT_RULES, Rules
@@ -103,6 +96,7 @@ def _validate(records: DataFrame, facts: DataFrame) -> tuple[DataFrame, DataFram
 
     An unsound record is only skipped, not rejected, if its voyage is a fact by the time it arrives.
     """
+    facts = narrowed_to(facts.select(FACT.key), project(records, idviagem=parse_field(VOYAGE_FEED, FACT.key)))
     voyages, unsound, rows_read = concurrently(
         records.sparkSession,
         lambda: stage(new_voyages(records, facts), "feed-voyages"),

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from quaystar.execution import concurrently, freeze
 from quaystar.functions.dates import elapsed_seconds
+from quaystar.functions.numbers import ratio
 from quaystar.jobs import Place, job
 from quaystar.model.operational import FROM_PORT, PORTS, TO_PORT
 from quaystar.model.spec import Tables
 from quaystar.operators.graph import distances_to, page_rank
 from quaystar.operators.relational import aggregate, follow, project
-from quaystar.plans.reports.measures import of_facts, ratio
+from quaystar.plans.reports.measures import of_facts
 from quaystar.plans.staging.extract import completed_voyages, is_home_port, with_totals
 from quaystar.site import Site
 

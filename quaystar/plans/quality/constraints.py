@@ -6,23 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystar.jobs import Place, job
-from quaystar.model import operational as source_model
 from quaystar.model.feeds import VOYAGE_FEED
-from quaystar.model.operational import COMPANIES, CONTAINERS, FEES, PORTS, SKIPPERS, VESSELS, VOYAGES
+from quaystar.model.operational import (
+    BOOKED_ON,
+    COMPANIES,
+    CONTAINERS,
+    FEES,
+    FROM_PORT,
+    PORTS,
+    SAILED_BY,
+    SAILED_IN,
+    SKIPPERS,
+    VESSELS,
+    VOYAGES,
+)
 from quaystar.model.spec import Table
 from quaystar.model.star import ARRIVAL, DEPARTURE, FACT, ORIGIN, SKIPPER, STAR_TABLES, TEXT_LIMIT, VESSEL
 from quaystar.operators.integrity import key_violations, null_violations, orphans
-from quaystar.operators.relational import project, union_all
+from quaystar.operators.relational import aggregate, project, union_all
 from quaystar.operators.validation import misfits, parse_field
-from quaystar.plans.staging.extract import completed_voyages, container_totals, fee_totals
+from quaystar.plans.staging.extract import completed_voyages
 from quaystar.site import Site
 from quaystar.sources.export import MEMBER_SOURCES
 
 # The operational column that each mandatory key of the fact comes from.
 KEY_SOURCES = {
-    VESSEL.column: source_model.SAILED_IN.column,
-    SKIPPER.column: source_model.SAILED_BY.column,
-    ORIGIN.column: source_model.FROM_PORT.column,
+    VESSEL.column: SAILED_IN.column,
+    SKIPPER.column: SAILED_BY.column,
+    ORIGIN.column: FROM_PORT.column,
     DEPARTURE.column: "datapartida",
     ARRIVAL.column: "datachegada",
 }
@@ -85,14 +96,15 @@ def check_column_limits(spark: SparkSession, place: Place) -> DataFrame:
         found = lengths.unpivot("row_id", table.text_columns, "column_name", "found")
         return found.where(F.col("found") > TEXT_LIMIT).withColumn("table_name", F.lit(table.name))
 
-    def big_totals(totals: DataFrame, measure: str) -> DataFrame:
+    def big_totals(child: Table, amount: str, measure: str) -> DataFrame:
+        totals = aggregate(source(child), F.col(BOOKED_ON.column).alias(VOYAGES.key), **{measure: F.sum(amount)})
         found = totals.where(misfits(FACT, measure)).join(source(VOYAGES), VOYAGES.key)
         where = {"table_name": F.lit(VOYAGES.name), "column_name": F.lit(measure)}
         return project(found, **where, row_id=VOYAGES.key, found=measure)
 
     violations = [
         *map(long_texts, (VESSELS, COMPANIES, SKIPPERS, PORTS)),
-        big_totals(fee_totals(source(FEES)), "receita_taxas_eur"),
-        big_totals(container_totals(source(CONTAINERS)), "peso_total_contentores_kg"),
+        big_totals(FEES, "valor", "receita_taxas_eur"),
+        big_totals(CONTAINERS, "pesocontentor", "peso_total_contentores_kg"),
     ]
     return union_all(violations).select("table_name", "row_id", "column_name", F.col("found").cast("decimal(24,3)"))

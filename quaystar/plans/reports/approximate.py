@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaystar.execution import freeze
 from quaystar.functions.dates import elapsed_hours
+from quaystar.functions.numbers import ratio
 from quaystar.jobs import Place, job
 from quaystar.model.operational import BOOKED_ON, CONTAINERS, FEES, FROM_PORT
 from quaystar.model.star import ARRIVAL, DEPARTURE, FACT, SKIPPER, VESSEL
 from quaystar.operators.olap import rollup
 from quaystar.operators.relational import aggregate, follow, project, union_all
 from quaystar.operators.sampling import stratified_sample
-from quaystar.plans.reports.measures import ratio
 from quaystar.plans.staging.extract import completed_voyages
 from quaystar.site import Site
 
@@ -52,26 +51,23 @@ def approx_load_quantiles(spark: SparkSession, place: Place) -> DataFrame:
     """Estimated median, 90th and 99th percentile of container weights, fees and hours per origin country."""
     site = Site(spark, place)
     voyages = follow(completed_voyages(site.source, site.settings), FROM_PORT, site.source, "pais")
-    voyages = freeze(project(voyages, "idviagem", "pais", hours=elapsed_hours("datapartida", "datachegada")))
+    hours = voyages.withColumn("hours", elapsed_hours("datapartida", "datachegada"))
+    origins = project(voyages, "pais", **{BOOKED_ON.column: "idviagem"})
 
-    def values(rows: DataFrame, key: str, measure: str, column: str) -> DataFrame:
-        return project(rows, key, measure=F.lit(measure), value=F.col(column).cast("double")).dropna(subset="value")
+    def quantiles(rows: DataFrame, measure: str, column: str) -> DataFrame:
+        value = F.col(column).cast("double")
+        sketch = F.percentile_approx(value, list(QUANTILES.values()), round(1 / QUANTILE_ERROR))
+        groups = aggregate(rows.dropna(subset=column), "pais", value_count="count(*)", estimates=sketch)
+        estimates = {name: f"estimates[{index}]" for index, name in enumerate(QUANTILES)}
+        return project(groups, "pais", measure=F.lit(measure), value_count="value_count", **estimates)
 
-    booked = union_all(
+    return union_all(
         [
-            values(site.source(CONTAINERS), BOOKED_ON.column, "container_kg", "pesocontentor"),
-            values(site.source(FEES), BOOKED_ON.column, "fee_eur", "valor"),
+            quantiles(site.source(CONTAINERS).join(origins, BOOKED_ON.column), "container_kg", "pesocontentor"),
+            quantiles(site.source(FEES).join(origins, BOOKED_ON.column), "fee_eur", "valor"),
+            quantiles(hours, "duration_hours", "hours"),
         ]
-    ).join(voyages, F.col(BOOKED_ON.column) == F.col("idviagem"))
-    everything = booked.select("pais", "measure", "value").union(values(voyages, "pais", "duration_hours", "hours"))
-    groups = aggregate(
-        everything,
-        *("pais", "measure"),
-        value_count=F.count("*"),
-        estimates=F.percentile_approx("value", list(QUANTILES.values()), round(1 / QUANTILE_ERROR)),
     )
-    estimates = {name: F.col("estimates")[index] for index, name in enumerate(QUANTILES)}
-    return project(groups, "pais", "measure", "value_count", **estimates)
 
 
 @job

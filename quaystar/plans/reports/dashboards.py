@@ -8,23 +8,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaystar.execution import concurrently, stage
+from quaystar.functions.numbers import ratio
 from quaystar.jobs import Place, job
-from quaystar.model.spec import Tables
-from quaystar.model.star import ARRIVAL, FACT, ORIGIN, SKIPPER, VESSEL
-from quaystar.operators.relational import aggregate, follow, project, union_all
-from quaystar.plans.reports.measures import TRAFFIC, of_summaries, ratio, summarise
+from quaystar.model.spec import Link, Tables
+from quaystar.model.star import ARRIVAL, FACT, MEMBER_LINKS, ORIGIN, SKIPPER, VESSEL
+from quaystar.operators.relational import aggregate, follow, named, project, union_all
+from quaystar.plans.reports.measures import ALL_MEASURES, TRAFFIC, mean_hours, of_facts, of_summaries
 from quaystar.site import Site
 from quaystar.sources.store import TableStore
 
-# Each data set breaks the arrival years down by one thing: the key it comes from, and its attribute, if any.
+# Each data set breaks the arrival years down by one label, which some take from a dimension.
 DATA_SETS = {
-    "overview": ("everything", None),
+    "overview": ("NULL", None),
     "months": ("mes", None),
     "sea_states": ("estado_mar", None),
-    "origin_countries": (ORIGIN.column, "pais"),
-    "vessel_types": (VESSEL.column, "tipo"),
-    "companies": (VESSEL.column, "nomeempresa"),
-    "certifications": (SKIPPER.column, "certificacao"),
+    "origin_countries": ("pais", ORIGIN),
+    "vessel_types": ("tipo", VESSEL),
+    "companies": ("nomeempresa", VESSEL),
+    "certifications": ("certificacao", SKIPPER),
 }
 
 
@@ -34,18 +35,16 @@ def refresh_dashboards(store: TableStore, star: Tables) -> None:
     No fact is lost: one with an unknown date or member counts under a null year or label, so every data
     set adds up to the whole fact table.
     """
-    keys = list(dict.fromkeys(key for key, _ in DATA_SETS.values()))
-    links = {link.column: link for link in FACT.links}
-    facts = follow(star(FACT), ARRIVAL, star, "ano", "mes", how="left").withColumn("everything", F.lit(None))
-    by_key = facts.select("*", F.posexplode(F.array(*keys)).alias("key_no", "key"))
-    totals = stage(summarise(by_key, "ano", "key_no", "key"), "dashboard-totals").rows
+    keys = [link.column for link in MEMBER_LINKS]
+    facts = follow(star(FACT), ARRIVAL, star, "ano", "mes", how="left")
+    grains = [["ano", "mes", "estado_mar"], *[["ano", key] for key in keys]]
+    summaries = facts.groupingSets(grains, *grains[0], *keys).agg(*named(of_facts(*ALL_MEASURES)))
+    totals = stage(summaries, "dashboard-totals").rows
 
-    def data_set(key: str, attribute: str | None) -> DataFrame:
-        rows = totals.where(F.col("key_no") == keys.index(key))
-        if attribute:
-            rows = rows.withColumnRenamed("key", key)
-            return _indicators(follow(rows, links[key], star, how="left", label=attribute))
-        return _indicators(rows.withColumn("label", F.col("key").cast("string")))
+    def data_set(label: str, link: Link | None) -> DataFrame:
+        if link:
+            return _indicators(follow(totals.dropna(subset=link.column), link, star, how="left", label=label))
+        return _indicators(project(totals.where(F.coalesce(*keys).isNull()), "*", label=f"string({label})"))
 
     with store.change() as change:
         concurrently(store.spark, *[partial(change.replace, name, data_set(*by)) for name, by in DATA_SETS.items()])
@@ -56,7 +55,7 @@ def _indicators(totals: DataFrame) -> DataFrame:
         totals,
         *("ano", "label"),
         **of_summaries(*TRAFFIC),
-        mean_hours=ratio(F.sum("hours"), F.sum("timed_voyages")),
+        mean_hours=mean_hours(),
         containers_per_teu=ratio(F.sum("containers"), F.sum("teu")),
         rough_share=ratio(F.sum("rough_voyages"), F.sum("enriched_voyages")),
         enriched_share=ratio(F.sum("enriched_voyages"), F.sum("voyages")),

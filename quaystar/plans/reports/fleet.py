@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaystar.execution import freeze, freeze_measured
+from quaystar.functions.numbers import ratio
 from quaystar.functions.text import fold
 from quaystar.jobs import Place, job
 from quaystar.model.star import ARRIVAL, FACT, SKIPPER, VESSEL
 from quaystar.operators.ordered import middle_values, over_ordered, running, total
 from quaystar.operators.relational import aggregate, follow, lookup, project
-from quaystar.plans.reports.measures import TRAFFIC, of_summaries, ratio, summarise, summarise_along
+from quaystar.plans.reports.measures import TRAFFIC, of_summaries, summarise, summarise_along
 from quaystar.site import Site
 
 # A vessel is in the first class whose percentage of all revenue the vessels ahead of it have not reached.
@@ -42,18 +43,12 @@ def sea_state_speed(spark: SparkSession, place: Place) -> DataFrame:
     """Speed and median duration per vessel type and sea state, and that speed relative to the type's own."""
     star = Site(spark, place).star
     sailed = star(FACT).where("estado_mar IS NOT NULL AND distancia_km > 0 AND duracao_viagem_horas > 0")
-    group = ["tipo", "estado_mar"]
-    durations = freeze(
-        aggregate(
-            follow(sailed, VESSEL, star, tipo=fold("tipo")),
-            *(*group, "duracao_viagem_horas"),
-            voyages=F.count("*"),
-            km=F.sum("distancia_km"),
-            hours=F.sum("duracao_viagem_horas"),
-        )
-    )
-    totals = aggregate(durations, *group, voyages=F.sum("voyages"), km=F.sum("km"), hours=F.sum("hours"))
-    medians = middle_values(durations, group, "duracao_viagem_horas", "voyages")
+    group, duration = ["tipo", "estado_mar"], "duracao_viagem_horas"
+    per_vessel = aggregate(sailed, VESSEL.column, "estado_mar", duration, voyages="count(*)", km="sum(distancia_km)")
+    typed = follow(per_vessel, VESSEL, star, tipo=fold("tipo"))
+    durations = freeze(aggregate(typed, *group, duration, voyages="sum(voyages)", km="sum(km)"))
+    totals = aggregate(durations, *group, voyages="sum(voyages)", km="sum(km)", hours=f"sum(voyages * {duration})")
+    medians = middle_values(durations, group, duration, "voyages")
     of_type = Window.partitionBy("tipo")
     return project(
         lookup(totals, medians, group, nulls_match=True),

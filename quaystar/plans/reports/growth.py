@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from quaystar.execution import freeze
 from quaystar.functions.dates import month_number
+from quaystar.functions.numbers import ratio
 from quaystar.jobs import Place, job
 from quaystar.model.spec import Tables
 from quaystar.model.star import DEPARTURE, FACT, ORIGIN, SKIPPER, VESSEL
 from quaystar.operators.olap import fill_periods
 from quaystar.operators.relational import aggregate, follow, project
-from quaystar.plans.reports.measures import ratio, summarise, summarise_along
+from quaystar.plans.reports.measures import summarise, summarise_along
 from quaystar.site import Site
 
 # The planning horizon, and the assumed size of a stored fact.

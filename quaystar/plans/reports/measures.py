@@ -8,11 +8,11 @@ does not use are pruned from the scan.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from quaystar.functions.numbers import ratio
 from quaystar.model.spec import Link, Tables
 from quaystar.model.star import FACT, ROUGH_SEA_STATES
-from quaystar.operators.relational import follow
+from quaystar.operators.relational import aggregate, follow
 
 # Each measure's type, and its aggregate over facts.
 _MEASURES = {
@@ -27,34 +27,34 @@ _MEASURES = {
     "enriched_voyages": ("bigint", "count(estado_mar)"),
 }
 
+ALL_MEASURES = tuple(_MEASURES)
 TRAFFIC = ("voyages", "revenue_eur", "containers", "weight_kg")
 
 
-def _typed(name: str, aggregate: str) -> Column:
-    return F.expr(f"CAST(coalesce({aggregate}, 0) AS {_MEASURES[name][0]}) AS {name}")
+def _typed(name: str, total: str) -> str:
+    return f"CAST(coalesce({total}, 0) AS {_MEASURES[name][0]})"
 
 
-def of_facts(*names: str) -> dict[str, Column]:
+def of_facts(*names: str) -> dict[str, str]:
     """Aggregates that compute these measures from facts, with nulls as 0."""
     return {name: _typed(name, _MEASURES[name][1]) for name in names}
 
 
-def of_summaries(*names: str) -> dict[str, Column]:
+def of_summaries(*names: str) -> dict[str, str]:
     """Aggregates that add up these measures from rows that already hold them."""
     return {name: _typed(name, f"sum({name})") for name in names}
 
 
+def mean_hours() -> Column:
+    """An aggregate of summaries: the mean duration of the voyages that have one."""
+    return ratio("sum(hours)", "sum(timed_voyages)")
+
+
 def summarise(facts: DataFrame, *by: Column | str) -> DataFrame:
     """All measures per value of ``by``."""
-    return facts.groupBy(*by).agg(*of_facts(*_MEASURES).values())
+    return aggregate(facts, *by, **of_facts(*ALL_MEASURES))
 
 
 def summarise_along(star: Tables, link: Link, *attributes: str, also_by: tuple[str, ...] = ()) -> DataFrame:
     """All measures per member of one dimension, with some of its attributes. Unknown members drop out."""
     return follow(summarise(star(FACT), link.column, *also_by), link, star, *attributes)
-
-
-def ratio(numerator: Column | str, denominator: Column | str) -> Column:
-    """A quotient in floating point, null if the denominator is 0."""
-    top, bottom = (F.col(part) if isinstance(part, str) else part for part in (numerator, denominator))
-    return F.try_divide(top.cast("double"), bottom.cast("double"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quaystar.execution import stage
+from quaystar.functions.numbers import ratio
 from quaystar.jobs import Place, job
 from quaystar.model.spec import Link, Tables
 from quaystar.model.star import (
@@ -19,10 +21,10 @@ from quaystar.model.star import (
     SEA_STATES,
     VESSEL,
 )
-from quaystar.operators.olap import crosstab, cube, dice, rollup, top_rows, wide_view
+from quaystar.operators.olap import crosstab, cube, dice, distinct_cube, rollup, top_rows, wide_view
 from quaystar.operators.ordered import rank_descending
-from quaystar.operators.relational import fill_zero, follow
-from quaystar.plans.reports.measures import TRAFFIC, of_facts, of_summaries, ratio, summarise, summarise_along
+from quaystar.operators.relational import aggregate, fill_zero, follow, lookup
+from quaystar.plans.reports.measures import TRAFFIC, mean_hours, of_summaries, summarise, summarise_along
 from quaystar.site import Site
 
 STAR_VIEW = "star_view"
@@ -48,8 +50,7 @@ def time_rollup(spark: SparkSession, place: Place) -> DataFrame:
     star = Site(spark, place).star
     roles = f"stack(2, 'departure', {DEPARTURE.column}, 'arrival', {ARRIVAL.column}) AS (date_role, {D_DATE.key})"
     days = summarise(star(FACT).selectExpr("*", roles), "date_role", D_DATE.key).join(star(D_DATE), D_DATE.key)
-    mean_hours = ratio(F.sum("hours"), F.sum("timed_voyages"))
-    return rollup(days, CALENDAR_LEVELS, ["date_role"], **of_summaries(*TRAFFIC, "teu"), mean_hours=mean_hours)
+    return rollup(days, CALENDAR_LEVELS, ["date_role"], **of_summaries(*TRAFFIC, "teu"), mean_hours=mean_hours())
 
 
 @job
@@ -73,21 +74,21 @@ def fleet_rollup(spark: SparkSession, place: Place) -> DataFrame:
     return ranked.select(*groups.columns, "revenue_rank")
 
 
-def classified_facts(star: Tables, date_role: Link) -> DataFrame:
-    """Facts with the year and quarter of one date role, their origin's country and their vessel's type."""
-    facts = follow(star(FACT), date_role, star, "ano", "trimestre")
-    return follow(follow(facts, ORIGIN, star, "pais"), VESSEL, star, "tipo")
+def classified_traffic(star: Tables, date_role: Link, *periods: str) -> DataFrame:
+    """The measures per period of one date role, origin country, sea state and vessel, with the vessel's type."""
+    facts = follow(follow(star(FACT), date_role, star, *periods), ORIGIN, star, "pais")
+    return follow(summarise(facts, *periods, "pais", "estado_mar", VESSEL.column), VESSEL, star, "tipo")
 
 
 @job
 def slice_dice(spark: SparkSession, place: Place) -> DataFrame:
     """Rough-sea arrivals of the winter quarters, by year, origin country and vessel type."""
     return dice(
-        classified_facts(Site(spark, place).star, ARRIVAL),
+        classified_traffic(Site(spark, place).star, ARRIVAL, "ano", "trimestre"),
         members={"estado_mar": ROUGH_SEA_STATES, "trimestre": WINTER_QUARTERS},
         by=["ano", "pais", "tipo"],
-        **of_facts(*TRAFFIC),
-        mean_hours=ratio(F.sum("duracao_viagem_horas"), F.count("duracao_viagem_horas")),
+        **of_summaries(*TRAFFIC),
+        mean_hours=mean_hours(),
     )
 
 
@@ -95,10 +96,12 @@ def slice_dice(spark: SparkSession, place: Place) -> DataFrame:
 def measure_cube(spark: SparkSession, place: Place) -> DataFrame:
     """All sixteen subtotals across departure year, origin country, vessel type and sea state, kept as a table."""
     site = Site(spark, place)
-    dimensions = ["ano", "pais", "tipo", "estado_mar"]
-    cells = summarise(classified_facts(site.star, DEPARTURE), *dimensions, VESSEL.column)
-    subtotals = cube(cells, dimensions, **of_summaries(*TRAFFIC), vessels=F.count_distinct(VESSEL.column))
-    return site.save("measure_cube", subtotals)
+    dimensions, traffic = ["ano", "pais", "tipo", "estado_mar"], of_summaries(*TRAFFIC)
+    cells = stage(classified_traffic(site.star, DEPARTURE, "ano").select(*dimensions, VESSEL.column, *TRAFFIC), "cells")
+    sums = cube(aggregate(cells.rows, *dimensions, **traffic), dimensions, **traffic)
+    vessels = distinct_cube(cells.rows, dimensions, VESSEL.column, fixed=["tipo"])
+    both = lookup(sums, vessels, ["rolled_up", *dimensions], nulls_match=True)
+    return site.save("measure_cube", both.withColumnRenamed("members", "vessels"))
 
 
 def by_sea_state(star: Tables, *measures: str) -> DataFrame:

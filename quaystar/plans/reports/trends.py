@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from quaystar.execution import freeze
 from quaystar.functions.dates import month_number
+from quaystar.functions.numbers import ratio
 from quaystar.jobs import Place, job
 from quaystar.model.star import ARRIVAL, DEPARTURE, FACT, ORIGIN
 from quaystar.operators.olap import fill_periods
 from quaystar.operators.relational import aggregate, follow, project
-from quaystar.plans.reports.measures import ratio, summarise
+from quaystar.plans.reports.measures import summarise
 from quaystar.site import Site
 
 ROLLING_DAYS = 30

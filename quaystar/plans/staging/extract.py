@@ -25,7 +25,7 @@ from quaystar.model.operational import (
 )
 from quaystar.model.spec import Tables
 from quaystar.model.star import TEXT_LIMIT
-from quaystar.operators.relational import aggregate, attach_totals, follow, project
+from quaystar.operators.relational import aggregate, aggregate_with_distinct_ids, attach_totals, follow, project
 from quaystar.settings import DEFAULT_RULES, Rules
 from quaystar.site import Site
 
@@ -92,12 +92,12 @@ def described_voyages(source: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 def container_totals(containers: DataFrame) -> DataFrame:
     """Per voyage: container rows, distinct containers and total weight."""
-    return aggregate(
-        containers,
-        F.col(BOOKED_ON.column).alias("idviagem"),
-        container_rows=F.count("*"),
-        num_contentores=F.count_distinct("idcontentor"),
-        peso_total_contentores_kg=F.sum("pesocontentor"),
+    sums = {"container_rows": "count(*)", "weight": "sum(pesocontentor)"}
+    return project(
+        aggregate_with_distinct_ids(containers, BOOKED_ON.column, CONTAINERS.key, "num_contentores", **sums),
+        *("container_rows", "num_contentores"),
+        peso_total_contentores_kg="CAST(weight AS decimal(22,3))",
+        idviagem=BOOKED_ON.column,
     )
 
 

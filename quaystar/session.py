@@ -11,6 +11,7 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One load generates more classes than the default cache holds, so every further batch would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression more than doubles the time to build a plan.

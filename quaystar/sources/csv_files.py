@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quaystar.execution import stage
 from quaystar.model.spec import Feed
 from quaystar.operators.ordered import number_rows
+from quaystar.operators.relational import aggregate, project
 from quaystar.sources.files import require
 
 # Files up to this size are read in one piece.
@@ -43,17 +44,16 @@ def read_csv_feed(
     """:func:`read_csv_files` with the ``record_no`` and ``received_on`` that loads need.
 
     Files named by a number arrive in that order, after all others, which arrive in order of name.
-    ``received_on`` is the day on which a file was last modified.
+    ``received_on`` is the day on which a file was last modified. The records are staged, so a job that
+    makes several passes reads the text only once.
     """
     listing = _listing(spark, path)
     largest = _largest(listing)
     files = number_rows(listing.withColumn("file_no", file_number("file")), ["file_no", "file"], "arrival")
     records = _fields(_records(spark, path, feed.separator, largest, small_file_bytes), feed)
     # A file has fewer records than bytes, so the numbers of two files never meet.
-    record_no = F.col("arrival") * largest + F.col("position")
-    return records.join(files, "file").select(
-        record_no.alias("record_no"), "received_on", "file", "position", *feed.columns
-    )
+    numbered = records.join(files, "file").withColumn("record_no", F.col("arrival") * largest + F.col("position"))
+    return stage(numbered.select("record_no", "received_on", "file", "position", *feed.columns), feed.name).rows
 
 
 def file_number(file: str) -> Column:
@@ -101,7 +101,7 @@ def _small_file_records(files: DataFrame, separator: str) -> DataFrame:
 
 
 def _large_file_records(lines: DataFrame, separator: str) -> DataFrame:
-    numbered = stage(_number_lines(lines), "csv-lines").rows
+    numbered = stage(_number_lines(lines, separator), "csv-lines").rows
     pieces = F.array_sort(F.collect_list(F.struct("block", "line_no", "line")))
     folded = (
         numbered.where("NOT whole")
@@ -113,48 +113,65 @@ def _large_file_records(lines: DataFrame, separator: str) -> DataFrame:
     return records.where("position > 0").join(headers, "file")
 
 
-def _number_lines(lines: DataFrame) -> DataFrame:
+def _number_lines(lines: DataFrame, separator: str) -> DataFrame:
     """Give each line the ``position`` of its record, and tell whether it is that ``whole`` record.
 
-    A line continues a quoted field exactly if an odd number of quotes precedes it in the file. Each block
-    counts its quotes, and its records for either way of entering it; a pass over those few counts then
-    tells every block how it is entered and how many records came before.
+    A block cannot know whether it begins inside a quoted field, so it is read both ways. A pass over the
+    blocks' few results then tells each which way was right and how many records came before it.
     """
-
-    def before(amount: Column, window) -> Column:
-        return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)) - amount
-
-    def starts_record(entered_in_quotes: Column) -> Column:
-        return ((F.col("odd_before") == entered_in_quotes) & ~F.col("line").isin("", "\r")).cast("bigint")
-
     in_block = Window.partitionBy("file", "block").orderBy("line_no")
     in_file = Window.partitionBy("file").orderBy("block")
-    lines = lines.selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line_no",
-        "value AS line",
-        """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
-    ).withColumn("odd_before", before(F.col("quotes"), in_block) % 2 == 1)
-    entered = F.col("entered_in_quotes")
-    blocks = (
-        lines.groupBy("file", "block")
-        .agg(
-            F.sum("quotes").alias("quotes"),
-            F.sum(starts_record(F.lit(True))).alias("if_inside"),
-            F.sum(starts_record(F.lit(False))).alias("if_outside"),
-        )
-        .withColumn("entered_in_quotes", before(F.col("quotes"), in_file) % 2 == 1)
-        .withColumn("earlier", before(F.when(entered, F.col("if_inside")).otherwise(F.col("if_outside")), in_file))
-        .select("file", "block", "entered_in_quotes", "earlier")
+    field = rf'(?:{_QUOTED_TEXT}"|(?!"))[^{re.escape(separator)}]*+'
+    ends_in_quotes = rf"\A(?:{field}{re.escape(separator)})*+{_QUOTED_TEXT}\z"
+    lines = project(
+        lines,
+        file="_metadata.file_path",
+        block="_metadata.file_block_start",
+        line_no=F.monotonically_increasing_id(),
+        line="value",
+        opens=F.col("value").contains('"') & F.col("value").rlike(ends_in_quotes),
+        stays=~F.col("value").contains('"') | F.concat(F.lit('"'), "value").rlike(ends_in_quotes),
     )
-    starts = starts_record(entered)
-    return (
+    lines = _track_quotes(lines, in_block)
+
+    def starts_record(inside: str) -> Column:
+        return (~F.col(inside) & ~F.col("line").isin("", "\r")).cast("bigint")
+
+    blocks = aggregate(
+        lines,
+        *("file", "block"),
+        opens="max_by(if(from_outside, stays, opens), line_no)",
+        stays="max_by(if(from_inside, stays, opens), line_no)",
+        if_outside=F.sum(starts_record("from_outside")),
+        if_inside=F.sum(starts_record("from_inside")),
+    )
+    records = F.expr("if(from_outside, if_inside, if_outside)")
+    earlier = F.sum(records).over(in_file) - records
+    blocks = project(_track_quotes(blocks, in_file), "file", "block", begins_inside="from_outside", earlier=earlier)
+    return project(
         lines.join(blocks, ["file", "block"])
-        .withColumn("position", F.col("earlier") + before(starts, in_block) + starts - 1)
-        .where((starts == 1) | (F.col("odd_before") != entered))
-        .withColumn("whole", (starts == 1) & (F.col("quotes") % 2 == 0))
-        .select("file", "block", "line_no", "position", "whole", "line")
+        .selectExpr("*", "if(begins_inside, from_inside, from_outside) AS inside")
+        .where(F.col("inside") | (starts_record("inside") == 1)),
+        *("file", "block", "line_no", "line"),
+        position=F.col("earlier") + F.sum(starts_record("inside")).over(in_block) - 1,
+        whole="NOT inside AND NOT opens",
+    )
+
+
+def _track_quotes(pieces: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add whether each piece of text begins inside quotes, if the first began ``from_outside`` or ``from_inside``.
+
+    ``opens`` and ``stays`` tell whether a piece ends inside quotes when it begins outside and inside them. So a
+    piece keeps the state, flips it, or settles it whatever it was; only flips since the last settling count.
+    """
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    flipped = F.count_if(F.expr("opens AND NOT stays")).over(earlier) % 2 == 1
+    settled = F.last(F.expr("if(opens = stays, opens <> flipped, NULL)"), ignorenulls=True).over(earlier)
+    return project(
+        pieces.withColumn("flipped", flipped).withColumn("settled", settled),
+        *pieces.columns,
+        from_outside="flipped <> coalesce(settled, false)",
+        from_inside="flipped <> coalesce(settled, true)",
     )
 
 

@@ -42,6 +42,10 @@ class FileSystem:
         finally:
             stream.close()
 
+    def remove_scratch(self, path: str) -> None:
+        """Remove a folder that this run made for itself."""
+        self._fs.delete(self._path(path), True)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. It is an error if the target is already there."""
         if self.exists(target):

@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field, replace
 from itertools import pairwise
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,6 +70,13 @@ _SERVERS = {
     "MSSQL": ("jdbc:sqlserver://{host}:{port};databaseName={name}", 1433),
 }
 
+# No log file in the working folder, parallel writers wait for each other, and indexes stay in the page cache.
+_SANDBOX_PROPERTIES = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.locks.waitTimeout": "-1",
+    "derby.storage.pageCacheSize": "50000",
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -125,7 +133,7 @@ class Database:
         """
         summary = f"MIN({key}) AS lowest, MAX({key}) AS highest, {self.dialect.count} AS total"
         low, high, total = self._integers(spark, f"SELECT {summary} FROM {table}")
-        wanted = min(MAX_CONNECTIONS, spark.sparkContext.defaultParallelism, total // rows_per_piece)
+        wanted = connections_for(spark, total, rows_per_piece)
         if wanted < 2 or low == high:
             return ["1 = 1"]
         width = (high - low) // _HISTOGRAM_BARS + 1
@@ -158,19 +166,19 @@ class Database:
         return f"CREATE TABLE {table.name} ({', '.join(lines)})"
 
     def has_table(self, spark: SparkSession, name: str) -> bool:
-        with self._connection(spark) as connection:
+        with closing(self.connect(spark)) as connection:
             catalog = connection.getMetaData()
             stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
             return catalog.getTables(connection.getCatalog(), connection.getSchema(), stored_name, None).next()
 
     def execute(self, spark: SparkSession, statement: str) -> int:
         """Run a statement that returns no rows, and tell how many rows it changed."""
-        with self._connection(spark) as connection:
+        with closing(self.connect(spark)) as connection:
             return connection.createStatement().executeLargeUpdate(statement)
 
     def _integers(self, spark: SparkSession, sql: str) -> list[int]:
         """The one row of a query of integer aggregates, with null as 0."""
-        with self._connection(spark) as connection:
+        with closing(self.connect(spark)) as connection:
             result = connection.createStatement().executeQuery(sql)
             result.next()
             return [result.getLong(place + 1) for place in range(result.getMetaData().getColumnCount())]
@@ -189,19 +197,20 @@ class Database:
         reading = {"fetchsize": "10000", "preferTimestampNTZ": "true", "pushDownPredicate": "false"}
         return {"driver": self.dialect.jdbc_class, **reading, **self._login()}
 
-    @contextmanager
-    def _connection(self, spark: SparkSession, attributes: str = ""):
+    def connect(self, spark: SparkSession, attributes: str = "") -> JavaObject:
+        """A JDBC connection from the session's own process, for statements that move no rows."""
         java = spark._jvm.java
         login = java.util.Properties()
         for name, value in self._login().items():
             login.setProperty(name, value)
         # The context class loader also sees JDBC libraries that were added with --jars.
         library = java.lang.Thread.currentThread().getContextClassLoader().loadClass(self.dialect.jdbc_class)
-        connection = library.newInstance().connect(self.url + attributes, login)
-        try:
-            yield connection
-        finally:
-            connection.close()
+        return library.newInstance().connect(self.url + attributes, login)
+
+
+def connections_for(spark: SparkSession, rows: int, rows_per_piece: int = ROWS_PER_PIECE) -> int:
+    """Over how many connections that many rows should be moved."""
+    return max(1, min(MAX_CONNECTIONS, spark.sparkContext.defaultParallelism, rows // rows_per_piece))
 
 
 def _even_cuts(bars: list[tuple[int, int, int]], parts: int) -> list[int]:
@@ -223,17 +232,17 @@ def sandbox(spark: SparkSession, env: Mapping[str, str] = os.environ) -> Iterato
     It lives inside the session's own process and opens no port, so only a local session can use it.
     ``SANDBOX_USER`` and ``SANDBOX_PWD`` are passed on if they are set.
     """
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError("executors cannot reach an in-process database; name a real one with MYSQL_* or MSSQL_*")
+    for name, value in _SANDBOX_PROPERTIES.items():
+        spark._jvm.System.getProperties().putIfAbsent(name, value)
     database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex}", env.get("SANDBOX_USER"), env.get("SANDBOX_PWD"))
-    with database._connection(spark, ";create=true") as connection:
-        patience = "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '-1')"
-        connection.createStatement().execute(patience)
+    database.connect(spark, ";create=true").close()
     try:
         yield database
     finally:
         try:
-            with database._connection(spark, ";drop=true"):
-                pass
+            database.connect(spark, ";drop=true")
         except Py4JJavaError as error:
             # Derby reports a successful drop as an exception with this state.
             if error.java_exception.getSQLState() != "08006":

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from quaystar.execution import scratch_scope
 from quaystar.model.spec import Feed, Table, Tables
 from quaystar.site import Site
 from quaystar.sources.store import Change, TableStore
@@ -54,7 +55,7 @@ class Stream:
             # Stateful operators save their state only when the batch is computed.
             rows.write.format("noop").mode("append").save()
             return
-        with store.change() as change:
+        with scratch_scope(store.spark), store.change() as change:
             self.apply(change, rows)
             change.notes[last_batch] = batch_no
 

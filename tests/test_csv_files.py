@@ -45,7 +45,7 @@ def test_large_files_are_split_even_inside_quoted_fields(spark, awkward, landing
 @pytest.mark.parametrize("small_file_bytes", [0, 10**6])
 def test_unusual_but_valid_quoting(spark, tmp_path, small_file_bytes):
     long_label = '"",' * 20_000
-    lines = ["﻿", '"estado_mar",id_viagem', '"a\r\n\r\nb""",1', '"""",2', '"\r",', f'"{long_label}",3', '"x\r"']
+    lines = ["\ufeff", '"estado_mar",id_viagem', '"a\r\n\r\nb""",1', '"""",2', '"\r",', f'"{long_label}",3', '"x\r"']
     (tmp_path / "sea.csv").write_bytes("\r\n".join(lines).encode())
     records = read_csv_files(spark, str(tmp_path), ENRICHMENT_FEED, small_file_bytes)
     assert rows_of(records.select("position", "estado_mar", "id_viagem")) == [
@@ -57,6 +57,15 @@ def test_unusual_but_valid_quoting(spark, tmp_path, small_file_bytes):
     ]
 
 
+@pytest.mark.parametrize("small_file_bytes", [0, 10**6])
+def test_a_quote_inside_an_unquoted_field_is_just_a_character(spark, tmp_path, configure, small_file_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": "50", "spark.sql.files.openCostInBytes": "0"})
+    (tmp_path / "sea.csv").write_text("estado_mar,id_viagem\n" + '40" waves,1\n"two\nlines",2"\ncalmo,3\n' * 20)
+    records = read_csv_files(spark, str(tmp_path), ENRICHMENT_FEED, small_file_bytes).orderBy("position")
+    expected = [('40" waves', "1"), ("two\nlines", '2"'), ("calmo", "3")] * 20
+    assert records.select("estado_mar", "id_viagem").collect() == expected
+
+
 def test_files_arrive_by_name_and_then_by_number(spark, tmp_path):
     names = ["2024-01-02", "2024-01-10", "9", "10"]
     for name in names:

@@ -168,7 +168,8 @@ def test_linkage_sees_through_birthdays_and_typos_and_tells_namesakes_apart(spar
     def stored(name: str) -> list[tuple]:
         return [tuple(row.values()) for row in datasets.read_table(sample, name)]
 
-    people = [("Robin Vale", "31", "Delta"), (" robin valle", "58", "Delta"), ("Noa Reis", "44", "Gaivota")]
+    # The sample's operational ages date from 2025, so in May 2024 the first Robin still had a birthday to come.
+    people = [("Robin Vale", "29", "Delta"), (" robin valle", "58", "Delta"), ("Noa Reis", "44", "Gaivota")]
     added = {
         "condutor": [(-1, "Robin Vale", 30, "A"), (-2, "Robin Vale", 58, "A"), (-3, "Noa Reis", 44, "A")]
         + [(-4, "Noa Reis", 44, "A")],
