@@ -20,9 +20,10 @@ D_VESSEL = Table(
     natural_key=("nome", "tipo", "capacidadeteu"),
 )
 
+# The feed's sex has at most 255 characters, but upper-casing can turn one character into three.
 D_SKIPPER = Table(
     "d_condutor",
-    {"idcondutor": "bigint", "nome": TEXT, "sexo": "varchar(255)", "idade": "int", "certificacao": TEXT},
+    {"idcondutor": "bigint", "nome": TEXT, "sexo": "varchar(765)", "idade": "int", "certificacao": TEXT},
     key="idcondutor",
     natural_key=("nome", "idade", "certificacao"),
 )

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 _RIDGE = 1e-3
 _POINTS_PER_PARTITION = 2_000_000
-_CLUSTERING_SEEDS = (1, 2, 3)
 
 
 def fit_hashed_regression(training: DataFrame, label: str, inputs: Sequence[str], slots: int) -> PipelineModel:
@@ -54,7 +53,7 @@ def nearest_of_k_means(points: DataFrame, point_id: str, features: Sequence[str]
     """The number, 1 to ``k``, of a point's cluster, with each feature in units of its standard deviation.
 
     Spark's k-means starts from a sample of each partition. The points are therefore laid out by id, in a way that
-    depends only on their number, so that the same points give the same clusters on any cluster.
+    depends only on their number, so that the same points give the same result however many executors there are.
     """
     size, *deviations = points.agg(F.count("*"), *[F.stddev_pop(feature) for feature in features]).first()
     # The last digits of a deviation depend on the order of summing, so they are dropped.
@@ -63,9 +62,10 @@ def nearest_of_k_means(points: DataFrame, point_id: str, features: Sequence[str]
         return F.lit(1)
     laid_out = points.repartition(4 + size // _POINTS_PER_PARTITION, point_id).sortWithinPartitions(point_id)
     vectors = laid_out.select(array_to_vector(F.array(*scaled)).alias("features"))
-    for seed in _CLUSTERING_SEEDS:
-        model = KMeans(k=k, seed=seed, maxIter=100, tol=0.01).fit(vectors)
-        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
+    # A far outlier can use up a whole step of the initialisation, so take more steps if clusters are left over.
+    for steps in (2, k + 1, 2 * k):
+        model = KMeans(k=k, seed=steps, initSteps=steps, maxIter=100, tol=0.01).fit(vectors)
+        if np.count_nonzero(model.summary.clusterSizes) == k:
             break
     distances = [
         F.struct(sum((x - c) ** 2 for x, c in zip(scaled, centre, strict=True)).alias("distance"), F.lit(n).alias("n"))

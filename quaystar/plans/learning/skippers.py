@@ -2,8 +2,8 @@
 
 The feed load matches a skipper on exact name, age and certification, so every birthday, promotion or
 typing error makes a stranger. Here a *person* is such a feed key, and a *profile* is the same three values
-in the operational tables. A person's candidates are the profiles whose name is at most one edit away; age,
-certification and vessels sailed then tell the right one from namesakes.
+in the operational tables. A person's candidates are the profiles of about their age, or of none, whose name
+is at most one edit away. Age, certification and vessels sailed then tell the right one from namesakes.
 
 What each kind of agreement is worth is learned. Voyages that both sources report show true pairs, and
 pairing a person with an unrelated profile shows how often the same agreement arises by chance.
@@ -38,6 +38,7 @@ PROFILE = ("source_name", "source_age", "source_certification")
 # The kinds of evidence, each with its number of levels, which run from 0 for the closest agreement.
 EVIDENCE = {"name_edits": 2, "age_gap": 4, "certification_gap": 3, "vessel_gap": 2}
 
+MAX_AGE_GAP = 3
 LINK_PROBABILITY = 0.5
 TEST_ONE_IN = 5
 _CHANCE_PROFILES = 64
@@ -60,37 +61,57 @@ def _sightings(records: DataFrame) -> DataFrame:
 
 
 def _profiled_skippers(source: Tables) -> DataFrame:
-    """Operational skippers with their ``profile``: the lowest id among those that look the same."""
+    """Operational skippers with their ``profile``: the lowest id among those that look the same.
+
+    Age 0 stands for an unknown one.
+    """
     skippers = project(
         source(SKIPPERS),
         "idcondutor",
         source_name=_tidy("nomecondutor"),
-        source_age=F.coalesce("idadecondutor", F.lit(0)),
+        source_age=F.greatest("idadecondutor", F.lit(0)),
         source_certification=_tidy("certificacao"),
     )
     return lookup(skippers, aggregate(skippers, *PROFILE, profile=F.min("idcondutor")), PROFILE)
 
 
 def _people(sightings: DataFrame, voyages: DataFrame) -> DataFrame:
-    """Each person with their ``true_profile`` where shared voyages show it, and their ``role`` in learning."""
-    votes = aggregate(sightings.join(voyages.drop("vessel"), "idviagem"), *PERSON, "profile", votes=F.count("*"))
-    truth = project(keep_last(votes, PERSON, ["votes", "profile"]), *PERSON, true_profile="profile")
-    people = aggregate(sightings, *PERSON, records=F.count("*"), years=F.avg("day") / 365.25)
+    """Each person with their ``true_profile`` where shared voyages show it, and their ``role`` in learning.
+
+    The feed gives ages on the day of a voyage, and the operational tables on one day that they do not name. That day
+    is learned from the true pairs, and ``expected_age`` is the person's age on it.
+    """
+    votes = aggregate(sightings.join(voyages, "idviagem"), *PERSON, "profile", "source_age", votes="count(*)")
+    winners = keep_last(votes, PERSON, ["votes", "profile"])
+    truth = project(winners, *PERSON, true_profile="profile", true_age="source_age")
+    people = aggregate(sightings, *PERSON, records="count(*)", born="avg(day) / 365.25 - idade")
     held_out = F.pmod(F.hash("true_profile"), F.lit(TEST_ONE_IN)) == 0
     role = F.when(F.isnull("true_profile"), "unlabelled").when(held_out, "test").otherwise("train")
-    return people.join(truth, list(PERSON), "left").withColumn("role", role)
+    staged = stage(
+        people.join(truth, list(PERSON), "left").withColumn("role", role),
+        "feed-skippers",
+        aged_in=F.expr("avg(if(role = 'train' AND true_age > 0, born + true_age, NULL))"),
+    )
+    age_then = F.lit(staged.metrics["aged_in"]) - F.col("born")
+    return staged.rows.withColumn("expected_age", F.coalesce(F.round(age_then, 3), "idade"))
 
 
 def _pairs(people: DataFrame, profiles: DataFrame) -> DataFrame:
     """People with their candidates, and each training person with one unrelated profile, marked ``by_chance``.
 
-    Only distinct names are matched, and only distinct profiles follow from them, so a name that many
-    skippers share does not multiply.
+    Only distinct names are matched, and profiles are then found by name and age together, so a name that
+    many skippers share does not multiply.
     """
     feed_names = people.select("nome").distinct().select("*", one_edit_keys("nome"))
     source_names = profiles.select("source_name").distinct().where("source_name <> ''")
     similar = feed_names.join(source_names.select("*", one_edit_keys("source_name")), ["head", "tail"])
-    candidates = people.join(similar.select("nome", "source_name").distinct(), "nome").join(profiles, "source_name")
+    nearest_age = F.round("expected_age").cast("bigint")
+    ages = F.array_union(F.sequence(nearest_age - MAX_AGE_GAP, nearest_age + MAX_AGE_GAP), F.expr("array(0L)"))
+    candidates = (
+        people.join(similar.select("nome", "source_name").distinct(), "nome")
+        .withColumn("source_age", F.explode(ages))
+        .join(profiles, ["source_name", "source_age"])
+    )
 
     def lot(*key: str) -> Column:
         return F.pmod(F.hash(*key), F.lit(_CHANCE_PROFILES))
@@ -102,7 +123,7 @@ def _pairs(people: DataFrame, profiles: DataFrame) -> DataFrame:
     return candidates.withColumn("by_chance", F.lit(False)).unionByName(strangers)
 
 
-def _with_evidence(pairs: DataFrame, age_offset: float | None, sightings: DataFrame, voyages: DataFrame) -> DataFrame:
+def _with_evidence(pairs: DataFrame, sightings: DataFrame, voyages: DataFrame) -> DataFrame:
     """Grade each pair's agreement, and pick the profile's skipper who has sailed the person's vessels most."""
     # The shared voyages are the labels, so they must not count as evidence too.
     unshared = new_rows(voyages, sightings.select("idviagem").distinct(), "idviagem")
@@ -111,10 +132,8 @@ def _with_evidence(pairs: DataFrame, age_offset: float | None, sightings: DataFr
     pair = [*PERSON, "profile"]
     sailed = pairs.select(*pair).join(sightings.select(*PERSON, "vessel").distinct(), list(PERSON))
     shared = keep_last(lookup(sailed, regulars, ["profile", "vessel"], "inner"), pair, ["voyages", "idcondutor"])
-    # Operational ages were taken on one unknown day; the feed's are those on the day of the voyage.
-    aged = F.col("years") - F.coalesce(F.lit(age_offset), "years")
-    years_off = F.abs(F.col("idade").cast("double") - F.col("source_age") - aged)
-    age_gap = F.when(F.col("source_age") <= 0, 2).when(years_off <= 1.25, 0).when(years_off <= 3, 1).otherwise(3)
+    years_off = F.expr("abs(expected_age - nullif(source_age, 0))")
+    age_gap = F.when(years_off <= 1.25, 0).when(years_off <= MAX_AGE_GAP, 1).when(years_off.isNull(), 2).otherwise(3)
     return pairs.join(shared.select(*pair, "idcondutor"), pair, "left").withColumns(
         {
             "name_edits": F.expr("int(nome <> source_name)"),
@@ -154,13 +173,11 @@ def link_skippers(records: DataFrame, source: Tables) -> tuple[DataFrame, dict[s
         lambda: stage(_sightings(records), "skipper-sightings").rows,
         lambda: stage(_profiled_skippers(source), "skipper-profiles").rows,
     )
-    voyages = follow(source(VOYAGES), SAILED_BY, {SKIPPERS: skippers}.get, "idcondutor", "profile")
+    voyages = follow(source(VOYAGES), SAILED_BY, {SKIPPERS: skippers}.get, "idcondutor", "profile", "source_age")
     voyages = follow(voyages, SAILED_IN, source, how="left", vessel=_tidy("nomebarco"))
-    people = stage(_people(sightings, voyages), "feed-skippers").rows
-    is_example = F.expr("role = 'train' AND profile = true_profile AND source_age > 0")
-    offset = F.avg(F.when(is_example, F.expr("years - idade + source_age")))
-    pairs = stage(_pairs(people, skippers.where("idcondutor = profile").drop("idcondutor")), "pairs", offset=offset)
-    graded = stage(_with_evidence(pairs.rows, pairs.metrics["offset"], sightings, voyages), "graded-pairs").rows
+    people = _people(sightings, voyages)
+    pairs = stage(_pairs(people, skippers.where("idcondutor = profile").drop("idcondutor")), "pairs").rows
+    graded = stage(_with_evidence(pairs, sightings, voyages), "graded-pairs").rows
     weights = learn_weights(graded)
     odds = F.exp(sum(F.lit(values)[F.col(kind)] for kind, values in weights.items()))
     scored = project(graded.where("NOT by_chance"), *PERSON, *PROFILE, "profile", "idcondutor", odds=odds)
@@ -174,7 +191,7 @@ def link_skippers(records: DataFrame, source: Tables) -> tuple[DataFrame, dict[s
         idcondutor=F.when(linked, F.col("idcondutor")),
         source_name=F.when(linked, F.col("source_name")),
         probability=probability,
-        exact=F.coalesce(linked & (F.struct(*PERSON) == F.struct(*PROFILE)), F.lit(False)),
+        exact=F.expr(" AND ".join(f"{ours} <=> {theirs}" for ours, theirs in zip(PERSON, PROFILE, strict=True))),
         role="role",
         correct=F.when(linked, F.col("profile") == F.col("true_profile")),
     )

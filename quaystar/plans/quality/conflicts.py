@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +12,19 @@ from pyspark.sql import functions as F
 from quaystar.jobs import Place, job
 from quaystar.model.feeds import VOYAGE_FEED
 from quaystar.model.operational import SAILED_BY, SAILED_IN, VOYAGES
+from quaystar.model.star import FACT
 from quaystar.operators.intervals import count_overlaps
 from quaystar.operators.relational import aggregate, project
 from quaystar.operators.validation import parse_records
-from quaystar.plans.staging.extract import completed_voyages, with_totals
+from quaystar.plans.staging.extract import TOTALS, completed_voyages, extract_voyages, paired_totals, with_totals
 from quaystar.plans.staging.feeds import first_voyages
 from quaystar.site import Site
 
 # Converting a fee to euros may move it by a cent.
 REVENUE_TOLERANCE = Decimal("0.01")
 
+_GAINS = ("containers_gained", "weight_gained_kg", "revenue_gained_eur")
+
 
 @job
 def source_conflicts(spark: SparkSession, place: Place) -> DataFrame:
@@ -50,6 +55,27 @@ def source_conflicts(spark: SparkSession, place: Place) -> DataFrame:
     return pairs.withColumn("conflicts", sum(differs.cast("int") for differs in differences)).where("conflicts > 0")
 
 
+@job
+def stored_fact_drift(spark: SparkSession, place: Place) -> DataFrame:
+    """Stored facts whose totals no longer equal the operational ones, by how much, and the likely cause.
+
+    ``inflated`` facts hold exactly the sums of every container paired with every fee; ``late_bookings`` have
+    only gained since they were loaded; the rest are ``unexplained``. It shows what a restatement would change.
+    """
+    site = Site(spark, place)
+    stored = project(site.star(FACT), FACT.key, stored=F.struct(*TOTALS))
+    inflated = [F.col(f"stored.{total}") == paired for total, paired in paired_totals().items()]
+    gains = {name: F.col(total) - F.col(f"stored.{total}") for name, total in zip(_GAINS, TOTALS, strict=True)}
+    cause = (
+        F.when(reduce(and_, inflated), "inflated")
+        .when(reduce(and_, [gain >= 0 for gain in gains.values()]), "late_bookings")
+        .otherwise("unexplained")
+    )
+    both = extract_voyages(site.source, site.settings).join(stored, FACT.key)
+    unchanged = reduce(and_, [gain.eqNullSafe(0) for gain in gains.values()])
+    return project(both.where(~unchanged), FACT.key, **gains, cause=cause)
+
+
 @job
 def feed_resend_conflicts(spark: SparkSession, place: Place) -> DataFrame:
     """Voyages that the feed sends more than once, and how many resends differ from the record that is kept.

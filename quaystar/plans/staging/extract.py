@@ -122,6 +122,22 @@ def extract_voyages(source: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return with_totals(described_voyages(source, rules), source).withColumn("duracao_viagem_horas", voyage_hours())
 
 
+def paired_totals() -> dict[str, Column]:
+    """A voyage's totals as they come out when every container row is paired with every fee row before summing.
+
+    The pairs are never formed: each sum is multiplied by the other table's row count.
+    """
+
+    def times(amount: str, rows: str) -> Column:
+        return F.col(amount) * F.greatest(rows, F.lit(1)).cast("decimal(15,0)")
+
+    return {
+        "num_contentores": F.col("num_contentores"),
+        "peso_total_contentores_kg": times("peso_total_contentores_kg", "fee_rows"),
+        "receita_taxas_eur": times("receita_taxas_eur", "container_rows"),
+    }
+
+
 @job
 def voyage_extract(spark: SparkSession, place: Place) -> DataFrame:
     """Each completed voyage to the home port with its descriptions, containers, weight, fees and hours."""
@@ -133,8 +149,7 @@ def voyage_extract(spark: SparkSession, place: Place) -> DataFrame:
 def voyage_extract_fanout(spark: SparkSession, place: Place) -> DataFrame:
     """True totals beside the inflated ones of an extract that pairs every container row with every fee row.
 
-    This reconciles with a warehouse that was loaded that way. The pairs are never formed: each sum is
-    multiplied by the other table's row count.
+    This reconciles with a warehouse that was loaded that way.
     """
     site = Site(spark, place)
     return project(
@@ -142,15 +157,10 @@ def voyage_extract_fanout(spark: SparkSession, place: Place) -> DataFrame:
         *("idviagem", "container_rows", "fee_rows", "num_contentores"),
         true_weight_kg="peso_total_contentores_kg",
         true_revenue_eur="receita_taxas_eur",
-        peso_total_contentores_kg=_times_rows("peso_total_contentores_kg", "fee_rows"),
-        receita_taxas_eur=_times_rows("receita_taxas_eur", "container_rows"),
+        **{total: paired for total, paired in paired_totals().items() if total != "num_contentores"},
     )
 
 
-def _times_rows(amount: str, rows: str) -> Column:
-    return F.col(amount) * F.greatest(rows, F.lit(1)).cast("decimal(15,0)")
-
-
 @job
 def extract_exclusions(spark: SparkSession, place: Place) -> DataFrame:
     """Each operational voyage that the extract leaves out, with the first test that it fails."""

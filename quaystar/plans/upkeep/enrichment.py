@@ -5,18 +5,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaystar.execution import freeze, freeze_measured
+from quaystar.execution import freeze, freeze_measured, stage
 from quaystar.jobs import Place, job
 from quaystar.model.feeds import ENRICHMENT_FEED
 from quaystar.model.operational import VOYAGES
 from quaystar.model.star import FACT, MEASURES, ORIGIN
 from quaystar.operators.ordered import middle_values, over_ordered, previous
-from quaystar.operators.relational import aggregate, new_rows, project
+from quaystar.operators.relational import aggregate, new_rows, project, update_by_key
 from quaystar.plans.loading.enrichment import latest_reports
+from quaystar.plans.loading.relational import load_operational_tables
 from quaystar.plans.staging.feeds import sea_reports
 from quaystar.site import Site
+from quaystar.sources.store import TableStore
+from quaystar.sources.warehouse import Warehouse
 
 ENRICHED = ("estado_mar", "distancia_km")
+PENDING = "enrichment_pending"
+
+
+def keep_pending(store: TableStore, records: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add the latest sea report of each voyage that is no fact yet to the pending table, and return that table.
+
+    Reports kept from earlier deliveries stay, unless these records bring another for the same voyage.
+    """
+    waiting = new_rows(latest_reports(records), facts, FACT.key)
+    if PENDING in store:
+        waiting = freeze(waiting)
+        waiting = waiting.unionByName(new_rows(store.read(PENDING), waiting, FACT.key))
+    return store.save(PENDING, waiting)
+
+
+def replay_pending(store: TableStore, warehouse: Warehouse) -> DataFrame:
+    """Apply the pending reports whose voyages have since been loaded, and return them.
+
+    A fact that already has a distance got it from a later report, and is left alone. That also makes it harmless
+    to stop between updating the facts and clearing the reports.
+    """
+    pending, facts = store.read(PENDING), warehouse.table(FACT)
+    due = stage(pending.join(facts.where("distancia_km IS NULL"), FACT.key, "left_semi"), "due-reports")
+    if due.count:
+        with warehouse.change() as change:
+            change.update_facts(due.rows, lambda rows: update_by_key(rows, due.rows, FACT.key))
+    store.save(PENDING, new_rows(pending, facts, FACT.key))
+    return due.rows
 
 
 @job
@@ -26,14 +57,25 @@ def enrichment_pending(spark: SparkSession, place: Place) -> DataFrame:
     ``in_source`` tells whether the operational tables know the voyage at all.
     """
     site = Site(spark, place)
-    waiting = new_rows(latest_reports(site.feed(ENRICHMENT_FEED)), site.star(FACT), FACT.key)
+    pending = keep_pending(site.output(PENDING), site.feed(ENRICHMENT_FEED), site.star(FACT))
     known = project(site.source(VOYAGES), VOYAGES.key, known=F.lit(True))
-    pending = project(
-        waiting.join(known, FACT.key, "left"),
+    return project(
+        pending.join(known, FACT.key, "left"),
         *(FACT.key, "records", "waiting_since", "record_no", *ENRICHED),
         in_source=F.isnotnull("known"),
     )
-    return site.save("enrichment_pending", pending)
+
+
+@job
+def enrichment_replay(spark: SparkSession, place: Place) -> DataFrame:
+    """Load the operational tables and apply the sea reports that came before their voyages; returns those facts."""
+    site = Site(spark, place)
+    records, store = site.feed(ENRICHMENT_FEED), site.output(PENDING)
+    warehouse = site.warehouse()
+    keep_pending(store, records, warehouse.table(FACT))
+    load_operational_tables(warehouse, site.source, site.settings)
+    replayed = replay_pending(store, warehouse).select(FACT.key, "record_no", "waiting_since")
+    return warehouse.table(FACT).select(FACT.key, *ENRICHED).join(replayed, FACT.key)
 
 
 @job

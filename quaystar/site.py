@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,11 +33,12 @@ class Site:
         self.spark = spark
         self.settings = place if isinstance(place, Settings) else Settings(data=os.fspath(place))
 
-    def source(self, table: Table) -> DataFrame:
-        """An operational table."""
+    @cached_property
+    def source(self) -> Tables:
+        """The operational tables."""
         if self.settings.source_db and not self.settings.source:
-            return self.settings.source_db.read_table(self.spark, table)
-        return read_parquet(self.spark, table_path(self._folder("source"), table), table)
+            return cache(partial(self.settings.source_db.read_table, self.spark))
+        return folder_tables(self.spark, self._folder("source"))
 
     def feed(self, feed: Feed) -> DataFrame:
         """A feed's unparsed records. A missing feed is an error."""

@@ -1,5 +1,7 @@
 """Folders that hold one Parquet data set per table."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quaystar.model.spec import Table, Tables
@@ -16,5 +18,5 @@ def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
 
 def folder_tables(spark: SparkSession, folder: str) -> Tables:
-    """The tables stored as ``<folder>/<name>.parquet``."""
-    return lambda table: read_parquet(spark, table_path(folder, table), table)
+    """The tables stored as ``<folder>/<name>.parquet``, each listed once, when it is first asked for."""
+    return cache(lambda table: read_parquet(spark, table_path(folder, table), table))

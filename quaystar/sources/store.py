@@ -30,6 +30,7 @@ class Snapshot:
         self.spark = spark
         self.root = root
         self._manifest = manifest
+        self._listed: dict[str, tuple[dict, DataFrame]] = {}
 
     @property
     def version(self) -> int:
@@ -48,7 +49,11 @@ class Snapshot:
         return [path if ":/" in path else f"{self.root}/{path}" for path in listed]
 
     def read(self, name: str) -> DataFrame:
-        return self._read_paths(name, self.paths(name))
+        """A table's rows. Its files are listed once, however often it is asked for."""
+        entry = self._manifest["tables"][name]
+        if name not in self._listed or self._listed[name][0] != entry:
+            self._listed[name] = entry, self._read_paths(name, self.paths(name))
+        return self._listed[name][1]
 
     def _read_paths(self, name: str, paths: Sequence[str]) -> DataFrame:
         rows = self.spark.read.schema(self._manifest["tables"][name]["schema"]).parquet(*paths)

@@ -15,6 +15,9 @@ from quaystar.site import Site
 from quaystar.sources.store import Change, TableStore
 from quaystar.streaming.replay import replay
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -44,7 +47,7 @@ class Stream:
             .option("checkpointLocation", f"{store.root}/_progress/{self.name}")
             .foreachBatch(lambda rows, batch_no: self.commit(store, rows, batch_no))
         )
-        with _state_defaults(store.spark):
+        with _where_unset(store.spark, _state_settings(store)):
             return (writer if follow else writer.trigger(availableNow=True)).start()
 
     def commit(self, store: TableStore, rows: DataFrame, batch_no: int) -> None:
@@ -69,20 +72,24 @@ class Stream:
             self.start(inbox, store).awaitTermination()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """While a query starts, fill in what the session leaves unset: state on disk, one partition per core.
+def _state_settings(store: TableStore) -> dict[str, str]:
+    """State on disk, one partition per core. These jobs remember every voyage, which no heap would hold."""
+    settings = {"noDataMicroBatches.enabled": "false"}
+    if store.spark.conf.get("spark.sql.streaming.stateStore.providerClass", _ROCKSDB) == _ROCKSDB:
+        settings["stateStore.providerClass"] = _ROCKSDB
+        settings["stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
+        # One store per partition of a join instead of four.
+        settings["join.stateFormatVersion"] = "3"
+    if store.root.startswith("file:"):
+        # On a mounted file system, the default way of renaming a checkpoint file starts several processes.
+        settings["checkpointFileManagerClass"] = _PLAIN_RENAMES
+    partitions = {"spark.sql.shuffle.partitions": str(store.spark.sparkContext.defaultParallelism)}
+    return partitions | {f"spark.sql.streaming.{key}": value for key, value in settings.items()}
 
-    These jobs remember every voyage, which the default state store would do on the executors' heaps.
-    """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
+
+@contextmanager
+def _where_unset(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Fill in settings that the session leaves open, just long enough for a starting query to copy them."""
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

@@ -157,6 +157,13 @@ def test_segments_are_tight_and_the_same_at_any_partitioning(spark, kept, reques
     assert rows_of(vessel_segments(spark, kept)) == rows
 
 
+def test_far_outliers_do_not_leave_segments_unused(spark, tmp_path):
+    loads = [*range(60), 10**5, 10**7, 2 * 10**9]
+    facts = [datasets.fact(n, d_barco_idbarco=n, num_contentores=load) for n, load in enumerate(loads)]
+    segments = vessel_segments(spark, datasets.write_tables(tmp_path, f_viagem=facts))
+    assert rows_of(segments.select("segment").distinct()) == [(n,) for n in range(1, 6)]
+
+
 def test_linkage_finds_far_more_held_out_skippers_than_exact_matching(spark, kept):
     skipper_record_linkage(spark, kept)
     accuracy = Site(spark, kept).output("skipper_record_linkage").read("accuracy").first()

@@ -1,14 +1,17 @@
 from datetime import date
 
-from quaystar.model.feeds import VOYAGE_FEED
-from quaystar.model.star import D_VESSEL
+from quaystar.model.feeds import ENRICHMENT_FEED, VOYAGE_FEED
+from quaystar.model.star import D_VESSEL, FACT
 from quaystar.plans.loading.feed import load_feed_records
 from quaystar.plans.loading.relational import load_relational
 from quaystar.plans.loading.restate import fact_restate_upsert
+from quaystar.plans.quality.conflicts import stored_fact_drift
+from quaystar.plans.upkeep.enrichment import PENDING, keep_pending, replay_pending
 from quaystar.plans.upkeep.members import merge_duplicate_members, skipper_history
 from quaystar.plans.upkeep.summary import monthly_summary_refresh
 from quaystar.settings import Settings
 from quaystar.site import Site
+from quaystar.sources.store import TableStore
 from quaystar.sources.warehouse import Warehouse
 from tests import datasets
 from tests.compare import rows_of
@@ -49,6 +52,34 @@ def test_the_summary_follows_loads_by_month_and_restatements_in_full(spark, tmp_
     assert refresh() == [(2023, 7, 86, 0), (2024, 3, 5, 0)]
 
 
+def test_pending_reports_outlast_deliveries_and_never_overwrite_a_later_one(spark, tmp_path):
+    def reports(*rows: tuple):
+        records = [(number, date(2024, 6, 3), voyage, "calmo", km) for number, voyage, km in rows]
+        return spark.createDataFrame(records, ENRICHMENT_FEED.schema)
+
+    warehouse, store = Warehouse.open_or_create(spark, f"{tmp_path}/w"), TableStore(spark, f"{tmp_path}/o")
+    keep_pending(store, reports((1, "1", "10"), (2, "2", "20")), warehouse.table(FACT))
+    keep_pending(store, reports((3, "3", "30")), warehouse.table(FACT))
+    facts = [datasets.fact(1, distancia_km=None), datasets.fact(2)]
+    with warehouse.change() as change:
+        change.add_facts(spark.createDataFrame(facts, FACT.schema), "test")
+    replay_pending(store, warehouse)
+    assert rows_of(warehouse.table(FACT).select("idviagem", "distancia_km")) == [(1, 10), (2, 500)]
+    assert rows_of(store.read(PENDING).select("idviagem")) == [(3,)]
+
+
+def test_drift_tells_inflated_sums_from_late_bookings(spark, tmp_path):
+    def cause(**stored) -> list[str]:
+        usual = {"receita_taxas_eur": 60, "num_contentores": 2, "peso_total_contentores_kg": 300}
+        folder = datasets.write_harbour(tmp_path, f_viagem=[datasets.fact(1, **usual | stored)])
+        return [row.cause for row in stored_fact_drift(spark, folder).collect()]
+
+    assert cause() == []
+    assert cause(receita_taxas_eur=120, peso_total_contentores_kg=900) == ["inflated"]
+    assert cause(receita_taxas_eur=30) == ["late_bookings"]
+    assert cause(num_contentores=None) == ["unexplained"]
+
+
 def test_a_late_record_takes_its_place_in_a_skippers_history(spark, tmp_path):
     sightings = [("1/1/2024", "40"), ("1/3/2024", "40"), ("2/3/2024", "40"), ("1/2/2024", "41")]
     feed = [datasets.voyage_record(n, datapartida=day, idadecondutor=age) for n, (day, age) in enumerate(sightings)]
