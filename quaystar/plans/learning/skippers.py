@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 
 from quaystar.execution import concurrently, stage
 from quaystar.functions.numbers import ratio
-from quaystar.functions.similarity import one_edit_keys
 from quaystar.functions.text import strip
 from quaystar.jobs import Place, job
 from quaystar.model.feeds import VOYAGE_FEED
 from quaystar.model.operational import SAILED_BY, SAILED_IN, SKIPPERS, VOYAGES
 from quaystar.model.spec import Tables
 from quaystar.operators.relational import aggregate, follow, keep_first, keep_last, lookup, new_rows, project
+from quaystar.operators.similarity import similar_names
 from quaystar.operators.validation import sound_records
 from quaystar.site import Site
 
@@ -102,13 +102,12 @@ def _pairs(people: DataFrame, profiles: DataFrame) -> DataFrame:
     Only distinct names are matched, and profiles are then found by name and age together, so a name that
     many skippers share does not multiply.
     """
-    feed_names = people.select("nome").distinct().select("*", one_edit_keys("nome"))
     source_names = profiles.select("source_name").distinct().where("source_name <> ''")
-    similar = feed_names.join(source_names.select("*", one_edit_keys("source_name")), ["head", "tail"])
+    similar = similar_names(people.select("nome").distinct(), source_names)
     nearest_age = F.round("expected_age").cast("bigint")
     ages = F.array_union(F.sequence(nearest_age - MAX_AGE_GAP, nearest_age + MAX_AGE_GAP), F.expr("array(0L)"))
     candidates = (
-        people.join(similar.select("nome", "source_name").distinct(), "nome")
+        people.join(similar, "nome")
         .withColumn("source_age", F.explode(ages))
         .join(profiles, ["source_name", "source_age"])
     )
@@ -186,7 +185,8 @@ def link_skippers(records: DataFrame, source: Tables) -> tuple[DataFrame, dict[s
     linked = probability >= LINK_PROBABILITY
     links = project(
         people.join(best, list(PERSON), "left"),
-        *(*PERSON, "records"),
+        *PERSON,
+        "records",
         candidates=F.coalesce("candidates", F.lit(0)),
         idcondutor=F.when(linked, F.col("idcondutor")),
         source_name=F.when(linked, F.col("source_name")),

@@ -37,7 +37,8 @@ def impute_vessel_size(spark: SparkSession, place: Place) -> DataFrame:
     middle = F.lit(sum(VESSEL_SIZE_RANGE) / 2)
     vessels = project(
         site.source(VESSELS),
-        *("idbarco", "tamanhobarco"),
+        "idbarco",
+        "tamanhobarco",
         tipo=fold("tipobarco"),
         log_size=F.log("tamanhobarco"),
         log_teu=F.log("capacidadeteu"),
@@ -65,7 +66,8 @@ def impute_vessel_size(spark: SparkSession, place: Place) -> DataFrame:
         estimate = middle
     predictions = project(
         joined,
-        *("idbarco", "tamanhobarco"),
+        "idbarco",
+        "tamanhobarco",
         predicted_size=F.round(clamp(estimate, *VESSEL_SIZE_RANGE), 2),
         imputed=F.isnull("log_size"),
     )

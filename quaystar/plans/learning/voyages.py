@@ -61,7 +61,8 @@ def predict_voyage_duration(spark: SparkSession, place: Place) -> DataFrame:
     with site.output("predict_voyage_duration").change() as change:
         predictions = project(
             fit_save_and_score(change, training, facts.rows.where(is_test), "log_hours", inputs, slots=256),
-            *(FACT.key, "actual_hours"),
+            FACT.key,
+            "actual_hours",
             baseline_hours=F.col("distancia_km") * hours_per_km,
             predicted_hours=F.round(F.exp(clamp(F.col("prediction"), -20, 20)), 2),
         )
@@ -87,7 +88,9 @@ def impute_sea_state(spark: SparkSession, place: Place) -> DataFrame:
     facts = stage(
         project(
             described.withColumn("log_speed", clamp(F.log(speed / 20), -2, 2)),
-            *(FACT.key, "ano", "estado_mar"),
+            FACT.key,
+            "ano",
+            "estado_mar",
             label=F.when(F.col("estado_mar").isin(*SEA_STATES), F.col("estado_mar")),
             **inputs,
         ),
@@ -99,7 +102,9 @@ def impute_sea_state(spark: SparkSession, place: Place) -> DataFrame:
     with site.output("impute_sea_state").change() as change:
         predictions = project(
             fit_save_and_score(change, training, wanted, "label", inputs, slots=512),
-            *(FACT.key, "role", "estado_mar"),
+            FACT.key,
+            "role",
+            "estado_mar",
             predicted_state=F.round(clamp(F.col("prediction"), min(SEA_STATES), max(SEA_STATES))).cast("int"),
         )
         tested = F.expr("if(role = 'test', estado_mar, NULL)")

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystar.execution import freeze, stage
-from quaystar.functions.similarity import one_edit_keys
 from quaystar.functions.text import fold
 from quaystar.jobs import Place, job
 from quaystar.model.feeds import VOYAGE_FEED
 from quaystar.model.star import FACT, SKIPPER, VESSEL
 from quaystar.operators.graph import connected_components, link_groups
 from quaystar.operators.relational import aggregate, attach_totals, lookup, union_all
+from quaystar.operators.similarity import link_similar
 from quaystar.operators.validation import sound_records
 from quaystar.site import Site
 
@@ -27,13 +27,20 @@ def vessel_identity_clusters(spark: SparkSession, place: Place) -> DataFrame:
     vessel = ("nome", "tipo", "capacidadeteu")
     mentions = aggregate(
         sound_records(Site(spark, place).feed(VOYAGE_FEED), VOYAGE_FEED),
-        *(fold("nomebarco").alias("nome"), fold("tipobarco").alias("tipo"), "capacidadeteu"),
+        fold("nomebarco").alias("nome"),
+        fold("tipobarco").alias("tipo"),
+        "capacidadeteu",
         records=F.count("*"),
         first_record=F.min("record_no"),
     )
     keys = stage(mentions.where("nome <> ''"), "vessel-keys").rows
-    alike = [("nome", "tipo"), ("nome", "capacidadeteu"), ("tipo", "capacidadeteu", one_edit_keys("nome"))]
-    links = union_all(link_groups(keys.select("first_record", *shared), "first_record") for shared in alike)
+    links = union_all(
+        [
+            link_groups(keys.select("first_record", "nome", "tipo"), "first_record"),
+            link_groups(keys.select("first_record", "nome", "capacidadeteu"), "first_record"),
+            link_similar(keys, "first_record", "nome", within=["tipo", "capacidadeteu"]),
+        ]
+    )
     labelled = freeze(connected_components(keys, "first_record", links))
     clusters = aggregate(labelled, "component", cluster_id=F.min("first_record"), cluster_keys=F.count("*"))
     return lookup(labelled, clusters, ["component"]).select(*vessel, "records", "cluster_id", "cluster_keys")

@@ -85,7 +85,9 @@ def feed_resend_conflicts(spark: SparkSession, place: Place) -> DataFrame:
     wording = [f"coalesce(raw.{field}, '')" for field in VOYAGE_FEED.columns if field != VOYAGE_FEED.key]
     wordings = aggregate(
         parse_records(Site(spark, place).feed(VOYAGE_FEED), VOYAGE_FEED).where("sound"),
-        *("idviagem", "taxa", *map(F.expr, wording)),
+        "idviagem",
+        "taxa",
+        *map(F.expr, wording),
         copies=F.count("*"),
         first_no=F.min("record_no"),
         last_no=F.max("record_no"),

@@ -53,7 +53,8 @@ def refresh_dashboards(store: TableStore, star: Tables) -> None:
 def _indicators(totals: DataFrame) -> DataFrame:
     groups = aggregate(
         totals,
-        *("ano", "label"),
+        "ano",
+        "label",
         **of_summaries(*TRAFFIC),
         mean_hours=mean_hours(),
         containers_per_teu=ratio(F.sum("containers"), F.sum("teu")),

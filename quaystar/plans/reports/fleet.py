@@ -32,7 +32,10 @@ def vessel_revenue_pareto(spark: SparkSession, place: Place) -> DataFrame:
     ahead, overall = (F.col("so_far") - revenue).cast("decimal(26,2)"), F.col("overall").cast("decimal(26,2)")
     return project(
         ranked,
-        *("idbarco", "voyages", "revenue_eur", "position"),
+        "idbarco",
+        "voyages",
+        "revenue_eur",
+        "position",
         cumulative_share=ratio("so_far", "overall"),
         abc_class=F.coalesce(*[F.when(ahead * 100 < overall * limit, name) for name, limit in ABC_PERCENTAGES.items()]),
     )
@@ -52,7 +55,8 @@ def sea_state_speed(spark: SparkSession, place: Place) -> DataFrame:
     of_type = Window.partitionBy("tipo")
     return project(
         lookup(totals, medians, group, nulls_match=True),
-        *(*group, "voyages"),
+        *group,
+        "voyages",
         kmh=ratio("km", "hours"),
         median_hours=(F.col("lower_middle") + F.col("upper_middle")).cast("double") / 2,
         relative_speed=ratio("km", "hours") / ratio(F.sum("km").over(of_type), F.sum("hours").over(of_type)),
@@ -107,7 +111,8 @@ def vessel_cohort_retention(spark: SparkSession, place: Place) -> DataFrame:
     active = summarise(arrivals, VESSEL.column, "quarter")
     cohorts = aggregate(
         active.withColumn("cohort", F.min("quarter").over(Window.partitionBy(VESSEL.column))),
-        *("cohort", "quarter"),
+        "cohort",
+        "quarter",
         active_vessels=F.count("*"),
         **of_summaries("revenue_eur"),
     ).withColumn("cohort_vessels", F.max("active_vessels").over(Window.partitionBy("cohort")))

@@ -79,7 +79,10 @@ def forecast_backtest(spark: SparkSession, place: Place) -> DataFrame:
     )
     return project(
         outlooks.select("*", F.inline("later").alias("target_year", "actual_voyages")),
-        *("as_of_year", "target_year", "predicted_voyages", "actual_voyages"),
+        "as_of_year",
+        "target_year",
+        "predicted_voyages",
+        "actual_voyages",
         predicted_to_actual=ratio("predicted_voyages", "actual_voyages"),
     )
 

@@ -27,7 +27,10 @@ def revenue_period_comparison(spark: SparkSession, place: Place) -> DataFrame:
     months = Window.partitionBy("pais").orderBy(month_number("ano", "mes"))
     compared = project(
         summarise(facts, "pais", "ano", "mes"),
-        *("pais", "ano", "mes", "revenue_eur"),
+        "pais",
+        "ano",
+        "mes",
+        "revenue_eur",
         previous_month_eur=F.max("revenue_eur").over(months.rangeBetween(-1, -1)),
         previous_year_eur=F.max("revenue_eur").over(months.rangeBetween(-12, -12)),
         year_to_date_eur=F.sum("revenue_eur").over(Window.partitionBy("pais", "ano").orderBy("mes")).cast(_EUROS),
@@ -56,7 +59,9 @@ def daily_port_snapshot(spark: SparkSession, place: Place) -> DataFrame:
     days = Window.orderBy("snapshot_date")
     snapshot = project(
         fill_periods(freeze(movements), "snapshot_date"),
-        *("snapshot_date", "departures", "arrivals"),
+        "snapshot_date",
+        "departures",
+        "arrivals",
         at_sea=F.sum(F.col("departures") - F.col("arrivals")).over(days),
         containers_at_sea=F.sum("net_containers").over(days),
         revenue_eur="revenue",

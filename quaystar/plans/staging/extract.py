@@ -32,11 +32,19 @@ from quaystar.site import Site
 VESSEL_DESCRIPTION = ("nomebarco", "tamanhobarco", "paisbarco", "tipobarco", "capacidadeteu", "nomeempresabarco")
 SKIPPER_DESCRIPTION = ("nomecondutor", "idadecondutor", "certificacao")
 DESCRIPTION = (
-    *("idviagem", "datapartida", "datachegada"),
-    *("id_origem", "cidade_origem", "pais_origem"),
-    *("id_destino", "cidade_destino", "pais_destino"),
-    *("idbarco", *VESSEL_DESCRIPTION),
-    *("idcondutor", *SKIPPER_DESCRIPTION),
+    "idviagem",
+    "datapartida",
+    "datachegada",
+    "id_origem",
+    "cidade_origem",
+    "pais_origem",
+    "id_destino",
+    "cidade_destino",
+    "pais_destino",
+    "idbarco",
+    *VESSEL_DESCRIPTION,
+    "idcondutor",
+    *SKIPPER_DESCRIPTION,
 )
 TOTALS = ("num_contentores", "peso_total_contentores_kg", "receita_taxas_eur")
 
@@ -95,7 +103,8 @@ def container_totals(containers: DataFrame) -> DataFrame:
     sums = {"container_rows": "count(*)", "weight": "sum(pesocontentor)"}
     return project(
         aggregate_with_distinct_ids(containers, BOOKED_ON.column, CONTAINERS.key, "num_contentores", **sums),
-        *("container_rows", "num_contentores"),
+        "container_rows",
+        "num_contentores",
         peso_total_contentores_kg="CAST(weight AS decimal(22,3))",
         idviagem=BOOKED_ON.column,
     )
@@ -154,7 +163,10 @@ def voyage_extract_fanout(spark: SparkSession, place: Place) -> DataFrame:
     site = Site(spark, place)
     return project(
         extract_voyages(site.source, site.settings),
-        *("idviagem", "container_rows", "fee_rows", "num_contentores"),
+        "idviagem",
+        "container_rows",
+        "fee_rows",
+        "num_contentores",
         true_weight_kg="peso_total_contentores_kg",
         true_revenue_eur="receita_taxas_eur",
         **{total: paired for total, paired in paired_totals().items() if total != "num_contentores"},

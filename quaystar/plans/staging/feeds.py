@@ -42,7 +42,8 @@ def sea_reports(records: DataFrame) -> DataFrame:
     """The sound enrichment records under the fact table's column names, with the sea state coded."""
     return project(
         sound_records(records, ENRICHMENT_FEED),
-        *("record_no", "received_on"),
+        "record_no",
+        "received_on",
         idviagem="id_viagem",
         estado_mar=sea_state_code("estado_mar"),
         distancia_km="distancia_km",
@@ -71,13 +72,23 @@ def csv_enrichment_scan(spark: SparkSession, place: Place) -> DataFrame:
 def voyage_feed_typed(spark: SparkSession, place: Place) -> DataFrame:
     """Every sound voyage record with real dates and numbers, its fee in euros, its hours and a clean sex code."""
     return sound_records(Site(spark, place).feed(VOYAGE_FEED), VOYAGE_FEED).select(
-        *("record_no", "idviagem", "datapartida", "datachegada"),
+        "record_no",
+        "idviagem",
+        "datapartida",
+        "datachegada",
         F.col("taxa").alias("receita_taxas_eur"),
-        *("numerocontentores", "peso", "capacidadeteu"),
+        "numerocontentores",
+        "peso",
+        "capacidadeteu",
         reported_hours().alias("duracao_viagem_horas"),
-        *("nomebarco", "tipobarco", "nomecondutor", "idadecondutor", "certificacao"),
+        "nomebarco",
+        "tipobarco",
+        "nomecondutor",
+        "idadecondutor",
+        "certificacao",
         clean_code("sexo").alias("sexo"),
-        *("cidade_origem", "pais_origem"),
+        "cidade_origem",
+        "pais_origem",
     )
 
 

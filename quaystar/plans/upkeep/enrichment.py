@@ -61,7 +61,11 @@ def enrichment_pending(spark: SparkSession, place: Place) -> DataFrame:
     known = project(site.source(VOYAGES), VOYAGES.key, known=F.lit(True))
     return project(
         pending.join(known, FACT.key, "left"),
-        *(FACT.key, "records", "waiting_since", "record_no", *ENRICHED),
+        FACT.key,
+        "records",
+        "waiting_since",
+        "record_no",
+        *ENRICHED,
         in_source=F.isnotnull("known"),
     )
 

@@ -139,7 +139,8 @@ def _number_lines(lines: DataFrame, separator: str) -> DataFrame:
 
     blocks = aggregate(
         lines,
-        *("file", "block"),
+        "file",
+        "block",
         opens="max_by(if(from_outside, stays, opens), line_no)",
         stays="max_by(if(from_inside, stays, opens), line_no)",
         if_outside=F.sum(starts_record("from_outside")),
@@ -152,7 +153,10 @@ def _number_lines(lines: DataFrame, separator: str) -> DataFrame:
         lines.join(blocks, ["file", "block"])
         .selectExpr("*", "if(begins_inside, from_inside, from_outside) AS inside")
         .where(F.col("inside") | (starts_record("inside") == 1)),
-        *("file", "block", "line_no", "line"),
+        "file",
+        "block",
+        "line_no",
+        "line",
         position=F.col("earlier") + F.sum(starts_record("inside")).over(in_block) - 1,
         whole="NOT inside AND NOT opens",
     )

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaystar.model.spec import Table
-from quaystar.operators.relational import keep_last
+from quaystar.operators.relational import keep_last, narrowed_to
 from quaystar.operators.validation import conform
 from quaystar.sources.store import Change, Snapshot
 
@@ -23,10 +24,13 @@ class KeyedTable:
     table: Table
     key: tuple[str, ...]
 
-    def read(self, store: Snapshot) -> DataFrame:
+    def read(self, store: Snapshot, needed_for: DataFrame | None = None) -> DataFrame:
+        """The current rows. With ``needed_for``, those whose keys it does not hold may be left out."""
         if self.table.name not in store:
-            return conform(store.spark.range(0).where(F.lit(False)), self.table)
+            return conform(store.spark.range(0).where("false"), self.table)
         rows = store.read(self.table.name)
+        if needed_for is not None:
+            rows = narrowed_to(rows, needed_for.select(*self.key))
         if len(store.paths(self.table.name)) > 1:
             rows = keep_last(rows, self.key, ["revision"])
         return rows.select(*self.table.columns)
@@ -41,19 +45,18 @@ class KeyedTable:
             self.replace(change, self.read(change))
 
     def accumulate(self, change: Change, rows: DataFrame) -> None:
-        """Add ``rows``, of which there is one per key, to the stored amounts."""
-        self.upsert(change, self.added_to_stored(change, rows))
-
-    def added_to_stored(self, store: Snapshot, rows: DataFrame, highest: tuple[str, ...] = ()) -> DataFrame:
-        """``rows`` plus the amounts stored under their keys. The ``highest`` columns take the greater value."""
-
-        def combined(column: str) -> Column:
-            stored = F.col(f"stored.{column}")
-            return F.greatest(column, stored) if column in highest else F.col(column) + F.coalesce(stored, F.lit(0))
-
-        values = [column for column in rows.columns if column not in self.key]
-        stored = self.read(store).select(*self.key, F.struct(*values).alias("stored"))
-        return rows.join(stored, list(self.key), "left").withColumns({c: combined(c) for c in values})
+        """Add all amounts of ``rows``, of which there is one per key, to the stored ones."""
+        amounts = [column for column in rows.columns if column not in self.key]
+        self.upsert(change, self.carry_over(self.read(change), rows, summed=amounts))
+
+    def carry_over(
+        self, stored: DataFrame, rows: DataFrame, summed: Sequence[str], highest: Sequence[str] = ()
+    ) -> DataFrame:
+        """``rows`` with the ``stored`` values of their keys added to some columns and taken as a floor in others."""
+        merged = {column: F.expr(f"{column} + coalesce(stored.{column}, 0)") for column in summed}
+        merged |= {column: F.greatest(column, f"stored.{column}") for column in highest}
+        earlier = stored.select(*self.key, F.struct(*merged).alias("stored"))
+        return rows.join(earlier, list(self.key), "left").withColumns(merged).drop("stored")
 
     def _stamped(self, change: Change, rows: DataFrame) -> DataFrame:
         return conform(rows, self.table).withColumn("revision", F.lit(change.version).cast("bigint"))

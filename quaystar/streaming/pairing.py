@@ -1,10 +1,16 @@
-"""Pairing voyage records with sea reports while both feeds arrive."""
+"""Pairing voyage records with sea reports while both feeds arrive.
+
+Spark's stream-stream join keeps all of a key's records in one task, and adaptive execution cannot split
+it. So the records that may still find a partner wait in a table instead, and each batch is joined with
+them as an ordinary query, in which a much-reported voyage is spread over many tasks.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaystar.execution import concurrently, stage
 from quaystar.jobs import Place, job
 from quaystar.model.feeds import ENRICHMENT_FEED, VOYAGE_FEED
 from quaystar.model.spec import Table, Tables
@@ -12,10 +18,12 @@ from quaystar.operators.relational import project
 from quaystar.operators.validation import sound_records
 from quaystar.plans.staging.feeds import sea_reports
 from quaystar.site import Site
+from quaystar.sources.store import Change
 from quaystar.streaming.runner import Stream
 
 MAX_LAG_DAYS = 28
 
+WAITING = "waiting_records"
 PAIRS = Table(
     "voyage_sea_pairs",
     {
@@ -29,44 +37,44 @@ PAIRS = Table(
 )
 
 
-def _timed(records: DataFrame, name: str) -> DataFrame:
-    """Make the delivery day the event time. The day's grace lets one delivery be spread over several batches."""
-    midnight = F.timestamp_seconds(F.unix_date("received_on").cast("bigint") * 86400)
-    return records.withColumn(name, midnight).withWatermark(name, "1 day")
+def _both_feeds(read: Tables) -> DataFrame:
+    voyages = sound_records(read(VOYAGE_FEED), VOYAGE_FEED).select("record_no", "received_on", "idviagem")
+    reports = project(sea_reports(read(ENRICHMENT_FEED)), "*", is_report="true")
+    records = project(voyages, "*", is_report="false").unionByName(reports, allowMissingColumns=True)
+    return records.withColumn("day", F.unix_date("received_on")).drop("received_on")
 
 
-def sea_report_pairing(spread: int = 4) -> Stream:
-    """A stream-stream join whose watermarks drop a record once the other feed has moved out of its reach.
+def _pairs(voyages: DataFrame, reports: DataFrame) -> DataFrame:
+    """Pair the voyage records among the first rows with the reports among the second.
 
-    Adaptive execution cannot split a stateful join, so a voyage's sea reports are salted over ``spread`` keys
-    and its own, far fewer, records are copied to each. The value is fixed once the stream has saved progress.
+    Joining on a period as long as the reach keeps a voyage's records from meeting reports of other years.
     """
+    period = f"floor(({{}}) / {2 * MAX_LAG_DAYS + 1})".format
+    reach = f"explode(sequence({period(f'day - {MAX_LAG_DAYS}')}, {period(f'day + {MAX_LAG_DAYS}')}))"
+    left = project(voyages.where("NOT is_report"), "idviagem", voyage_record_no="record_no", sent="day", period=reach)
+    right = project(reports.where("is_report"), "*", enrichment_record_no="record_no", period=period("day"))
+    met = left.join(right, ["idviagem", "period"]).withColumn("lag_days", F.expr("day - sent"))
+    return met.where(F.abs("lag_days") <= MAX_LAG_DAYS).select(*PAIRS.columns)
+
+
+def _pair_batch(change: Change, records: DataFrame) -> None:
+    """Append the pairs that a batch completes, and forget the records that the other feed has left behind."""
+    latest = {"voyages_until": "max(if(is_report, NULL, day))", "reports_until": "max(if(is_report, day, NULL))"}
+    batch = stage(records, "arrivals", **{mark: F.expr(day) for mark, day in latest.items()})
+    change.notes.update({mark: day for mark, day in batch.metrics.items() if day is not None})
+    new = batch.rows
+    old = change.read(WAITING) if WAITING in change else new.where("false")
+    voyages_until, reports_until = (F.lit(change.notes.get(mark)).cast("int") for mark in latest)
+    days_behind = F.when(F.col("is_report"), voyages_until).otherwise(reports_until) - F.col("day")
+    concurrently(
+        change.spark,
+        lambda: change.append(PAIRS.name, _pairs(new, old.union(new)).union(_pairs(old, new))),
+        lambda: change.replace(WAITING, old.union(new).where(days_behind.isNull() | (days_behind <= MAX_LAG_DAYS))),
+    )
+
 
-    def pairs(read: Tables) -> DataFrame:
-        voyages = project(
-            _timed(sound_records(read(VOYAGE_FEED), VOYAGE_FEED), "voyage_time"),
-            "voyage_time",
-            voyage="idviagem",
-            voyage_record_no="record_no",
-            voyage_day="received_on",
-            voyage_salt=F.explode(F.lit(list(range(spread)))),
-        )
-        reports = project(
-            _timed(sea_reports(read(ENRICHMENT_FEED)), "report_time"),
-            *("report_time", "received_on", "idviagem", "estado_mar", "distancia_km"),
-            enrichment_record_no="record_no",
-            salt=F.pmod(F.hash("record_no"), F.lit(spread)),
-        )
-        lag_days = F.datediff("received_on", "voyage_day")
-        # The time range only tells Spark what to forget. It is a day wider, as days vary with daylight saving.
-        reach = f"INTERVAL {MAX_LAG_DAYS + 1} DAYS"
-        near = F.expr(f"report_time >= voyage_time - {reach} AND report_time <= voyage_time + {reach}")
-        same_voyage = F.expr("voyage = idviagem AND voyage_salt = salt")
-        joined = voyages.join(reports, same_voyage & near & (F.abs(lag_days) <= MAX_LAG_DAYS))
-        return joined.withColumn("lag_days", lag_days).select(*PAIRS.columns)
-
-    feeds = [VOYAGE_FEED, ENRICHMENT_FEED]
-    return Stream(PAIRS.name, feeds, pairs, lambda change, rows: change.append(PAIRS.name, rows), order="received_on")
+def sea_report_pairing() -> Stream:
+    return Stream(PAIRS.name, [VOYAGE_FEED, ENRICHMENT_FEED], _both_feeds, _pair_batch, order="received_on")
 
 
 @job

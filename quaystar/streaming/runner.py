@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quaystar.execution import scratch_scope
 from quaystar.model.spec import Feed, Table, Tables
 from quaystar.site import Site
+from quaystar.sources.keyed import KeyedTable
 from quaystar.sources.store import Change, TableStore
 from quaystar.streaming.replay import replay
 
@@ -72,14 +73,19 @@ class Stream:
             self.start(inbox, store).awaitTermination()
 
 
+def keep_current(site: Site, stream: Stream, table: KeyedTable) -> DataFrame:
+    """Run a stream that maintains one table in an output store of its own, and return that table."""
+    store = site.output(stream.name)
+    stream.run(site, store)
+    return table.read(store)
+
+
 def _state_settings(store: TableStore) -> dict[str, str]:
     """State on disk, one partition per core. These jobs remember every voyage, which no heap would hold."""
     settings = {"noDataMicroBatches.enabled": "false"}
     if store.spark.conf.get("spark.sql.streaming.stateStore.providerClass", _ROCKSDB) == _ROCKSDB:
         settings["stateStore.providerClass"] = _ROCKSDB
         settings["stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
-        # One store per partition of a join instead of four.
-        settings["join.stateFormatVersion"] = "3"
     if store.root.startswith("file:"):
         # On a mounted file system, the default way of renaming a checkpoint file starts several processes.
         settings["checkpointFileManagerClass"] = _PLAIN_RENAMES

@@ -9,18 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaystar.execution import freeze
+from quaystar.execution import stage
 from quaystar.functions.text import fold
 from quaystar.jobs import Place, job
 from quaystar.model.feeds import VOYAGE_FEED
 from quaystar.model.operational import BOOKED_ON, CONTAINERS, FEES, VOYAGES
 from quaystar.model.spec import Table, Tables
-from quaystar.operators.relational import aggregate, fill_zero, project
+from quaystar.operators.relational import aggregate, named, project
 from quaystar.operators.validation import parse_records, sound_records
 from quaystar.site import Site
 from quaystar.sources.keyed import KeyedTable
 from quaystar.sources.store import Change
-from quaystar.streaming.runner import Stream
+from quaystar.streaming.runner import Stream, keep_current
 
 # A record is late if it is delivered more than this many days after its voyage arrived.
 LATE_AFTER_DAYS = 28
@@ -66,13 +66,13 @@ VOYAGE_TOTALS = KeyedTable(
 )
 
 
-def _stamped_records(read: Tables) -> DataFrame:
-    """The voyage feed with each record's ``batch``. In a stream, the current time is fixed per batch."""
-    return read(VOYAGE_FEED).withColumn("batch", F.current_timestamp())
+def _stamped(rows: DataFrame) -> DataFrame:
+    """Mark each row with its ``batch``. In a stream, the current time is fixed per batch."""
+    return rows.withColumn("batch", F.current_timestamp())
 
 
 def _first_seen_in_this_batch() -> Column:
-    """An aggregate of stamped records that is true for a key that no earlier batch had."""
+    """An aggregate of stamped rows that is true for a key that no earlier batch had."""
     return F.min("batch") == F.max("batch")
 
 
@@ -80,7 +80,7 @@ def daily_arrivals() -> Stream:
     def new_voyages(read: Tables) -> DataFrame:
         record = F.struct("datachegada", fold("pais_origem").alias("pais"), "numerocontentores", "taxa")
         voyages = aggregate(
-            sound_records(_stamped_records(read), VOYAGE_FEED),
+            sound_records(_stamped(read(VOYAGE_FEED)), VOYAGE_FEED),
             "idviagem",
             first=F.min_by(record, "record_no"),
             is_new=_first_seen_in_this_batch(),
@@ -90,7 +90,8 @@ def daily_arrivals() -> Stream:
     def add(change: Change, voyages: DataFrame) -> None:
         days = aggregate(
             voyages,
-            *(F.col("datachegada").alias("data_chegada"), "pais"),
+            F.col("datachegada").alias("data_chegada"),
+            "pais",
             voyages=F.count("*"),
             containers=F.sum("numerocontentores"),
             revenue_eur=F.sum("taxa"),
@@ -104,8 +105,11 @@ def delivery_monitor() -> Stream:
     def days_and_voyages(read: Tables) -> DataFrame:
         """The running counts of each delivery day that a batch touches, and the first record of each new voyage."""
         records = project(
-            parse_records(_stamped_records(read), VOYAGE_FEED),
-            *("record_no", "received_on", "batch", "sound"),
+            parse_records(_stamped(read(VOYAGE_FEED)), VOYAGE_FEED),
+            "record_no",
+            "received_on",
+            "batch",
+            "sound",
             day="received_on",
             voyage=F.when(F.col("sound"), F.col("idviagem")),
             delay=F.datediff("received_on", "datachegada"),
@@ -129,58 +133,57 @@ def delivery_monitor() -> Stream:
             late=F.expr(f"count(voyage) FILTER (WHERE delay > {LATE_AFTER_DAYS})"),
             max_delay_days=F.expr("max(delay) FILTER (WHERE voyage IS NOT NULL)"),
         )
-        totals = DELIVERY_MONITOR.added_to_stored(change, days, highest=("records", "rejected", "max_delay_days"))
+        stored = DELIVERY_MONITOR.read(change)
+        totals = DELIVERY_MONITOR.carry_over(stored, days, summed=["accepted", "late"], highest=["max_delay_days"])
         DELIVERY_MONITOR.upsert(change, totals.withColumn("repeated", F.expr("records - rejected - accepted")))
 
     return Stream("delivery_monitor", [VOYAGE_FEED], days_and_voyages, update, order="record_no", output_mode="update")
 
 
 def voyage_totals(voyages: DataFrame) -> Stream:
-    def running_totals(read: Tables) -> DataFrame:
-        containers = read(CONTAINERS)
-        first_sightings = project(containers, BOOKED_ON.column, new_container=CONTAINERS.key).dropDuplicates()
-        bookings = (
-            containers.unionByName(first_sightings, allowMissingColumns=True)
-            .unionByName(read(FEES).withColumn("is_fee", F.lit(True)), allowMissingColumns=True)
-            .dropna(subset=BOOKED_ON.column)
-        )
-        totals = aggregate(
-            bookings,
+    def totals_and_containers(read: Tables) -> DataFrame:
+        """The running sums of each voyage that a batch touches, and each container that is new to its voyage."""
+        fees = read(FEES).withColumn("is_fee", F.lit(True))
+        bookings = read(CONTAINERS).unionByName(fees, allowMissingColumns=True).dropna(subset=BOOKED_ON.column)
+        grain = [BOOKED_ON.column, CONTAINERS.key]
+        sums = {"weight": "sum(pesocontentor)", "revenue": "sum(valor)", "fees": "count(is_fee)"}
+        grouped = _stamped(bookings).groupingSets([grain[:1], grain], *grain)
+        groups = grouped.agg(*named({**sums, "is_new": _first_seen_in_this_batch()}))
+        return groups.where("idcontentor IS NULL OR is_new")
+
+    def update(change: Change, groups: DataFrame) -> None:
+        of_voyage = "coalesce(max({}) FILTER (WHERE idcontentor IS NULL), 0)".format
+        touched = aggregate(
+            groups,
             F.col(BOOKED_ON.column).alias(VOYAGES.key),
-            num_contentores=F.count("new_container"),
-            fee_rows=F.count("is_fee"),
-            peso_total_contentores_kg=F.sum("pesocontentor"),
-            receita_taxas_eur=F.sum("valor"),
+            num_contentores="count(idcontentor)",
+            fee_rows=of_voyage("fees"),
+            peso_total_contentores_kg=of_voyage("weight"),
+            receita_taxas_eur=of_voyage("revenue"),
         )
-        return fill_zero(totals, ["peso_total_contentores_kg", "receita_taxas_eur"])
-
-    def update(change: Change, totals: DataFrame) -> None:
-        # The batch is computed first: a join that turns out empty could skip it, and with it saving the state.
-        VOYAGE_TOTALS.upsert(change, freeze(totals).join(voyages, VOYAGES.key, "left_semi"))
-
-    return Stream("voyage_totals", [CONTAINERS, FEES], running_totals, update, output_mode="update")
-
+        # Staged, so that the batch is computed exactly once and Spark knows whether it can broadcast it.
+        touched = stage(touched, "touched-voyages").rows
+        known = touched.join(voyages.select(VOYAGES.key), VOYAGES.key)
+        stored = VOYAGE_TOTALS.read(change, needed_for=touched)
+        VOYAGE_TOTALS.upsert(change, VOYAGE_TOTALS.carry_over(stored, known, summed=["num_contentores"]))
 
-def _keep_current(site: Site, stream: Stream, table: KeyedTable) -> DataFrame:
-    store = site.output(stream.name)
-    stream.run(site, store)
-    return table.read(store)
+    return Stream("voyage_totals", [CONTAINERS, FEES], totals_and_containers, update, output_mode="update")
 
 
 @job
 def stream_daily_arrivals(spark: SparkSession, place: Place) -> DataFrame:
     """Live voyages, containers and revenue per arrival day and origin country, counting each voyage once."""
-    return _keep_current(Site(spark, place), daily_arrivals(), DAILY_ARRIVALS)
+    return keep_current(Site(spark, place), daily_arrivals(), DAILY_ARRIVALS)
 
 
 @job
 def stream_delivery_monitor(spark: SparkSession, place: Place) -> DataFrame:
     """Live counts of rejected, repeated, accepted and late records for each delivery of the voyage feed."""
-    return _keep_current(Site(spark, place), delivery_monitor(), DELIVERY_MONITOR)
+    return keep_current(Site(spark, place), delivery_monitor(), DELIVERY_MONITOR)
 
 
 @job
 def stream_voyage_totals(spark: SparkSession, place: Place) -> DataFrame:
     """Each voyage's distinct containers, fee rows, weight and revenue, kept current as rows are booked."""
     site = Site(spark, place)
-    return _keep_current(site, voyage_totals(site.source(VOYAGES)), VOYAGE_TOTALS)
+    return keep_current(site, voyage_totals(site.source(VOYAGES)), VOYAGE_TOTALS)

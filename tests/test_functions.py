@@ -7,7 +7,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quaystar.functions import dates, draws, parsing, text
-from quaystar.functions.similarity import one_edit_keys
 from quaystar.model.feeds import EURO_RATE, SEA_STATE_LABELS
 
 
@@ -89,12 +88,3 @@ def test_draws_are_even_and_depend_only_on_the_key(spark):
     assert abs(sexes.count("M") - 5000) < 250 and set(sexes) == {"M", "F"}
     assert 70 <= min(sizes) < 71 and 399 < max(sizes) <= 400 and abs(sum(sizes) / len(sizes) - 235) < 4
     assert set(drawn(spark.range(0, 10_000, 7).repartition(3))) <= set(rows)
-
-
-def test_names_share_a_key_exactly_if_they_are_one_edit_apart(spark):
-    words = ["a", "b", "ab", "ba", "aa", "abc", "acb", "bc", "abcd", "a🚢c", "🚢"]
-    names = spark.createDataFrame([(word,) for word in words], "name string")
-    keys = names.select("name", one_edit_keys("name"))
-    sharing = keys.join(keys.withColumnRenamed("name", "other"), ["head", "tail"]).select("name", "other")
-    near = names.withColumn("other", F.explode(F.lit(words))).where("levenshtein(name, other) <= 1")
-    assert set(sharing.collect()) == set(near.collect())

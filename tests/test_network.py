@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quaystar.jobs import plain_sql
 from quaystar.operators import graph
+from quaystar.operators.similarity import similar_names
 from quaystar.plans.network.routes import fastest_route_home, port_importance
 from quaystar.plans.network.vessels import crew_pools, vessel_identity_clusters
 from tests.compare import assert_same_rows, rows_of, sql_rows
@@ -99,6 +100,13 @@ def test_components_of_long_chains_and_a_hub_across_blocks(spark, spread_out):
     assert sorted(found, key=min) == sorted(components(range(-800, 2800), edges), key=min)
 
 
+def test_similar_names_are_exactly_those_one_edit_apart(spark):
+    words = ["a", "b", "ab", "ba", "aa", "abc", "acb", "bc", "abcd", "a🚢c", "🚢"]
+    names = spark.createDataFrame([(word,) for word in words], "name string")
+    near = names.withColumn("other", F.explode(F.lit(words))).where("levenshtein(name, other) <= 1")
+    assert rows_of(similar_names(names, names.toDF("other"))) == rows_of(near)
+
+
 @pytest.fixture
 def tangle() -> list[tuple]:
     """A ring that leaks into a dead end, and a spur that leads into the ring."""

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quaystar.model.feeds import ENRICHMENT_FEED, VOYAGE_FEED
-from quaystar.model.operational import CONTAINERS
+from quaystar.model.operational import CONTAINERS, FEES
 from quaystar.settings import Settings
 from quaystar.sources.store import TableStore
 from quaystar.sources.warehouse import Warehouse
@@ -32,7 +32,8 @@ def settings(tmp_path) -> Settings:
 def deliver(settings):
     def put(table, *rows: tuple) -> None:
         folder = Path(settings.inbox) / table.name
-        datasets.write_table(folder / f"{len(list(folder.iterdir()))}.parquet", table, list(rows))
+        datasets.write_table(folder.parent / "arriving", table, list(rows))
+        (folder.parent / "arriving").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
     return put
 
@@ -72,25 +73,31 @@ def test_an_older_sea_report_never_overwrites_a_newer_one(spark, settings, deliv
 
 
 def test_a_container_booked_again_later_adds_weight_but_is_counted_once(spark, settings, deliver):
+    deliver(FEES, (1, 9))
+    assert totals.stream_voyage_totals(spark, settings).collect() == [(1, 0, 1, 0, 9)]
     deliver(CONTAINERS, (7, 1, 100), (8, 1, None), (7, 999, 5))
-    assert totals.stream_voyage_totals(spark, settings).collect() == [(1, 2, 0, 100, 0)]
+    assert totals.stream_voyage_totals(spark, settings).collect() == [(1, 2, 1, 100, 9)]
     deliver(CONTAINERS, (7, 1, 100))
-    assert totals.stream_voyage_totals(spark, settings).collect() == [(1, 2, 0, 200, 0)]
+    assert totals.stream_voyage_totals(spark, settings).collect() == [(1, 2, 1, 200, 9)]
 
 
 def test_the_join_waits_for_partners_and_then_forgets(spark, settings, deliver):
     store = TableStore(spark, settings.output)
-    query = pairing.sea_report_pairing(spread=1).start(settings.inbox, store, follow=True)
+    query = pairing.sea_report_pairing().start(settings.inbox, store, follow=True)
     try:
         for number, (days, voyage, reported) in enumerate([(0, 1, 2), (28, 2, 9), (28, 8, 1), (29, 7, 1), (99, 3, 4)]):
             day = MONDAY + timedelta(days)
             deliver(VOYAGE_FEED, voyage_record(number, day, idviagem=str(voyage)))
             deliver(ENRICHMENT_FEED, (number, day, str(reported), "calmo", "5"))
             query.processAllAvailable()
-        deliver(VOYAGE_FEED, voyage_record(50, day))
-        query.processAllAvailable()
-        last_batch = next(batch for batch in reversed(query.recentProgress) if batch.numInputRows)
     finally:
         query.stop()
     assert rows_of(store.read(pairing.PAIRS.name).select("idviagem", "lag_days")) == [(1, 28), (2, -28)]
-    assert last_batch.stateOperators[0].numRowsTotal == 3
+    assert rows_of(store.read(pairing.WAITING).select("idviagem")) == [(3,), (4,)]
+
+
+def test_a_feed_that_runs_ahead_keeps_its_records_for_the_other(spark, settings, deliver):
+    deliver(VOYAGE_FEED, voyage_record(1, MONDAY), voyage_record(2, MONDAY + timedelta(200)))
+    assert pairing.stream_feed_enrichment_join(spark, settings).count() == 0
+    deliver(ENRICHMENT_FEED, (9, MONDAY, "1", "calmo", "5"))
+    assert pairing.stream_feed_enrichment_join(spark, settings).collect() == [(1, 9, 1, 0, 2, 5)]
