@@ -94,10 +94,11 @@ def _finish_batch(change: StarChange, voyages: DataFrame, year: int, added: dict
 def backfill_with_restart(spark: SparkSession, place: Place) -> DataFrame:
     """Backfill a new warehouse year by year; returns the ledger of what each batch added.
 
-    To prove that the backfill can be resumed, it stops once in the middle of its last batch and starts
-    again from what is on disk.
+    A rehearsal also proves that the backfill can be resumed: it stops once in the middle of its last batch and
+    starts again from what is on disk.
     """
     site = Site(spark, place)
-    with suppress(BackfillStopped):
-        backfill(site.blank_warehouse(), site.source, site.settings, lambda open_years: len(open_years) == 1)
+    if not site.settings.warehouse:
+        with suppress(BackfillStopped):
+            backfill(site.blank_warehouse(), site.source, site.settings, lambda open_years: len(open_years) == 1)
     return backfill(site.blank_warehouse(), site.source, site.settings)

@@ -16,6 +16,7 @@ from quaystar.operators.relational import aggregate, follow, named, project, uni
 from quaystar.plans.reports.measures import ALL_MEASURES, TRAFFIC, mean_hours, of_facts, of_summaries
 from quaystar.site import Site
 from quaystar.sources.store import TableStore
+from quaystar.sources.warehouse import Warehouse
 
 # Each data set breaks the arrival years down by one label, which some take from a dimension.
 DATA_SETS = {
@@ -27,9 +28,10 @@ DATA_SETS = {
     "companies": ("nomeempresa", VESSEL),
     "certifications": ("certificacao", SKIPPER),
 }
+SHOWS_VERSION = "warehouse_version"
 
 
-def refresh_dashboards(store: TableStore, star: Tables) -> None:
+def refresh_dashboards(store: TableStore, star: Tables, version: int | None = None) -> None:
     """Rebuild all data sets from one scan of the facts, and publish them together so that they always agree.
 
     No fact is lost: one with an unknown date or member counts under a null year or label, so every data
@@ -47,6 +49,7 @@ def refresh_dashboards(store: TableStore, star: Tables) -> None:
         return _indicators(project(totals.where(F.coalesce(*keys).isNull()), "*", label=f"string({label})"))
 
     with store.change() as change:
+        change.notes[SHOWS_VERSION] = version
         concurrently(store.spark, *[partial(change.replace, name, data_set(*by)) for name, by in DATA_SETS.items()])
 
 
@@ -69,9 +72,14 @@ def _indicators(totals: DataFrame) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, place: Place) -> DataFrame:
     """Refresh the dashboards' yearly indicators, overall and by month, sea, origin, fleet and crew.
 
-    Returns the rows of all data sets, as written.
+    Returns the rows of all data sets, as written. Nothing is rebuilt if the warehouse has not changed since.
     """
     site = Site(spark, place)
     store = site.output("dashboard_refresh")
-    refresh_dashboards(store, site.star)
+    if site.settings.warehouse:
+        warehouse = Warehouse.open(spark, site.settings.warehouse)
+        if store.notes.get(SHOWS_VERSION) != warehouse.version:
+            refresh_dashboards(store, warehouse.table, warehouse.version)
+    else:
+        refresh_dashboards(store, site.star)
     return union_all(store.read(name).select(F.lit(name).alias("data_set"), "*") for name in DATA_SETS)

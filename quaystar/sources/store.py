@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 from quaystar.execution import Written, write
 from quaystar.sources.files import FileSystem
 
+# Frequent small appends would leave a table in ever more files, so beyond this many they are merged.
+MAX_SMALL_FILES = 64
+SMALL_FILE_BYTES = 8 * 1024 * 1024
+
 
 class Snapshot:
     """The tables of a store at one version, and the small JSON ``notes`` that jobs keep with them."""
@@ -70,44 +74,59 @@ class Change(Snapshot):
 
     def append(self, name: str, rows: DataFrame, **metrics: Column) -> Written:
         """Add rows to a table, which is created if need be."""
-        kept = self._manifest["tables"][name]["paths"] if name in self else []
-        return self._write(name, rows, kept, metrics)
+        if name in self and len(self.paths(name)) > MAX_SMALL_FILES:
+            self._merge_small_files(name)
+        return self._write(name, rows, self.paths(name) if name in self else [], metrics)
 
     def replace(self, name: str, rows: DataFrame, **metrics: Column) -> Written:
         """Make ``rows`` the whole content of a table."""
         return self._write(name, rows, [], metrics)
 
-    def rewrite(
-        self, name: str, keys: DataFrame, transform: Callable[[DataFrame], DataFrame], **metrics: Column
-    ) -> Written:
-        """Pass the files that hold one of the distinct ``keys`` through ``transform``; keep the others.
-
-        Finding the files scans only the key columns and returns one row per file.
-        """
+    def rewrite(self, name: str, keys: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> Written:
+        """Pass the files that hold one of the distinct ``keys`` through ``transform``, and keep the others."""
         stored = self.read(name)
         if len(stored.inputFiles()) <= 1:
-            return self.replace(name, transform(stored), **metrics)
-        files = (
-            stored.select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
-            .join(keys.withColumn("_wanted", F.lit(True)), keys.columns, "left")
-            .groupBy("_file")
-            .agg(F.count("_wanted") > 0)
-            .collect()
-        )
-        paths = {unquote(file).replace(":///", ":/", 1): touched for file, touched in sorted(files)}
-        kept = [path.removeprefix(f"{self.root}/") for path, touched in paths.items() if not touched]
-        stale = self._read_paths(name, [path for path, touched in paths.items() if touched])
-        return self._write(name, transform(stale), kept, metrics)
+            return self.replace(name, transform(stored))
+        located = stored.select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "left_semi")
+        return self._swap(name, _files_of(located), transform)
+
+    def _merge_small_files(self, name: str) -> None:
+        small = _files_of(self.read(name).select("_metadata.*").where(F.col("file_size") < SMALL_FILE_BYTES))
+        if len(small) > MAX_SMALL_FILES:
+            self._swap(name, small, lambda rows: rows.hint("rebalance"))
+
+    def _swap(self, name: str, stale: set[str], transform: Callable[[DataFrame], DataFrame]) -> Written:
+        """Replace some of a table's files. A folder that loses one is listed file by file from then on."""
+        broken = tuple(f"{path}/" for path in set(self.paths(name)) & {up for file in stale for up in _folders(file)})
+        whole = [path for path in self.paths(name) if f"{path}/" not in broken]
+        loose = [file for file in map(_as_path, self.read(name).inputFiles()) if file.startswith(broken)]
+        kept = [path for path in whole + loose if path not in stale]
+        return self._write(name, transform(self._read_paths(name, sorted(stale))), kept, {})
 
     def _write(self, name: str, rows: DataFrame, kept: list[str], metrics: dict[str, Column]) -> Written:
-        part = f"{name}/{self.version:06d}-{uuid.uuid4().hex[:12]}"
-        written = write(rows, f"{self.root}/{part}", **metrics)
+        part = f"{self.root}/{name}/{self.version:06d}-{uuid.uuid4().hex[:12]}"
+        written = write(rows, part, **metrics)
         schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema)
         self._set(name, schema, [*kept, part] if written.count else kept)
         return written
 
     def _set(self, name: str, schema: str, paths: list[str]) -> None:
-        self._manifest["tables"][name] = {"schema": schema, "paths": paths}
+        # The store's own paths are kept relative, so that it can be moved or copied.
+        relative = [path.removeprefix(f"{self.root}/") for path in paths]
+        self._manifest["tables"][name] = {"schema": schema, "paths": relative}
+
+
+def _as_path(uri: str) -> str:
+    return unquote(uri).replace(":///", ":/", 1)
+
+
+def _files_of(rows: DataFrame) -> set[str]:
+    """The distinct values of ``file_path``, which are no more than the listing that Spark holds anyway."""
+    return {_as_path(uri) for (uri,) in rows.select("file_path").distinct().collect()}
+
+
+def _folders(file: str) -> list[str]:
+    return [file[:place] for place, character in enumerate(file) if character == "/"]
 
 
 class TableStore(Snapshot):

@@ -1,6 +1,10 @@
+from quaystar.plans.loading.relational import load_relational
 from quaystar.plans.reports.dashboards import DATA_SETS, dashboard_refresh
 from quaystar.plans.reports.olap import star_view
-from tests.compare import assert_same_rows, rows_of, sql_rows
+from quaystar.settings import Settings
+from quaystar.site import Site
+from quaystar.sources.warehouse import Warehouse
+from tests.compare import rows_of
 
 
 def test_the_wide_view_is_open_to_sql(spark, sample):
@@ -8,7 +12,12 @@ def test_the_wide_view_is_open_to_sql(spark, sample):
     assert spark.sql("SELECT count(partida_ano) FROM star_view").first() == (facts,)
 
 
-def test_every_dashboard_data_set_adds_up_to_the_whole_fact_table(spark, any_data):
-    totals = dashboard_refresh(spark, any_data).groupBy("data_set").sum("voyages", "revenue_eur")
-    whole = sql_rows("SELECT count(*), sum(receita_taxas_eur) FROM f_viagem HAVING count(*) > 0", any_data)
-    assert_same_rows(rows_of(totals), [(name, *total) for name in DATA_SETS for total in whole])
+def test_dashboards_are_rebuilt_after_a_load_and_only_then(spark, harbour, tmp_path):
+    settings = Settings(source=str(harbour), warehouse=f"{tmp_path}/w", output=f"{tmp_path}/o")
+    Warehouse.open_or_create(spark, settings.warehouse)
+    assert dashboard_refresh(spark, settings).count() == 0
+    load_relational(spark, settings)
+    for _ in range(2):
+        totals = dashboard_refresh(spark, settings).groupBy("data_set").sum("voyages", "revenue_eur")
+        assert rows_of(totals) == [(name, 2, 60) for name in sorted(DATA_SETS)]
+    assert Site(spark, settings).output("dashboard_refresh").version == 2

@@ -52,6 +52,15 @@ def test_a_rewrite_touches_only_files_with_the_keys_and_the_store_stays_movable(
     assert all("/copy/" in file for file in copy.inputFiles())
 
 
+def test_small_appends_are_merged(spark, root, monkeypatch):
+    monkeypatch.setattr("quaystar.sources.store.MAX_SMALL_FILES", 2)
+    store = TableStore(spark, root)
+    for key in range(4):
+        with store.change() as change:
+            change.append("a", spark.range(key, key + 1, 1, 1))
+    assert rows_of(store.read("a")) == [(0,), (1,), (2,), (3,)] and len(store.read("a").inputFiles()) == 2
+
+
 def test_a_keyed_table_accumulates_and_compacts_itself(spark, root, monkeypatch):
     monkeypatch.setattr(keyed, "MAX_REVISIONS", 2)
     totals = keyed.KeyedTable(Table("totals", {"id": "bigint", "amount": "bigint"}), key=("id",))
