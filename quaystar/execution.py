@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -34,7 +35,7 @@ def _shared_folder(spark: SparkSession) -> str:
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="quaystar-")
             atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        if not context.getCheckpointDir():
+        if urlsplit(folder).path.rstrip("/") not in (context.getCheckpointDir() or ""):
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

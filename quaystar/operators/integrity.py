@@ -41,7 +41,7 @@ def null_violations(name: str, rows: DataFrame, key: str, required: Iterable[str
     )
 
 
-def orphans(children: Mapping[Table, DataFrame], parents: Tables, nulls_too: bool = False) -> DataFrame:
+def orphans(children: Mapping[Table, DataFrame], parents: Tables) -> DataFrame:
     """Ids that the links of ``children`` use and their parents lack, with the number of ``orphan_rows``.
 
     Each child is scanned once for all its links, and counted per id before any join, so a hot id is one row.
@@ -54,7 +54,7 @@ def orphans(children: Mapping[Table, DataFrame], parents: Tables, nulls_too: boo
         return rows.selectExpr(f"stack({len(stacked)}, {', '.join(stacked)}) AS (link_no, parent_no, id)")
 
     used = union_all(pointers(table, rows) for table, rows in children.items())
-    counted = aggregate(used if nulls_too else used.where("id IS NOT NULL"), *used.columns, uses="count(*)")
+    counted = aggregate(used.where("id IS NOT NULL"), *used.columns, uses="count(*)")
     known = union_all(parents(t).selectExpr(f"{n} AS parent_no", f"{t.key} AS id") for n, t in enumerate(targets))
     return project(
         counted.join(known, ["parent_no", "id"], "left_anti"),

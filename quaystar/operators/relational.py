@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,6 +50,12 @@ def aggregate_with_distinct_ids(rows: DataFrame, by: str, ids: str, name: str, *
     return aggregate(runs, by, **{name: "sum(bit_count(_ids))"}, **{total: f"sum({total})" for total in sums})
 
 
+def single_row(spark: SparkSession, **values: object) -> DataFrame:
+    """One row of constants, with whole numbers as bigint. Unlike ``createDataFrame``, it starts no Python worker."""
+    typed = {name: F.lit(v).cast("bigint") if isinstance(v, int) else F.lit(v) for name, v in values.items()}
+    return project(spark.range(1, numPartitions=1), **typed)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

@@ -122,7 +122,7 @@ def rejected_records(parsed: DataFrame, feed: Feed) -> DataFrame:
     return unsound.selectExpr("record_no", "received_on", *place, "raw.*", "faults")
 
 
-def refuse_any(rejected: DataFrame, count: int, what: str) -> None:
-    """Fail with one example if ``count``, the number of ``rejected`` rows, is not zero."""
-    if count:
+def refuse_any(rejected: DataFrame, what: str) -> None:
+    """Raise :class:`RejectedInput`, with their number and an example, if there are any ``rejected`` rows."""
+    if count := rejected.count():
         raise RejectedInput(f"{count} rows of {what} were rejected, such as {rejected.first().asDict(True)}")

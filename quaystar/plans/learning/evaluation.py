@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaystar.operators.learning import fit_hashed_regression
-from quaystar.plans.loading.common import single_row
+from quaystar.operators.relational import single_row
 from quaystar.sources.store import Change
 
 log = logging.getLogger(__name__)

@@ -191,7 +191,7 @@ def link_skippers(records: DataFrame, source: Tables) -> tuple[DataFrame, dict[s
         idcondutor=F.when(linked, F.col("idcondutor")),
         source_name=F.when(linked, F.col("source_name")),
         probability=probability,
-        exact=F.expr(" AND ".join(f"{ours} <=> {theirs}" for ours, theirs in zip(PERSON, PROFILE, strict=True))),
+        exact=" AND ".join(f"{ours} <=> {theirs}" for ours, theirs in zip(PERSON, PROFILE, strict=True)),
         role="role",
         correct=F.when(linked, F.col("profile") == F.col("true_profile")),
     )
@@ -215,7 +215,7 @@ def skipper_record_linkage(spark: SparkSession, place: Place) -> DataFrame:
             tested=F.count("*"),
             precision=ratio(F.count_if("correct"), F.count("correct")),
             recall=ratio(F.count_if("correct"), F.count("*")),
-            exact_match_recall=ratio(F.expr("count_if(correct AND exact)"), F.count("*")),
+            exact_match_recall=ratio("count_if(correct AND exact)", F.count("*")),
         )
         log.info("held-out accuracy: %s", change.replace("accuracy", accuracy).rows.first())
         return links

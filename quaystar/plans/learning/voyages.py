@@ -79,7 +79,7 @@ def impute_sea_state(spark: SparkSession, place: Place) -> DataFrame:
     site = Site(spark, place)
     measured = site.star(FACT).where("distancia_km > 0")
     usual = aggregate(measured, ORIGIN.column, usual_km=F.avg("distancia_km"))
-    speed = ratio(F.expr("if(distancia_km > 0, distancia_km, usual_km)"), "duracao_viagem_horas")
+    speed = ratio("if(distancia_km > 0, distancia_km, usual_km)", "duracao_viagem_horas")
     described = lookup(_described_facts(site.star), usual, [ORIGIN.column])
     inputs = {
         "log_speed": F.col("log_speed"),

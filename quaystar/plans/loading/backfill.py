@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from quaystar.execution import concurrently
 from quaystar.jobs import Place, job
 from quaystar.model.spec import Table, Tables
-from quaystar.model.star import D_DATE, D_LOCATION, D_SKIPPER, D_VESSEL
+from quaystar.model.star import D_DATE, D_LOCATION, D_SKIPPER, D_VESSEL, MEMBER_LINKS
+from quaystar.operators.relational import single_row
 from quaystar.operators.validation import conform
 from quaystar.plans.loading import relational
-from quaystar.plans.loading.common import confirm_keys, single_row
+from quaystar.plans.loading.common import add_checked_facts
 from quaystar.settings import DEFAULT_RULES, Rules
 from quaystar.site import Site
 from quaystar.sources.warehouse import StarChange, Warehouse
@@ -70,9 +71,8 @@ def backfill(
 
 
 def _finish_batch(change: StarChange, voyages: DataFrame, year: int, added: dict[Table, int]) -> None:
-    facts = change.add_facts(
-        relational.as_facts(voyages, change.table), relational.SOURCE, revenue_eur=F.sum("receita_taxas_eur")
-    )
+    keyed = relational.as_facts(voyages, change.table)
+    facts = add_checked_facts(change, keyed, relational.SOURCE, MEMBER_LINKS, revenue=F.sum("receita_taxas_eur"))
     entry = single_row(
         change.spark,
         ano=year,
@@ -81,13 +81,9 @@ def _finish_batch(change: StarChange, voyages: DataFrame, year: int, added: dict
         new_skippers=added[D_SKIPPER],
         new_locations=added[D_LOCATION],
         new_dates=added[D_DATE],
-        **facts.metrics,
-    )
-    concurrently(
-        change.spark,
-        lambda: confirm_keys(change, facts.rows),
-        lambda: change.append(LEDGER.name, conform(entry, LEDGER)),
+        revenue_eur=facts.metrics["revenue"],
     )
+    change.append(LEDGER.name, conform(entry, LEDGER))
 
 
 @job

@@ -13,7 +13,7 @@ from quaystar.model.spec import Tables
 from quaystar.model.star import FACT, STAR_TABLES
 from quaystar.operators.integrity import key_violations, null_violations, orphans, require_none
 from quaystar.plans.loading.common import LoadReport, dated_facts
-from quaystar.plans.loading.enrichment import load_sea_reports
+from quaystar.plans.loading.enrichment import load_sea_reports, validate_sea_reports
 from quaystar.plans.loading.feed import load_feed_records
 from quaystar.plans.loading.relational import load_operational_tables
 from quaystar.settings import DEFAULT_RULES, Rules
@@ -40,11 +40,13 @@ def build_star(
 
     The operational tables go first, so that the feed numbers its members after their ids.
     """
-    reports = [
-        load_operational_tables(warehouse, source, rules).report,
-        load_feed_records(warehouse, voyages, rules).report,
-        load_sea_reports(warehouse, sea_reports, rules),
-    ]
+    first, validated = concurrently(
+        warehouse.spark,
+        lambda: load_operational_tables(warehouse, source, rules),
+        lambda: validate_sea_reports(sea_reports, rules),
+    )
+    second = load_feed_records(warehouse, voyages, rules)
+    reports = [first.report, second.report, load_sea_reports(warehouse, validated)]
     verify_star(warehouse)
     return reports
 
@@ -66,10 +68,12 @@ def load_all_sources(spark: SparkSession, place: Place) -> DataFrame:
 def load_csv_folder(spark: SparkSession, place: Place) -> DataFrame:
     """Load a landing folder's voyage files and then its enrichment files into a new star; returns all facts."""
     site = Site(spark, place)
-    feeds = (VOYAGE_FEED, ENRICHMENT_FEED)
-    folders = zip(site.landing(*feeds), feeds, strict=True)
-    voyages, sea_reports = concurrently(spark, *[partial(read_csv_feed, spark, *folder) for folder in folders])
+    voyage_files, sea_files = site.landing(VOYAGE_FEED, ENRICHMENT_FEED)
     warehouse = site.blank_warehouse()
-    load_feed_records(warehouse, voyages, site.settings)
-    load_sea_reports(warehouse, sea_reports, site.settings)
+    _, validated = concurrently(
+        spark,
+        lambda: load_feed_records(warehouse, read_csv_feed(spark, voyage_files, VOYAGE_FEED), site.settings),
+        lambda: validate_sea_reports(read_csv_feed(spark, sea_files, ENRICHMENT_FEED), site.settings),
+    )
+    load_sea_reports(warehouse, validated)
     return warehouse.table(FACT)

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaystar.execution import Written, concurrently
 from quaystar.functions.dates import calendar_columns
-from quaystar.model.spec import Feed, Tables
+from quaystar.model.spec import Feed, Link, Tables
 from quaystar.model.star import ARRIVAL, D_DATE, DATE_LINKS, DEPARTURE, FACT, MEASURES, MEMBER_LINKS
 from quaystar.operators.dimensions import first_uses, resolve_keys, unseen_by_key
-from quaystar.operators.integrity import orphans, require_none
-from quaystar.operators.relational import follow
+from quaystar.operators.integrity import IntegrityError, orphans, require_none
+from quaystar.operators.relational import follow, single_row
 from quaystar.sources.store import Change
 from quaystar.sources.warehouse import StarChange
 
@@ -45,12 +45,6 @@ class Load:
     facts: DataFrame
 
 
-def single_row(spark: SparkSession, **values) -> DataFrame:
-    """One row of constants, with whole numbers as bigint."""
-    typed = {name: F.lit(v).cast("bigint") if isinstance(v, int) else F.lit(v) for name, v in values.items()}
-    return spark.range(1, numPartitions=1).withColumns(typed).drop("id")
-
-
 def unseen_dates(rows: DataFrame, columns: Sequence[str], order: str, stored: DataFrame) -> DataFrame:
     """Date members for the days in ``columns`` that are not stored, numbered in order of first use."""
     used = first_uses(rows, columns, order, "datacompleta")
@@ -90,18 +84,31 @@ def quarantine_records(change: Change, feed: Feed, rejected: DataFrame) -> None:
 
 
 def audit(change: Change, report: LoadReport) -> None:
-    """Log a load's counts and add them to the audit table, under the version that the load makes."""
-    log.info("%s", report)
+    """Add a load's counts to the audit table, under the version that the load makes."""
     change.append(AUDIT_TABLE, single_row(change.spark, load_no=change.version, **asdict(report)))
 
 
-def confirm_keys(change: StarChange, facts: DataFrame) -> None:
-    """Fail the load, before it is published, unless all five keys of these facts resolve."""
-    require_none(orphans({FACT: facts}, change.table, nulls_too=True), "keys of new facts")
+def add_checked_facts(
+    change: StarChange, facts: DataFrame, source: str, given: Sequence[Link], **metrics: Column
+) -> Written:
+    """Add facts to a change, and fail it, before it is published, unless all their five keys resolve.
 
+    The ``given`` keys came with the input and are searched for in their dimensions. The others were looked up
+    there, so they resolve unless they are null.
+    """
+    any_null = " OR ".join(f"{link.column} IS NULL" for link in FACT.links)
+    written = change.add_facts(facts, source, **metrics, unresolved=F.expr(f"count_if({any_null})"))
+    if unresolved := written.metrics["unresolved"]:
+        raise IntegrityError(f"{unresolved} new facts have a null key")
+    if given:
+        require_none(orphans({replace(FACT, links=tuple(given)): written.rows}, change.table), "keys of new facts")
+    return written
 
-def insert_facts(change: StarChange, facts: DataFrame, report: LoadReport) -> Load:
+
+def insert_facts(change: StarChange, facts: DataFrame, report: LoadReport, given: Sequence[Link] = FACT.links) -> Load:
     """The last steps of an inserting load, once its members are written."""
-    written = change.add_facts(facts, report.source).rows
-    concurrently(change.spark, lambda: confirm_keys(change, written), lambda: audit(change, report))
-    return Load(report, written.select(*FACT.columns))
+    written, _ = concurrently(
+        change.spark, lambda: add_checked_facts(change, facts, report.source, given), lambda: audit(change, report)
+    )
+    log.info("%s", report)
+    return Load(report, written.rows.select(*FACT.columns))

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaystar.execution import Written, concurrently, freeze, freeze_measured, stage
+from quaystar.execution import Written, concurrently, freeze, stage
 from quaystar.functions.draws import draw_between
 from quaystar.functions.text import clean_code
 from quaystar.jobs import Place, job
@@ -91,40 +91,38 @@ def reported_measures() -> dict[str, Column]:
     }
 
 
-def _validate(records: DataFrame, facts: DataFrame) -> tuple[DataFrame, DataFrame, LoadReport]:
-    """Split records into the voyages to insert and the records to reject, and count every outcome.
+def _validate(records: DataFrame, facts: DataFrame) -> tuple[Written, DataFrame]:
+    """Split records into the voyages to insert and the records to reject.
 
     An unsound record is only skipped, not rejected, if its voyage is a fact by the time it arrives.
     """
     facts = narrowed_to(facts.select(FACT.key), project(records, idviagem=parse_field(VOYAGE_FEED, FACT.key)))
-    voyages, unsound, rows_read = concurrently(
+    voyages, unsound = concurrently(
         records.sparkSession,
         lambda: stage(new_voyages(records, facts), "feed-voyages"),
         lambda: freeze(new_rows(parse_records(records, VOYAGE_FEED).where("NOT sound"), facts, FACT.key)),
-        records.count,
     )
     unsound = unsound.join(project(voyages.rows, FACT.key, inserted_at="record_no"), FACT.key, "left")
-    rejected, seen = freeze_measured(
-        rejected_records(unsound.where("inserted_at IS NULL OR record_no < inserted_at"), VOYAGE_FEED),
-        rejected=F.count("*"),
-    )
-    skipped = rows_read - voyages.count - seen["rejected"]
-    return voyages.rows, rejected, LoadReport(SOURCE, rows_read, voyages.count, skipped, **seen)
+    return voyages, rejected_records(unsound.where("inserted_at IS NULL OR record_no < inserted_at"), VOYAGE_FEED)
 
 
 def insert_feed_records(change: StarChange, records: DataFrame, rules: Rules = DEFAULT_RULES) -> Load:
     """Add each new voyage's first sound record, with the members and dates that it needs, to a change."""
-    voyages, rejected, report = _validate(records, change.table(FACT))
+    voyages, rejects = _validate(records, change.table(FACT))
     if rules.strict:
-        refuse_any(rejected, report.rejected, VOYAGE_FEED.name)
-    concurrently(
+        refuse_any(rejects, VOYAGE_FEED.name)
+    *_, rows_read, rejected = concurrently(
         change.spark,
-        *[partial(add_members, change, voyages, link, rules) for link in MEMBER_LINKS],
-        partial(add_dates, change, voyages, DAYS, "record_no"),
-        partial(quarantine_records, change, VOYAGE_FEED, rejected),
+        *[partial(add_members, change, voyages.rows, link, rules) for link in MEMBER_LINKS],
+        partial(add_dates, change, voyages.rows, DAYS, "record_no"),
+        partial(quarantine_records, change, VOYAGE_FEED, rejects),
+        records.count,
+        rejects.count,
     )
-    keyed = with_date_keys(with_member_keys(voyages, change.table), DAYS, change.table(D_DATE))
-    return insert_facts(change, keyed.withColumns(reported_measures()), report)
+    skipped = rows_read - voyages.count - rejected
+    report = LoadReport(SOURCE, rows_read, inserted=voyages.count, skipped=skipped, rejected=rejected)
+    keyed = with_date_keys(with_member_keys(voyages.rows, change.table), DAYS, change.table(D_DATE))
+    return insert_facts(change, keyed.withColumns(reported_measures()), report, given=())
 
 
 def load_feed_records(warehouse: Warehouse, records: DataFrame, rules: Rules = DEFAULT_RULES) -> Load:

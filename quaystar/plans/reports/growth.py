@@ -101,7 +101,7 @@ def warehouse_growth_by_year(spark: SparkSession, place: Place) -> DataFrame:
     years = aggregate(
         member_years,
         "ano",
-        voyages=F.expr("sum(if(kind = 0, voyages, 0))"),
+        voyages="sum(if(kind = 0, voyages, 0))",
         **{name: F.expr(f"count_if(is_new AND kind = {kind})") for kind, name in enumerate(kinds)},
     )
     so_far = F.sum("voyages").over(Window.orderBy("ano"))
@@ -131,9 +131,9 @@ def seasonal_growth_forecast(spark: SparkSession, place: Place) -> DataFrame:
     fit = aggregate(
         seasons,
         is_seasonal=F.sum("months") >= MIN_SEASONAL_MONTHS,
-        flat=ratio(F.expr("sum(months * mean_voyages)"), F.sum("months")),
+        flat=ratio("sum(months * mean_voyages)", F.sum("months")),
         slope=ratio(F.sum("covariation"), F.sum("variation")),
-        centres=F.expr("map_from_entries(collect_list(struct(season, struct(mean_month, mean_voyages))))"),
+        centres="map_from_entries(collect_list(struct(season, struct(mean_month, mean_voyages))))",
         future=F.sequence(F.max("last_month") + 1, F.max("last_month") + 12 * HORIZON_YEARS),
     )
     ahead = fit.select("*", F.explode("future").alias("period")).selectExpr("*", "centres[period % 12] AS centre")
@@ -141,8 +141,8 @@ def seasonal_growth_forecast(spark: SparkSession, place: Place) -> DataFrame:
     so_far = F.sum("voyages").over(Window.orderBy("period"))
     return project(
         ahead.withColumn("voyages", F.greatest(fitted, F.lit(0.0))),
-        ano=F.expr("int(period DIV 12)"),
-        mes=F.expr("period % 12 + 1"),
+        ano="int(period DIV 12)",
+        mes="period % 12 + 1",
         voyages="voyages",
         cumulative_voyages=so_far,
         cumulative_mb=megabytes(so_far),

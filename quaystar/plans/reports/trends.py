@@ -51,9 +51,9 @@ def daily_port_snapshot(spark: SparkSession, place: Place) -> DataFrame:
     movements = aggregate(
         spans.selectExpr("*", "stack(2, departed, 1, arrived, -1) AS (snapshot_date, sign)"),
         "snapshot_date",
-        departures=F.expr("sum(if(sign > 0, voyages, 0))"),
-        arrivals=F.expr("sum(if(sign < 0, voyages, 0))"),
-        net_containers=F.expr("sum(sign * containers)"),
+        departures="sum(if(sign > 0, voyages, 0))",
+        arrivals="sum(if(sign < 0, voyages, 0))",
+        net_containers="sum(sign * containers)",
         revenue=F.expr("sum(if(sign < 0, revenue_eur, 0))").cast(_EUROS),
     )
     days = Window.orderBy("snapshot_date")

@@ -94,11 +94,10 @@ def voyage_feed_typed(spark: SparkSession, place: Place) -> DataFrame:
 
 def _faulty_fields(site: Site, feed: Feed, name: str) -> DataFrame:
     """Keep the feed's unsound records whole, then list their faults. In strict mode, any fault is an error."""
-    with site.output(name).change() as change:
-        rejected = change.replace("records", rejected_records(parse_records(site.feed(feed), feed), feed))
+    rejected = site.save(name, rejected_records(parse_records(site.feed(feed), feed), feed))
     if site.settings.strict:
-        refuse_any(rejected.rows, rejected.count, feed.name)
-    return rejected.rows.select("record_no", F.inline("faults"))
+        refuse_any(rejected, feed.name)
+    return rejected.select("record_no", F.inline("faults"))
 
 
 @job

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from quaystar.jobs import Place, job
 from quaystar.model.feeds import ENRICHMENT_FEED, VOYAGE_FEED
 from quaystar.model.star import FACT
-from quaystar.plans.loading.enrichment import apply_sea_reports
+from quaystar.plans.loading.enrichment import apply_sea_reports, validate_sea_reports
 from quaystar.plans.loading.feed import insert_feed_records
 from quaystar.settings import DEFAULT_RULES, Rules
 from quaystar.site import Site
+from quaystar.sources.warehouse import StarChange
 from quaystar.streaming.runner import Stream
 
 
@@ -22,7 +23,9 @@ def voyage_loader(rules: Rules = DEFAULT_RULES) -> Stream:
 
 
 def sea_report_loader(rules: Rules = DEFAULT_RULES) -> Stream:
-    update = partial(apply_sea_reports, rules=rules, only_newer=True)
+    def update(change: StarChange, records: DataFrame) -> None:
+        apply_sea_reports(change, validate_sea_reports(records, rules), only_newer=True)
+
     return Stream("sea_report_loader", [ENRICHMENT_FEED], lambda read: read(ENRICHMENT_FEED), update)
 
 

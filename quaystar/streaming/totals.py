@@ -127,11 +127,11 @@ def delivery_monitor() -> Stream:
         days = aggregate(
             groups,
             "received_on",
-            records=F.expr("max(records) FILTER (WHERE day IS NOT NULL)"),
-            rejected=F.expr("max(rejected) FILTER (WHERE day IS NOT NULL)"),
+            records="max(records) FILTER (WHERE day IS NOT NULL)",
+            rejected="max(rejected) FILTER (WHERE day IS NOT NULL)",
             accepted=F.count("voyage"),
-            late=F.expr(f"count(voyage) FILTER (WHERE delay > {LATE_AFTER_DAYS})"),
-            max_delay_days=F.expr("max(delay) FILTER (WHERE voyage IS NOT NULL)"),
+            late=f"count(voyage) FILTER (WHERE delay > {LATE_AFTER_DAYS})",
+            max_delay_days="max(delay) FILTER (WHERE voyage IS NOT NULL)",
         )
         stored = DELIVERY_MONITOR.read(change)
         totals = DELIVERY_MONITOR.carry_over(stored, days, summed=["accepted", "late"], highest=["max_delay_days"])

@@ -91,7 +91,7 @@ def test_a_stopped_load_stays_invisible_and_a_restart_completes_it(spark, harbou
     relational.load_relational(spark, settings)
     before = star_rows(spark, tmp_path)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(StarChange, "add_facts", lambda *_: 1 / 0)
+        patch.setattr(StarChange, "add_facts", lambda *_, **__: 1 / 0)
         feed.load_voyage_feed(spark, settings)
     assert star_rows(spark, tmp_path) == before
     build.load_all_sources(spark, settings)
@@ -177,9 +177,10 @@ def test_a_restarted_backfill_equals_an_uninterrupted_one(spark, harbour, tmp_pa
 
 def test_facts_with_unresolved_or_repeated_keys_are_caught(spark, copy_of_built):
     warehouse = Warehouse.open(spark, copy_of_built.warehouse)
-    stray = spark.createDataFrame([datasets.fact(7, d_tempo_chegada=None)], FACT.schema)
-    with pytest.raises(IntegrityError, match="3 violations"), warehouse.change() as change:
-        common.insert_facts(change, stray, common.LoadReport("test", 1))
+    strays = {"2 violations": datasets.fact(7), "null key": datasets.fact(7, d_tempo_chegada=None)}
+    for complaint, stray in strays.items():
+        with pytest.raises(IntegrityError, match=complaint), warehouse.change() as change:
+            common.insert_facts(change, spark.createDataFrame([stray], FACT.schema), common.LoadReport("test", 1))
     with warehouse.change() as change:
         change.add_facts(warehouse.table(FACT), "test")
     with pytest.raises(IntegrityError, match="primary keys: 5 violations"):
