@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,11 @@ from quaystar.model.star import FACT, STAR_TABLES
 from quaystar.settings import MissingSetting, Settings
 from quaystar.sources.archive import unpack
 from quaystar.sources.csv_files import read_csv_feed
-from quaystar.sources.export import exported_star, import_export
+from quaystar.sources.export import exported_star, import_export, import_published, read_published
 from quaystar.sources.files import FileSystem, require
 from quaystar.sources.parquet import folder_tables, read_parquet, table_path
 from quaystar.sources.store import TableStore
-from quaystar.sources.warehouse import Warehouse
+from quaystar.sources.warehouse import StarChange, Warehouse
 
 
 class Site:
@@ -67,16 +68,12 @@ class Site:
         return self._star(only_used=False)
 
     def warehouse(self, *needed: Table) -> Warehouse:
-        """The warehouse to load. A new one starts from the export, if there is one.
+        """The warehouse to load. A new one starts from the export or the relational warehouse, if there is one.
 
         A rehearsal takes over only the ``needed`` tables, where they are named.
         """
-        folder = self.settings.export or self.settings.data
-        if not self.settings.export and not (folder and self._exists(table_path(folder, FACT))):
-            return self.blank_warehouse()
         tables = STAR_TABLES if self.settings.warehouse or not needed else needed
-        fill = partial(import_export, folder=folder, tables=tables)
-        return Warehouse.open_or_create(self.spark, self._warehouse_root, fill)
+        return Warehouse.open_or_create(self.spark, self._warehouse_root, partial(self._take_over, tables))
 
     def blank_warehouse(self) -> Warehouse:
         """The warehouse to load. A new one starts empty."""
@@ -95,9 +92,18 @@ class Site:
     def _warehouse_root(self) -> str:
         return self.settings.warehouse or scratch_path(self.spark, "warehouse")
 
+    def _take_over(self, tables: Sequence[Table], change: StarChange) -> None:
+        folder, database = self.settings.export or self.settings.data, self.settings.target_db
+        if self.settings.export or (folder and FileSystem(self.spark, folder).exists(table_path(folder, FACT))):
+            import_export(change, folder, tables)
+        elif database and database.has_table(self.spark, FACT.name):
+            import_published(change, database, tables)
+
     def _star(self, only_used: bool) -> Tables:
         if self.settings.warehouse:
             return Warehouse.open(self.spark, self.settings.warehouse).table
+        if self.settings.target_db and not (self.settings.export or self.settings.data):
+            return cache(partial(read_published, self.spark, self.settings.target_db))
         return exported_star(folder_tables(self.spark, self._folder("export")), only_used)
 
     def _folder(self, setting: str) -> str:
@@ -105,6 +111,3 @@ class Site:
         if not folder:
             raise MissingSetting(f"this job needs the setting {setting!r} or 'data'")
         return folder
-
-    def _exists(self, path: str) -> bool:
-        return FileSystem(self.spark, path).exists(path)

@@ -1,11 +1,15 @@
-"""An exported warehouse: the fact and date tables, with members described by the operational tables."""
+"""Warehouses that were kept elsewhere, to report on or to take over.
+
+An *export* is a folder with the fact and date tables, whose members are described by the operational tables.
+A *published* warehouse is the five star tables in a relational database.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystar.execution import concurrently
@@ -14,9 +18,11 @@ from quaystar.model.spec import Table, Tables
 from quaystar.model.star import D_LOCATION, D_SKIPPER, D_VESSEL, FACT, MEMBER_LINKS
 from quaystar.operators.dimensions import used_ids
 from quaystar.operators.relational import project
+from quaystar.operators.validation import conform
 from quaystar.sources.files import require
+from quaystar.sources.jdbc import Database
 from quaystar.sources.parquet import folder_tables, table_path
-from quaystar.sources.warehouse import StarChange
+from quaystar.sources.warehouse import STORED_FACT, StarChange
 
 # The operational table in which an export keeps the members of each dimension.
 MEMBER_SOURCES = {D_VESSEL: VESSELS, D_SKIPPER: SKIPPERS, D_LOCATION: PORTS}
@@ -82,3 +88,19 @@ def import_export(change: StarChange, folder: str, tables: Iterable[Table]) -> N
             change.create(table, adopt=require(change.spark, table_path(folder, table)))
 
     concurrently(change.spark, *[partial(take_over, table) for table in tables])
+
+
+def read_published(spark: SparkSession, database: Database, table: Table) -> DataFrame:
+    """A star table of a relational warehouse. Where that keeps the sex at a fixed width, the padding is dropped."""
+    rows = database.read_table(spark, table)
+    return rows.withColumn("sexo", F.rtrim("sexo")) if table is D_SKIPPER else rows
+
+
+def import_published(change: StarChange, database: Database, tables: Iterable[Table]) -> None:
+    """Fill a new warehouse with a copy of a relational one."""
+
+    def take_over(table: Table) -> None:
+        rows = read_published(change.spark, database, table)
+        change.replace(table.name, conform(rows, STORED_FACT) if table is FACT else rows)
+
+    concurrently(change.spark, *[partial(take_over, table) for table in tables])

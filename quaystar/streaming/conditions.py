@@ -16,6 +16,9 @@ from quaystar.site import Site
 from quaystar.sources.keyed import KeyedTable
 from quaystar.streaming.runner import Stream, keep_current
 
+# Event time counts from here. Weeks then begin on Mondays, and no date lies behind Spark's first watermark.
+_FIRST_MONDAY = "DATE'0000-12-25'"
+
 WEEKLY_SEA = KeyedTable(
     Table(
         "weekly_sea",
@@ -35,18 +38,17 @@ def weekly_sea() -> Stream:
     """A windowed aggregate. A week's state is dropped, and the week closed, once deliveries are two weeks past it."""
 
     def weeks(read: Tables) -> DataFrame:
-        midnight = F.timestamp_seconds(F.unix_date("received_on").cast("bigint") * 86400)
+        midnight = F.timestamp_seconds(F.expr(f"datediff(received_on, {_FIRST_MONDAY}) * 86400L"))
         reports = sea_reports(read(ENRICHMENT_FEED)).withColumn("time", midnight).withWatermark("time", "14 days")
         totals = aggregate(
             reports,
-            # Windows count from a Thursday, so this starts them on Mondays.
-            F.window("time", "7 days", startTime="4 days"),
+            F.window("time", "7 days"),
             reports="count(*)",
             unknown_labels="count_if(estado_mar IS NULL)",
             worst_state="max(estado_mar)",
             rough_share=ratio(f"count_if(estado_mar IN {ROUGH_SEA_STATES})", "count(estado_mar)"),
         )
-        return totals.withColumn("week_of", F.expr("date_from_unix_date(int(unix_seconds(window.start) DIV 86400))"))
+        return totals.withColumn("week_of", F.expr(f"{_FIRST_MONDAY} + int(unix_seconds(window.start) DIV 86400)"))
 
     return Stream("weekly_sea", [ENRICHMENT_FEED], weeks, WEEKLY_SEA.upsert, order="received_on", output_mode="update")
 

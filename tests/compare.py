@@ -8,6 +8,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from quaystar.jobs import plain_sql
+
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
@@ -23,8 +25,11 @@ def run_sql(sql: str, folder: str | Path) -> tuple[list[tuple[str, str]], list[t
         return columns, result.fetchall()
 
 
-def sql_rows(sql: str, folder: str | Path) -> list[tuple]:
-    return run_sql(sql, folder)[1]
+def sql_rows(name: str, folder: str | Path, *columns: str) -> list[tuple]:
+    """The rows of one of the library's statements, with all their columns or the named ones, in a fixed order."""
+    types, rows = run_sql(plain_sql(name), folder)
+    names = [column for column, _ in types]
+    return in_order(tuple(row[names.index(column)] for column in columns or names) for row in rows)
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:

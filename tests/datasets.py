@@ -54,6 +54,10 @@ def read_table(folder: Path, name: str) -> list[dict]:
     return pq.read_table(folder / f"{name}.parquet").to_pylist()
 
 
+def read_columns(folder: Path, name: str, *columns: str) -> list[tuple]:
+    return [tuple(row[column] for column in columns or row) for row in read_table(folder, name)]
+
+
 def voyage_record(record_no: int, received_on: date = date(2024, 6, 3), **fields: str | None) -> tuple:
     """A sound record of the voyage feed, but for the given fields."""
     usual = f"{record_no};1/5/2024;3/5/2024;100;2;10;800;Delta;Carga;Alex;40;A;F;Vigo;Espanha".split(";")

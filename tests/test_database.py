@@ -7,6 +7,8 @@ from quaystar.jobs import plain_sql
 from quaystar.model.operational import FEES
 from quaystar.model.star import D_LOCATION, FACT, STAR_TABLES
 from quaystar.plans.database import ingest, publish
+from quaystar.plans.loading.relational import load_relational
+from quaystar.plans.reports.growth import growth_forecast
 from quaystar.plans.staging.extract import voyage_extract
 from quaystar.settings import Settings
 from quaystar.site import Site
@@ -64,6 +66,16 @@ def test_publishing_resumes_after_a_stop_and_accounts_for_every_row(spark, awkwa
         database.append(spark.createDataFrame([datasets.fact(1, d_barco_idbarco=555)], FACT.schema), FACT.name)
 
 
+def test_a_relational_warehouse_can_be_reported_on_and_taken_over(spark, harbour, database, tmp_path):
+    original = Settings(source=str(harbour), warehouse=f"{tmp_path}/original", target_db=database)
+    load_relational(spark, original)
+    publish.jdbc_sink(spark, original)
+    assert growth_forecast(spark, Settings(target_db=database)).first()[:4] == (2, 2023, 2024, 2)
+    copy = Site(spark, Settings(warehouse=f"{tmp_path}/copy", target_db=database)).warehouse()
+    for table in STAR_TABLES:
+        assert rows_of(copy.table(table)) == rows_of(Site(spark, original).stored(table))
+
+
 def test_an_insert_that_fails_halfway_is_completed_without_duplicates(spark, database, monkeypatch):
     ports = spark.range(20).selectExpr("id AS idlocalizacao", "'Vigo' AS cidade", "string(NULL) AS pais")
     append = Database.append

@@ -8,36 +8,28 @@ from datetime import date
 import numpy as np
 import pytest
 
-from quaystar.model.feeds import ENRICHMENT_FEED, VOYAGE_FEED
+from quaystar.model.feeds import VOYAGE_FEED
 from quaystar.plans.quality.profile import NAME_FIELDS, approx_feed_profile, approx_frequent_members
 from quaystar.plans.reports.approximate import approx_active_fleet, approx_load_quantiles, stratified_fact_sample
 from quaystar.plans.reports.growth import seasonal_growth_forecast
 from tests import datasets
-from tests.compare import assert_same_rows, in_order, rows_of, sql_rows
+from tests.compare import assert_same_rows, rows_of, sql_rows
 
 
 def assert_close_counts(found: list[tuple], exact: list[tuple], estimates: int) -> None:
-    for row, truth in zip(found, in_order(exact), strict=True):
+    for row, truth in zip(found, exact, strict=True):
         assert row[:-estimates] == truth[:-estimates]
         assert row[-estimates:] == pytest.approx(truth[-estimates:], rel=0.05, abs=2)
 
 
 def test_active_fleet(spark, any_data):
-    exact = """SELECT 3 - bit_count(grouping(ano, trimestre, mes)), ano, trimestre, mes, count(*),
-                      count(DISTINCT d_barco_idbarco), count(DISTINCT d_condutor_idcondutor)
-               FROM f_viagem JOIN d_tempo ON d_tempo_chegada = idtempo
-               GROUP BY ROLLUP (ano, trimestre, mes) HAVING count(*) > 0"""
-    assert_close_counts(rows_of(approx_active_fleet(spark, any_data)), sql_rows(exact, any_data), estimates=2)
+    exact = sql_rows("exact_active_fleet", any_data)
+    assert_close_counts(rows_of(approx_active_fleet(spark, any_data)), exact, estimates=2)
 
 
 def test_feed_profile(spark, any_data):
-    exact = " UNION ALL ".join(
-        f"""SELECT '{feed.name}', '{field}', count(*), count(*) - count({field}), count(*) FILTER ({field} = ''),
-                   max(length({field})), count(DISTINCT {field}) FROM {feed.name}"""
-        for feed in (VOYAGE_FEED, ENRICHMENT_FEED)
-        for field in feed.columns
-    )
-    assert_close_counts(rows_of(approx_feed_profile(spark, any_data)), sql_rows(exact, any_data), estimates=1)
+    exact = sql_rows("exact_feed_profile", any_data)
+    assert_close_counts(rows_of(approx_feed_profile(spark, any_data)), exact, estimates=1)
 
 
 def assert_finds_frequent_names(spark, folder) -> None:
@@ -60,18 +52,8 @@ def test_frequent_members_among_more_names_than_the_sketch_tracks(spark, tmp_pat
 
 
 def test_load_quantiles(spark, any_data):
-    exact = """WITH v AS (
-                   SELECT * FROM viagem JOIN localizacao ON localizacao_idlocalizacao = idlocalizacao
-                   WHERE status = 'concluida'
-               ), amounts (pais, measure, amount) AS (
-                   SELECT pais, 'container_kg', pesocontentor FROM v JOIN contentores ON viagem_idviagem = idviagem
-                   UNION ALL SELECT pais, 'fee_eur', valor FROM v JOIN taxas ON viagem_idviagem = idviagem
-                   UNION ALL SELECT pais, 'duration_hours', date_sub('hour', datapartida, datachegada) FROM v
-               )
-               SELECT pais, measure, list(amount::DOUBLE ORDER BY amount) FROM amounts
-               WHERE amount IS NOT NULL GROUP BY ALL"""
     found = rows_of(approx_load_quantiles(spark, any_data))
-    for row, (*group, values) in zip(found, in_order(sql_rows(exact, any_data)), strict=True):
+    for row, (*group, values) in zip(found, sql_rows("sorted_load_amounts", any_data), strict=True):
         assert row[:3] == (*group, len(values))
         for share, estimate in zip((0.5, 0.9, 0.99), row[3:], strict=True):
             assert estimate in values
@@ -81,8 +63,7 @@ def test_load_quantiles(spark, any_data):
 
 def test_the_sample_has_exact_sizes_and_is_even_and_repeatable(spark, any_data, request):
     strata, drawn = defaultdict(list), defaultdict(list)
-    dated = "f_viagem JOIN d_tempo ON d_tempo_partida = idtempo"
-    for row in sql_rows(f"SELECT idviagem, ano, estado_mar, receita_taxas_eur FROM {dated} ORDER BY 1", any_data):
+    for row in sql_rows("sampling_frame", any_data):
         strata[row[1:3]].append(row)
     sample = rows_of(stratified_fact_sample(spark, any_data))
     for row in sample:
@@ -99,8 +80,7 @@ def test_the_sample_has_exact_sizes_and_is_even_and_repeatable(spark, any_data,
 
 
 def assert_forecasts_by_least_squares(spark, folder) -> None:
-    monthly = "SELECT ano * 12 + mes - 1, count(*) FROM f_viagem JOIN d_tempo ON d_tempo_partida = idtempo GROUP BY 1"
-    counts, expected = dict(sql_rows(monthly, folder)), []
+    counts, expected = dict(sql_rows("monthly_departures", folder)), []
     if counts:
         months = np.arange(min(counts), max(counts) + 61)
         design = np.column_stack([months - months[0], np.eye(12)[months % 12]])

@@ -10,14 +10,12 @@ from pyspark.ml import PipelineModel
 
 from quaystar.plans.learning.skippers import skipper_record_linkage
 from quaystar.plans.learning.vessels import impute_vessel_size, vessel_segments
-from quaystar.plans.learning.voyages import fee_anomalies, impute_sea_state, predict_voyage_duration
+from quaystar.plans.learning.voyages import FEE_INPUTS, fee_anomalies, impute_sea_state, predict_voyage_duration
 from quaystar.settings import Settings
 from quaystar.site import Site
 from tests import datasets
 from tests.compare import assert_same_rows, rows_of, sql_rows
 
-DATED = "f_viagem JOIN d_tempo ON d_tempo_partida = idtempo"
-
 
 @pytest.fixture
 def kept(sample, tmp_path) -> Settings:
@@ -44,16 +42,9 @@ def test_durations_beat_the_average_speed_on_every_run(spark, kept, request):
 @pytest.mark.parametrize("data", ["awkward", "empty"])
 def test_every_usable_voyage_of_the_latest_year_gets_a_duration(spark, request, data):
     folder = request.getfixturevalue(data)
-    expected = f"""WITH usable AS (
-                       SELECT *, ano = max(ano) OVER () AS tested FROM {DATED}
-                       WHERE duracao_viagem_horas > 0 AND distancia_km > 0
-                   )
-                   SELECT idviagem, duracao_viagem_horas,
-                          distancia_km * (SELECT sum(duracao_viagem_horas) / sum(distancia_km) FROM usable
-                                          WHERE NOT tested)
-                   FROM usable WHERE tested"""
+    expected = sql_rows("duration_test_set", folder)
     rows = rows_of(predict_voyage_duration(spark, folder))
-    assert_same_rows([row[:3] for row in rows], sql_rows(expected, folder))
+    assert_same_rows([row[:3] for row in rows], expected)
     assert all(0 <= row[3] < math.inf for row in rows)
 
 
@@ -67,10 +58,9 @@ def test_sea_states_beat_the_median_state(spark, kept):
 @pytest.mark.parametrize("data", ["awkward", "empty"])
 def test_every_missing_sea_state_is_filled(spark, request, data):
     folder = request.getfixturevalue(data)
-    expected = f"""SELECT idviagem, if(estado_mar BETWEEN 1 AND 5, 'test', 'fill') AS role, estado_mar FROM {DATED}
-                   QUALIFY role = 'fill' OR ano = max(ano) FILTER (estado_mar BETWEEN 1 AND 5) OVER ()"""
+    expected = sql_rows("sea_state_roles", folder)
     rows = rows_of(impute_sea_state(spark, folder))
-    assert_same_rows([row[:3] for row in rows], sql_rows(expected, folder))
+    assert_same_rows([row[:3] for row in rows], expected)
     assert all(row[3] in range(1, 6) for row in rows)
 
 
@@ -85,7 +75,8 @@ def test_models_with_no_training_voyage_or_just_one(spark, tmp_path, trained, ho
 
 def test_vessel_sizes_stay_in_range(spark, any_data):
     rows = rows_of(impute_vessel_size(spark, any_data))
-    expected = sql_rows("SELECT idbarco, tamanhobarco, coalesce(tamanhobarco, 0) <= 0 FROM barco", any_data)
+    sizes = datasets.read_columns(any_data, "barco", "idbarco", "tamanhobarco")
+    expected = [(key, size, size is None or size <= 0) for key, size in sizes]
     assert_same_rows([(key, size, imputed) for key, size, _, imputed in rows], expected)
     assert all(70 <= row[2] <= 400 for row in rows)
 
@@ -108,8 +99,8 @@ def test_a_vessels_own_size_never_informs_its_prediction(spark, tmp_path):
 
 
 def assert_judges_by_least_squares(spark, folder) -> None:
-    columns = "idviagem, receita_taxas_eur, num_contentores, peso_total_contentores_kg, teu_total"
-    facts = sql_rows(f"FROM (SELECT {columns}, 1 FROM f_viagem) WHERE COLUMNS(*) IS NOT NULL ORDER BY 1", folder)
+    stored = datasets.read_columns(folder, "f_viagem", "idviagem", "receita_taxas_eur", *FEE_INPUTS)
+    facts = sorted((*fact, 1) for fact in stored if None not in fact)
     rows = rows_of(fee_anomalies(spark, folder))
     assert [row[:2] for row in rows] == [fact[:2] for fact in facts]
     if facts:
@@ -137,10 +128,8 @@ def test_fee_anomalies_with_constant_and_collinear_inputs(spark, tmp_path):
 
 
 def test_segments_describe_every_vessel(spark, any_data):
-    expected = """SELECT d_barco_idbarco, ln(count(*)), coalesce(avg(num_contentores), 0),
-                         coalesce(avg(duracao_viagem_horas), 0)::DOUBLE FROM f_viagem GROUP BY 1"""
     rows = rows_of(vessel_segments(spark, any_data))
-    assert_same_rows([row[:4] for row in rows], sql_rows(expected, any_data))
+    assert_same_rows([row[:4] for row in rows], sql_rows("vessel_habits", any_data))
     assert all(row[4] in range(1, 6) for row in rows)
 
 
@@ -172,9 +161,6 @@ def test_linkage_finds_far_more_held_out_skippers_than_exact_matching(spark, kep
 
 
 def test_linkage_sees_through_birthdays_and_typos_and_tells_namesakes_apart(spark, sample, kept, tmp_path):
-    def stored(name: str) -> list[tuple]:
-        return [tuple(row.values()) for row in datasets.read_table(sample, name)]
-
     # The sample's operational ages date from 2025, so in May 2024 the first Robin still had a birthday to come.
     people = [("Robin Vale", "29", "Delta"), (" robin valle", "58", "Delta"), ("Noa Reis", "44", "Gaivota")]
     added = {
@@ -187,7 +173,8 @@ def test_linkage_sees_through_birthdays_and_typos_and_tells_namesakes_apart(spar
             for n, (name, age, vessel) in enumerate([*people, ("Nobody Known", "30", "Delta")])
         ],
     }
-    folder = datasets.write_tables(tmp_path / "data", **{name: stored(name) + rows for name, rows in added.items()})
+    tables = {name: datasets.read_columns(sample, name) + rows for name, rows in added.items()}
+    folder = datasets.write_tables(tmp_path / "data", **tables)
     links = skipper_record_linkage(spark, replace(kept, data=str(folder))).where("certificacao = 'a'")
     expected = {"robin vale": -1, "robin valle": -2, "noa reis": -3, "nobody known": None}
     assert dict(links.select("nome", "idcondutor").collect()) == expected

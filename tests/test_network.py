@@ -1,19 +1,19 @@
 """The graph jobs against brute force, and the graph operators across many blocks."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quaystar.jobs import plain_sql
 from quaystar.operators import graph
 from quaystar.operators.similarity import similar_names
 from quaystar.plans.network.routes import fastest_route_home, port_importance
 from quaystar.plans.network.vessels import crew_pools, vessel_identity_clusters
 from tests.compare import assert_same_rows, rows_of, sql_rows
+from tests.datasets import read_columns
 
 
 def components(nodes, edges) -> list[set]:
@@ -50,12 +50,13 @@ def one_edit_apart(a: str, b: str) -> bool:
 
 
 def legs(folder, measure: str) -> list[tuple]:
-    routes = f"SELECT id_origem, id_destino, {measure} FROM ({plain_sql('route_traffic')})"
-    return sql_rows(f"{routes} WHERE id_origem <> id_destino AND {measure} IS NOT NULL", folder)
+    routes = sql_rows("route_traffic", folder, "id_origem", "id_destino", measure)
+    return [(a, b, value) for a, b, value in routes if a != b and value is not None]
 
 
 def test_crew_pools(spark, any_data):
-    facts = sql_rows("SELECT d_barco_idbarco, 'skipper ' || d_condutor_idcondutor FROM f_viagem", any_data)
+    keys = read_columns(any_data, "f_viagem", "d_barco_idbarco", "d_condutor_idcondutor")
+    facts = [(vessel, f"skipper {skipper}") for vessel, skipper in keys]
     voyages, expected = Counter(vessel for vessel, _ in facts), []
     for pool in components({node for link in facts for node in link}, facts):
         vessels = pool & voyages.keys()
@@ -65,12 +66,11 @@ def test_crew_pools(spark, any_data):
 
 
 def test_vessel_identity_clusters(spark, any_data):
-    keys = sql_rows(
-        f"""SELECT lower(rtrim(nomebarco, ' ')) AS name, lower(rtrim(tipobarco, ' ')), capacidadeteu,
-                   count(*), min(record_no)
-            FROM ({plain_sql("voyage_feed_typed")}) WHERE name <> '' GROUP BY ALL""",
-        any_data,
-    )
+    records = defaultdict(list)
+    fields = ("record_no", "nomebarco", "tipobarco", "capacidadeteu")
+    for number, name, kind, capacity in sql_rows("voyage_feed_typed", any_data, *fields):
+        records[name.rstrip(" ").lower(), kind.rstrip(" ").lower(), capacity].append(number)
+    keys = [(*key, len(numbers), min(numbers)) for key, numbers in records.items() if key[0]]
 
     def linked(a, b) -> bool:
         return a[1] == b[1] or a[2] == b[2] if a[0] == b[0] else a[1:3] == b[1:3] and one_edit_apart(a[0], b[0])
@@ -81,8 +81,9 @@ def test_vessel_identity_clusters(spark, any_data):
 
 
 def test_fastest_route_home(spark, any_data):
-    ports = dict(sql_rows("SELECT idlocalizacao, lower(cidade) = 'figfoz' FROM localizacao", any_data))
-    homes, sailed = [port for port, is_home in ports.items() if is_home], legs(any_data, "mean_hours")
+    ports = dict(read_columns(any_data, "localizacao", "idlocalizacao", "cidade"))
+    homes = [port for port, city in ports.items() if city and city.lower() == "figfoz"]
+    sailed = legs(any_data, "mean_hours")
     hours, hops = shortest(homes, sailed), shortest(homes, [(a, b, 1) for a, b, _ in sailed])
     expected = [(port, hours.get(port) and float(hours[port]), hops.get(port)) for port in ports]
     assert_same_rows(rows_of(fastest_route_home(spark, any_data)), expected)
