@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quaystar.execution import freeze, freeze_measured
-from quaystar.operators.relational import aggregate, lookup, named
+from quaystar.operators.relational import aggregate, lookup, named, project
 
 
 @dataclass(frozen=True)
@@ -83,22 +83,29 @@ def over_ordered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **o
     sliced = freeze(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     place, piece = F.struct(*order), F.struct("_slice", *keys)
     slices = Window.partitionBy(*keys).orderBy("_slice")
-    carried = (
-        aggregate(sliced, "_slice", *keys, **{name: out.summarise(place) for name, out in outputs.items()})
-        .select(
-            piece.alias("_piece"),
-            F.struct(*named({n: out.carry(F.col(n), slices) for n, out in outputs.items()})).alias("_carried"),
-            F.count("*").over(_whole(slices)).alias("_pieces"),
-        )
-        .where("_pieces > 1")
+    summaries = {name: out.summarise(place) for name, out in outputs.items()}
+    carried = project(
+        aggregate(_outermost_groups(sliced, keys), "_slice", *keys, **summaries),
+        _piece=piece,
+        _carried=F.struct(*named({name: out.carry(F.col(name), slices) for name, out in outputs.items()})),
     )
-    # Only a slice's first and last group can span slices, so at most two rows per slice are broadcast.
+    # At most two rows per slice are broadcast.
     joined = sliced.join(F.broadcast(carried), piece == F.col("_piece"), "left")
     inside = Window.partitionBy("_slice", *keys).orderBy(*order)
     results = {name: out.finish(F.col(f"_carried.{name}"), inside) for name, out in outputs.items()}
     return joined.select(*rows.columns, *named(results))
 
 
+def _outermost_groups(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of each slice's first and last group. No other group can reach into another slice."""
+    if not keys:
+        return sliced
+    group = F.struct(*keys)
+    # One row per slice is broadcast.
+    ends = F.broadcast(aggregate(sliced, "_slice", _first=F.min(group), _last=F.max(group)))
+    return sliced.join(ends, "_slice").where((group == F.col("_first")) | (group == F.col("_last")))
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows 1, 2, 3, ... in ascending ``order``, with one distributed sort and no gaps."""
     placed, seen = freeze_measured(
