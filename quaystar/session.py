@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -21,6 +22,9 @@ DEFAULTS = {
 
 def build_session(name: str = "quaystar", config: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. ``config`` and the options of ``spark-submit`` win over the defaults."""
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        # Under spark-submit, its options can be read only after connecting to the JVM that it started.
+        SparkContext._ensure_initialized()
     conf = SparkConf().setAppName(name).setAll(list((config or {}).items()))
     for key, value in DEFAULTS.items():
         conf.setIfMissing(key, value)

@@ -16,7 +16,7 @@ from quaystar.model.star import FACT, STAR_TABLES
 from quaystar.settings import MissingSetting, Settings
 from quaystar.sources.archive import unpack
 from quaystar.sources.csv_files import read_csv_feed
-from quaystar.sources.export import exported_star, import_export, import_published, read_published
+from quaystar.sources.export import borrow_export, copy_star, exported_star, read_published
 from quaystar.sources.files import FileSystem, require
 from quaystar.sources.parquet import folder_tables, read_parquet, table_path
 from quaystar.sources.store import TableStore
@@ -95,9 +95,12 @@ class Site:
     def _take_over(self, tables: Sequence[Table], change: StarChange) -> None:
         folder, database = self.settings.export or self.settings.data, self.settings.target_db
         if self.settings.export or (folder and FileSystem(self.spark, folder).exists(table_path(folder, FACT))):
-            import_export(change, folder, tables)
+            if self.settings.warehouse:
+                copy_star(change, exported_star(folder_tables(self.spark, folder), only_used=True), tables)
+            else:
+                borrow_export(change, folder, tables)
         elif database and database.has_table(self.spark, FACT.name):
-            import_published(change, database, tables)
+            copy_star(change, partial(read_published, self.spark, database), tables)
 
     def _star(self, only_used: bool) -> Tables:
         if self.settings.warehouse:

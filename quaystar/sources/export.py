@@ -6,7 +6,7 @@ A *published* warehouse is the five star tables in a relational database.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,30 +77,24 @@ def exported_star(export: Tables, only_used: bool) -> Tables:
     return table
 
 
-def import_export(change: StarChange, folder: str, tables: Iterable[Table]) -> None:
-    """Fill a new warehouse from an export, as it is. Facts and dates are taken over without being copied."""
-    star = exported_star(folder_tables(change.spark, folder), only_used=True)
-
-    def take_over(table: Table) -> None:
-        if table in _LINK_TO:
-            change.replace(table.name, star(table))
-        else:
-            change.create(table, adopt=require(change.spark, table_path(folder, table)))
-
-    concurrently(change.spark, *[partial(take_over, table) for table in tables])
-
-
 def read_published(spark: SparkSession, database: Database, table: Table) -> DataFrame:
     """A star table of a relational warehouse. Where that keeps the sex at a fixed width, the padding is dropped."""
     rows = database.read_table(spark, table)
     return rows.withColumn("sexo", F.rtrim("sexo")) if table is D_SKIPPER else rows
 
 
-def import_published(change: StarChange, database: Database, tables: Iterable[Table]) -> None:
-    """Fill a new warehouse with a copy of a relational one."""
+def copy_star(change: StarChange, star: Tables, tables: Iterable[Table]) -> None:
+    """Fill a new warehouse with tables of another, as they are, even where a text is over its limit."""
+
+    def copy(table: Table) -> None:
+        change.replace(table.name, conform(star(table), STORED_FACT) if table is FACT else star(table))
 
-    def take_over(table: Table) -> None:
-        rows = read_published(change.spark, database, table)
-        change.replace(table.name, conform(rows, STORED_FACT) if table is FACT else rows)
+    concurrently(change.spark, *[partial(copy, table) for table in tables])
 
-    concurrently(change.spark, *[partial(take_over, table) for table in tables])
+
+def borrow_export(change: StarChange, folder: str, tables: Collection[Table]) -> None:
+    """Start a short-lived warehouse on an export. It reads the export's facts and dates in place, unchanged."""
+    for table in set(tables) - MEMBER_SOURCES.keys():
+        change.create(table, adopt=require(change.spark, table_path(folder, table)))
+    star = exported_star(folder_tables(change.spark, folder), only_used=True)
+    copy_star(change, star, MEMBER_SOURCES.keys() & tables)
