@@ -18,7 +18,7 @@ from quaystar.execution import stage
 from quaystar.model.spec import Link, Tables
 
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
-_FEW_FILES = 16
+FEW_FILES = 16
 
 
 def named(columns: Mapping[str, Column | str]) -> list[Column]:
@@ -105,14 +105,19 @@ def new_rows(incoming: DataFrame, stored: DataFrame, *key: str) -> DataFrame:
     return incoming.join(stored.select(*key), list(key), "left_anti")
 
 
+def is_large(table: DataFrame) -> bool:
+    """Whether a stored table has enough files to be worth extra steps that save shuffling it."""
+    return len(table.inputFiles()) > FEW_FILES
+
+
 def narrowed_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """A table to use in place of ``stored`` when only its rows with one of ``keys`` matter.
 
     An anti-join cannot broadcast its left side, so checking a small batch against a huge table would shuffle
     the table. A semi-join the other way round only scans it, provided the keys are few enough to broadcast;
-    staging them lets Spark check that. For a table of a few files, this is not worth the two writes.
+    staging them lets Spark check that.
     """
-    if len(stored.inputFiles()) <= _FEW_FILES:
+    if not is_large(stored):
         return stored
     wanted = stage(keys.distinct(), "wanted-keys").rows
     return stage(stored.join(wanted, keys.columns, "left_semi"), "wanted-rows").rows

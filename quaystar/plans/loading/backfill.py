@@ -50,7 +50,7 @@ def backfill(
     voyages loaded and goes on with the rest. ``should_stop`` is asked between a batch's members and its
     facts, with the years still open.
     """
-    screened = relational.stage_voyages(warehouse, source, rules, "ano", ano=F.year("data_partida")).rows
+    screened = relational.stage_voyages(warehouse, source, rules, by_year=True).rows
     voyages = screened.where(relational.INSERTED)
     with warehouse.change() as change:
         if LEDGER.name not in change:

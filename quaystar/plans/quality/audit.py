@@ -49,7 +49,7 @@ def load_audit(spark: SparkSession, place: Place) -> DataFrame:
     facts = site.star(FACT)
     loaded = project(facts, FACT.key, loaded=F.lit(True))
     counts = [
-        audit_extract(relational.screen_voyages(site.source, facts, site.settings)),
+        audit_extract(relational.screen_voyages(site.source, facts, site.settings, only_new=True)),
         audit_voyage_feed(site.feed(VOYAGE_FEED), loaded),
         audit_enrichment_feed(site.feed(ENRICHMENT_FEED), loaded),
     ]

@@ -115,9 +115,15 @@ class Database:
         rows = spark.read.jdbc(self.url, f"({sql}) fetched", predicates=pieces, properties=self._options())
         return rows.toDF(*[column.lower() for column in rows.columns])
 
-    def read_table(self, spark: SparkSession, table: Table, split_on: str | None = None) -> DataFrame:
-        """A whole table with its declared types, read in parallel by ranges of a column, by default the first."""
-        pieces = self.pieces(spark, table.name, split_on or next(iter(table.columns)))
+    def read_table(self, spark: SparkSession, table: Table, rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
+        """A whole table with its declared types, read in parallel pieces.
+
+        These are ranges of its key. A table without one must begin with two numeric columns, which are used instead.
+        """
+        if table.key:
+            pieces = self.pieces(spark, table.name, table.key, rows_per_piece)
+        else:
+            pieces = self._pieces_without_key(spark, table, rows_per_piece)
         rows = spark.read.jdbc(self.url, table.name, predicates=pieces, properties=self._options())
         return conform(rows.toDF(*[column.lower() for column in rows.columns]), table)
 
@@ -126,7 +132,7 @@ class Database:
         return rows
 
     def pieces(self, spark: SparkSession, table: str, key: str, rows_per_piece: int = ROWS_PER_PIECE) -> list[str]:
-        """Conditions on an integer column that split a table into parts of similar size; each row meets one.
+        """Conditions on a numeric column that split a table into parts of similar size; each row meets one.
 
         Ranges of equal width would put nearly everything into one part as soon as a few ids lie far off,
         so the cuts follow a small histogram that the database computes.
@@ -176,6 +182,23 @@ class Database:
         with closing(self.connect(spark)) as connection:
             return connection.createStatement().executeLargeUpdate(statement)
 
+    def _pieces_without_key(self, spark: SparkSession, table: Table, rows_per_piece: int) -> list[str]:
+        """Ranges of the first column, with each value that alone outgrows a piece split by the second."""
+        first, second, *_ = table.columns
+        total = self.count(spark, table.name)
+        share = total // connections_for(spark, total, rows_per_piece)
+        if share == total:
+            return ["1 = 1"]
+        crowded = f"SELECT {first} FROM {table.name} GROUP BY {first} HAVING {self.dialect.count} > {share}"
+        values = [value for (value,) in self.read_query(spark, crowded).collect()]
+        hot = [f"{first} IS NULL" if v is None else f"{first} IS NOT NULL AND {first} = {v}" for v in values]
+        rest = " AND ".join(["1 = 1", *[f"NOT ({condition})" for condition in hot]])
+        return [
+            f"({part}) AND ({piece})"
+            for part, column in {rest: first, **dict.fromkeys(hot, second)}.items()
+            for piece in self.pieces(spark, f"(SELECT * FROM {table.name} WHERE {part}) chosen", column, share)
+        ]
+
     def _integers(self, spark: SparkSession, sql: str) -> list[int]:
         """The one row of a query of integer aggregates, with null as 0."""
         with closing(self.connect(spark)) as connection:

@@ -23,6 +23,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # A zone with daylight saving shows up any result that depends on the session's.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
+        # One test makes stages fail again and again.
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tests", config)

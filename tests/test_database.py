@@ -2,6 +2,7 @@
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from quaystar.jobs import plain_sql
 from quaystar.model.operational import FEES
@@ -47,6 +48,18 @@ def test_pieces_are_even_and_complete_despite_far_off_and_null_keys(spark, datab
     assert sum(sizes) == len(keys) and sizes == pytest.approx([2003, 2003], abs=5)
 
 
+@pytest.mark.parametrize("hot_voyage", [7, None])
+def test_a_voyage_with_half_the_fees_is_read_by_several_tasks(spark, database, monkeypatch, hot_voyage):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    voyage = F.when(F.col("id") < 4000, F.lit(hot_voyage)).otherwise(F.col("id"))
+    fees = spark.range(8000).select(voyage.alias("viagem_idviagem"), F.expr("nullif(id, 3) * 0.25 AS valor"))
+    database.create_table(spark, FEES, constraints=False)
+    database.append(fees, FEES.name)
+    copied = database.read_table(spark, FEES, rows_per_piece=1000)
+    assert rows_of(copied) == rows_of(fees)
+    assert max(size for _, size in copied.groupBy(F.spark_partition_id()).count().collect()) < 1100
+
+
 def test_loads_can_read_the_operational_database_directly(spark, awkward):
     with ingest.operational_database(Site(spark, awkward)) as source:
         assert_matches_sql(voyage_extract(spark, Settings(source_db=source)), plain_sql("voyage_extract"), awkward)

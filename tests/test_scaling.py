@@ -1,5 +1,8 @@
 """Properties of plans and scratch storage that only matter on a cluster, checked here in miniature."""
 
+import subprocess
+import sys
+import threading
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaystar import execution
-from quaystar.jobs import all_jobs
+from quaystar.jobs import all_jobs, plain_sql
 from quaystar.model.feeds import VOYAGE_FEED
 from quaystar.operators import graph, ordered
 from quaystar.operators.relational import aggregate_with_distinct_ids, lookup, narrowed_to
 from quaystar.plans.staging.feeds import first_voyages
 from quaystar.site import Site
-from tests.compare import rows_of
+from tests.compare import assert_matches_sql, rows_of
 
 ROWS = 300_000
 
@@ -73,6 +76,27 @@ def test_a_table_of_many_files_is_narrowed_to_a_batchs_keys(spark):
     assert rows_of(narrowed_to(stored, batch)) == [(7,)]
 
 
+@pytest.mark.parametrize("name", ["load_relational", "fact_restate_upsert", "load_voyage_feed", "stream_voyage_totals"])
+def test_the_shortcuts_for_large_tables_change_no_result(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr("quaystar.operators.relational.FEW_FILES", 0)
+    assert_matches_sql(all_jobs()[name](spark, awkward), plain_sql(name), awkward)
+
+
+@pytest.mark.parametrize("name", ["load_voyage_feed", "skipper_history"])
+def test_jobs_survive_losing_their_shuffle_files(spark, awkward, spread_out, name):
+    outputs, finished = spark.sparkContext._jsc.sc().env().mapOutputTracker(), threading.Event()
+
+    def lose_them_all() -> None:
+        while not finished.wait(1):
+            outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+
+    threading.Thread(target=lose_them_all, daemon=True).start()
+    try:
+        assert_matches_sql(all_jobs()[name](spark, awkward), plain_sql(name), awkward)
+    finally:
+        finished.set()
+
+
 def test_the_extract_pushes_its_filter_down_and_stays_in_the_jvm(spark, sample, plan):
     text = plan(all_jobs()["voyage_extract"](spark, sample))
     assert "EqualTo(status,concluida)" in text
@@ -94,9 +118,9 @@ def test_each_feed_field_is_parsed_once(spark, sample, plan):
 
 
 def test_task_functions_do_not_need_the_package_on_executors():
-    for function in (graph._local_leaders(1, 10), graph._block_solver(max, min)):
-        assert b"_make_function" in cloudpickle.dumps(function)
-        assert not set(function.__code__.co_names) & (vars(graph).keys() - {"np", "pa"})
+    functions = cloudpickle.dumps([graph._local_leaders(1, 10), graph._block_solver(max, min)])
+    load_without_it = "import pickle, sys; sys.modules['quaystar'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load_without_it], input=functions, check=True)
 
 
 def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
