@@ -56,6 +56,11 @@ def single_row(spark: SparkSession, **values: object) -> DataFrame:
     return project(spark.range(1, numPartitions=1), **typed)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimiser knows to be empty, so that it drops the joins against it."""
+    return spark.range(0).where("false").selectExpr(f"CAST(NULL AS struct<{schema}>) AS row").select("row.*")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

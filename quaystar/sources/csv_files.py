@@ -35,7 +35,7 @@ def read_csv_files(
     that the feed does not name are ignored.
     """
     largest = _largest(_listing(spark, path))
-    return _fields(_records(spark, path, feed.separator, largest, small_file_bytes), feed)
+    return _fields(_records(spark, path, feed, largest, small_file_bytes), feed)
 
 
 def read_csv_feed(
@@ -50,7 +50,7 @@ def read_csv_feed(
     listing = _listing(spark, path)
     largest = _largest(listing)
     files = number_rows(listing.withColumn("file_no", file_number("file")), ["file_no", "file"], "arrival")
-    records = _fields(_records(spark, path, feed.separator, largest, small_file_bytes), feed)
+    records = _fields(_records(spark, path, feed, largest, small_file_bytes), feed)
     # A file has fewer records than bytes, so the numbers of two files never meet.
     numbered = records.join(files, "file").withColumn("record_no", F.col("arrival") * largest + F.col("position"))
     return stage(numbered.select("record_no", "received_on", "file", "position", *feed.columns), feed.name).rows
@@ -74,43 +74,37 @@ def _field_pattern(separator: str) -> str:
     return rf'(?:{_QUOTED_TEXT}")?+[^{re.escape(separator)}\n]*+'
 
 
-def _records(spark: SparkSession, path: str, separator: str, largest: int, small_bytes: int) -> DataFrame:
-    """``file``, ``position``, the raw text of each ``record``, and the column names in its ``header``."""
+def _records(spark: SparkSession, path: str, feed: Feed, largest: int, small_bytes: int) -> DataFrame:
+    """``file``, ``position``, the raw text of each ``record``, and the ``layout`` that its file's header gives."""
     is_small = F.col("_metadata.file_size") <= small_bytes
-    records = _small_file_records(spark.read.text(path, wholetext=True).where(is_small), separator)
+    records = _small_file_records(spark.read.text(path, wholetext=True).where(is_small), feed)
     if largest <= small_bytes:
         return records
     lines = spark.read.text(path, lineSep="\n").where(~is_small)
-    return records.unionByName(_large_file_records(lines, separator))
+    return records.unionByName(_large_file_records(lines, feed))
 
 
-def _small_file_records(files: DataFrame, separator: str) -> DataFrame:
-    field = _field_pattern(separator)
-    record = rf"(?!\r?(?:\n|\z)){field}(?:{re.escape(separator)}{field})*+"
+def _small_file_records(files: DataFrame, feed: Feed) -> DataFrame:
+    field = _field_pattern(feed.separator)
+    record = rf"(?!\r?(?:\n|\z)){field}(?:{re.escape(feed.separator)}{field})*+"
     content = F.col("value")
     content = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
     return (
-        files.select(
-            F.col("_metadata.file_path").alias("file"),
-            F.regexp_extract_all(content, F.lit(record), 0).alias("records"),
-        )
-        .select("file", "records", _header(F.get("records", 0), separator).alias("header"))
-        .select("file", "header", F.posexplode("records").alias("position", "record"))
+        project(files, file="_metadata.file_path", records=F.regexp_extract_all(content, F.lit(record), 0))
+        .transform(_with_layout, F.get("records", 0), feed)
+        .select("file", "layout", F.posexplode("records").alias("position", "record"))
         .where("position > 0")
     )
 
 
-def _large_file_records(lines: DataFrame, separator: str) -> DataFrame:
-    numbered = stage(_number_lines(lines, separator), "csv-lines").rows
-    pieces = F.array_sort(F.collect_list(F.struct("block", "line_no", "line")))
-    folded = (
-        numbered.where("NOT whole")
-        .groupBy("file", "position")
-        .agg(F.array_join(pieces["line"], "\n").alias("record"))
-    )
-    records = numbered.where("whole").selectExpr("file", "position", "line AS record").unionByName(folded)
-    headers = records.where("position = 0").select("file", _header(F.col("record"), separator).alias("header"))
-    return records.where("position > 0").join(headers, "file")
+def _large_file_records(lines: DataFrame, feed: Feed) -> DataFrame:
+    numbered = stage(_number_lines(lines, feed.separator), "csv-lines").rows
+    pieces = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))
+    folded = aggregate(numbered.where("NOT whole"), "file", "position", record=F.array_join(pieces["line"], "\n"))
+    records = project(numbered.where("whole"), "file", "position", record="line").unionByName(folded)
+    layouts = _with_layout(records.where("position = 0"), F.col("record"), feed).select("file", "layout")
+    # Staged, so that Spark sees how small they are before it starts to shuffle the records.
+    return records.where("position > 0").join(stage(layouts, "csv-layouts").rows, "file")
 
 
 def _number_lines(lines: DataFrame, separator: str) -> DataFrame:
@@ -193,12 +187,16 @@ def _unquote(field: str) -> str:
     return f"""if(startswith({field}, '"') AND endswith({field}, '"'), {inner}, {field})"""
 
 
-def _header(record: Column, separator: str) -> Column:
-    return F.transform(_split(record, separator), lambda name: F.regexp_replace(name, r'\A"([^"]*)"\z', "$1"))
+def _with_layout(files: DataFrame, header: Column, feed: Feed) -> DataFrame:
+    """Add ``layout``: for each of the feed's fields, its index in the header, or -1."""
+    indexes = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in feed.columns)
+    split = files.withColumn("names", _split(header, feed.separator))
+    unquoted = split.withColumn("names", F.expr(f"transform(names, name -> {_unquote('name')})"))
+    return unquoted.withColumn("layout", F.expr(f"array({indexes})"))
 
 
 def _fields(records: DataFrame, feed: Feed) -> DataFrame:
     split = records.withColumn("fields", _split(F.col("record"), feed.separator))
-    picked = [f"get(fields, int(array_position(header, '{name}')) - 1) AS {name}" for name in feed.columns]
-    texts = [f"coalesce({_unquote(name)}, '') AS {name}" for name in feed.columns]
-    return split.selectExpr("file", "position", *picked).selectExpr("file", "bigint(position) AS position", *texts)
+    picked = {name: f"get(fields, layout[{place}])" for place, name in enumerate(feed.columns)}
+    texts = {name: f"coalesce({_unquote(name)}, '')" for name in feed.columns}
+    return project(project(split, "file", "position", **picked), "file", position="bigint(position)", **texts)

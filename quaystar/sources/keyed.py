@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaystar.model.spec import Table
-from quaystar.operators.relational import keep_last, narrowed_to
+from quaystar.operators.relational import keep_last, narrowed_to, no_rows
 from quaystar.operators.validation import conform
 from quaystar.sources.store import Change, Snapshot
 
@@ -27,7 +27,7 @@ class KeyedTable:
     def read(self, store: Snapshot, needed_for: DataFrame | None = None) -> DataFrame:
         """The current rows. With ``needed_for``, those whose keys it does not hold may be left out."""
         if self.table.name not in store:
-            return conform(store.spark.range(0).where("false"), self.table)
+            return no_rows(store.spark, self.table.schema)
         rows = store.read(self.table.name)
         if needed_for is not None:
             rows = narrowed_to(rows, needed_for.select(*self.key))

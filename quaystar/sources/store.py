@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystar.execution import Written, write
+from quaystar.operators.relational import no_rows
 from quaystar.sources.files import FileSystem
 
 # Frequent small appends would leave a table in ever more files, so beyond this many they are merged.
@@ -60,9 +61,8 @@ class Snapshot:
         return self._listed[name][1]
 
     def _read_paths(self, name: str, paths: Sequence[str]) -> DataFrame:
-        rows = self.spark.read.schema(self._manifest["tables"][name]["schema"]).parquet(*paths)
-        # Telling the optimiser that a table is empty lets it drop the joins against it.
-        return rows if paths else rows.where(F.lit(False))
+        schema = self._manifest["tables"][name]["schema"]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
 
 class Change(Snapshot):

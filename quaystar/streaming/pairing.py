@@ -14,7 +14,7 @@ from quaystar.execution import concurrently, stage
 from quaystar.jobs import Place, job
 from quaystar.model.feeds import ENRICHMENT_FEED, VOYAGE_FEED
 from quaystar.model.spec import Table, Tables
-from quaystar.operators.relational import project
+from quaystar.operators.relational import no_rows, project
 from quaystar.operators.validation import sound_records
 from quaystar.plans.staging.feeds import sea_reports
 from quaystar.site import Site
@@ -83,4 +83,4 @@ def stream_feed_enrichment_join(spark: SparkSession, place: Place) -> DataFrame:
     site = Site(spark, place)
     store = site.output(PAIRS.name)
     sea_report_pairing().run(site, store)
-    return store.read(PAIRS.name) if PAIRS.name in store else spark.createDataFrame([], PAIRS.schema)
+    return store.read(PAIRS.name) if PAIRS.name in store else no_rows(spark, PAIRS.schema)

@@ -23,7 +23,7 @@ def replay(
     """Put all rows, unchanged, into an inbox in ``count`` deliveries, and yield the inbox after each.
 
     Deliveries are consecutive ranges of ``order``, or an arbitrary split without it. A replay that was stopped
-    goes on with the deliveries still waiting in ``folder``.
+    goes on with the deliveries still waiting in ``folder``; one that has finished delivers nothing more.
     """
     files, inbox, waiting = FileSystem(spark, folder), f"{folder}/inbox", f"{folder}/waiting"
     if not files.exists(waiting):
