@@ -44,6 +44,7 @@ def _print_jobs(jobs: Mapping[str, Job]) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one job and return the exit status: 1 if its input is missing or refused."""
     jobs = all_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
     name, show, path = (options.pop(key) for key in ("job", "show", "result"))

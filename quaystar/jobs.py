@@ -29,6 +29,7 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Job]:
+    """Every job by name, grouped by module."""
     for name in _JOB_PACKAGES:
         for module in pkgutil.walk_packages(importlib.import_module(name).__path__, f"{name}."):
             importlib.import_module(module.name)

@@ -56,6 +56,7 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame, block_ed
         if not seen["undecided"]:
             break
         edges = leaders.selectExpr("array_min(leaders) AS a", "explode(leaders) AS b").where("a <> b").distinct()
+    # Follow each node's choice through all later passes, starting from the smallest table.
     final = choices.pop()
     for earlier in reversed(choices):
         onward = earlier.join(final.toDF("chosen", "later"), "chosen", "left")
@@ -67,14 +68,16 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame, block_ed
 def _local_leaders(seed: int, max_edges: int) -> Callable[[Iterator], Iterator]:
     """The task side of :func:`connected_components`: each node with its leader in each block that has it."""
 
-    def merge_block(batches: list):
+    def merge_block(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(batches).columns])
+        # A one-to-one hash puts the nodes in a random order, and they are known by their places in it from here on.
         scrambled = ends.astype(np.uint64) + np.uint64(seed * 0x9E3779B9)
         for _ in range(2):
             scrambled = (scrambled ^ (scrambled >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
         _, first, places = np.unique(scrambled, return_index=True, return_inverse=True)
         nodes, leader = ends[first], np.arange(len(first))
         a, b = places.reshape(2, -1)
+        # Hang the later leader of each edge under the earlier, then shorten the chains, until no edge joins two.
         while (apart := a != b).any():
             a, b = a[apart], b[apart]
             np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
@@ -106,9 +109,7 @@ class _Spread:
     merge_rows: Callable[[str], Column]
 
 
-def distances_to(
-    nodes: DataFrame, is_goal: Column, edges: DataFrame, block_edges: int = BLOCK_EDGES
-) -> DataFrame:
+def distances_to(nodes: DataFrame, is_goal: Column, edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Each ``node`` with its least ``distance`` to any goal, or null if it reaches none.
 
     ``edges`` has ``source``, ``target`` and a positive ``weight``, and connects only the given nodes.
@@ -169,7 +170,7 @@ def _fixed_point(nodes: DataFrame, edges: DataFrame, spread: _Spread, block_edge
 def _block_solver(along: Callable, merge: np.ufunc) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The task side of :func:`_fixed_point`: iterate one block, holding fixed what comes in from the others."""
 
-    def solve(nodes, edges):
+    def solve(nodes: pa.Table, edges: pa.Table) -> pa.Table:
         nodes = nodes.sort_by("node")
         ids, base, before = (nodes[column].to_numpy() for column in ("node", "base", "before"))
         source, target = (np.searchsorted(ids, edges[end].to_numpy()) for end in ("source", "target"))

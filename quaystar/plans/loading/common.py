@@ -52,6 +52,7 @@ def unseen_dates(rows: DataFrame, columns: Sequence[str], order: str, stored: Da
 
 
 def add_dates(change: StarChange, rows: DataFrame, columns: Sequence[str], order: str) -> Written:
+    """Add the :func:`unseen_dates` of these rows to the date dimension."""
     return change.add_members(D_DATE, unseen_dates(rows, columns, order, change.table(D_DATE)))
 
 

@@ -64,6 +64,7 @@ def planned_members(records: DataFrame, star: Tables, rules: Rules = DEFAULT_RUL
 
 
 def add_members(change: StarChange, voyages: DataFrame, link: Link, rules: Rules) -> Written:
+    """Add the :func:`unseen_members` of one dimension, and note the ids that they took."""
     dimension = link.parent
     members = unseen_members(voyages, link, change.table, rules)
     written = change.add_members(dimension, members, first=F.min(dimension.key), last=F.max(dimension.key))

@@ -17,6 +17,8 @@ from quaystar.sources.store import Change, Snapshot
 
 
 class IdCollision(IntegrityError):
+    """An operational voyage would be attached to a member that came from the feed."""
+
     def __init__(self, voyage: int) -> None:
         super().__init__(
             f"operational voyage {voyage} uses a member id that a feed load gave to another member; "
@@ -25,6 +27,7 @@ class IdCollision(IntegrityError):
 
 
 def note_minted(change: Change, dimension: Table, first: int, last: int) -> None:
+    """Record a range of ids as handed out, extending the latest range where it continues that."""
     ranges = change.notes.setdefault(f"minted_{dimension.name}", [])
     if ranges and ranges[-1][1] + 1 == first:
         ranges[-1][1] = last

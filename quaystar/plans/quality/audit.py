@@ -23,6 +23,7 @@ def _tally(source: str, rows: DataFrame, outcome: Column) -> DataFrame:
 
 
 def audit_voyage_feed(records: DataFrame, loaded: DataFrame) -> DataFrame:
+    """One row of outcomes. A record is skipped, sound or not, once its voyage is ``loaded`` or had a sound record."""
     parsed = freeze(parse_records(records, VOYAGE_FEED).select("record_no", FACT.key, "sound"))
     voyages = aggregate(parsed, FACT.key, first_sound=F.min(F.when(F.col("sound"), F.col("record_no"))))
     outcome = F.expr(
@@ -32,12 +33,14 @@ def audit_voyage_feed(records: DataFrame, loaded: DataFrame) -> DataFrame:
 
 
 def audit_enrichment_feed(records: DataFrame, loaded: DataFrame) -> DataFrame:
+    """One row of outcomes. Every sound record of a ``loaded`` voyage counts as an update, repeats included."""
     parsed = project(parse_records(records, ENRICHMENT_FEED), "sound", idviagem=ENRICHMENT_FEED.key)
     outcome = F.expr("CASE WHEN NOT sound THEN 'rejected' WHEN loaded THEN 'updated' ELSE 'unmatched' END")
     return _tally(ENRICHMENT_FEED.name, parsed.join(loaded, FACT.key, "left"), outcome)
 
 
 def audit_extract(screened: DataFrame) -> DataFrame:
+    """One row of outcomes for the screened voyage extract."""
     outcome = F.expr(f"CASE WHEN loaded THEN 'skipped' WHEN {relational.FIT} THEN 'inserted' ELSE 'rejected' END")
     return _tally(relational.SOURCE, screened, outcome)
 

@@ -28,6 +28,7 @@ MIN_SEASONAL_MONTHS = 24
 
 
 def megabytes(facts: Column, fact_bytes: int = FACT_BYTES) -> Column:
+    """The storage for that many facts, in units of 1,048,576 bytes."""
     return facts.cast("double") * fact_bytes / 2**20
 
 

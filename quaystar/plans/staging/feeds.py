@@ -35,6 +35,7 @@ def reported_hours() -> Column:
 
 
 def sea_state_code(label: Column | str) -> Column:
+    """The code from 1 to 5 for a free-text label, or null for an unknown wording."""
     return encode_labels(label, SEA_STATE_LABELS)
 
 

@@ -112,8 +112,7 @@ class Database:
 
     def read_query(self, spark: SparkSession, sql: str, pieces: list[str] | None = None) -> DataFrame:
         """The result of a query that the database runs, one task per condition in ``pieces``."""
-        rows = spark.read.jdbc(self.url, f"({sql}) fetched", predicates=pieces, properties=self._options())
-        return rows.toDF(*[column.lower() for column in rows.columns])
+        return self._read(spark, f"({sql}) fetched", pieces)
 
     def read_table(self, spark: SparkSession, table: Table, rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
         """A whole table with its declared types, read in parallel pieces.
@@ -124,8 +123,7 @@ class Database:
             pieces = self.pieces(spark, table.name, table.key, rows_per_piece)
         else:
             pieces = self._pieces_without_key(spark, table, rows_per_piece)
-        rows = spark.read.jdbc(self.url, table.name, predicates=pieces, properties=self._options())
-        return conform(rows.toDF(*[column.lower() for column in rows.columns]), table)
+        return conform(self._read(spark, table.name, pieces), table)
 
     def count(self, spark: SparkSession, table: str) -> int:
         (rows,) = self._integers(spark, f"SELECT {self.dialect.count} FROM {table}")
@@ -152,7 +150,7 @@ class Database:
     def append(self, rows: DataFrame, table: str, batch_size: int = 5000) -> None:
         """Insert rows in batches. Each Spark partition is one transaction."""
         options = {**self._options(), "batchsize": str(batch_size), "numPartitions": str(MAX_CONNECTIONS)}
-        rows.write.jdbc(self.url, table, "append", options)
+        _shift_times(rows, _jvm_zone(rows.sparkSession), "UTC").write.jdbc(self.url, table, "append", options)
 
     def create_table(self, spark: SparkSession, table: Table, constraints: bool = True) -> None:
         """Create a table unless it exists, by default with its primary, mandatory and foreign keys."""
@@ -182,6 +180,10 @@ class Database:
         with closing(self.connect(spark)) as connection:
             return connection.createStatement().executeLargeUpdate(statement)
 
+    def _read(self, spark: SparkSession, relation: str, pieces: list[str] | None) -> DataFrame:
+        rows = spark.read.jdbc(self.url, relation, predicates=pieces, properties=self._options())
+        return _shift_times(rows.toDF(*[column.lower() for column in rows.columns]), "UTC", _jvm_zone(spark))
+
     def _pieces_without_key(self, spark: SparkSession, table: Table, rows_per_piece: int) -> list[str]:
         """Ranges of the first column, with each value that alone outgrows a piece split by the second."""
         first, second, *_ = table.columns
@@ -236,6 +238,16 @@ def connections_for(spark: SparkSession, rows: int, rows_per_piece: int = ROWS_P
     return max(1, min(MAX_CONNECTIONS, spark.sparkContext.defaultParallelism, rows // rows_per_piece))
 
 
+def _jvm_zone(spark: SparkSession) -> str:
+    return spark._jvm.java.util.TimeZone.getDefault().getID()
+
+
+def _shift_times(rows: DataFrame, source_zone: str, target_zone: str) -> DataFrame:
+    """Keep wall-clock times as they are: JDBC takes them to be in the JVM's zone, and Spark to be in UTC."""
+    times = [name for name, sql_type in rows.dtypes if sql_type == "timestamp_ntz"]
+    return rows.withColumns({name: F.convert_timezone(F.lit(source_zone), F.lit(target_zone), name) for name in times})
+
+
 def _even_cuts(bars: list[tuple[int, int, int]], parts: int) -> list[int]:
     """Values that cut a histogram of (lowest, highest, rows) bars into equal parts."""
     total = sum(rows for _, _, rows in bars)

@@ -18,11 +18,14 @@ from quaystar.streaming.runner import Stream
 
 
 def voyage_loader(rules: Rules = DEFAULT_RULES) -> Stream:
+    """A stream to run into a warehouse. Deliveries must arrive in order, since the first record wins."""
     load = partial(insert_feed_records, rules=rules)
     return Stream("voyage_loader", [VOYAGE_FEED], lambda read: read(VOYAGE_FEED), load, order="record_no")
 
 
 def sea_report_loader(rules: Rules = DEFAULT_RULES) -> Stream:
+    """A stream to run into a warehouse. Deliveries may arrive in any order."""
+
     def update(change: StarChange, records: DataFrame) -> None:
         apply_sea_reports(change, validate_sea_reports(records, rules), only_newer=True)
 

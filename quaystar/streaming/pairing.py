@@ -7,7 +7,7 @@ them as an ordinary query, in which a much-reported voyage is spread over many t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystar.execution import concurrently, stage
@@ -49,10 +49,13 @@ def _pairs(voyages: DataFrame, reports: DataFrame) -> DataFrame:
 
     Joining on a period as long as the reach keeps a voyage's records from meeting reports of other years.
     """
-    period = f"floor(({{}}) / {2 * MAX_LAG_DAYS + 1})".format
-    reach = f"explode(sequence({period(f'day - {MAX_LAG_DAYS}')}, {period(f'day + {MAX_LAG_DAYS}')}))"
+
+    def period(days_later: int) -> Column:
+        return F.floor((F.col("day") + days_later) / (2 * MAX_LAG_DAYS + 1))
+
+    reach = F.explode(F.sequence(period(-MAX_LAG_DAYS), period(MAX_LAG_DAYS)))
     left = project(voyages.where("NOT is_report"), "idviagem", voyage_record_no="record_no", sent="day", period=reach)
-    right = project(reports.where("is_report"), "*", enrichment_record_no="record_no", period=period("day"))
+    right = project(reports.where("is_report"), "*", enrichment_record_no="record_no", period=period(0))
     met = left.join(right, ["idviagem", "period"]).withColumn("lag_days", F.expr("day - sent"))
     return met.where(F.abs("lag_days") <= MAX_LAG_DAYS).select(*PAIRS.columns)
 
@@ -74,6 +77,7 @@ def _pair_batch(change: Change, records: DataFrame) -> None:
 
 
 def sea_report_pairing() -> Stream:
+    """Both feeds must arrive in order of delivery day, but either may be any distance ahead of the other."""
     return Stream(PAIRS.name, [VOYAGE_FEED, ENRICHMENT_FEED], _both_feeds, _pair_batch, order="received_on")
 
 

@@ -77,6 +77,8 @@ def _first_seen_in_this_batch() -> Column:
 
 
 def daily_arrivals() -> Stream:
+    """Adds each voyage to its day's totals in the batch that first brings a sound record of it."""
+
     def new_voyages(read: Tables) -> DataFrame:
         record = F.struct("datachegada", fold("pais_origem").alias("pais"), "numerocontentores", "taxa")
         voyages = aggregate(
@@ -102,6 +104,8 @@ def daily_arrivals() -> Stream:
 
 
 def delivery_monitor() -> Stream:
+    """One aggregate keeps both each day's record counts and each voyage's first record."""
+
     def days_and_voyages(read: Tables) -> DataFrame:
         """The running counts of each delivery day that a batch touches, and the first record of each new voyage."""
         records = project(
@@ -141,6 +145,8 @@ def delivery_monitor() -> Stream:
 
 
 def voyage_totals(voyages: DataFrame) -> Stream:
+    """Totals the bookings of the given ``voyages``. Each container is remembered, so that it counts once."""
+
     def totals_and_containers(read: Tables) -> DataFrame:
         """The running sums of each voyage that a batch touches, and each container that is new to its voyage."""
         fees = read(FEES).withColumn("is_fee", F.lit(True))

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from quaystar.jobs import plain_sql
 from quaystar.model.operational import FEES
+from quaystar.model.spec import Table
 from quaystar.model.star import D_LOCATION, FACT, STAR_TABLES
+from quaystar.operators.validation import conform
 from quaystar.plans.database import ingest, publish
 from quaystar.plans.loading.relational import load_relational
 from quaystar.plans.reports.growth import growth_forecast
@@ -60,6 +62,23 @@ def test_a_voyage_with_half_the_fees_is_read_by_several_tasks(spark, database, m
     assert max(size for _, size in copied.groupBy(F.spark_partition_id()).count().collect()) < 1100
 
 
+def test_wall_clock_times_do_not_depend_on_the_jvms_zone(spark, database):
+    clock = Table("clock", {"id": "bigint", "moment": "timestamp_ntz"}, key="id")
+    times = ["2024-07-01 10:00:00", "2024-10-27 00:30:00", "2024-10-27 01:30:00"]
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/Lisbon"))
+    try:
+        database.create_table(spark, clock)
+        database.execute(spark, f"INSERT INTO clock VALUES (0, '{times[0]}')")
+        written = spark.createDataFrame(list(enumerate(times))[1:], "id bigint, moment string")
+        database.append(conform(written, clock), clock.name)
+        read_back = rows_of(database.read_table(spark, clock).selectExpr("id", "string(moment)"))
+    finally:
+        zones.setDefault(usual)
+    assert read_back == list(enumerate(times))
+
+
 def test_loads_can_read_the_operational_database_directly(spark, awkward):
     with ingest.operational_database(Site(spark, awkward)) as source:
         assert_matches_sql(voyage_extract(spark, Settings(source_db=source)), plain_sql("voyage_extract"), awkward)
