@@ -48,13 +48,17 @@ class Site:
             return read_parquet(self.spark, path, feed)
         return read_csv_feed(self.spark, path, feed)
 
+    def archive(self) -> DataFrame:
+        """Whole CSV files of both feeds, kept as rows of a table in the data folder."""
+        return folder_tables(self.spark, self._folder("landing"))(FILE_ARCHIVE)
+
     def landing(self, *feeds: Feed) -> list[str]:
         """The folder of raw CSV files of each feed. Without a landing folder, the archive is unpacked."""
         kinds = [FILE_KINDS[feed] for feed in feeds]
         folder = self.settings.landing
         if not folder:
             folder = scratch_path(self.spark, "landing")
-            unpack(folder_tables(self.spark, self._folder("landing"))(FILE_ARCHIVE), folder, kinds)
+            unpack(self.archive(), folder, kinds)
         return [require(self.spark, f"{folder}/{kind}") for kind in kinds]
 
     @cached_property

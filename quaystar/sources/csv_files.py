@@ -19,6 +19,9 @@ from quaystar.operators.ordered import number_rows
 from quaystar.operators.relational import aggregate, project
 from quaystar.sources.files import require
 
+# A file, a folder of files, or a list of files.
+Paths = str | list[str]
+
 # Files up to this size are read in one piece.
 SMALL_FILE_BYTES = 16 * 1024 * 1024
 
@@ -27,9 +30,9 @@ _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 
 
 def read_csv_files(
-    spark: SparkSession, path: str, feed: Feed, small_file_bytes: int = SMALL_FILE_BYTES
+    spark: SparkSession, path: Paths, feed: Feed, small_file_bytes: int = SMALL_FILE_BYTES
 ) -> DataFrame:
-    """The records of a UTF-8 file or folder of files: ``file``, ``position`` from 1, and the feed's fields.
+    """The records of UTF-8 files: ``file``, ``position`` from 1, and the feed's fields.
 
     Fields are unquoted and otherwise unchanged. One that is empty or absent is empty text, and columns
     that the feed does not name are ignored.
@@ -39,7 +42,7 @@ def read_csv_files(
 
 
 def read_csv_feed(
-    spark: SparkSession, path: str, feed: Feed, small_file_bytes: int = SMALL_FILE_BYTES
+    spark: SparkSession, path: Paths, feed: Feed, small_file_bytes: int = SMALL_FILE_BYTES
 ) -> DataFrame:
     """:func:`read_csv_files` with the ``record_no`` and ``received_on`` that loads need.
 
@@ -61,8 +64,8 @@ def file_number(file: str) -> Column:
     return F.regexp_extract(file, r"/(-?[0-9]+)\.[^/]*\z", 1).try_cast("bigint")
 
 
-def _listing(spark: SparkSession, path: str) -> DataFrame:
-    files = spark.read.format("binaryFile").load(require(spark, path))
+def _listing(spark: SparkSession, path: Paths) -> DataFrame:
+    files = spark.read.format("binaryFile").load(require(spark, path) if isinstance(path, str) else path)
     return files.selectExpr("_metadata.file_path AS file", "length", "to_date(modificationTime) AS received_on")
 
 
@@ -74,7 +77,7 @@ def _field_pattern(separator: str) -> str:
     return rf'(?:{_QUOTED_TEXT}")?+[^{re.escape(separator)}\n]*+'
 
 
-def _records(spark: SparkSession, path: str, feed: Feed, largest: int, small_bytes: int) -> DataFrame:
+def _records(spark: SparkSession, path: Paths, feed: Feed, largest: int, small_bytes: int) -> DataFrame:
     """``file``, ``position``, the raw text of each ``record``, and the ``layout`` that its file's header gives."""
     is_small = F.col("_metadata.file_size") <= small_bytes
     records = _small_file_records(spark.read.text(path, wholetext=True).where(is_small), feed)

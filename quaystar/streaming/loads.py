@@ -7,14 +7,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from quaystar.jobs import Place, job
-from quaystar.model.feeds import ENRICHMENT_FEED, VOYAGE_FEED
+from quaystar.model.feeds import ENRICHMENT_FEED, FILE_KINDS, VOYAGE_FEED
+from quaystar.model.spec import Feed
 from quaystar.model.star import FACT
 from quaystar.plans.loading.enrichment import apply_sea_reports, validate_sea_reports
 from quaystar.plans.loading.feed import insert_feed_records
 from quaystar.settings import DEFAULT_RULES, Rules
 from quaystar.site import Site
+from quaystar.sources.csv_files import read_csv_feed
+from quaystar.sources.files import require
 from quaystar.sources.warehouse import StarChange
-from quaystar.streaming.runner import Stream
+from quaystar.streaming.replay import replay_archive
+from quaystar.streaming.runner import Stream, file_reader
+
+# Further new files wait for the next batch.
+FILES_PER_BATCH = 10_000
 
 
 def voyage_loader(rules: Rules = DEFAULT_RULES) -> Stream:
@@ -23,6 +30,24 @@ def voyage_loader(rules: Rules = DEFAULT_RULES) -> Stream:
     return Stream("voyage_loader", [VOYAGE_FEED], lambda read: read(VOYAGE_FEED), load, order="record_no")
 
 
+def voyage_file_loader(rules: Rules = DEFAULT_RULES) -> Stream:
+    """Like :func:`voyage_loader`, for the CSV files of a landing folder. Files must be moved there complete.
+
+    The stream carries only the names of new files, so a large one can still be read by many tasks.
+    """
+
+    def new_files(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
+        listing = file_reader(spark, "path string, modificationTime timestamp, length bigint, content binary")
+        folder = require(spark, f"{landing}/{FILE_KINDS[feed]}")
+        return listing.option("maxFilesPerTrigger", FILES_PER_BATCH).load(folder, "binaryFile").select("path")
+
+    def load(change: StarChange, files: DataFrame) -> None:
+        if paths := [path for (path,) in files.collect()]:
+            insert_feed_records(change, read_csv_feed(change.spark, paths, VOYAGE_FEED), rules)
+
+    return Stream("voyage_file_loader", [VOYAGE_FEED], lambda read: read(VOYAGE_FEED), load, watch=new_files)
+
+
 def sea_report_loader(rules: Rules = DEFAULT_RULES) -> Stream:
     """A stream to run into a warehouse. Deliveries may arrive in any order."""
 
@@ -41,6 +66,20 @@ def stream_voyage_feed_load(spark: SparkSession, place: Place) -> DataFrame:
     return warehouse.table(FACT)
 
 
+@job
+def stream_csv_voyage_load(spark: SparkSession, place: Place) -> DataFrame:
+    """Load raw voyage files into a new star as they land, each exactly once; returns all facts."""
+    site = Site(spark, place)
+    warehouse, loader = site.blank_warehouse(), voyage_file_loader(site.settings)
+    if site.settings.landing:
+        loader.start(site.settings.landing, warehouse, site.settings.follow).awaitTermination()
+    else:
+        folder = f"{warehouse.root}/_replay/{loader.name}"
+        for landing in replay_archive(site.archive(), FILE_KINDS[VOYAGE_FEED], folder):
+            loader.start(landing, warehouse).awaitTermination()
+    return warehouse.table(FACT)
+
+
 @job
 def stream_enrichment_upsert(spark: SparkSession, place: Place) -> DataFrame:
     """Apply sea reports as they arrive, in any order, never letting an older record overwrite a newer one.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quaystar.execution import concurrently
 from quaystar.model.spec import Table
 from quaystar.operators.relational import union_all
+from quaystar.sources.archive import unpack
 from quaystar.sources.files import FileSystem
 
 DELIVERIES = 3
@@ -28,7 +29,7 @@ def replay(
     files, inbox, waiting = FileSystem(spark, folder), f"{folder}/inbox", f"{folder}/waiting"
     if not files.exists(waiting):
         draft = f"{folder}/{uuid.uuid4().hex}"
-        delivery = _ranges(tables, order, count) if order else F.pmod(F.xxhash64("*"), F.lit(count))
+        delivery = _ranges(tables.values(), order, count) if order else F.pmod(F.xxhash64("*"), F.lit(count))
 
         def split(table: Table, rows: DataFrame) -> None:
             rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{draft}/{table.name}")
@@ -43,8 +44,16 @@ def replay(
         yield inbox
 
 
-def _ranges(tables: Mapping[Table, DataFrame], order: str, count: int) -> Column:
+def replay_archive(archive: DataFrame, kind: str, folder: str, count: int = DELIVERIES) -> Iterator[str]:
+    """Unpack one kind of archived files into a landing folder in ``count`` deliveries, yielding it after each."""
+    delivery = _ranges([archive], "file_no", count)
+    for number in range(count):
+        unpack(archive.where(delivery == number), folder, [kind])
+        yield folder
+
+
+def _ranges(tables: Iterable[DataFrame], order: str, count: int) -> Column:
     """The number of the range of ``order``, out of ``count`` of similar size, into which a row falls."""
-    values = union_all(rows.select(order) for rows in tables.values())
+    values = union_all(rows.select(order) for rows in tables)
     cuts = values.agg(F.percentile_approx(order, [part / count for part in range(1, count + 1)])).first()[0] or []
     return sum(((F.col(order) > cut).cast("int") for cut in cuts[:-1]), F.lit(0))

@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from quaystar.execution import scratch_scope
 from quaystar.model.spec import Feed, Table, Tables
 from quaystar.site import Site
+from quaystar.sources.files import require
 from quaystar.sources.keyed import KeyedTable
 from quaystar.sources.store import Change, TableStore
 from quaystar.streaming.replay import replay
@@ -20,12 +22,23 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 _PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
+def file_reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of new files of any age. By default Spark skips those dated a week before the newest."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
+def watch_records(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
+    """The rows of the Parquet files that appear under ``<inbox>/<table>``."""
+    reader = file_reader(spark, table.schema).option("recursiveFileLookup", True)
+    return reader.parquet(require(spark, f"{inbox}/{table.name}"))
+
+
 @dataclass(frozen=True)
 class Stream:
     """A streaming job.
 
-    ``transform`` turns the ``inputs``, read as streams, into one streaming DataFrame, and ``apply`` writes each
-    of its batches. ``order`` names the column by which deliveries must arrive, if it matters.
+    ``watch`` reads each of the ``inputs`` as a stream, ``transform`` turns them into one streaming DataFrame, and
+    ``apply`` writes each of its batches. ``order`` names the column by which deliveries must arrive, if it matters.
     """
 
     name: str
@@ -34,16 +47,12 @@ class Stream:
     apply: Callable[[Change, DataFrame], object]
     order: str | None = None
     output_mode: str = "append"
+    watch: Callable[[SparkSession, str, Table], DataFrame] = watch_records
 
     def start(self, inbox: str, store: TableStore, follow: bool = False) -> StreamingQuery:
-        """Resume on the Parquet files under ``<inbox>/<table>``; stop when they are drained unless following."""
-
-        def read(table: Table) -> DataFrame:
-            reader = store.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-            return reader.parquet(f"{inbox}/{table.name}")
-
+        """Resume on the files in the inbox, and stop when they are drained unless told to ``follow`` it."""
         writer = (
-            self.transform(read)
+            self.transform(partial(self.watch, store.spark, inbox))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{store.root}/_progress/{self.name}")
             .foreachBatch(lambda rows, batch_no: self.commit(store, rows, batch_no))

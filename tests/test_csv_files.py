@@ -12,8 +12,9 @@ from quaystar.sources.archive import unpack
 from quaystar.sources.csv_files import file_number, read_csv_feed, read_csv_files
 from quaystar.sources.parquet import folder_tables
 from quaystar.sources.warehouse import Warehouse
+from quaystar.streaming.loads import stream_csv_voyage_load
 from tests import datasets
-from tests.compare import assert_matches_sql, rows_of, run_sql
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -86,6 +87,7 @@ def test_loading_files_equals_loading_their_records(spark, any_data, tmp_path):
         for feed in FILE_KINDS
     }
     _, facts = run_sql(plain_sql("stream_voyage_feed_load"), datasets.write_tables(tmp_path, **feeds))
+    assert_same_rows(rows_of(stream_csv_voyage_load(spark, any_data)), facts)
     datasets.write_tables(tmp_path, **feeds, f_viagem=facts)
     assert_matches_sql(load_csv_folder(spark, any_data), plain_sql("load_enrichment"), tmp_path)
 

@@ -1,5 +1,6 @@
 """Crashes, replays and delivery order. The final results are compared with SQL elsewhere."""
 
+import os
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -65,6 +66,18 @@ def test_a_replayed_batch_is_not_loaded_again(spark, settings, deliver):
     assert warehouse.version == version and warehouse.read("rejected_voyage_feed").count() == 1
 
 
+def test_a_file_is_loaded_once_however_old_its_timestamp(spark, tmp_path):
+    settings = Settings(landing=str(tmp_path), warehouse=f"{tmp_path}/star")
+    header, *lines = datasets.HARBOUR_VOYAGES.splitlines()
+    (tmp_path / "voyage").mkdir()
+    (tmp_path / "voyage/week 1.csv").write_text(f"{header}\n{lines[1]}", encoding="utf-8")
+    loads.stream_csv_voyage_load(spark, settings)
+    (tmp_path / "voyage/week 2.csv").write_text(f"{header}\n{lines[2]}", encoding="utf-8")
+    os.utime(tmp_path / "voyage/week 2.csv", (10**9, 10**9))
+    assert rows_of(loads.stream_csv_voyage_load(spark, settings).select("idviagem")) == [(100,), (101,)]
+    assert Warehouse.open(spark, settings.warehouse).read("load_audit").select("rows_read").collect() == [(1,), (1,)]
+
+
 def test_an_older_sea_report_never_overwrites_a_newer_one(spark, settings, deliver):
     deliver(ENRICHMENT_FEED, (20, MONDAY, "1", "nevoeiro", "20"), (21, MONDAY, "77", "calmo", "1"))
     loads.stream_enrichment_upsert(spark, settings)
