@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystar.functions.text import fold
@@ -10,7 +10,7 @@ from quaystar.jobs import Place, job
 from quaystar.model.feeds import ENRICHMENT_FEED, VOYAGE_FEED
 from quaystar.model.spec import Feed
 from quaystar.operators.relational import aggregate, project, union_all
-from quaystar.plans.reports.approximate import SKETCH_BITS
+from quaystar.operators.sketches import SKETCH_BITS, partial_sketches
 from quaystar.site import Site
 
 NAME_FIELDS = ("nomebarco", "nomecondutor", "cidade_origem")
@@ -23,20 +23,24 @@ MOST_FREQUENT = 1000
 
 
 def profile_fields(records: DataFrame, feed: Feed) -> DataFrame:
-    """One row per field of a feed, from a single aggregate over its records."""
+    """One row per field of a feed, from a single pass over its records."""
 
-    def summary(field: str) -> Column:
+    def partial_profile(field: str) -> str:
         # The sketch would skip empty text, so it is given hashes.
-        distinct = f"hll_sketch_agg(nvl2({field}, xxhash64({field}), NULL), {SKETCH_BITS})"
-        return F.expr(
-            f"""struct(
-                '{feed.name}' AS table_name, '{field}' AS column_name, count(*) AS records,
-                count_if({field} IS NULL) AS null_count, count_if({field} = '') AS empty_count,
-                max(length({field})) AS max_length, hll_sketch_estimate({distinct}) AS distinct_count
-            )"""
-        )
+        return f"""struct(
+            count_if({field} IS NULL) AS nulls, count_if({field} = '') AS empties, max(length({field})) AS longest,
+            hll_sketch_agg(nvl2({field}, xxhash64({field}), NULL), {SKETCH_BITS}) AS sketch
+        )"""
 
-    return aggregate(records, fields=F.array(*map(summary, feed.columns))).select(F.inline("fields"))
+    def profile(field: str) -> str:
+        return f"""struct(
+            '{feed.name}' AS table_name, '{field}' AS column_name, coalesce(sum(records), 0) AS records,
+            coalesce(sum({field}.nulls), 0) AS null_count, coalesce(sum({field}.empties), 0) AS empty_count,
+            max({field}.longest) AS max_length, hll_sketch_estimate(hll_union_agg({field}.sketch)) AS distinct_count
+        )"""
+
+    parts = partial_sketches(records, records="count(*)", **{field: partial_profile(field) for field in feed.columns})
+    return aggregate(parts, fields=f"array({', '.join(map(profile, feed.columns))})").select(F.inline("fields"))
 
 
 @job
@@ -51,10 +55,15 @@ def approx_frequent_members(spark: SparkSession, place: Place) -> DataFrame:
     """The vessel, skipper and city names that dominate the voyage feed, with estimated record counts."""
     records = Site(spark, place).feed(VOYAGE_FEED)
     names = project(records, **{field: F.nullif(fold(field), F.lit("")) for field in NAME_FIELDS})
-    sketches = {field: F.expr(f"approx_top_k({field}, {MOST_FREQUENT}, {TRACKED_NAMES})") for field in NAME_FIELDS}
+    parts = partial_sketches(
+        names.unpivot([], list(NAME_FIELDS), "column_name", "name"),
+        "column_name",
+        total="count(*)",
+        sketch=f"approx_top_k_accumulate(name, {TRACKED_NAMES})",
+    )
+    leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_NAMES}), {MOST_FREQUENT})"
     return (
-        aggregate(names, total=F.count("*"), **sketches)
-        .unpivot("total", list(NAME_FIELDS), "column_name", "leaders")
+        aggregate(parts, "column_name", total="sum(total)", leaders=leaders)
         .select("total", "column_name", F.inline("leaders").alias("value", "records"))
         .where(F.isnotnull("value") & (F.col("records") >= F.col("total") * FREQUENT_SHARE))
         .drop("total")

@@ -13,12 +13,10 @@ from quaystar.model.star import ARRIVAL, DEPARTURE, FACT, SKIPPER, VESSEL
 from quaystar.operators.olap import rollup
 from quaystar.operators.relational import aggregate, follow, project, union_all
 from quaystar.operators.sampling import stratified_sample
+from quaystar.operators.sketches import SKETCH_BITS, partial_sketches
 from quaystar.plans.staging.extract import completed_voyages
 from quaystar.site import Site
 
-# 2**14 HyperLogLog registers: at most 16 kB per sketch, with a standard error of 0.8%.
-SKETCH_BITS = 14
-
 # Quantile estimates are off by at most this share of a group's values.
 QUANTILE_ERROR = 0.001
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -35,14 +33,12 @@ def approx_active_fleet(spark: SparkSession, place: Place) -> DataFrame:
     """
     site = Site(spark, place)
     levels = ["ano", "trimestre", "mes"]
-    months = aggregate(
-        follow(site.star(FACT), ARRIVAL, site.star, *levels),
-        *levels,
-        voyages=F.count("*"),
-        vessels=F.hll_sketch_agg(VESSEL.column, SKETCH_BITS),
-        skippers=F.hll_sketch_agg(SKIPPER.column, SKETCH_BITS),
-    )
-    estimates = {sketch: F.hll_sketch_estimate(F.hll_union_agg(sketch)) for sketch in ("vessels", "skippers")}
+    members = {"vessels": VESSEL.column, "skippers": SKIPPER.column}
+    sketches = {name: F.hll_sketch_agg(key, SKETCH_BITS) for name, key in members.items()}
+    arrivals = follow(site.star(FACT), ARRIVAL, site.star, *levels)
+    parts = partial_sketches(arrivals, *levels, voyages="count(*)", **sketches)
+    months = aggregate(parts, *levels, voyages="sum(voyages)", **{name: F.hll_union_agg(name) for name in members})
+    estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(name)) for name in members}
     return rollup(site.save("approx_active_fleet", months), levels, voyages=F.sum("voyages"), **estimates)
 
 

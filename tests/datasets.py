@@ -40,7 +40,7 @@ def write_table(path: Path, table: Table, rows: list[tuple]) -> None:
             exact = [None if value is None else Decimal(str(value)) for value in values]
             columns[name] = pa.array(exact, pa.decimal128(*map(int, re.findall(r"\d+", kind))))
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.table(columns), path)
+    pq.write_table(pa.table(columns), path, row_group_size=20_000)
 
 
 def write_tables(folder: Path, **rows: list[tuple]) -> Path:

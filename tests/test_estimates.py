@@ -45,10 +45,15 @@ def test_frequent_members(spark, any_data):
     assert_finds_frequent_names(spark, any_data)
 
 
-def test_frequent_members_among_more_names_than_the_sketch_tracks(spark, tmp_path):
+def test_overfull_sketches_of_many_tasks_merge_within_their_bounds(spark, tmp_path, monkeypatch, configure):
+    monkeypatch.setattr("quaystar.operators.sketches.TASKS_PER_MERGE", 2)
+    configure({"spark.sql.files.maxPartitionBytes": "200k", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     names = (f"regular {n % 500}" if n % 500 < 40 else f"stranger {n}" for n in range(80_000))
     feed = [datasets.voyage_record(n, nomebarco=name, nomecondutor=None) for n, name in enumerate(names)]
-    assert_finds_frequent_names(spark, datasets.write_tables(tmp_path, voyage_feed=feed))
+    folder = datasets.write_tables(tmp_path, voyage_feed=feed)
+    assert_finds_frequent_names(spark, folder)
+    exact = sql_rows("exact_feed_profile", folder)
+    assert_close_counts(rows_of(approx_feed_profile(spark, folder)), exact, estimates=1)
 
 
 def test_load_quantiles(spark, any_data):
