@@ -38,7 +38,10 @@ PROFILE = ("source_name", "source_age", "source_certification")
 # The kinds of evidence, each with its number of levels, which run from 0 for the closest agreement.
 EVIDENCE = {"name_edits": 2, "age_gap": 4, "certification_gap": 3, "vessel_gap": 2}
 
+# Years between a person's expected age and a profile's: what a birthday explains, and the most for a candidate.
+BIRTHDAY_GAP = 1.25
 MAX_AGE_GAP = 3
+
 LINK_PROBABILITY = 0.5
 TEST_ONE_IN = 5
 _CHANCE_PROFILES = 64
@@ -132,11 +135,11 @@ def _with_evidence(pairs: DataFrame, sightings: DataFrame, voyages: DataFrame) -
     sailed = pairs.select(*pair).join(sightings.select(*PERSON, "vessel").distinct(), list(PERSON))
     shared = keep_last(lookup(sailed, regulars, ["profile", "vessel"], "inner"), pair, ["voyages", "idcondutor"])
     years_off = F.expr("abs(expected_age - nullif(source_age, 0))")
-    age_gap = F.when(years_off <= 1.25, 0).when(years_off <= MAX_AGE_GAP, 1).when(years_off.isNull(), 2).otherwise(3)
+    age_gap = F.when(years_off <= BIRTHDAY_GAP, 0).when(years_off <= MAX_AGE_GAP, 1).when(years_off.isNull(), 2)
     return pairs.join(shared.select(*pair, "idcondutor"), pair, "left").withColumns(
         {
             "name_edits": F.expr("int(nome <> source_name)"),
-            "age_gap": age_gap,
+            "age_gap": age_gap.otherwise(3),
             "certification_gap": F.expr(
                 "CASE WHEN '' IN (certificacao, source_certification) THEN 1"
                 " WHEN certificacao = source_certification THEN 0 ELSE 2 END"

@@ -67,7 +67,7 @@ def stored_fact_drift(spark: SparkSession, place: Place) -> DataFrame:
     inflated = [F.col(f"stored.{total}") == paired for total, paired in paired_totals().items()]
     gains = {name: F.col(total) - F.col(f"stored.{total}") for name, total in zip(_GAINS, TOTALS, strict=True)}
     cause = (
-        F.when(reduce(and_, inflated), "inflated")
+        F.when(reduce(and_, inflated) & (gains["containers_gained"] == 0), "inflated")
         .when(reduce(and_, [gain >= 0 for gain in gains.values()]), "late_bookings")
         .otherwise("unexplained")
     )

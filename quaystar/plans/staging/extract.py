@@ -132,7 +132,7 @@ def extract_voyages(source: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def paired_totals() -> dict[str, Column]:
-    """A voyage's totals as they come out when every container row is paired with every fee row before summing.
+    """A voyage's sums as they come out when every container row is paired with every fee row before summing.
 
     The pairs are never formed: each sum is multiplied by the other table's row count.
     """
@@ -141,7 +141,6 @@ def paired_totals() -> dict[str, Column]:
         return F.col(amount) * F.greatest(rows, F.lit(1)).cast("decimal(15,0)")
 
     return {
-        "num_contentores": F.col("num_contentores"),
         "peso_total_contentores_kg": times("peso_total_contentores_kg", "fee_rows"),
         "receita_taxas_eur": times("receita_taxas_eur", "container_rows"),
     }
@@ -169,7 +168,7 @@ def voyage_extract_fanout(spark: SparkSession, place: Place) -> DataFrame:
         "num_contentores",
         true_weight_kg="peso_total_contentores_kg",
         true_revenue_eur="receita_taxas_eur",
-        **{total: paired for total, paired in paired_totals().items() if total != "num_contentores"},
+        **paired_totals(),
     )
 
 
