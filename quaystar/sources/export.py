@@ -34,7 +34,8 @@ def source_members(source: Tables, dimension: Table) -> DataFrame:
     """All operational vessels, skippers or ports in their dimension's layout. Skippers have no sex there."""
     if dimension is D_VESSEL:
         # Declaring the ids unique lets the optimiser drop this join when the company is not asked for.
-        companies = source(COMPANIES).dropDuplicates([COMPANIES.key])
+        # Rebalancing them afterwards lets adaptive execution split a company with very many vessels.
+        companies = source(COMPANIES).dropDuplicates([COMPANIES.key]).hint("rebalance")
         return project(
             source(VESSELS).join(companies, F.col(OWNED_BY.column) == F.col(COMPANIES.key), "left"),
             "idbarco",

@@ -108,6 +108,11 @@ def test_the_forecast_reads_one_column_of_the_facts_once(spark, sample, plan):
     assert text.count("f_viagem.parquet") == 1 and "ReadSchema: struct<d_tempo_partida:bigint>" in text
 
 
+def test_companies_are_read_only_by_reports_that_show_them(spark, sample, plan):
+    assert "empresabarco.parquet" in plan(all_jobs()["star_view"](spark, sample))
+    assert "empresabarco.parquet" not in plan(all_jobs()["slice_dice"](spark, sample))
+
+
 def test_top_voyages_are_limited_before_the_shuffle(spark, sample, plan):
     assert "row_number(), 5, Partial" in plan(all_jobs()["drill_through_top_voyages"](spark, sample))
 
