@@ -6,6 +6,7 @@ the one that ends there and may follow the last token of the prefix before it. A
 all prefixes at once. Appending bytes only extends it, and an edit only touches its neighbourhood.
 
 Ids are those that the tiktoken library gives for the same ranks and ``SPLIT_PATTERN``, without special tokens.
+What counts as a letter follows the Unicode version of the ``regex`` package, which may be newer than that library's.
 """
 
 from __future__ import annotations
@@ -80,13 +81,15 @@ class BytePairCodec:
 
     def last_tokens(self, data: bytes, table: list[int]) -> Iterator[int]:
         """The last token of each prefix of ``data`` that ``table`` lacks. Add each before asking for the next."""
-        rank_of, longest_ending, known_pair, width = self.ranks.get, self._longest_ending.get, self._pairs.get, len(self.tokens)
+        rank_of, longest_ending = self.ranks.get, self._longest_ending.get
+        known_pair, width = self._pairs.get, len(self.tokens)
         for end in range(len(table) + 1, len(data) + 1):
             first = end - longest_ending(data[end - 3 : end], 2) if end > 2 else 0
             for start in range(first if first > 0 else 0, end):
                 token = rank_of(data[start:end])
                 if token is None:
                     continue
+                # One candidate is valid, so the shortest needs no test.
                 if start == end - 1:
                     break
                 if start == 0:
@@ -121,7 +124,8 @@ class BytePairCodec:
                 found = self.trace(table)
             ids += found
             sizes.append(len(found))
-        return Ragged.from_sizes(np.array(ids, np.int32), np.array(sizes, np.int64)).to_arrow().take(pc.sort_indices(order))
+        encoded = Ragged.from_sizes(np.array(ids, np.int32), np.array(sizes, np.int64))
+        return encoded.to_arrow().take(pc.sort_indices(order))
 
     def _history(self, token: int) -> list[tuple[int, bytes, bytes]]:
         """How merging builds a token: the rank of each merge, with the first and last part before it.

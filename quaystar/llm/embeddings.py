@@ -60,15 +60,17 @@ def near_duplicate_vectors(
     Returns, for every row, ``key``, ``n_links`` (other rows linked directly), ``component_id`` (the lowest key that
     links reach, its own included) and ``kept`` (that key is its own). Other columns are ignored.
 
-    Only vectors of equal length, and with equal values in the column ``within``, are compared. A row links with nothing
-    if that value is null, or its vector is null, empty, zero or has a null or non-finite component. A repeated row links
-    with its twin. A row with a null key links like any other, and is kept only if its component has no key at all.
+    Only vectors of equal length, and with equal values in the column ``within``, are compared. A row links with
+    nothing if that value is null, or its vector is null, empty, zero or has a null or non-finite component. A
+    repeated row links with its twin. A row with a null key links like any other, and is kept only if its component
+    has no key at all.
     """
     if not 0 < cosine <= 1 or forest.trees < 1 or forest.leaf_size < 2:
         raise ValueError("use a cosine above 0 and at most 1, at least one tree, and leaves of two or more")
     given = project(vectors, id=F.col(key), vector=F.col(vector), scope=F.col(within) if within else F.lit(0))
     usable = "scope IS NOT NULL AND exists(vector, x -> x <> 0) AND forall(vector, x -> abs(x) < double('inf'))"
-    rows = given.withColumn("digest", F.expr(f"IF({usable}, array(xxhash64(0, scope, vector), xxhash64(1, scope, vector)), NULL)"))
+    digest = F.expr("array(xxhash64(0, scope, vector), xxhash64(1, scope, vector))")
+    rows = given.withColumn("digest", F.when(F.expr(usable), digest))
     distinct = merge_copies(rows, vector=F.first("vector"), cell=F.first(F.xxhash64("scope", F.size("vector"))))
     originals = settle(distinct, "vectors").rows
     places = _grow(originals, forest, math.sqrt(2 - 2 * cosine))
@@ -150,7 +152,7 @@ def _descend(heights: np.ndarray, levels: np.ndarray, margin: float) -> tuple[np
 
 
 def _judge_splits(routed: DataFrame, forest: Forest) -> DataFrame:
-    """Mark the new cells that are ``too_large``. Where spill ate up a split's gain, its parent becomes a leaf instead."""
+    """Mark the new cells that are ``too_large``. Where spill ate up a split's gain, its parent is the leaf."""
     siblings = Window.partitionBy("tree", "parent")
     sizes = aggregate(routed, "tree", "parent", "cell", size="count(*)", direct_size="count_if(direct)")
     pairs_after, pairs_before = F.sum(F.pow("size", 2)).over(siblings), F.pow(F.sum("direct_size").over(siblings), 2)
@@ -191,9 +193,10 @@ def _match_tile(tile: pa.Table, first_block: int, cosine: float) -> tuple[np.nda
     (rows_a, place_a), (rows_b, place_b) = (np.unique(ends, return_inverse=True) for ends in (a, b + second_block))
     of_a, of_b = lower.take(rows_a), lower.take(rows_b)
     common = np.intersect1d(of_a.values, of_b.values)
-    in_a, in_b = (
-        side.with_values(np.searchsorted(common, side.values)).where(np.isin(side.values, common)).histograms(len(common))
-        for side in (of_a, of_b)
-    )
-    is_new = (in_a @ in_b.T)[place_a, place_b] == 0
+
+    def membership(side: Ragged) -> np.ndarray:
+        known = side.where(np.isin(side.values, common))
+        return known.with_values(np.searchsorted(common, known.values)).histograms(len(common))
+
+    is_new = (membership(of_a) @ membership(of_b).T)[place_a, place_b] == 0
     return a[is_new], b[is_new] + second_block

@@ -20,7 +20,9 @@ from quaystar.llm.frames import count_up_to, whole_row, with_results
 from quaystar.operators.ordered import over_ordered, running, total
 from quaystar.operators.relational import aggregate, named, project
 
+# An index and the state of the curve share one 64-bit number.
 MAX_DIMENSIONS = 5
+MAX_BITS = 11
 _STATE_BITS = 8
 
 
@@ -34,24 +36,24 @@ def assign_shards(
 ) -> DataFrame:
     """Add ``curve_index``, ``shard`` (0 to ``shards`` - 1) and ``slot`` (0, 1, 2, ... along the curve in the shard).
 
-    Each of the ``dimensions`` (numbers, texts or times) is cut into up to 2 ** ``bits`` cells of about equally many rows.
-    Null is the lowest value. Rows in one cell are ordered by ``key``, and repeated rows get a slot each.
+    Each of the ``dimensions`` (numbers, texts or times) is cut into up to 2 ** ``bits`` cells of about equally many
+    rows. Null is the lowest value. Rows in one cell are ordered by ``key``, and repeated rows get a slot each.
 
     Without ``weight``, the shards' row counts are at most one apart. With it, each shard's total is within the
     largest weight of the mean; a weight that is null or below 1 counts as 1. No rows give no rows. The three results
     replace input columns of the same names. All columns are shuffled, so leave out wide ones that are not needed.
     """
-    if not 1 <= len(dimensions) <= MAX_DIMENSIONS or not 1 <= bits * len(dimensions) <= 63 - _STATE_BITS or bits > 16:
-        raise ValueError(f"use 1 to {MAX_DIMENSIONS} dimensions of 1 to 16 bits, and {63 - _STATE_BITS} bits at most in all")
-    if shards < 1:
-        raise ValueError("there must be at least one shard")
+    if not (1 <= len(dimensions) <= MAX_DIMENSIONS and 1 <= bits <= MAX_BITS and shards >= 1):
+        raise ValueError(f"use 1 to {MAX_DIMENSIONS} dimensions, 1 to {MAX_BITS} bits and at least one shard")
     values = {f"value_{axis}": F.col(name) for axis, name in enumerate(dimensions)}
     load = F.greatest(F.col(weight).cast("bigint"), F.lit(1)) if weight else F.lit(1).cast("bigint")
-    source = stage(rows.select(whole_row(), *named({"key": F.col(key), "load": load, **values})), "shard-rows", load=F.sum("load"))
+    given = rows.select(whole_row(), *named({"key": F.col(key), "load": load, **values}))
+    source = stage(given, "shard-rows", load=F.sum("load"))
     cells = _cells(source.rows, list(values), bits)
     placed = project(source.rows, "row", "key", "load", cells=F.array(*cells))
     on_curve = project(placed, "row", "key", "load", index=hilbert_index(F.col("cells"), len(dimensions), bits))
-    ordered = over_ordered(on_curve, [], ["index", "key", "load"], place=running(F.lit(1)), through=running(F.col("load")))
+    so_far = {"place": running(F.lit(1)), "through": running(F.col("load"))}
+    ordered = over_ordered(on_curve, [], ["index", "key", "load"], **so_far)
     # A row goes to the shard in which its middle lies.
     shard = f"int((2 * CAST(through AS decimal(20)) - load) * {shards} DIV {2 * (source.metrics['load'] or 1)})"
     cut = stage(project(ordered, "row", "index", "place", shard=shard), "shard-runs").rows
@@ -61,7 +63,7 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str, files: int | None = None) -> None:
-    """Write the result of :func:`assign_shards` as a new Parquet folder for each shard, every file a run of the curve."""
+    """Write the result of :func:`assign_shards` as a Parquet folder for each shard, every file a run of the curve."""
     runs = sharded.repartitionByRange(*([files] if files else []), "shard", "slot")
     runs.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
@@ -76,7 +78,8 @@ def hilbert_index(cells: Column, dimensions: int, bits: int) -> Column:
         move = moves[((so_far % (1 << _STATE_BITS)) * (1 << dimensions) + corner).cast("int")]
         return F.shiftleft(F.shiftright(so_far, _STATE_BITS), _STATE_BITS + dimensions) + move
 
-    return F.shiftright(F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0)), F.lit(0).cast("bigint"), descend), _STATE_BITS)
+    highest_first = F.sequence(F.lit(bits - 1), F.lit(0))
+    return F.shiftright(F.aggregate(highest_first, F.lit(0).cast("bigint"), descend), _STATE_BITS)
 
 
 def _moves(dimensions: int) -> list[int]:

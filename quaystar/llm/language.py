@@ -41,6 +41,7 @@ FEATURE_BITS = 13
 EXTRACT_CHARACTERS = (12, 25, 50, 120)
 # The stage of the tournament at which families meet.
 _TOP = ""
+_LETTER = r"\p{L}"
 
 
 @dataclass(frozen=True)
@@ -77,7 +78,7 @@ class LanguageModel:
         languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.tournaments:
             features = _features(texts)
-            has_letter = np.asarray(pc.match_substring_regex(texts, r"\p{L}").fill_null(False))
+            has_letter = np.asarray(pc.match_substring_regex(texts, _LETTER).fill_null(False))
             families, family_chances = self.tournaments[_TOP].play(features)
             for family in set(families):
                 rows = np.flatnonzero((families == family) & has_letter)
@@ -101,8 +102,11 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, unchanged, whose language is known with ``min_score`` and, if any are given, among ``languages``.
 
-    A text that offers no evidence at either step scores about 0.25.
+    A text that offers no evidence at either step scores about 0.25. A model that learned nothing is no ground for
+    dropping a text, so unless ``languages`` are asked for, all that have a letter then stay.
     """
+    if not model.tournaments and not languages:
+        return docs.where(F.col(text).rlike(_LETTER))
     prediction = model.predict(text)
     language = prediction["lang_pred"]
     wanted = language.isin(*languages) if languages else language != UNDETERMINED
@@ -122,7 +126,7 @@ def fit_languages(
     Rows whose label is null or ``und``, or whose text is null or has no letter, teach nothing.
     """
     labelled = project(docs, text=F.col(text), language=F.col(label).cast("string"))
-    usable = labelled.where((F.col("language") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
+    usable = labelled.where((F.col("language") != UNDETERMINED) & F.col("text").rlike(_LETTER))
     chosen = sample_per_class(usable, "language", "text", per_language)
     sample = stage(chosen, "language-sample", seen=F.collect_set("language"))
     family_of = {language: f"family {family}" for family, members in families.items() for language in members}
@@ -174,7 +178,8 @@ def _fit_machines(sample: DataFrame, duels: Sequence[Sequence[Sequence[str]]], c
         texts = ordered["text"].combine_chunks()
         extracts = [pc.utf8_slice_codeunits(texts, size, 2 * size) for size in EXTRACT_CHARACTERS]
         signs = np.tile(np.asarray(ordered["sign"]), 1 + len(extracts))
-        return pa.table({"duel": [duel[0].as_py()], "weights": [_fit_svm(pa.concat_arrays([texts, *extracts]), signs, cost)]})
+        weights = _fit_svm(pa.concat_arrays([texts, *extracts]), signs, cost)
+        return pa.table({"duel": [duel[0].as_py()], "weights": [weights]})
 
     by_duel = sample.join(casting, "language").repartition(4 * len(duels), "duel").groupBy("duel")
     fitted = by_duel.applyInArrow(fit, "duel bigint, weights array<float>").toArrow().sort_by("duel")

@@ -19,9 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quaystar.llm.arrays import Ragged, mix
-from quaystar.llm.set_join import BLOCK_TOKENS, Threshold, keep_originals, link_similar_sets
+from quaystar.llm.set_join import BLOCK_TOKENS, Threshold, class_columns, keep_originals, link_similar_sets
 from quaystar.llm.words import CHAIN, Words
-from quaystar.operators.relational import project
 
 FANOUT = 4
 # How many 64-bit words of signatures are compared at a time.
@@ -46,7 +45,7 @@ def ngram_join(
     with its twin. A row with a null key links like any other, and is kept only if its component has no key at all.
     """
     linked = _link(docs, key, text, width, similarity, block_tokens)
-    return project(linked, **{key: "id"}, n_shingles="size", component_id="component_id", n_links="n_links", kept="kept")
+    return class_columns(linked, key, "n_shingles")
 
 
 def drop_near_duplicates(

@@ -52,10 +52,7 @@ def pack_documents(
     if not costs or min(costs) < 1 or lot_pieces < 1:
         raise ValueError("sequence lengths and the size of a lot must be positive")
     longest, prices = max(costs), dict(costs)
-    sized = project(docs, key=F.col(key), tokens=F.greatest(F.col(length).cast("bigint"), F.lit(0)), copy=F.monotonically_increasing_id())
-    cut = stage(sized, "lengths").rows.withColumn("piece", F.expr(f"explode(sequence(0, int(greatest(tokens - 1, 0) DIV {longest})))"))
-    pieces = project(cut, "key", "piece", "copy", size=f"int(least(tokens - piece * {longest}L, {longest}))", draw="xxhash64(key, piece)")
-    dealt = number_rows(pieces, ["draw", "key", "piece", "size", "copy"], "place")
+    dealt = number_rows(_pieces(docs, length, key, longest), ["draw", "key", "piece", "size", "copy"], "place")
     lots = project(dealt, "key", "piece", "size", "place", lot=f"(place - 1) DIV {lot_pieces}")
 
     def pack(lot: pa.Table) -> pa.Table:
@@ -80,6 +77,15 @@ def pack_documents(
     )
 
 
+def _pieces(docs: DataFrame, length: str, key: str, longest: int) -> DataFrame:
+    """Each ``piece`` with its ``size``, a repeatable random ``draw``, and a ``copy`` that tells repeated rows apart."""
+    tokens = F.greatest(F.col(length).cast("bigint"), F.lit(0))
+    sized = stage(project(docs, key=F.col(key), tokens=tokens, copy=F.monotonically_increasing_id()), "lengths").rows
+    cut = sized.withColumn("piece", F.expr(f"explode(sequence(0, int(greatest(tokens - 1, 0) DIV {longest})))"))
+    size = f"int(least(tokens - piece * {longest}L, {longest}))"
+    return project(cut, "key", "piece", "copy", size=size, draw="xxhash64(key, piece)")
+
+
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> list[tuple[int, int, int, int]]:
     """For each size, in the given order: its bin, its offset there, and that bin's final capacity and load."""
     lengths = sorted(costs)
@@ -102,7 +108,9 @@ def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> list[tuple[int
     return [(chosen, offset, to_keep[bisect_left(lengths, loads[chosen])], loads[chosen]) for chosen, offset in places]
 
 
-def fill_sequences(pieces: DataFrame, docs: DataFrame, tokens: str = "token_ids", key: str = "doc_id", pad: int = 0) -> DataFrame:
+def fill_sequences(
+    pieces: DataFrame, docs: DataFrame, tokens: str = "token_ids", key: str = "doc_id", pad: int = 0
+) -> DataFrame:
     """The sequences themselves: ``sequence_id``, padded ``token_ids``, and each piece's key and start in them.
 
     ``pieces`` comes from :func:`pack_documents`. Pieces find their tokens by ``key``, so it must be unique in ``docs``;
@@ -111,9 +119,10 @@ def fill_sequences(pieces: DataFrame, docs: DataFrame, tokens: str = "token_ids"
     texts = project(docs, owner=F.col(key), tokens=F.col(tokens))
     found = pieces.where("piece_length > 0").join(texts, F.col(key).eqNullSafe(F.col("owner")), "left")
     own = F.slice("tokens", (F.col("piece_start") + 1).cast("int"), "piece_length").alias("tokens")
-    parts = found.select("sequence_id", "sequence_length", "sequence_used", F.struct("sequence_offset", key, own).alias("part"))
-    whole = aggregate(parts, "sequence_id", "sequence_length", "sequence_used", parts=F.sort_array(F.collect_list("part")))
-    body, padding = F.flatten("parts.tokens"), F.array_repeat(F.lit(pad), F.col("sequence_length") - F.col("sequence_used"))
+    parts = F.sort_array(F.collect_list(F.struct("sequence_offset", key, own)))
+    whole = aggregate(found, "sequence_id", "sequence_length", "sequence_used", parts=parts)
+    body = F.flatten("parts.tokens")
+    padding = F.array_repeat(F.lit(pad), F.col("sequence_length") - F.col("sequence_used"))
     mismatch = F.raise_error(F.lit(f"the tokens do not match the packed lengths; is {key} unique?"))
     return project(
         whole,

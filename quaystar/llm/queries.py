@@ -34,6 +34,64 @@ URL_RULES = (
     Rule(BLOCK, "com", "/de/"),
 )
 
+# What three of the queries compute, by brute force in DuckDB SQL. These statements suit only small tables.
+EMBEDDING_DUPLICATES_SQL = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS v FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0
+), links AS (
+    SELECT a.vec_id, b.vec_id AS other FROM usable a JOIN usable b ON a.label = b.label AND len(a.v) = len(b.v)
+    WHERE a.vec_id <> b.vec_id AND list_cosine_similarity(a.v, b.v) >= 0.98
+), reached AS (
+    SELECT vec_id, vec_id AS other FROM embeddings
+    UNION SELECT reached.vec_id, links.other FROM reached JOIN links ON links.vec_id = reached.other
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+       min(other) AS component_id, vec_id = min(other) AS kept
+FROM reached GROUP BY vec_id
+"""
+
+SHINGLE_DUPLICATES_SQL = r"""
+WITH RECURSIVE words AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS w
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(1, greatest(len(w) - 1, 2)), lambda i: concat_ws(' ', w[i], w[i + 1], w[i + 2]))) AS shingle
+    FROM words WHERE len(w) > 0
+), sets AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM sets a JOIN sets b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 90 * (a.size + b.size - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other
+)
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE shingles.doc_id = reached.doc_id) AS n_shingles,
+       min(other) AS component_id, (SELECT count(*) FROM links WHERE links.doc_id = reached.doc_id) AS n_links,
+       doc_id = min(other) AS kept
+FROM reached GROUP BY doc_id
+"""
+
+# Only what the rules decide. Where none fits, the verdict is left null.
+URL_RULINGS_SQL = """
+WITH rules(suffix, prefix, verdict) AS (
+    VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
+           ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
+), parts AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+    FROM pages
+)
+SELECT page_id, host, path, suffix || prefix AS rule, verdict
+FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || suffix) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(suffix || prefix) DESC) = 1
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
@@ -52,8 +110,8 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in 16 shards of about equal bytes that are compact in language, source and size."""
     text = F.coalesce("text", F.lit(""))
-    documents = read_table(spark, folder, "documents")
-    described = project(documents, "doc_id", "lang", "source", size=F.octet_length(text).cast("bigint") + 1, crc=F.crc32(text))
+    measures = {"size": F.octet_length(text).cast("bigint") + 1, "crc": F.crc32(text)}
+    described = project(read_table(spark, folder, "documents"), "doc_id", "lang", "source", **measures)
     return project(
         assign_shards(described, ["lang", "source", "size"], SHARDS, weight="size"),
         "doc_id",
@@ -81,7 +139,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, learned from the labels of those that are not held out."""
     documents = read_table(spark, folder, "documents")
     model = fit_toxicity(documents, read_table(spark, folder, "labels").where(~held_out()))
-    return project(score_toxicity(documents, model), "doc_id", held_out=held_out(), score="score", predicted="predicted")
+    return score_toxicity(documents, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +163,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, learned from the declared languages of those that are not held out."""
     documents = read_table(spark, folder, "documents")
     identified = identify_language(documents, fit_languages(documents.where(~held_out())))
-    return project(identified, "doc_id", held_out=held_out(), lang_pred="lang_pred", score="score")
+    return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,4 +183,5 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         )
 
     digests = text_udf(round_trip, "n_tokens bigint, ids_sha256 string, decoded_sha256 string", **BATCH_LIMITS)
-    return project(read_table(spark, folder, "documents"), "doc_id", digests=digests("text")).select("doc_id", "digests.*")
+    documents = read_table(spark, folder, "documents")
+    return project(documents, "doc_id", digests=digests("text")).select("doc_id", "digests.*")

@@ -76,7 +76,8 @@ def format_conversations(
     ``messages`` lists each one's key, parent and role. One with no words of its own is listed, but adds no turn.
     """
     turn = F.format_string(template, F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE)), "text")
-    entry = F.struct("position", F.struct(key, "parent_id", "role").alias("about"), F.when(F.col("text") != "", turn).alias("turn"))
+    about = F.struct(key, "parent_id", "role").alias("about")
+    entry = F.struct("position", about, F.when(F.col("text") != "", turn).alias("turn"))
     part = F.expr(f"position DIV {part_messages} AS part")
     parts = aggregate(linked, "conversation_id", part, entries=F.sort_array(F.collect_list(entry)))
     return project(parts, "conversation_id", "part", messages="entries.about", text="array_join(entries.turn, '')")
@@ -119,7 +120,8 @@ def _hashed(level: int, passage: str) -> tuple[int, int, int]:
 def _parse(texts: pa.Array) -> pa.StructArray:
     own, passages = [], []
     for lines in map(quote_levels, texts.fill_null("").to_pylist()):
-        runs = ("\n".join(body for _, body in run) for quoted, run in groupby(lines, lambda line: line[0] > 0) if not quoted)
+        by_level = groupby(lines, lambda line: line[0])
+        runs = ("\n".join(body for _, body in run) for level, run in by_level if not level)
         own.append("\n\n".join(run.strip("\n") for run in runs if run.strip()))
         passages.append([_hashed(*paragraph) for paragraph in _paragraphs(lines)])
     return struct(own=pa.array(own, pa.string()), passages=pa.array(passages, _PASSAGES))

@@ -89,6 +89,11 @@ def link_similar_sets(
     return with_classes(rows, originals, compare_in_tiles(seats, members.drop("size"), match, block_tokens))
 
 
+def class_columns(linked: DataFrame, key: str, size: str) -> DataFrame:
+    """The result of :func:`link_similar_sets` under the caller's names for the key and the size of a set."""
+    return linked.select(F.col("id").alias(key), F.col("size").alias(size), "component_id", "n_links", "kept")
+
+
 def keep_originals(docs: DataFrame, key: str, text: str, linked: DataFrame) -> DataFrame:
     """The rows that :func:`link_similar_sets` marks as kept, unchanged; of rows equal in key and text, one."""
     rows = docs.select(whole_row(), _identity(key, text).alias("identity"))
@@ -144,11 +149,13 @@ def _seat(postings: DataFrame) -> DataFrame:
     """Groups in which any two nodes with a common bucket meet exactly once.
 
     Near copies share many buckets, and sending their sets to each would multiply them. Instead a node resides with
-    the lowest node of its largest bucket, and is a guest of the lower groups that have a resident in one of its buckets.
+    the lowest node of its largest bucket, and is a guest of the lower groups that have a resident in one of its
+    buckets.
     """
     buckets = aggregate(postings, "bucket", nodes="count(*)", lowest="min(node)").where("nodes > 1")
     shared = lookup(postings, buckets, ["bucket"], "inner")
-    homes = aggregate(shared, "node", "size", home="-max(struct(nodes, -lowest AS rank)).rank", buckets="collect_list(bucket)")
+    home = "min_by(lowest, struct(-nodes, lowest))"
+    homes = aggregate(shared, "node", "size", home=home, buckets="collect_list(bucket)")
     housed = project(settle(homes, "set-homes").rows, "node", "size", "home", bucket="explode(buckets)")
     hosts = project(housed, "bucket", group="home").distinct()
     visits = housed.join(hosts, "bucket").where("group <= home")

@@ -21,9 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaystar.llm.arrays import Ragged, mix, struct, text_udf
-from quaystar.llm.set_join import BLOCK_TOKENS, Threshold, link_similar_sets
+from quaystar.llm.set_join import BLOCK_TOKENS, Threshold, class_columns, link_similar_sets
 from quaystar.llm.words import CHAIN, Words, utf8_bytes
-from quaystar.operators.relational import project
 
 # Articles and forms of "to be" and "to have" in English, German, French and Spanish.
 ANCHORS = tuple(
@@ -114,7 +113,7 @@ def fingerprint_documents(docs: DataFrame, spots: SpotSigs = SpotSigs(), text: s
 
 
 def likeness(first: Column | str, second: Column | str, floor: float = 0.0) -> Column:
-    """The Jaccard similarity of two fingerprints, or 0 if it is below ``floor``. Null is empty; two empty ones give 1."""
+    """The Jaccard similarity of two fingerprints, or 0 if below ``floor``. Null is empty; two empty ones give 1."""
 
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
         return pa.array(_jaccard(_from_fingerprints(a), _from_fingerprints(b), floor))
@@ -143,9 +142,9 @@ def spot_duplicates(
     """
     threshold = Threshold.of(similarity)
     own = length_partition(F.col("size"), similarity)
-    match = partial(_match_tile, threshold=threshold)
-    linked = link_similar_sets(docs, key, text, spots.signature_sets, threshold, match, F.array(own, own + 1), block_tokens)
-    return project(linked, **{key: "id"}, n_signatures="size", component_id="component_id", n_links="n_links", kept="kept")
+    partitions, match = F.array(own, own + 1), partial(_match_tile, threshold=threshold)
+    linked = link_similar_sets(docs, key, text, spots.signature_sets, threshold, match, partitions, block_tokens)
+    return class_columns(linked, key, "n_signatures")
 
 
 def _among(hashes: np.ndarray, words: Sequence[str]) -> np.ndarray:
@@ -155,8 +154,8 @@ def _among(hashes: np.ndarray, words: Sequence[str]) -> np.ndarray:
 
 def _to_fingerprints(sets: Ragged) -> pa.Array:
     packed = sets.values.astype(">i8").view(np.uint8).reshape(-1, 8)[:, 8 - _BYTES :]
-    offsets = (sets.offsets * _CHARACTERS).astype(np.int32)
-    return pa.StringArray.from_buffers(len(sets), pa.py_buffer(offsets), pa.py_buffer(base64.b64encode(packed.tobytes())))
+    offsets, characters = (sets.offsets * _CHARACTERS).astype(np.int32), base64.b64encode(packed.tobytes())
+    return pa.StringArray.from_buffers(len(sets), pa.py_buffer(offsets), pa.py_buffer(characters))
 
 
 def _from_fingerprints(fingerprints: pa.Array) -> Ragged:

@@ -97,11 +97,12 @@ def with_classes(rows: DataFrame, originals: DataFrame, links: DataFrame) -> Dat
     """
     links = settle(links, "links").rows
     edges = project(links.where("node <> leader"), a="node", b="leader").distinct()
-    nodes = originals.select("node", "digest", "id", "copies").join(aggregate(links, "node", links="sum(links)"), "node", "left")
+    nodes = originals.join(aggregate(links, "node", links="sum(links)"), "node", "left")
     linked = project(nodes, "node", "digest", "id", n_links="copies - 1 + coalesce(links, 0)").where("n_links > 0")
     labelled = settle(connected_components(linked, "node", edges), "components").rows
-    classes = lookup(labelled, aggregate(labelled, "component", component_id="min(id)"), ["component"], "inner")
-    joined = rows.where("digest IS NOT NULL").join(classes.select("digest", "n_links", "component_id"), "digest", "left")
+    lowest = aggregate(labelled, "component", component_id="min(id)")
+    classes = lookup(labelled, lowest, ["component"], "inner").select("digest", "n_links", "component_id")
+    joined = rows.where("digest IS NOT NULL").join(classes, "digest", "left")
     whole = joined.unionByName(rows.where("digest IS NULL"), allowMissingColumns=True).drop("digest")
     filled = whole.withColumns({"n_links": F.zeroifnull("n_links"), "component_id": F.coalesce("component_id", "id")})
     return filled.withColumn("kept", F.expr("id <=> component_id"))

@@ -157,7 +157,7 @@ def _choose_terms(sample: DataFrame, toxic: int, clean: int, training: Training)
     telling = ranked.where(f"lift > 0 AND evidence > {SIGNIFICANT}").orderBy(F.desc("evidence"), "term")
     common = ranked.orderBy(F.desc("texts"), "term")
     chosen = telling.limit(training.telling_terms).union(common.limit(training.common_terms)).distinct()
-    # Weights are large only where the evidence is clear. Terms that are everywhere pair with everything, and so lightly.
+    # A weight may be large only where the evidence is clear, and a vector only where its term is not everywhere.
     scales = project(
         chosen,
         "term",

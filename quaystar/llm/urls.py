@@ -63,10 +63,11 @@ def judge_urls(
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``log_ratio`` and ``block_chance`` to every row.
 
-    The longest rule that fits decides; of equally long ones, a block. Otherwise ``rule`` is null, and the URL is blocked
-    if its ``block_chance`` exceeds ``threshold``. The models look back up to ``order`` characters, and read URLs of
-    any length whole. A null URL is judged as an empty one. A URL teaches once, however many rows have it. If the rules
-    reject nothing or accept nothing, there is no contrast to learn: the chance is 0 and the rest is allowed.
+    The longest rule that fits decides; of equally long ones, a block. Otherwise ``rule`` is null, and the URL is
+    blocked if its ``block_chance`` exceeds ``threshold``. The models look back up to ``order`` characters, and read
+    URLs of any length whole. A null URL is judged as an empty one. A URL teaches once, however many rows have it. If
+    the rules reject nothing or accept nothing, there is no contrast to learn: the chance is 0 and the rest is
+    allowed.
 
     The results replace input columns of the same names. No rows give no rows.
     """
@@ -78,7 +79,8 @@ def judge_urls(
     urls = stage(distinct, "urls").rows
     ratios = log_ratios(urls.where("NOT held_out"), urls, order).join(urls.drop("url"), "digest")
     scored = stage(ratios, "url-scores", **{verdict: _spread_of(verdict) for verdict in (ALLOW, BLOCK)})
-    scores = project(scored.rows, "digest", "log_ratio", chance=_calibrated(scored.metrics[ALLOW], scored.metrics[BLOCK]))
+    chance = _calibrated(scored.metrics[ALLOW], scored.metrics[BLOCK])
+    scores = project(scored.rows, "digest", "log_ratio", chance=chance)
     return with_results(
         ruled.join(scores, "digest"),
         host=F.col("host"),
@@ -130,8 +132,8 @@ def _count(examples: DataFrame, order: int) -> DataFrame:
     """How often each ``ending`` occurs under either verdict."""
     uses = project(examples.where("verdict IS NOT NULL"), "verdict", gram=F.explode(_grams(order)))
     grams = aggregate(uses, "gram", **{verdict: F.count_if(F.col("verdict") == verdict) for verdict in (ALLOW, BLOCK)})
-    counts = aggregate(_with_endings(grams, order), "context", "ending", **{verdict: F.sum(verdict) for verdict in (ALLOW, BLOCK)})
-    return stage(counts, "url-counts").rows
+    sums = {verdict: F.sum(verdict) for verdict in (ALLOW, BLOCK)}
+    return stage(aggregate(_with_endings(grams, order), "context", "ending", **sums), "url-counts").rows
 
 
 def _rate(grams: DataFrame, counts: DataFrame, order: int) -> DataFrame:
@@ -150,7 +152,8 @@ def _rate(grams: DataFrame, counts: DataFrame, order: int) -> DataFrame:
 
         return F.aggregate("levels", F.lit(UNSEEN), blend)
 
-    return project(aggregate(evidence, "gram", levels=levels), "gram", log_ratio=F.log(probability(BLOCK) / probability(ALLOW)))
+    by_gram = aggregate(evidence, "gram", levels=levels)
+    return project(by_gram, "gram", log_ratio=F.log(probability(BLOCK) / probability(ALLOW)))
 
 
 def _spread_of(verdict: str) -> Column:
