@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaystar.llm.frames import settle
+from quaystar.execution import scratch_path, scratch_scope, write
 from quaystar.llm.language import fit_languages, keep_identified
 from quaystar.llm.ngram_join import drop_near_duplicates
 from quaystar.llm.queries import held_out, pack_by_words, read_table
@@ -27,7 +27,7 @@ def remove_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest ``doc_id`` of each group linked by five-word shingles at a similarity of 0.8; repeated rows once."""
+    """Keep the lowest ``doc_id`` of each group of near duplicates, and a repeated row once. Wordless texts stay."""
     return drop_near_duplicates(docs, width=5, similarity=0.8)
 
 
@@ -45,8 +45,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each one's result is written to shared storage and read again."""
+    """Apply all stages to the folder's documents.
+
+    Each stage's result is written to shared storage and read again, and its working tables are then removed.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        docs = settle(apply(spark, docs, sf_dir), name).rows
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            docs = write(apply(spark, docs, sf_dir), path).rows
     return docs
