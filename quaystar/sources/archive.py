@@ -34,5 +34,6 @@ def unpack(archive: DataFrame, folder: str, kinds: Iterable[str]) -> None:
                 stream.write(row.content)
             store.move(draft, f"{root}/{row.feed}/{row.file_no}.csv")
 
-    wanted = archive.where(F.col("feed").isin(kinds))
+    tasks = max(archive.sparkSession.sparkContext.defaultParallelism, archive.rdd.getNumPartitions())
+    wanted = archive.where(F.col("feed").isin(kinds)).repartition(tasks, "file_no")
     wanted.selectExpr("feed", "file_no", "binary(content) AS content").foreachPartition(write_files)

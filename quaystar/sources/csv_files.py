@@ -3,7 +3,7 @@
 ``spark.read.csv`` does not fit a folder of deliveries: it applies one header to all files, reports
 no record positions, and cannot split a file whose quoted fields may hold line breaks. The files are
 therefore read as text and cut up with Spark's string functions. A small file needs no shuffle; a
-large one is read in blocks by many tasks.
+large one is read in blocks by many tasks. Both ways give the same records, or the same error.
 """
 
 from __future__ import annotations
@@ -24,6 +24,10 @@ Paths = str | list[str]
 
 # Files up to this size are read in one piece.
 SMALL_FILE_BYTES = 16 * 1024 * 1024
+# A stray quote would swallow all lines up to the next one, so a record of several lines may not be longer than this.
+MAX_RECORD_BYTES = 128 * 1024
+# Record numbers leave this much room for each file.
+_RECORDS_PER_FILE = 1 << 38
 
 _BYTE_ORDER_MARK = "\ufeff"
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
@@ -35,7 +39,8 @@ def read_csv_files(
     """The records of UTF-8 files: ``file``, ``position`` from 1, and the feed's fields.
 
     Fields are unquoted and otherwise unchanged. One that is empty or absent is empty text, and columns
-    that the feed does not name are ignored.
+    that the feed does not name are ignored. A quoted field that never closes, or that runs on over more
+    than ``MAX_RECORD_BYTES`` of lines, is an error that names its file and record.
     """
     largest = _largest(_listing(spark, path))
     return _fields(_records(spark, path, feed, largest, small_file_bytes), feed)
@@ -52,13 +57,17 @@ def read_csv_feed(
     """
     listing = _listing(spark, path)
     largest = _largest(listing)
-    files = number_rows(listing.withColumn("file_no", file_number("file")), ["file_no", "file"], "arrival")
+    files = in_order_of_arrival(listing)
     records = _fields(_records(spark, path, feed, largest, small_file_bytes), feed)
-    # A file has fewer records than bytes, so the numbers of two files never meet.
-    numbered = records.join(files, "file").withColumn("record_no", F.col("arrival") * largest + F.col("position"))
+    numbered = records.join(files, "file").withColumn("record_no", F.expr(f"arrival * {_RECORDS_PER_FILE} + position"))
     return stage(numbered.select("record_no", "received_on", "file", "position", *feed.columns), feed.name).rows
 
 
+def in_order_of_arrival(files: DataFrame) -> DataFrame:
+    """Number each ``file`` as ``arrival``, from 1, by its name alone."""
+    return number_rows(files.withColumn("file_no", file_number("file")), ["file_no", "file"], "arrival")
+
+
 def file_number(file: str) -> Column:
     """The number by which a file is named, as in ``deliveries/120.csv``; null for any other name."""
     return F.regexp_extract(file, r"/(-?[0-9]+)\.[^/]*\z", 1).try_cast("bigint")
@@ -74,7 +83,18 @@ def _largest(listing: DataFrame) -> int:
 
 
 def _field_pattern(separator: str) -> str:
-    return rf'(?:{_QUOTED_TEXT}")?+[^{re.escape(separator)}\n]*+'
+    return rf'(?:{_QUOTED_TEXT}"?)?+[^{re.escape(separator)}\n]*+'
+
+
+def _ends_in_quotes(text: Column, separator: str) -> Column:
+    """Whether text that starts a record stops inside a quoted field."""
+    field = rf'(?:{_QUOTED_TEXT}"|(?!"))[^{re.escape(separator)}]*+'
+    return text.rlike(rf"\A(?:{field}{re.escape(separator)})*+{_QUOTED_TEXT}\z")
+
+
+def _broken_quote() -> Column:
+    message = f"record %d of %s has a quoted field that does not close within {MAX_RECORD_BYTES} bytes"
+    return F.raise_error(F.format_string(message, "position", "file"))
 
 
 def _records(spark: SparkSession, path: Paths, feed: Feed, largest: int, small_bytes: int) -> DataFrame:
@@ -92,16 +112,25 @@ def _small_file_records(files: DataFrame, feed: Feed) -> DataFrame:
     record = rf"(?!\r?(?:\n|\z)){field}(?:{re.escape(feed.separator)}{field})*+"
     content = F.col("value")
     content = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+    runs_on = (F.octet_length("record") > MAX_RECORD_BYTES) & F.col("record").contains("\n")
+    left_open = (F.col("position") == F.col("last")) & _ends_in_quotes(F.col("record"), feed.separator)
     return (
         project(files, file="_metadata.file_path", records=F.regexp_extract_all(content, F.lit(record), 0))
         .transform(_with_layout, F.get("records", 0), feed)
-        .select("file", "layout", F.posexplode("records").alias("position", "record"))
-        .where("position > 0")
+        .withColumn("last", F.size("records") - 1)
+        .select("file", "layout", "last", F.posexplode("records").alias("position", "record"))
+        .where(F.when(runs_on | left_open, _broken_quote()).otherwise(F.col("position") > 0))
+        .drop("last")
     )
 
 
 def _large_file_records(lines: DataFrame, feed: Feed) -> DataFrame:
     numbered = stage(_number_lines(lines, feed.separator), "csv-lines").rows
+    extents = aggregate(
+        numbered.where("NOT whole"), "file", "position", size="sum(octet_length(line) + 1) - 1", closed="any(closes)"
+    )
+    # Sizes are checked before any record's lines are gathered in one task.
+    extents.where(f"size > {MAX_RECORD_BYTES} OR NOT closed").select(_broken_quote()).collect()
     pieces = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))
     folded = aggregate(numbered.where("NOT whole"), "file", "position", record=F.array_join(pieces["line"], "\n"))
     records = project(numbered.where("whole"), "file", "position", record="line").unionByName(folded)
@@ -111,23 +140,21 @@ def _large_file_records(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _number_lines(lines: DataFrame, separator: str) -> DataFrame:
-    """Give each line the ``position`` of its record, and tell whether it is that ``whole`` record.
+    """Give each line the ``position`` of its record, and tell whether it is that ``whole`` record or ``closes`` it.
 
     A block cannot know whether it begins inside a quoted field, so it is read both ways. A pass over the
     blocks' few results then tells each which way was right and how many records came before it.
     """
     in_block = Window.partitionBy("file", "block").orderBy("line_no")
     in_file = Window.partitionBy("file").orderBy("block")
-    field = rf'(?:{_QUOTED_TEXT}"|(?!"))[^{re.escape(separator)}]*+'
-    ends_in_quotes = rf"\A(?:{field}{re.escape(separator)})*+{_QUOTED_TEXT}\z"
     lines = project(
         lines,
         file="_metadata.file_path",
         block="_metadata.file_block_start",
         line_no=F.monotonically_increasing_id(),
         line="value",
-        opens=F.col("value").contains('"') & F.col("value").rlike(ends_in_quotes),
-        stays=~F.col("value").contains('"') | F.concat(F.lit('"'), "value").rlike(ends_in_quotes),
+        opens=F.col("value").contains('"') & _ends_in_quotes(F.col("value"), separator),
+        stays=~F.col("value").contains('"') | _ends_in_quotes(F.concat(F.lit('"'), "value"), separator),
     )
     lines = _track_quotes(lines, in_block)
 
@@ -156,6 +183,7 @@ def _number_lines(lines: DataFrame, separator: str) -> DataFrame:
         "line",
         position=F.col("earlier") + F.sum(starts_record("inside")).over(in_block) - 1,
         whole="NOT inside AND NOT opens",
+        closes="inside AND NOT stays",
     )
 
 

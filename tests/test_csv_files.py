@@ -1,6 +1,7 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from quaystar.jobs import plain_sql
 from quaystar.model.feeds import ENRICHMENT_FEED, FILE_ARCHIVE, FILE_KINDS, VOYAGE_FEED
@@ -67,6 +68,26 @@ def test_a_quote_inside_an_unquoted_field_is_just_a_character(spark, tmp_path, c
     assert records.select("estado_mar", "id_viagem").collect() == expected
 
 
+@pytest.mark.parametrize("small_file_bytes, block_bytes", [(10**7, 10**7), (0, 10**7), (0, 20_000)])
+def test_stray_quotes_give_one_answer_at_any_file_and_block_size(
+    spark, tmp_path, configure, small_file_bytes, block_bytes
+):
+    configure({"spark.sql.files.maxPartitionBytes": str(block_bytes), "spark.sql.files.openCostInBytes": "0"})
+
+    def read(lines_between: int, ending: str) -> list:
+        # Deliberately broken quoting, made up for the test.
+        path = tmp_path / f"{lines_between}-{len(ending)}.csv"
+        path.write_text('id_viagem,estado_mar\n1,calmo\n2,"calmo\n' + "3,agitado\n" * lines_between + ending)
+        return rows_of(
+            read_csv_files(spark, str(path), ENRICHMENT_FEED, small_file_bytes).select("position", "id_viagem")
+        )
+
+    assert read(5000, '4,"calmo\n5,calmo') == [(1, "1"), (2, "2"), (3, "5")]
+    for broken in ((0, ""), (5000, "5,calmo"), (20_000, '4,"calmo\n5,calmo')):
+        with pytest.raises(SparkRuntimeException, match="record 2 of .* has a quoted field that does not close"):
+            read(*broken)
+
+
 def test_files_arrive_by_name_and_then_by_number(spark, tmp_path):
     names = ["2024-01-02", "2024-01-10", "9", "10"]
     for name in names:
