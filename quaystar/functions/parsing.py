@@ -15,6 +15,7 @@ _DIGITS = r"[+-]?(?:[0-9]++[.,]?[0-9]*+|[.,][0-9]++)"
 INTEGER_PATTERN = r"\A *+[+-]?[0-9]++ *+\z"
 DECIMAL_PATTERN = rf"\A *+{_DIGITS}(?:[eE][+-]?[0-9]++)? *+\z"
 _PLAIN_DECIMAL_PATTERN = rf"\A *+{_DIGITS} *+\z"
+_PARTS_PATTERN = r"\A *+([+-]?)([0-9]*+)\.?([0-9]*+)[eE]?([+-]?[0-9]*+)"
 _DATE_PATTERN = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 
 _MAX_PRECISION = 38
@@ -38,16 +39,38 @@ def comma_decimal(text: Column, sql_type: str, rate: Decimal | None = None) -> C
     return F.when(text.rlike(_PLAIN_DECIMAL_PATTERN), value).when(text.rlike(DECIMAL_PATTERN), guarded)
 
 
-def convert(amount: Column, rate: Decimal, sql_type: str) -> Column:
-    """``amount`` times ``rate`` as ``sql_type``, or null if that overflows.
+def convert(number: Column, rate: Decimal, sql_type: str) -> Column:
+    """A number, as text with a decimal point, times a positive ``rate`` as ``sql_type``; null if that overflows.
 
-    The amount keeps as many decimals as the product leaves room for: 24 for euros at a two-digit rate.
+    The product is exact however many digits the number has. Spark's decimals hold those of any ordinary amount, and
+    longer ones are multiplied digit by digit.
     """
     precision, scale = map(int, re.findall(r"\d+", sql_type))
     whole_digits = precision - scale + max(0, -rate.adjusted())
     _, digits, exponent = rate.as_tuple()
     room = _MAX_PRECISION - 1 - max(len(digits), -exponent)
-    return (amount.try_cast(f"decimal({room},{room - whole_digits})") * F.lit(rate)).try_cast(sql_type)
+    decimals = room - whole_digits
+    ordinary = (number.try_cast(f"decimal({room},{decimals})") * F.lit(rate)).try_cast(sql_type)
+    # An exponent can give a short number more decimals than that, but only one whose product rounds to zero.
+    is_long = F.length(number) > decimals - scale - max(0, rate.adjusted())
+    return F.when(is_long, _long_product(number, rate, scale + 1).try_cast(sql_type)).otherwise(ordinary)
+
+
+def _long_product(number: Column, rate: Decimal, decimals: int) -> Column:
+    """``number`` times ``rate`` as text, cut off after at least ``decimals``, which is all that rounding looks at."""
+    rate_decimals = max(0, -rate.as_tuple().exponent)
+    factor = int(rate.scaleb(rate_decimals))
+    sign, whole, fraction, exponent = (F.regexp_extract(number, _PARTS_PATTERN, group) for group in range(1, 5))
+    kept = F.length(whole) + F.zeroifnull(exponent.try_cast("int")) + decimals
+    digits = F.concat(F.repeat(F.lit("0"), 1 - kept), whole, fraction, F.repeat(F.lit("0"), kept))
+    head, tail = F.left(digits, F.greatest(kept, F.lit(1))), F.substr(digits, F.greatest(kept, F.lit(1)) + 1)
+    carried = F.aggregate(
+        F.reverse(F.regexp_extract_all(tail, F.lit("."), 0)),
+        F.lit(0).cast("bigint"),
+        lambda carry, digit: F.call_function("div", digit.cast("bigint") * factor + carry, F.lit(10)),
+    )
+    product = head.try_cast(f"decimal({_MAX_PRECISION - 2 - len(str(factor))})") * factor + carried
+    return F.concat(sign, product.cast("string"), F.lit(f"e-{decimals + rate_decimals}"))
 
 
 def day_first_date(text: Column) -> Column:

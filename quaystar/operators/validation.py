@@ -56,9 +56,19 @@ def parse_field(feed: Feed, field: str) -> Column:
     return parsing.integer(text, sql_type)
 
 
+@cache
+def _converted_fields(feed: Feed) -> list[Column]:
+    """A conversion holds a loop, which would keep Spark from compiling the other parsers if it stood among them."""
+    return [parse_field(feed, field).alias(f"converted_{field}") for field in feed.rates]
+
+
 @cache
 def _parsed_fields(feed: Feed) -> Column:
-    values = [parse_field(feed, field).alias(field) for field in feed.columns if field not in feed.text_columns]
+    values = [
+        (F.col(f"converted_{field}") if field in feed.rates else parse_field(feed, field)).alias(field)
+        for field in feed.columns
+        if field not in feed.text_columns
+    ]
     return F.inline(F.array(F.struct(*values)))
 
 
@@ -80,7 +90,7 @@ def parse_records(records: DataFrame, feed: Feed) -> DataFrame:
     faulty = " OR ".join(_is_faulty(feed, field) for field in feed.columns)
     # Values and verdict come out of one-element generators. Otherwise the optimiser would copy the parsers into
     # every later filter and run them again there.
-    typed = records.select(*others, raw, *texts, _parsed_fields(feed))
+    typed = records.select("*", *_converted_fields(feed)).select(*others, raw, *texts, _parsed_fields(feed))
     return typed.selectExpr(*others, "raw", *feed.columns, f"explode(array(NOT ({faulty}))) AS sound")
 
 

@@ -1,5 +1,5 @@
 from datetime import date
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 from hypothesis import given, settings
@@ -42,6 +42,25 @@ def test_fees_are_converted_exactly_and_rounded_once(spark, fees):
     check(spark, lambda value: parsing.comma_decimal(value, "decimal(12,2)", EURO_RATE), expected)
 
 
+def test_fees_of_any_length_are_exact_on_both_sides_of_a_half_cent(spark, either_ansi_mode):
+    with localcontext(prec=400):
+        fees = [
+            f"1.24{'9' * 23}",
+            f"1.25{'0' * 60}",
+            f"{'0' * 50}7",
+            f"0.{'0' * 30}125e31",
+            f"{'9' * 30}e-60",
+            "5813954e-9",
+        ]
+        for half_cent in ("0.005", "-3.335", "9999999999.985"):
+            for digits in (18, 22, 30, 200):
+                border = (Decimal(half_cent) / EURO_RATE).quantize(Decimal(10) ** -digits)
+                fees += [f"{border + step * Decimal(10) ** -digits:{form}}" for step in (-1, 1) for form in "fe"]
+        expected = {fee: (Decimal(fee) * EURO_RATE).quantize(Decimal("0.01"), ROUND_HALF_UP) for fee in fees}
+    too_big = dict.fromkeys(["9" * 30, "9" * 60, f"11627906976.74{'0' * 30}"])
+    check(spark, lambda value: parsing.comma_decimal(value, "decimal(12,2)", EURO_RATE), expected | too_big)
+
+
 def test_dates_are_read_day_first(spark, either_ansi_mode):
     accepted = {"1/2/2024": date(2024, 2, 1), "01/02/2024": date(2024, 2, 1), "29/2/2000": date(2000, 2, 29)}
     refused = ["31/02/2024", "29/2/1500", "01/02/24", "01/02/2024 10:00", "1/2/2024\n", "2024-02-01", "1/1/0000", ""]
