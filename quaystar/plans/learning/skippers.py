@@ -18,14 +18,15 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaystar.execution import concurrently, stage
+from quaystar.execution import Written, concurrently, stage
 from quaystar.functions.numbers import ratio
 from quaystar.functions.text import strip
 from quaystar.jobs import Place, job
 from quaystar.model.feeds import VOYAGE_FEED
 from quaystar.model.operational import SAILED_BY, SAILED_IN, SKIPPERS, VOYAGES
 from quaystar.model.spec import Tables
-from quaystar.operators.relational import aggregate, follow, keep_first, keep_last, lookup, new_rows, project
+from quaystar.operators.ordered import number_rows
+from quaystar.operators.relational import aggregate, follow, keep_last, lookup, new_rows, project
 from quaystar.operators.similarity import similar_names
 from quaystar.operators.validation import sound_records
 from quaystar.site import Site
@@ -44,7 +45,6 @@ MAX_AGE_GAP = 3
 
 LINK_PROBABILITY = 0.5
 TEST_ONE_IN = 5
-_CHANCE_PROFILES = 64
 
 
 def _tidy(text: str) -> Column:
@@ -100,7 +100,7 @@ def _people(sightings: DataFrame, voyages: DataFrame) -> DataFrame:
 
 
 def _pairs(people: DataFrame, profiles: DataFrame) -> DataFrame:
-    """People with their candidates, and each training person with one unrelated profile, marked ``by_chance``.
+    """People with their candidates, and training people with unrelated profiles, marked ``by_chance``.
 
     Only distinct names are matched, and profiles are then found by name and age together, so a name that
     many skippers share does not multiply.
@@ -114,15 +114,26 @@ def _pairs(people: DataFrame, profiles: DataFrame) -> DataFrame:
         .withColumn("source_age", F.explode(ages))
         .join(profiles, ["source_name", "source_age"])
     )
+    strangers = _strangers(people.where("role = 'train'"), profiles).withColumn("by_chance", F.lit(True))
+    return candidates.withColumn("by_chance", F.lit(False)).unionByName(strangers)
 
-    def lot(*key: str) -> Column:
-        return F.pmod(F.hash(*key), F.lit(_CHANCE_PROFILES))
 
-    drawn = keep_first(profiles.withColumn("lot", lot("profile")), ["lot"], ["profile"])
-    # One profile per lot is broadcast.
-    strangers = people.where("role = 'train'").withColumn("lot", lot(*PERSON)).join(F.broadcast(drawn), "lot")
-    strangers = strangers.where("profile <> true_profile").drop("lot").withColumn("by_chance", F.lit(True))
-    return candidates.withColumn("by_chance", F.lit(False)).unionByName(strangers)
+def _strangers(people: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Unrelated pairs in which every person and every profile takes part.
+
+    Both sides are shuffled by hash and laid next to each other, and the shorter one starts over as often as needed.
+    """
+
+    def shuffled(rows: DataFrame, *key: str) -> Written:
+        numbered = number_rows(rows.withColumn("draw", F.xxhash64(*key)), ["draw", *key], "place")
+        return stage(numbered.drop("draw"), "strangers")
+
+    spark = people.sparkSession
+    sides = concurrently(spark, lambda: shuffled(people, *PERSON), lambda: shuffled(profiles, "profile"))
+    pairs = spark.range(max(side.count for side in sides))
+    for side in sides:
+        pairs = pairs.withColumn("place", F.col("id") % max(side.count, 1) + 1).join(side.rows, "place")
+    return pairs.where("profile <> true_profile").drop("id", "place")
 
 
 def _with_evidence(pairs: DataFrame, sightings: DataFrame, voyages: DataFrame) -> DataFrame:
