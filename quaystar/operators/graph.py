@@ -1,28 +1,27 @@
-"""Graph algorithms, run block by block (Tian et al., "From 'think like a vertex' to 'think like a graph'", 2013).
+"""Graph algorithms as repeated joins and aggregates, with the state in a reliable checkpoint after each pass.
 
-Spark cuts the graph into blocks of bounded size. A task settles its own block in memory, and shuffles carry
-the results between blocks. That takes far fewer passes than moving values one edge per shuffle. Each pass
-ends in a reliable checkpoint. The task-side functions are self-contained, so executors need not import
-this package.
+Components are merged block by block (Tian et al., "From 'think like a vertex' to 'think like a graph'", 2013),
+which takes far fewer passes than moving labels one edge per shuffle. Their task-side function is self-contained,
+so executors need not import this package.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 from itertools import count
-from operator import add, mul
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaystar.execution import concurrently, freeze_measured, stage
+from quaystar.execution import freeze_measured, stage
 from quaystar.operators.relational import aggregate, lookup, project
 
 # The number of edges in a block.
 BLOCK_EDGES = 2_000_000
+# Scores flow along this many edges between two checkpoints.
+STEPS_PER_PASS = 5
 
 
 def link_groups(memberships: DataFrame, node: str) -> DataFrame:
@@ -100,85 +99,50 @@ def _local_leaders(seed: int, max_edges: int) -> Callable[[Iterator], Iterator]:
     return in_chunks
 
 
-@dataclass(frozen=True)
-class _Spread:
-    """How a value combines with an edge's weight, and how the values that reach a node merge, here and in Spark."""
-
-    along: Callable
-    merge: np.ufunc
-    merge_rows: Callable[[str], Column]
-
-
-def distances_to(nodes: DataFrame, is_goal: Column, edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+def distances_to(nodes: DataFrame, is_goal: Column, edges: DataFrame) -> DataFrame:
     """Each ``node`` with its least ``distance`` to any goal, or null if it reaches none.
 
-    ``edges`` has ``source``, ``target`` and a positive ``weight``, and connects only the given nodes.
+    ``edges`` has ``source``, ``target`` and a positive ``weight``, and connects only the given nodes. In each pass,
+    the nodes that have just come closer offer their distance to those that lead to them, until none does.
     """
-    starts = project(nodes, "node", base=F.when(is_goal, 0.0).otherwise(np.inf))
-    backwards = project(edges, source="target", target="source", weight="weight")
-    settled = _fixed_point(starts, backwards, _Spread(add, np.minimum, F.min), block_edges)
-    return project(settled, "node", distance=F.nullif("value", F.lit(np.inf)))
+    known = project(nodes, "node", distance=F.when(is_goal, 0.0), closer=is_goal)
+    while True:
+        reached = edges.join(project(known.where("closer"), "distance", target="node"), "target")
+        offers = project(known, "node", "distance", before="distance").unionByName(
+            project(reached, node="source", distance="distance + weight"), allowMissingColumns=True
+        )
+        best = aggregate(offers, "node", distance="min(distance)", closer="NOT min(distance) <=> min(before)")
+        known, seen = freeze_measured(best, closer=F.count_if("closer"))
+        if not seen["closer"]:
+            return known.drop("closer")
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, block_edges: int = BLOCK_EDGES) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Each ``node`` with its ``outgoing`` and ``incoming`` weight and its PageRank ``score``; these add up to 1.
 
     ``edges`` has ``source``, ``target`` and a positive ``weight``. A node without outgoing edges passes its score
-    to all nodes evenly. That only scales the solution, so it is accounted for by the final normalisation.
+    to all nodes evenly. Passes go on until all scores together move by less than ``tolerance`` in one.
     """
     edges = stage(edges, "edges").rows
     ends = edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, outgoing, incoming)")
-    degrees = aggregate(ends, "node", outgoing=F.sum("outgoing"), incoming=F.sum("incoming"))
-    share = F.col("weight") / F.col("outgoing") * damping
-    weighed = lookup(edges, project(degrees, "outgoing", source="node"), ["source"])
-    flows = project(weighed, "source", "target", weight=share)
-    settled = _fixed_point(project(degrees, "node", base=F.lit(1.0)), flows, _Spread(mul, np.add, F.sum), block_edges)
-    score = F.col("value") / settled.agg(F.sum("value")).scalar()
-    return degrees.join(project(settled, "node", score=score), "node")
-
-
-def _fixed_point(nodes: DataFrame, edges: DataFrame, spread: _Spread, block_edges: int) -> DataFrame:
-    """The ``value`` of each ``node`` that equals its ``base`` merged with all that its incoming edges bring."""
-    (nodes, node_count), (edges, edge_count) = concurrently(
-        nodes.sparkSession,
-        lambda: freeze_measured(nodes, rows=F.count("*")),
-        lambda: freeze_measured(edges, rows=F.count("*")),
-    )
-    blocks = 1 + max(node_count["rows"], edge_count["rows"]) // block_edges
-
-    def block(node: str) -> Column:
-        return F.pmod(F.hash(node), F.lit(blocks))
-
-    is_inner = block("source") == block("target")
-    offers = own = nodes.selectExpr("node", "base", "base AS before")
+    degrees = stage(aggregate(ends, "node", outgoing="sum(outgoing)", incoming="sum(incoming)"), "degrees")
+    weighed = edges.join(project(degrees.rows, "outgoing", source="node"), "source")
+    flows = stage(project(weighed, "source", "target", share=f"{damping}D * weight / outgoing"), "flows").rows
+    size = max(degrees.count, 1)
+    scores, spread_evenly = project(degrees.rows, "node", "outgoing", score=F.lit(1 / size)), 1 - damping
     while True:
-        given = aggregate(offers, "node", base=spread.merge_rows("base"), before=F.min("before"))
-        solved = given.groupBy(block("node")).cogroup(edges.where(is_inner).groupBy(block("target")))
-        values, seen = freeze_measured(
-            solved.applyInArrow(_block_solver(spread.along, spread.merge), "node bigint, value double, moved boolean"),
-            moved=F.count_if("moved"),
+        own = project(scores, "node", "outgoing", before="score", score=F.lit(spread_evenly / size))
+        for _ in range(STEPS_PER_PASS):
+            sent = flows.join(project(scores, "score", source="node"), "source")
+            parts = own.unionByName(project(sent, node="target", score="score * share"), allowMissingColumns=True)
+            scores = aggregate(parts, "node", outgoing="max(outgoing)", before="max(before)", score="sum(score)")
+        scores, seen = freeze_measured(
+            scores,
+            moved=F.expr("sum(abs(score - before))"),
+            total=F.sum("score"),
+            stuck=F.expr("sum(if(outgoing = 0, score, 0))"),
         )
-        if blocks == 1 or not seen["moved"]:
-            return values.drop("moved")
-        crossing = edges.where(~is_inner).join(project(values, "value", source="node"), "source")
-        offers = project(own.join(values, "node"), "node", "base", before="value").unionByName(
-            project(crossing, node="target", base=spread.along(F.col("value"), F.col("weight"))),
-            allowMissingColumns=True,
-        )
-
-
-def _block_solver(along: Callable, merge: np.ufunc) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The task side of :func:`_fixed_point`: iterate one block, holding fixed what comes in from the others."""
-
-    def solve(nodes: pa.Table, edges: pa.Table) -> pa.Table:
-        nodes = nodes.sort_by("node")
-        ids, base, before = (nodes[column].to_numpy() for column in ("node", "base", "before"))
-        source, target = (np.searchsorted(ids, edges[end].to_numpy()) for end in ("source", "target"))
-        weight, value = edges["weight"].to_numpy(), before
-        while True:
-            earlier, value = value, base.copy()
-            merge.at(value, target, along(earlier[source], weight))
-            if np.allclose(value, earlier, rtol=1e-14, atol=0):
-                return pa.table({"node": ids, "value": value, "moved": ~np.isclose(value, before, rtol=1e-11, atol=0)})
-
-    return solve
+        scores = project(scores, "node", "outgoing", score=F.col("score") / (seen["total"] or 1))
+        if (seen["moved"] or 0) < tolerance:
+            return degrees.rows.join(scores.drop("outgoing"), "node")
+        spread_evenly = 1 - damping + damping * seen["stuck"] / seen["total"]

@@ -1,4 +1,4 @@
-"""The graph jobs against brute force, and the graph operators across many blocks."""
+"""The graph jobs and operators against brute force."""
 
 import math
 from collections import Counter, defaultdict
@@ -114,13 +114,13 @@ def tangle() -> list[tuple]:
     return [(n, (n + 1) % 6, 1 + n % 2) for n in range(6)] + [(n, 9, 40 + 3 * n) for n in range(6)] + [(7, 3, 2)]
 
 
-def test_distances_across_blocks(spark, tangle):
+def test_distances_follow_chains_of_any_length(spark, tangle):
     edges = spark.createDataFrame(tangle, "source bigint, target bigint, weight bigint")
-    found = graph.distances_to(spark.range(10).toDF("node"), F.col("node") == 9, edges, block_edges=5)
+    found = graph.distances_to(spark.range(10).toDF("node"), F.col("node") == 9, edges)
     expected = shortest([9], tangle)
     assert rows_of(found) == [(node, expected.get(node)) for node in range(10)]
 
 
-def test_page_rank_across_blocks(spark, tangle):
+def test_page_rank_with_a_dead_end(spark, tangle):
     edges = spark.createDataFrame(tangle, "source bigint, target bigint, weight bigint")
-    assert_same_rows(rows_of(graph.page_rank(edges, block_edges=5)), solved_ranks(tangle))
+    assert_same_rows(rows_of(graph.page_rank(edges)), solved_ranks(tangle))
