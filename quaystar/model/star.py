@@ -77,6 +77,18 @@ FACT = Table(
     links=MEMBER_LINKS + DATE_LINKS,
 )
 
+# The totals that an older warehouse holds for each voyage. No load reads or changes them.
+LEGACY_FACTS = Table(
+    "legacy_facts",
+    {
+        "idviagem": "bigint",
+        "receita_taxas_eur": "decimal(12,2)",
+        "num_contentores": "int",
+        "peso_total_contentores_kg": "decimal(12,3)",
+    },
+    key=FACT.key,
+)
+
 DIMENSIONS = (D_VESSEL, D_SKIPPER, D_LOCATION, D_DATE)
 STAR_TABLES = (*DIMENSIONS, FACT)
 

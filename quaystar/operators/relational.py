@@ -18,7 +18,7 @@ from quaystar.execution import stage
 from quaystar.model.spec import Link, Tables
 
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
-FEW_FILES = 16
+LARGE_TABLE_BYTES = 256 * 1024 * 1024
 
 
 def named(columns: Mapping[str, Column | str]) -> list[Column]:
@@ -111,8 +111,8 @@ def new_rows(incoming: DataFrame, stored: DataFrame, *key: str) -> DataFrame:
 
 
 def is_large(table: DataFrame) -> bool:
-    """Whether a stored table has enough files to be worth extra steps that save shuffling it."""
-    return len(table.inputFiles()) > FEW_FILES
+    """Whether a table is worth extra steps that save shuffling it, by Spark's estimate. An unknown size is large."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) > LARGE_TABLE_BYTES
 
 
 def narrowed_to(stored: DataFrame, keys: DataFrame) -> DataFrame:

@@ -55,15 +55,13 @@ def source_conflicts(spark: SparkSession, place: Place) -> DataFrame:
     return pairs.withColumn("conflicts", sum(differs.cast("int") for differs in differences)).where("conflicts > 0")
 
 
-@job
-def stored_fact_drift(spark: SparkSession, place: Place) -> DataFrame:
-    """Stored facts whose totals no longer equal the operational ones, by how much, and the likely cause.
+def fact_drift(facts: DataFrame, totalled_voyages: DataFrame) -> DataFrame:
+    """The facts whose totals differ from those of their operational voyage, by how much, and the likely cause.
 
     ``inflated`` facts hold exactly the sums of every container paired with every fee; ``late_bookings`` have
-    only gained since they were loaded; the rest are ``unexplained``. It shows what a restatement would change.
+    only gained since they were loaded; the rest are ``unexplained``.
     """
-    site = Site(spark, place)
-    stored = project(site.star(FACT), FACT.key, stored=F.struct(*TOTALS))
+    stored = project(facts, FACT.key, stored=F.struct(*TOTALS))
     inflated = [F.col(f"stored.{total}") == paired for total, paired in paired_totals().items()]
     gains = {name: F.col(total) - F.col(f"stored.{total}") for name, total in zip(_GAINS, TOTALS, strict=True)}
     cause = (
@@ -71,9 +69,22 @@ def stored_fact_drift(spark: SparkSession, place: Place) -> DataFrame:
         .when(reduce(and_, [gain >= 0 for gain in gains.values()]), "late_bookings")
         .otherwise("unexplained")
     )
-    both = extract_voyages(site.source, site.settings).join(stored, FACT.key)
     unchanged = reduce(and_, [gain.eqNullSafe(0) for gain in gains.values()])
-    return project(both.where(~unchanged), FACT.key, **gains, cause=cause)
+    return project(totalled_voyages.join(stored, FACT.key).where(~unchanged), FACT.key, **gains, cause=cause)
+
+
+@job
+def stored_fact_drift(spark: SparkSession, place: Place) -> DataFrame:
+    """Stored facts whose totals no longer equal the operational ones, and why: what a restatement would change."""
+    site = Site(spark, place)
+    return fact_drift(site.star(FACT), extract_voyages(site.source, site.settings))
+
+
+@job
+def legacy_fact_drift(spark: SparkSession, place: Place) -> DataFrame:
+    """Facts of an older warehouse whose totals differ from those of the operational voyage, of any status, and why."""
+    site = Site(spark, place)
+    return fact_drift(site.legacy_facts(), with_totals(site.source(VOYAGES), site.source))
 
 
 @job

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaystar.execution import stage
 from quaystar.functions.dates import elapsed_hours
 from quaystar.functions.text import any_longer_than
 from quaystar.jobs import Place, job
@@ -25,9 +26,17 @@ from quaystar.model.operational import (
 )
 from quaystar.model.spec import Tables
 from quaystar.model.star import TEXT_LIMIT
-from quaystar.operators.relational import aggregate, aggregate_with_distinct_ids, attach_totals, follow, project
+from quaystar.operators.relational import (
+    aggregate,
+    aggregate_with_distinct_ids,
+    attach_totals,
+    follow,
+    is_large,
+    project,
+)
 from quaystar.settings import DEFAULT_RULES, Rules
 from quaystar.site import Site
+from quaystar.sources.jdbc import FetchedTables
 
 VESSEL_DESCRIPTION = ("nomebarco", "tamanhobarco", "paisbarco", "tipobarco", "capacidadeteu", "nomeempresabarco")
 SKIPPER_DESCRIPTION = ("nomecondutor", "idadecondutor", "certificacao")
@@ -48,6 +57,9 @@ DESCRIPTION = (
 )
 TOTALS = ("num_contentores", "peso_total_contentores_kg", "receita_taxas_eur")
 
+# As ids, this many voyages are some tens of megabytes.
+MAX_BROADCAST_VOYAGES = 2_000_000
+
 
 def is_completed(rules: Rules = DEFAULT_RULES) -> Column:
     """Whether a voyage is finished. The exact comparison, which is the default, is pushed to a Parquet scan."""
@@ -60,8 +72,19 @@ def is_home_port(city: str, rules: Rules = DEFAULT_RULES) -> Column:
     return F.lower(city) == rules.home_port.lower()
 
 
-def completed_voyages(source: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return source(VOYAGES).where(is_completed(rules))
+def completed_voyages(source: Tables, rules: Rules = DEFAULT_RULES, homeward: bool = False) -> DataFrame:
+    """The finished voyages. With ``homeward``, some or all of those to other ports may be left out.
+
+    A database is asked only for the rows that can qualify, and Spark checks what it sends.
+    """
+    if not isinstance(source, FetchedTables):
+        return source(VOYAGES).where(is_completed(rules))
+    conditions = [] if rules.status_collation else [source.database.same_text("status", COMPLETED)]
+    if homeward:
+        homes = source(PORTS).where(is_home_port("cidade", rules))
+        lowest, highest = homes.agg(F.min(PORTS.key), F.max(PORTS.key)).first()
+        conditions.append("1 = 0" if lowest is None else f"{TO_PORT.column} BETWEEN {lowest} AND {highest}")
+    return source(VOYAGES, *conditions).where(is_completed(rules))
 
 
 def with_ports(voyages: DataFrame, source: Tables) -> DataFrame:
@@ -94,8 +117,8 @@ def described_voyages(source: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame
     The ``long_*`` flags mark members with a text that the warehouse cannot hold. They are set before
     the joins, so a load that needs only the flags never shuffles the texts.
     """
-    homeward = with_ports(completed_voyages(source, rules), source).where(is_home_port("cidade_destino", rules))
-    return with_vessel_and_skipper(homeward, source)
+    completed = with_ports(completed_voyages(source, rules, homeward=True), source)
+    return with_vessel_and_skipper(completed.where(is_home_port("cidade_destino", rules)), source)
 
 
 def container_totals(containers: DataFrame) -> DataFrame:
@@ -116,9 +139,20 @@ def fee_totals(fees: DataFrame) -> DataFrame:
     return aggregate(fees, voyage, fee_rows=F.count("*"), receita_taxas_eur=F.sum("valor"))
 
 
-def with_totals(voyages: DataFrame, source: Tables) -> DataFrame:
-    """Add each voyage's container and fee totals, which are zero where it has no such rows."""
-    return attach_totals(voyages, "idviagem", container_totals(source(CONTAINERS)), fee_totals(source(FEES)))
+def with_totals(voyages: DataFrame, source: Tables, needed: str = "true") -> DataFrame:
+    """Add each voyage's container and fee totals, which are zero where it has no such rows.
+
+    Only the totals of the voyages that meet ``needed`` may be used. Those are counted first if the bookings are large.
+    Where they are few enough, as in a daily load, all other containers and fees are dropped at the scan.
+    """
+    containers, fees = source(CONTAINERS), source(FEES)
+    if is_large(containers):
+        staged = stage(voyages, "totalled-voyages", needed=F.count_if(F.expr(needed)))
+        voyages = staged.rows
+        if staged.metrics["needed"] <= MAX_BROADCAST_VOYAGES:
+            wanted = F.broadcast(project(voyages.where(needed), **{BOOKED_ON.column: VOYAGES.key}))
+            containers, fees = (rows.join(wanted, BOOKED_ON.column, "left_semi") for rows in (containers, fees))
+    return attach_totals(voyages, "idviagem", container_totals(containers), fee_totals(fees))
 
 
 def voyage_hours() -> Column:

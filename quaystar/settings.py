@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Mapping
 from dataclasses import Field, dataclass, field, fields
+from datetime import date
 from typing import Any
 
 from quaystar.model.operational import HOME_PORT
@@ -47,6 +48,9 @@ class Settings(Rules):
     landing: str | None = _setting("folder with voyage/ and enrichment/ folders of CSV files")
     inbox: str | None = _setting("folder with one folder per table that streaming jobs watch")
     follow: bool = _setting("keep watching the inbox instead of stopping when it is drained", False, _switch)
+    state_partitions: int | None = _setting("partitions of a new stream's state, which it keeps for life", parse=int)
+    sync: bool = _setting("when publishing, also update and delete rows of the relational copy", False, _switch)
+    delivery: date | None = _setting("day of the voyage delivery to withdraw", parse=date.fromisoformat)
     warehouse: str | None = _setting("folder of the warehouse")
     output: str | None = _setting("folder for the tables that reports and other jobs keep")
 

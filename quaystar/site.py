@@ -12,12 +12,13 @@ from quaystar.execution import scratch_path
 from quaystar.jobs import Place
 from quaystar.model.feeds import FILE_ARCHIVE, FILE_KINDS
 from quaystar.model.spec import Feed, Table, Tables
-from quaystar.model.star import FACT, STAR_TABLES
+from quaystar.model.star import FACT, LEGACY_FACTS, STAR_TABLES
 from quaystar.settings import MissingSetting, Settings
 from quaystar.sources.archive import unpack
 from quaystar.sources.csv_files import read_csv_feed
 from quaystar.sources.export import borrow_export, copy_star, exported_star, read_published
 from quaystar.sources.files import FileSystem, require
+from quaystar.sources.jdbc import FetchedTables
 from quaystar.sources.parquet import folder_tables, read_parquet, table_path
 from quaystar.sources.store import TableStore
 from quaystar.sources.warehouse import StarChange, Warehouse
@@ -38,7 +39,7 @@ class Site:
     def source(self) -> Tables:
         """The operational tables."""
         if self.settings.source_db and not self.settings.source:
-            return cache(partial(self.settings.source_db.read_table, self.spark))
+            return FetchedTables(self.spark, self.settings.source_db)
         return folder_tables(self.spark, self._folder("source"))
 
     def feed(self, feed: Feed) -> DataFrame:
@@ -52,6 +53,10 @@ class Site:
         """Whole CSV files of both feeds, kept as rows of a table in the data folder."""
         return folder_tables(self.spark, self._folder("landing"))(FILE_ARCHIVE)
 
+    def legacy_facts(self) -> DataFrame:
+        """The totals of an older warehouse, kept as a table beside the export."""
+        return folder_tables(self.spark, self._folder("export"))(LEGACY_FACTS)
+
     def landing(self, *feeds: Feed) -> list[str]:
         """The folder of raw CSV files of each feed. Without a landing folder, the archive is unpacked."""
         kinds = [FILE_KINDS[feed] for feed in feeds]

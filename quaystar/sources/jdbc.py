@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
@@ -14,6 +15,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaystar.execution import is_local, stage
 from quaystar.model.spec import Table
 from quaystar.operators.validation import conform
 
@@ -36,6 +38,7 @@ class Dialect:
     limited_text: str
     timestamp: str
     same_text: str
+    identity: str
     count: str = "COUNT(*)"
 
 
@@ -46,6 +49,7 @@ DIALECTS = {
         limited_text="VARCHAR({code_points})",
         timestamp="DATETIME(6)",
         same_text="CAST({column} AS BINARY) = CAST('{text}' AS BINARY)",
+        identity="AUTO_INCREMENT",
     ),
     "sqlserver": Dialect(
         "com.microsoft.sqlserver.jdbc.SQLServerDriver",
@@ -53,6 +57,7 @@ DIALECTS = {
         limited_text="NVARCHAR({utf16_units})",
         timestamp="DATETIME2(6)",
         same_text="({column} + N'.') COLLATE Latin1_General_BIN2 = N'{text}.'",
+        identity="IDENTITY(1,1)",
         count="COUNT_BIG(*)",
     ),
     # Spark binds a null string as a CLOB, which Derby refuses for a VARCHAR column.
@@ -62,6 +67,7 @@ DIALECTS = {
         limited_text="CLOB({utf16_units})",
         timestamp="TIMESTAMP",
         same_text="(LOCATE('{text}', {column}) = 1 AND LENGTH({column}) = LENGTH('{text}'))",
+        identity="GENERATED ALWAYS AS IDENTITY",
     ),
 }
 
@@ -115,8 +121,10 @@ class Database:
         """The result of a query that the database runs, one task per condition in ``pieces``."""
         return self._read(spark, f"({sql}) fetched", pieces)
 
-    def read_table(self, spark: SparkSession, table: Table, rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
-        """A whole table with its declared types, read in parallel pieces.
+    def read_table(
+        self, spark: SparkSession, table: Table, *conditions: str, rows_per_piece: int = ROWS_PER_PIECE
+    ) -> DataFrame:
+        """The rows of a table that meet all SQL ``conditions``, with its declared types, read in parallel pieces.
 
         These are ranges of its key. A table without one must begin with two numeric columns, which are used instead.
         """
@@ -124,7 +132,8 @@ class Database:
             pieces = self.pieces(spark, table.name, table.key, rows_per_piece)
         else:
             pieces = self._pieces_without_key(spark, table, rows_per_piece)
-        return conform(self._read(spark, table.name, pieces), table)
+        wanted = [" AND ".join(f"({part})" for part in (piece, *conditions)) for piece in pieces]
+        return conform(self._read(spark, table.name, wanted), table)
 
     def count(self, spark: SparkSession, table: str) -> int:
         (rows,) = self._integers(spark, f"SELECT {self.dialect.count} FROM {table}")
@@ -153,17 +162,24 @@ class Database:
         options = {**self._options(), "batchsize": str(batch_size), "numPartitions": str(MAX_CONNECTIONS)}
         _shift_times(rows, _jvm_zone(rows.sparkSession), "UTC").write.jdbc(self.url, table, "append", options)
 
-    def create_table(self, spark: SparkSession, table: Table, constraints: bool = True) -> None:
-        """Create a table unless it exists, by default with its primary, mandatory and foreign keys."""
+    def create_table(self, spark: SparkSession, table: Table, constraints: bool = True, identity: bool = False) -> None:
+        """Create a table unless it exists, by default with its primary, mandatory and foreign keys.
+
+        With ``identity``, the database numbers the rows itself.
+        """
         if not self.has_table(spark, table.name):
-            self.execute(spark, self.ddl(table if constraints else replace(table, key=None, links=())))
+            self.execute(spark, self.ddl(table if constraints else replace(table, key=None, links=()), identity))
 
-    def ddl(self, table: Table) -> str:
-        required = {table.key, *(link.column for link in table.links if link.required)}
-        lines = [
-            f"{column} {self._column_type(table, column)}{' NOT NULL' if column in required else ''}"
-            for column in table.columns
-        ]
+    def generates_keys(self, spark: SparkSession, table: Table) -> bool:
+        """Whether the key of an existing table is an identity column."""
+        with closing(self.connect(spark)) as connection:
+            nothing = connection.createStatement().executeQuery(f"SELECT {table.key} FROM {table.name} WHERE 1 = 0")
+            return nothing.getMetaData().isAutoIncrement(1)
+
+    def ddl(self, table: Table, identity: bool = False) -> str:
+        rules = {link.column: " NOT NULL" for link in table.links if link.required}
+        rules[table.key] = f" NOT NULL {self.dialect.identity}" if identity else " NOT NULL"
+        lines = [f"{column} {self._column_type(table, column)}{rules.get(column, '')}" for column in table.columns]
         if table.key:
             lines.append(f"PRIMARY KEY ({table.key})")
         for link in table.links:
@@ -234,6 +250,23 @@ class Database:
         return library.newInstance().connect(self.url + attributes, login)
 
 
+class FetchedTables:
+    """A database's tables, each fetched into shared storage once, so that a job sees one state of it throughout."""
+
+    def __init__(self, spark: SparkSession, database: Database) -> None:
+        self.spark, self.database = spark, database
+        self._fetched: dict[tuple, DataFrame] = {}
+        self._lock = threading.Lock()
+
+    def __call__(self, table: Table, *conditions: str) -> DataFrame:
+        """The rows that meet all SQL ``conditions``, which the database evaluates."""
+        with self._lock:
+            if (table, conditions) not in self._fetched:
+                rows = self.database.read_table(self.spark, table, *conditions)
+                self._fetched[table, conditions] = stage(rows, table.name).rows
+            return self._fetched[table, conditions]
+
+
 def connections_for(spark: SparkSession, rows: int, rows_per_piece: int = ROWS_PER_PIECE) -> int:
     """Over how many connections that many rows should be moved."""
     return max(1, min(MAX_CONNECTIONS, spark.sparkContext.defaultParallelism, rows // rows_per_piece))
@@ -268,7 +301,7 @@ def sandbox(spark: SparkSession, env: Mapping[str, str] = os.environ) -> Iterato
     It lives inside the session's own process and opens no port, so only a local session can use it.
     ``SANDBOX_USER`` and ``SANDBOX_PWD`` are passed on if they are set.
     """
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("executors cannot reach an in-process database; name a real one with MYSQL_* or MSSQL_*")
     for name, value in _SANDBOX_PROPERTIES.items():
         spark._jvm.System.getProperties().putIfAbsent(name, value)

@@ -16,9 +16,9 @@ import pyarrow.parquet as pq
 from quaystar.model.feeds import ENRICHMENT_FEED, FILE_ARCHIVE, FILE_KINDS, VOYAGE_FEED
 from quaystar.model.operational import OPERATIONAL_TABLES
 from quaystar.model.spec import Feed, Table
-from quaystar.model.star import D_DATE, FACT
+from quaystar.model.star import D_DATE, FACT, LEGACY_FACTS
 
-INPUT_TABLES = (*OPERATIONAL_TABLES, VOYAGE_FEED, ENRICHMENT_FEED, FILE_ARCHIVE, FACT, D_DATE)
+INPUT_TABLES = (*OPERATIONAL_TABLES, VOYAGE_FEED, ENRICHMENT_FEED, FILE_ARCHIVE, FACT, D_DATE, LEGACY_FACTS)
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -239,6 +239,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             *(file(number, ENRICHMENT_FEED, report_fields) for number in (-7, 1, 9, 12, 30, 200)),
             (5, "voyage", ""),
         ],
+        "legacy_facts": [(key, amount(90, 2), mostly(rng.randrange(4), None), amount(900, 3)) for key in range(240)],
     }
 
 
