@@ -82,3 +82,10 @@ def shared_keys(stored: DataFrame, dimension: Table) -> DataFrame:
     keyed = project(stored, member_id=dimension.key, **match)
     groups = aggregate(keyed, *match, chosen_id=F.min("member_id"), members=F.count("*")).where("members > 1")
     return lookup(keyed, groups, list(match), "inner").drop(*match)
+
+
+def repoint(rows: DataFrame, column: str, moves: DataFrame, counter: str | None = None) -> DataFrame:
+    """Replace the ids in ``column`` by ``moves``, a table of old and new ids. Each change adds 1 to ``counter``."""
+    moved = rows.join(moves.toDF("_old_id", "_new_id"), F.col(column) == F.col("_old_id"), "left")
+    counts = {counter: F.expr(f"{counter} + int(_new_id IS NOT NULL)")} if counter else {}
+    return moved.withColumns({column: F.coalesce("_new_id", column), **counts}).drop("_old_id", "_new_id")

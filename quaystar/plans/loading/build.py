@@ -14,8 +14,9 @@ from quaystar.model.star import FACT, STAR_TABLES
 from quaystar.operators.integrity import key_violations, null_violations, orphans, require_none
 from quaystar.plans.loading.common import LoadReport, dated_facts
 from quaystar.plans.loading.enrichment import load_sea_reports, validate_sea_reports
-from quaystar.plans.loading.feed import load_feed_records
+from quaystar.plans.loading.feed import insert_parsed_feed, load_feed_records
 from quaystar.plans.loading.relational import load_operational_tables
+from quaystar.plans.staging.feeds import parse_feed
 from quaystar.settings import DEFAULT_RULES, Rules
 from quaystar.site import Site
 from quaystar.sources.csv_files import read_csv_feed
@@ -40,12 +41,14 @@ def build_star(
 
     The operational tables go first, so that the feed numbers its members after their ids.
     """
-    first, validated = concurrently(
+    first, parsed, validated = concurrently(
         warehouse.spark,
         lambda: load_operational_tables(warehouse, source, rules),
+        lambda: parse_feed(voyages, VOYAGE_FEED),
         lambda: validate_sea_reports(sea_reports, rules),
     )
-    second = load_feed_records(warehouse, voyages, rules)
+    with warehouse.change() as change:
+        second = insert_parsed_feed(change, parsed, rules)
     reports = [first.report, second.report, load_sea_reports(warehouse, validated)]
     verify_star(warehouse)
     return reports

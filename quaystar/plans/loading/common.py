@@ -9,13 +9,25 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaystar.execution import Written, concurrently
+from quaystar.execution import Written, concurrently, stage
 from quaystar.functions.dates import calendar_columns
 from quaystar.model.spec import Feed, Link, Tables
-from quaystar.model.star import ARRIVAL, D_DATE, DATE_LINKS, DEPARTURE, FACT, MEASURES, MEMBER_LINKS
+from quaystar.model.star import (
+    ARRIVAL,
+    D_DATE,
+    DATE_LINKS,
+    DEPARTURE,
+    FACT,
+    MEASURES,
+    MEMBER_LINKS,
+    ORIGIN,
+    SKIPPER,
+    VESSEL,
+)
 from quaystar.operators.dimensions import first_uses, resolve_keys, unseen_by_key
 from quaystar.operators.integrity import IntegrityError, orphans, require_none
 from quaystar.operators.relational import follow, single_row
+from quaystar.plans.loading.minted import highest_spent
 from quaystar.sources.store import Change
 from quaystar.sources.warehouse import StarChange
 
@@ -45,15 +57,18 @@ class Load:
     facts: DataFrame
 
 
-def unseen_dates(rows: DataFrame, columns: Sequence[str], order: str, stored: DataFrame) -> DataFrame:
+def unseen_dates(
+    rows: DataFrame, columns: Sequence[str], order: str, stored: DataFrame, floor: int | None = None
+) -> DataFrame:
     """Date members for the days in ``columns`` that are not stored, numbered in order of first use."""
     used = first_uses(rows, columns, order, "datacompleta")
-    return unseen_by_key(used, stored, D_DATE, [order, "role"]).withColumns(calendar_columns("datacompleta"))
+    return unseen_by_key(used, stored, D_DATE, [order, "role"], floor).withColumns(calendar_columns("datacompleta"))
 
 
 def add_dates(change: StarChange, rows: DataFrame, columns: Sequence[str], order: str) -> Written:
-    """Add the :func:`unseen_dates` of these rows to the date dimension."""
-    return change.add_members(D_DATE, unseen_dates(rows, columns, order, change.table(D_DATE)))
+    """Add the :func:`unseen_dates` of these rows to the date dimension, and tell their ``first`` and ``last`` id."""
+    dates = unseen_dates(rows, columns, order, change.table(D_DATE), highest_spent(change, D_DATE))
+    return change.add_members(D_DATE, dates, first=F.min(D_DATE.key), last=F.max(D_DATE.key))
 
 
 def with_date_keys(rows: DataFrame, columns: Sequence[str], dates: DataFrame) -> DataFrame:
@@ -71,17 +86,28 @@ def dated_facts(facts: DataFrame, star: Tables, *extra: str) -> DataFrame:
     return facts.select(FACT.key, *keys, "data_partida", "data_chegada", *MEASURES, *extra)
 
 
+def named_facts(facts: DataFrame, star: Tables) -> DataFrame:
+    """Add the names and days that the five keys of each fact stand for."""
+    facts = follow(facts, VESSEL, star, barco_nome="nome", barco_nomeempresa="nomeempresa")
+    facts = follow(facts, SKIPPER, star, condutor_nome="nome")
+    facts = follow(facts, ORIGIN, star, origem_cidade="cidade")
+    facts = follow(facts, DEPARTURE, star, data_partida="datacompleta")
+    return follow(facts, ARRIVAL, star, data_chegada="datacompleta")
+
+
 def rejects_table(source: str) -> str:
     return f"rejected_{source}"
 
 
-def quarantine_records(change: Change, feed: Feed, rejected: DataFrame) -> None:
-    """Keep rejected feed records with their faults, unless an earlier run over the same input kept them."""
+def quarantine_records(change: Change, feed: Feed, rejected: DataFrame) -> int:
+    """Count rejected feed records, and keep them with their faults unless an earlier run over the same input did."""
     name = rejects_table(feed.name)
-    if name in change:
-        identity = F.struct("file", "position", *feed.columns)
-        rejected = rejected.join(change.read(name).select(identity.alias("kept")), identity == F.col("kept"), "anti")
-    change.append(name, rejected)
+    if name not in change:
+        return change.append(name, rejected).count
+    found, identity = stage(rejected, name), F.struct("file", "position", *feed.columns)
+    kept = change.read(name).select(identity.alias("kept"))
+    change.append(name, found.rows.join(kept, identity == F.col("kept"), "anti"))
+    return found.count
 
 
 def audit(change: Change, report: LoadReport) -> None:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaystar.execution import Written, concurrently, freeze, stage
+from quaystar.execution import Written, concurrently, stage
 from quaystar.functions.draws import draw_between
 from quaystar.functions.text import clean_code
 from quaystar.jobs import Place, job
@@ -15,17 +17,20 @@ from quaystar.model.feeds import UNKNOWN_COMPANY, VESSEL_SIZE_RANGE, VOYAGE_FEED
 from quaystar.model.spec import Link, Tables
 from quaystar.model.star import D_DATE, D_VESSEL, FACT, MEMBER_LINKS, ORIGIN, SKIPPER, VESSEL
 from quaystar.operators.dimensions import match_key, resolve_keys, unseen_by_key
-from quaystar.operators.relational import narrowed_to, new_rows, project
-from quaystar.operators.validation import parse_field, parse_records, refuse_any, rejected_records
+from quaystar.operators.relational import keep_first, narrowed_to, new_rows, project
+from quaystar.operators.validation import refuse_any, rejected_records
 from quaystar.plans.loading.common import Load, LoadReport, add_dates, insert_facts, quarantine_records, with_date_keys
-from quaystar.plans.loading.minted import note_minted
-from quaystar.plans.staging.feeds import new_voyages, reported_hours
+from quaystar.plans.loading.minted import highest_spent, note_minted
+from quaystar.plans.staging.feeds import ParsedFeed, new_voyages, parse_feed, reported_hours
 from quaystar.settings import DEFAULT_RULES, Rules
 from quaystar.site import Site
+from quaystar.sources.store import Snapshot
 from quaystar.sources.warehouse import StarChange, Warehouse
 
 SOURCE = "feed"
 DAYS = ("datapartida", "datachegada")
+# The note that lists the days of the deliveries that no load may use any more.
+WITHDRAWN = "withdrawn_deliveries"
 
 # The feed field behind each member attribute. The feed gives no vessel country, so the origin's stands in.
 MEMBER_FIELDS = {
@@ -66,7 +71,8 @@ def planned_members(records: DataFrame, star: Tables, rules: Rules = DEFAULT_RUL
 def add_members(change: StarChange, voyages: DataFrame, link: Link, rules: Rules) -> Written:
     """Add the :func:`unseen_members` of one dimension, and note the ids that they took."""
     dimension = link.parent
-    members = unseen_members(voyages, link, change.table, rules)
+    floor = highest_spent(change, dimension, rules.key_floor)
+    members = unseen_members(voyages, link, change.table, replace(rules, key_floor=floor))
     written = change.add_members(dimension, members, first=F.min(dimension.key), last=F.max(dimension.key))
     if written.count:
         note_minted(change, dimension, **written.metrics)
@@ -92,38 +98,61 @@ def reported_measures() -> dict[str, Column]:
     }
 
 
-def _validate(records: DataFrame, facts: DataFrame) -> tuple[Written, DataFrame]:
-    """Split records into the voyages to insert and the records to reject.
+def without_withdrawn(records: DataFrame, warehouse: Snapshot) -> DataFrame:
+    """The records of all deliveries but those that were withdrawn from the warehouse."""
+    days = [date.fromisoformat(day) for day in warehouse.notes.get(WITHDRAWN, [])]
+    return records.where(~F.col("received_on").isin(days)) if days else records
 
-    An unsound record is only skipped, not rejected, if its voyage is a fact by the time it arrives.
-    """
-    facts = narrowed_to(facts.select(FACT.key), project(records, idviagem=parse_field(VOYAGE_FEED, FACT.key)))
-    voyages, unsound = concurrently(
-        records.sparkSession,
-        lambda: stage(new_voyages(records, facts), "feed-voyages"),
-        lambda: freeze(new_rows(parse_records(records, VOYAGE_FEED).where("NOT sound"), facts, FACT.key)),
-    )
-    unsound = unsound.join(project(voyages.rows, FACT.key, inserted_at="record_no"), FACT.key, "left")
-    return voyages, rejected_records(unsound.where("inserted_at IS NULL OR record_no < inserted_at"), VOYAGE_FEED)
 
+def first_records(sound: DataFrame, warehouse: Snapshot) -> DataFrame:
+    """Each voyage's first typed record in the deliveries that count."""
+    usable = without_withdrawn(sound, warehouse).select("record_no", "received_on", *VOYAGE_FEED.columns)
+    return keep_first(usable, [FACT.key], ["record_no"])
 
-def insert_feed_records(change: StarChange, records: DataFrame, rules: Rules = DEFAULT_RULES) -> Load:
+
+def add_dimensions(change: StarChange, voyages: DataFrame, rules: Rules) -> None:
+    """Add all members and dates that these feed voyages need."""
+    members = [partial(add_members, change, voyages, link, rules) for link in MEMBER_LINKS]
+    *_, dates = concurrently(change.spark, *members, partial(add_dates, change, voyages, DAYS, "record_no"))
+    if dates.count:
+        note_minted(change, D_DATE, **dates.metrics)
+
+
+def as_facts(voyages: DataFrame, star: Tables) -> DataFrame:
+    """Feed voyages with their five keys, their measures and their origin in the feed, once their members are stored."""
+    keyed = with_date_keys(with_member_keys(voyages, star), DAYS, star(D_DATE))
+    origin = {"from_record_no": F.col("record_no"), "delivered_on": F.col("received_on")}
+    return keyed.withColumns(reported_measures() | origin)
+
+
+def _rejects(unsound: DataFrame, facts: DataFrame, voyages: DataFrame) -> DataFrame:
+    """An unsound record is only skipped, not rejected, if its voyage is a fact by the time it arrives."""
+    inserted = project(voyages, FACT.key, inserted_at="record_no")
+    unloaded = new_rows(unsound, facts, FACT.key).join(inserted, FACT.key, "left")
+    return rejected_records(unloaded.where("inserted_at IS NULL OR record_no < inserted_at"), VOYAGE_FEED)
+
+
+def insert_parsed_feed(change: StarChange, feed: ParsedFeed, rules: Rules = DEFAULT_RULES) -> Load:
     """Add each new voyage's first sound record, with the members and dates that it needs, to a change."""
-    voyages, rejects = _validate(records, change.table(FACT))
+    named = feed.sound.select(FACT.key).union(feed.unsound.select(FACT.key))
+    facts = narrowed_to(change.table(FACT).select(FACT.key), named)
+    voyages = stage(new_rows(first_records(feed.sound, change), facts, FACT.key), "feed-voyages")
+    rejects = _rejects(without_withdrawn(feed.unsound, change), facts, voyages.rows)
     if rules.strict:
         refuse_any(rejects, VOYAGE_FEED.name)
-    *_, rows_read, rejected = concurrently(
+    _, rejected = concurrently(
         change.spark,
-        *[partial(add_members, change, voyages.rows, link, rules) for link in MEMBER_LINKS],
-        partial(add_dates, change, voyages.rows, DAYS, "record_no"),
+        partial(add_dimensions, change, voyages.rows, rules),
         partial(quarantine_records, change, VOYAGE_FEED, rejects),
-        records.count,
-        rejects.count,
     )
-    skipped = rows_read - voyages.count - rejected
-    report = LoadReport(SOURCE, rows_read, inserted=voyages.count, skipped=skipped, rejected=rejected)
-    keyed = with_date_keys(with_member_keys(voyages.rows, change.table), DAYS, change.table(D_DATE))
-    return insert_facts(change, keyed.withColumns(reported_measures()), report, given=())
+    skipped = feed.records - voyages.count - rejected
+    report = LoadReport(SOURCE, feed.records, inserted=voyages.count, skipped=skipped, rejected=rejected)
+    return insert_facts(change, as_facts(voyages.rows, change.table), report, given=())
+
+
+def insert_feed_records(change: StarChange, records: DataFrame, rules: Rules = DEFAULT_RULES) -> Load:
+    """Parse raw records and insert them."""
+    return insert_parsed_feed(change, parse_feed(records, VOYAGE_FEED), rules)
 
 
 def load_feed_records(warehouse: Warehouse, records: DataFrame, rules: Rules = DEFAULT_RULES) -> Load:
@@ -146,7 +175,7 @@ def load_voyage_feed(spark: SparkSession, place: Place) -> DataFrame:
 def _load_dimension(site: Site, link: Link) -> DataFrame:
     records = site.feed(VOYAGE_FEED)
     with site.warehouse(FACT, link.parent).change() as change:
-        voyages = new_voyages(records, change.table(FACT), *MEMBER_FIELDS[link].values())
+        voyages = new_voyages(without_withdrawn(records, change), change.table(FACT), *MEMBER_FIELDS[link].values())
         return add_members(change, voyages, link, site.settings).rows
 
 
@@ -174,4 +203,5 @@ def dim_date(spark: SparkSession, place: Place) -> DataFrame:
     site = Site(spark, place)
     records = site.feed(VOYAGE_FEED)
     with site.warehouse(FACT, D_DATE).change() as change:
-        return add_dates(change, new_voyages(records, change.table(FACT), *DAYS), DAYS, "record_no").rows
+        voyages = new_voyages(without_withdrawn(records, change), change.table(FACT), *DAYS)
+        return add_dates(change, voyages, DAYS, "record_no").rows

@@ -1,19 +1,31 @@
-"""Guarding the ids that feed loads hand out.
+"""Keeping apart the ids that feed loads hand out and those of the operational source.
 
 Operational members keep their source ids, and feed members are numbered after the highest stored
 id. If the source later uses a number that a feed member got, its voyages would silently attach to the
-wrong member. So the warehouse notes the ranges it has handed out, and such a load is refused.
+wrong member. So the warehouse notes the ranges it has handed out, and such a load is refused until
+the feed's members have been moved out of the way.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaystar.model.spec import Table
-from quaystar.model.star import MEMBER_LINKS
+from quaystar.execution import Written, concurrently, stage
+from quaystar.model.spec import Link, Table, Tables
+from quaystar.model.star import FACT, MEMBER_LINKS
+from quaystar.operators.dimensions import repoint
 from quaystar.operators.integrity import IntegrityError
+from quaystar.operators.ordered import number_rows
+from quaystar.operators.relational import new_rows, project, single_row, union_all
+from quaystar.sources.export import MEMBER_SOURCES
 from quaystar.sources.store import Change, Snapshot
+from quaystar.sources.warehouse import StarChange, Warehouse
+
+# Moved members go to the start of an unused stretch of 2 ** 40 ids. Later feed members follow them there.
+_STRETCH_BITS = 40
 
 
 class IdCollision(IntegrityError):
@@ -22,10 +34,20 @@ class IdCollision(IntegrityError):
     def __init__(self, voyage: int) -> None:
         super().__init__(
             f"operational voyage {voyage} uses a member id that a feed load gave to another member; "
-            "number feed members clear of the source's ids with the key_floor setting"
+            "run renumber_feed_members, and then this load again"
         )
 
 
+def moved_table(dimension: Table) -> str:
+    """The table of each ``old_id`` that the feed gave back to the source, with the ``new_id`` of its member."""
+    return f"moved_{dimension.name}"
+
+
+def retired_table(dimension: Table) -> str:
+    """The table of each ``retired_id`` that was merged away, with the ``surviving_id`` that now stands for it."""
+    return f"retired_{dimension.name}"
+
+
 def note_minted(change: Change, dimension: Table, first: int, last: int) -> None:
     """Record a range of ids as handed out, extending the latest range where it continues that."""
     ranges = change.notes.setdefault(f"minted_{dimension.name}", [])
@@ -33,13 +55,92 @@ def note_minted(change: Change, dimension: Table, first: int, last: int) -> None
         ranges[-1][1] = last
     else:
         ranges.append([first, last])
+    note_spent(change, dimension, last)
 
 
-def uses_minted_id(warehouse: Snapshot) -> Column:
-    """Whether a row's vessel, skipper or origin key lies in a range that was handed out."""
-    inside = [
-        f"{link.column} BETWEEN {first} AND {last}"
-        for link in MEMBER_LINKS
-        for first, last in warehouse.notes.get(f"minted_{link.parent.name}", [])
-    ]
+def note_spent(change: Change, dimension: Table, highest: int) -> None:
+    """Record that ids up to this one must not be handed out, even if their members are gone."""
+    change.notes[f"spent_{dimension.name}"] = highest_spent(change, dimension, highest)
+
+
+def highest_spent(warehouse: Snapshot, dimension: Table, at_least: int | None = None) -> int | None:
+    return max({warehouse.notes.get(f"spent_{dimension.name}"), at_least} - {None}, default=None)
+
+
+def is_minted(warehouse: Snapshot, dimension: Table, column: str) -> Column:
+    """Whether the id in ``column`` lies in a range that a feed load handed out."""
+    ranges = warehouse.notes.get(f"minted_{dimension.name}", [])
+    inside = [f"{column} BETWEEN {first} AND {last}" for first, last in ranges]
     return F.expr(" OR ".join(["false", *inside]))
+
+
+def with_stored_keys(voyages: DataFrame, warehouse: Snapshot) -> DataFrame:
+    """Turn retired source ids into their survivors', and mark the voyages ``colliding`` with a feed member."""
+    colliding = F.lit(False)
+    for link in MEMBER_LINKS:
+        taken = is_minted(warehouse, link.parent, link.column)
+        if moved_table(link.parent) in warehouse:
+            given_back = project(warehouse.read(moved_table(link.parent)), **{link.column: "old_id", link.role: "true"})
+            voyages, taken = voyages.join(given_back, link.column, "left"), taken & F.isnull(link.role)
+        colliding |= taken
+    voyages = voyages.withColumn("colliding", colliding).drop(*[link.role for link in MEMBER_LINKS])
+    for link in MEMBER_LINKS:
+        if retired_table(link.parent) in warehouse:
+            voyages = repoint(voyages, link.column, warehouse.read(retired_table(link.parent)))
+    return voyages
+
+
+def repoint_facts(change: StarChange, moves: dict[Link, DataFrame], log_table: str) -> None:
+    """Apply tables of old and new ids to the facts' keys. ``log_table`` tells how many keys of which facts changed."""
+
+    def move(facts: DataFrame) -> DataFrame:
+        facts = facts.withColumn("keys_changed", F.lit(0))
+        for link, ids in moves.items():
+            facts = repoint(facts, link.column, ids, "keys_changed")
+        return facts
+
+    affected = move(change.table(FACT)).where("keys_changed > 0").select(FACT.key, "keys_changed")
+    if (repointed := change.replace(log_table, affected)).count:
+        change.update_facts(repointed.rows, move)
+
+
+def renumber_minted(warehouse: Warehouse, source: Tables) -> None:
+    """Move every feed member whose id an operational member has to a free id, with its facts, in one commit."""
+    found = concurrently(warehouse.spark, *[partial(_colliding_ids, warehouse, source, link) for link in MEMBER_LINKS])
+    colliding = {link: ids.rows for link, ids in zip(MEMBER_LINKS, found, strict=True) if ids.count}
+    if not colliding:
+        return
+    with warehouse.change() as change:
+        steps = [partial(_move_members, change, source, link, ids) for link, ids in colliding.items()]
+        moves = concurrently(change.spark, *steps)
+        repoint_facts(change, dict(zip(colliding, moves, strict=True)), "renumbered_facts")
+
+
+def _colliding_ids(warehouse: Warehouse, source: Tables, link: Link) -> Written:
+    dimension = link.parent
+    operational = project(source(MEMBER_SOURCES[dimension]), old_id=dimension.key)
+    ids = operational.where(is_minted(warehouse, dimension, "old_id"))
+    if moved_table(dimension) in warehouse:
+        ids = new_rows(ids, warehouse.read(moved_table(dimension)), "old_id")
+    return stage(ids, "colliding-ids")
+
+
+def _move_members(change: StarChange, source: Tables, link: Link, colliding: DataFrame) -> DataFrame:
+    dimension, members = link.parent, change.table(link.parent)
+    taken = [project(rows, id=dimension.key) for rows in (members, source(MEMBER_SOURCES[dimension]))]
+    spent = single_row(change.spark, id=highest_spent(change, dimension, 0))
+    start = _free_stretch(union_all([*taken, project(change.table(FACT), id=link.column), spent]))
+    numbered = number_rows(colliding, ["old_id"], "new_id").withColumn("new_id", F.col("new_id") + start)
+    moves = change.append(moved_table(dimension), numbered)
+    note_minted(change, dimension, start + 1, start + moves.count)
+    change.replace(dimension.name, repoint(members, dimension.key, moves.rows))
+    if (name := retired_table(dimension)) in change:
+        change.replace(name, repoint(repoint(change.read(name), "retired_id", moves.rows), "surviving_id", moves.rows))
+    return moves.rows
+
+
+def _free_stretch(taken: DataFrame) -> int:
+    """The start of the highest stretch of ids that follows a used one, is unused, and is far from overflowing."""
+    used = project(taken, stretch=F.shiftright("id", _STRETCH_BITS)).distinct()
+    free = new_rows(project(used, stretch="stretch + 1"), used, "stretch")
+    return free.where(F.col("stretch") < 2 ** (62 - _STRETCH_BITS)).agg(F.max("stretch")).first()[0] << _STRETCH_BITS

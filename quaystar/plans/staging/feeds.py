@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaystar.execution import stage
 from quaystar.functions.dates import day_hours
 from quaystar.functions.text import clean_code, encode_labels
 from quaystar.jobs import Place, job
@@ -17,6 +20,24 @@ from quaystar.site import Site
 from quaystar.sources.csv_files import file_number, read_csv_files
 
 
+@dataclass(frozen=True)
+class ParsedFeed:
+    """A feed after its one pass through the parsers: typed ``sound`` records, the ``unsound`` ones, and how many."""
+
+    sound: DataFrame
+    unsound: DataFrame
+    records: int
+    faulty: int
+
+
+def parse_feed(records: DataFrame, feed: Feed) -> ParsedFeed:
+    """Parse and count all records into shared storage. This needs no warehouse, so it can run beside other loads."""
+    parsed = parse_records(records, feed).withColumn("raw", F.expr("IF(sound, NULL, raw)"))
+    staged = stage(parsed, f"parsed-{feed.name}", "sound", faulty=F.expr("count_if(NOT sound)"))
+    sound, unsound = staged.rows.where("sound").drop("sound", "raw"), staged.rows.where("NOT sound")
+    return ParsedFeed(sound, unsound, staged.count, staged.metrics["faulty"])
+
+
 def first_voyages(records: DataFrame, *fields: str) -> DataFrame:
     """Each voyage's first sound record, typed: ``idviagem``, ``record_no`` and the given fields, or all."""
     fields = fields or tuple(field for field in VOYAGE_FEED.columns if field != "idviagem")
@@ -41,14 +62,13 @@ def sea_state_code(label: Column | str) -> Column:
 
 def sea_reports(records: DataFrame) -> DataFrame:
     """The sound enrichment records under the fact table's column names, with the sea state coded."""
-    return project(
-        sound_records(records, ENRICHMENT_FEED),
-        "record_no",
-        "received_on",
-        idviagem="id_viagem",
-        estado_mar=sea_state_code("estado_mar"),
-        distancia_km="distancia_km",
-    )
+    return as_sea_reports(sound_records(records, ENRICHMENT_FEED), "record_no", "received_on")
+
+
+def as_sea_reports(sound: DataFrame, *kept: str, **others: Column | str) -> DataFrame:
+    """Like :func:`sea_reports`, for records that are typed already."""
+    coded = sea_state_code("estado_mar")
+    return project(sound, *kept, **others, idviagem="id_viagem", estado_mar=coded, distancia_km="distancia_km")
 
 
 def _scan(site: Site, feed: Feed) -> DataFrame:

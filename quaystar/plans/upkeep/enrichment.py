@@ -11,42 +11,62 @@ from quaystar.model.feeds import ENRICHMENT_FEED
 from quaystar.model.operational import VOYAGES
 from quaystar.model.star import FACT, MEASURES, ORIGIN
 from quaystar.operators.ordered import middle_values, over_ordered, previous
-from quaystar.operators.relational import aggregate, new_rows, project, update_by_key
-from quaystar.plans.loading.enrichment import latest_reports
+from quaystar.operators.relational import aggregate, keep_last, new_rows, project
+from quaystar.operators.validation import sound_records
+from quaystar.plans.loading.enrichment import ENRICHED, STAMPS, stamps, with_stored_state, write_reports
 from quaystar.plans.loading.relational import load_operational_tables
-from quaystar.plans.staging.feeds import sea_reports
+from quaystar.plans.staging.feeds import as_sea_reports, sea_reports
 from quaystar.site import Site
 from quaystar.sources.store import TableStore
 from quaystar.sources.warehouse import Warehouse
 
-ENRICHED = ("estado_mar", "distancia_km")
 PENDING = "enrichment_pending"
+WAITING_RECORDS = "waiting_records"
 
 
 def keep_pending(store: TableStore, records: DataFrame, facts: DataFrame) -> DataFrame:
-    """Add the latest sea report of each voyage that is no fact yet to the pending table, and return that table.
+    """Keep every sound record whose voyage is no fact yet, and return the latest report of each such voyage.
 
-    Reports kept from earlier deliveries stay, unless these records bring another for the same voyage.
+    Records of earlier deliveries stay until they are replayed, and one that is delivered again counts once. So the
+    result is the same however the feed is cut into deliveries.
     """
-    waiting = new_rows(latest_reports(records), facts, FACT.key)
-    if PENDING in store:
-        waiting = freeze(waiting)
-        waiting = waiting.unionByName(new_rows(store.read(PENDING), waiting, FACT.key))
-    return store.save(PENDING, waiting)
+    sound = sound_records(records, ENRICHMENT_FEED)
+    with store.change() as change:
+        if "file" in records.columns:
+            origin = {"file": "file", "position": "position", "kept_in": f"{change.version}L"}
+        else:
+            origin = {"file": "string(NULL)", "position": "record_no", "kept_in": "0L"}
+        reports = as_sea_reports(sound, "record_no", "received_on", **origin, **stamps(records))
+        waiting = new_rows(reports, facts, FACT.key)
+        if WAITING_RECORDS in change:
+            identity = F.struct("file", "position", FACT.key, *ENRICHED)
+            kept = change.read(WAITING_RECORDS).select(identity.alias("kept"))
+            waiting = waiting.join(kept, identity == F.col("kept"), "left_anti")
+        change.append(WAITING_RECORDS, waiting)
+        return change.replace(PENDING, _latest(new_rows(change.read(WAITING_RECORDS), facts, FACT.key))).rows
+
+
+def _latest(waiting: DataFrame) -> DataFrame:
+    order = ["applied_file_no", "kept_in", "record_no"]
+    latest = keep_last(waiting, [FACT.key], order, records=F.count("*"), waiting_since=F.min("received_on"))
+    return latest.select(FACT.key, "records", "waiting_since", "record_no", *ENRICHED, *STAMPS)
 
 
 def replay_pending(store: TableStore, warehouse: Warehouse) -> DataFrame:
     """Apply the pending reports whose voyages have since been loaded, and return them.
 
-    A fact that already has a distance got it from a later report, and is left alone. That also makes it harmless
-    to stop between updating the facts and clearing the reports.
+    A fact that has a distance already is left alone, unless it came from a report that is known to be older. That also
+    makes it harmless to stop between updating the facts and clearing the reports.
     """
-    pending, facts = store.read(PENDING), warehouse.table(FACT)
-    due = stage(pending.join(facts.where("distancia_km IS NULL"), FACT.key, "left_semi"), "due-reports")
+    facts = warehouse.facts_with_lineage()
+    compared = with_stored_state(_latest(store.read(WAITING_RECORDS)), facts)
+    due = stage(compared.where("newer OR stored.distancia_km IS NULL"), "due-reports")
     if due.count:
         with warehouse.change() as change:
-            change.update_facts(due.rows, lambda rows: update_by_key(rows, due.rows, FACT.key))
-    store.save(PENDING, new_rows(pending, facts, FACT.key))
+            write_reports(change, due.rows)
+    with store.change() as change:
+        for table in (WAITING_RECORDS, PENDING):
+            change.replace(table, new_rows(change.read(table), facts, FACT.key))
     return due.rows
 
 

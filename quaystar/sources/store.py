@@ -103,9 +103,13 @@ class Change(Snapshot):
         kept = [path for path in whole + loose if path not in stale]
         return self._write(name, transform(self._read_paths(name, sorted(stale))), kept, {})
 
+    def _arranged(self, name: str, rows: DataFrame) -> DataFrame:
+        """How a table's rows are spread over its files: as they come, unless a kind of store knows better."""
+        return rows
+
     def _write(self, name: str, rows: DataFrame, kept: list[str], metrics: dict[str, Column]) -> Written:
         part = f"{self.root}/{name}/{self.version:06d}-{uuid.uuid4().hex[:12]}"
-        written = write(rows, part, **metrics)
+        written = write(self._arranged(name, rows), part, **metrics)
         schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema)
         self._set(name, schema, [*kept, part] if written.count else kept)
         return written

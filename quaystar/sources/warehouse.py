@@ -13,9 +13,17 @@ from quaystar.model.star import FACT, STAR_TABLES
 from quaystar.operators.validation import conform
 from quaystar.sources.store import Change, Snapshot, TableStore
 
-# Stored beside each fact: the load that inserted it, the warehouse version that this load made, and
-# the last streamed sea report applied to it. All are null for facts taken over from an export.
-LINEAGE = {"source": "string", "load_no": "bigint", "applied_record_no": "bigint"}
+# Stored beside each fact: the load that inserted it and the warehouse version that this made; the feed record and
+# delivery that it came from; and the number of the record, or file, of the last sea report applied to it. All are null
+# for facts taken over from an export.
+LINEAGE = {
+    "source": "string",
+    "load_no": "bigint",
+    "from_record_no": "bigint",
+    "delivered_on": "date",
+    "applied_record_no": "bigint",
+    "applied_file_no": "bigint",
+}
 STORED_FACT = Table(FACT.name, {**FACT.columns, **LINEAGE}, key=FACT.key)
 
 
@@ -25,7 +33,7 @@ class _Star(Snapshot):
         return self.read(table.name).select(*table.columns)
 
     def facts_with_lineage(self) -> DataFrame:
-        return self.read(FACT.name)
+        return conform(self.read(FACT.name), STORED_FACT)
 
 
 class StarChange(Change, _Star):
@@ -43,7 +51,15 @@ class StarChange(Change, _Star):
 
     def update_facts(self, voyages: DataFrame, update: Callable[[DataFrame], DataFrame]) -> Written:
         """Apply ``update`` to the fact files that hold any of ``voyages``, which has one row per voyage."""
-        return self.rewrite(FACT.name, voyages.select(FACT.key), lambda rows: conform(update(rows), STORED_FACT))
+
+        def transform(facts: DataFrame) -> DataFrame:
+            return conform(update(conform(facts, STORED_FACT)), STORED_FACT)
+
+        return self.rewrite(FACT.name, voyages.select(FACT.key), transform)
+
+    def _arranged(self, name: str, rows: DataFrame) -> DataFrame:
+        """Each fact file holds one sorted range of voyages, so an update of neighbouring ones touches few files."""
+        return rows.repartitionByRange(FACT.key).sortWithinPartitions(FACT.key) if name == FACT.name else rows
 
 
 class Warehouse(TableStore, _Star):

@@ -5,7 +5,9 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quaystar.execution import stage
 from quaystar.jobs import Place, job
 from quaystar.model.feeds import ENRICHMENT_FEED, FILE_KINDS, VOYAGE_FEED
 from quaystar.model.spec import Feed
@@ -14,13 +16,13 @@ from quaystar.plans.loading.enrichment import apply_sea_reports, validate_sea_re
 from quaystar.plans.loading.feed import insert_feed_records
 from quaystar.settings import DEFAULT_RULES, Rules
 from quaystar.site import Site
-from quaystar.sources.csv_files import read_csv_feed
+from quaystar.sources.csv_files import in_order_of_arrival, read_csv_feed
 from quaystar.sources.files import require
 from quaystar.sources.warehouse import StarChange
 from quaystar.streaming.replay import replay_archive
 from quaystar.streaming.runner import Stream, file_reader
 
-# Further new files wait for the next batch.
+# New files are loaded this many at a time, in their order of arrival, which gives the same star as all at once.
 FILES_PER_BATCH = 10_000
 
 
@@ -33,16 +35,20 @@ def voyage_loader(rules: Rules = DEFAULT_RULES) -> Stream:
 def voyage_file_loader(rules: Rules = DEFAULT_RULES) -> Stream:
     """Like :func:`voyage_loader`, for the CSV files of a landing folder. Files must be moved there complete.
 
-    The stream carries only the names of new files, so a large one can still be read by many tasks.
+    The stream carries only the names of new files, so a large one can still be read by many tasks. It takes all new
+    files in one commit, because Spark would split them up by modification time and not by name.
     """
 
     def new_files(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
         listing = file_reader(spark, "path string, modificationTime timestamp, length bigint, content binary")
         folder = require(spark, f"{landing}/{FILE_KINDS[feed]}")
-        return listing.option("maxFilesPerTrigger", FILES_PER_BATCH).load(folder, "binaryFile").select("path")
+        return listing.load(folder, "binaryFile").selectExpr("path", "_metadata.file_path AS file")
 
     def load(change: StarChange, files: DataFrame) -> None:
-        if paths := [path for (path,) in files.collect()]:
+        listed = stage(in_order_of_arrival(files), "new-files")
+        for done in range(0, listed.count, FILES_PER_BATCH):
+            batch = listed.rows.where(F.col("arrival").between(done + 1, done + FILES_PER_BATCH))
+            paths = [path for (path,) in batch.select("path").collect()]
             insert_feed_records(change, read_csv_feed(change.spark, paths, VOYAGE_FEED), rules)
 
     return Stream("voyage_file_loader", [VOYAGE_FEED], lambda read: read(VOYAGE_FEED), load, watch=new_files)
@@ -52,7 +58,7 @@ def sea_report_loader(rules: Rules = DEFAULT_RULES) -> Stream:
     """A stream to run into a warehouse. Deliveries may arrive in any order."""
 
     def update(change: StarChange, records: DataFrame) -> None:
-        apply_sea_reports(change, validate_sea_reports(records, rules), only_newer=True)
+        apply_sea_reports(change, validate_sea_reports(records, rules))
 
     return Stream("sea_report_loader", [ENRICHMENT_FEED], lambda read: read(ENRICHMENT_FEED), update)
 

@@ -10,7 +10,7 @@ from quaystar.model.feeds import UNKNOWN_COMPANY, VOYAGE_FEED
 from quaystar.model.star import D_DATE, D_LOCATION, D_SKIPPER, D_VESSEL, FACT, STAR_TABLES
 from quaystar.operators.integrity import IntegrityError
 from quaystar.operators.validation import RejectedInput, conform
-from quaystar.plans.loading import backfill, build, common, enrichment, feed, relational, restate
+from quaystar.plans.loading import alternating, backfill, build, common, enrichment, feed, relational, restate, withdraw
 from quaystar.plans.loading.minted import IdCollision
 from quaystar.plans.reports.growth import growth_forecast
 from quaystar.plans.staging.extract import voyage_extract, voyage_extract_fanout
@@ -19,7 +19,7 @@ from quaystar.settings import Settings
 from quaystar.site import Site
 from quaystar.sources.warehouse import StarChange, Warehouse
 from tests import datasets
-from tests.compare import rows_of
+from tests.compare import rows_of, sql_rows
 
 
 def settings_for(folder, warehouse, **others) -> Settings:
@@ -107,10 +107,84 @@ def test_loading_pieces_equals_loading_the_whole_at_any_partitioning(spark, awkw
     assert star_rows(spark, tmp_path / "pieces") == star_rows(spark, tmp_path / "whole")
 
 
-def test_a_source_id_that_the_feed_handed_out_is_refused(spark, copy_of_built, tmp_path):
+def test_a_source_id_that_the_feed_handed_out_is_refused_until_its_member_has_moved(spark, copy_of_built, tmp_path):
     with_company = datasets.write_harbour(tmp_path / "later", empresabarco=[(1, "Atlântico"), (99, "Nova")])
+    settings = replace(copy_of_built, source=str(with_company))
     with pytest.raises(IdCollision, match="voyage 5"):
-        relational.load_relational(spark, replace(copy_of_built, source=str(with_company)))
+        relational.load_relational(spark, settings)
+    assert alternating.renumber_feed_members(spark, settings).collect() == [("d_barco", 12, 2**40 + 1)]
+    relational.load_relational(spark, settings)
+    warehouse = Warehouse.open(spark, settings.warehouse)
+    records = [datasets.voyage_record(200), datasets.voyage_record(201, nomebarco="Foca")]
+    feed.load_feed_records(warehouse, spark.createDataFrame(records, VOYAGE_FEED.schema))
+    named = common.named_facts(warehouse.table(FACT), warehouse.table).where("barco_nome NOT IN ('Aurora', 'Boreal')")
+    assert rows_of(named.select("idviagem", "d_barco_idbarco", "barco_nome")) == [
+        (5, 12, "Cisne"),
+        *[(voyage, 2**40 + 1, "Delta") for voyage in (100, 101, 200)],
+        (201, 2**40 + 2, "Foca"),
+    ]
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_alternating_loads_leave_every_fact_on_its_own_members(spark, request, tmp_path, data):
+    folder = request.getfixturevalue(data)
+    settings = Settings(data=str(folder), warehouse=str(tmp_path))
+    facts = {row.idviagem: row for row in alternating.load_alternating_sources(spark, settings).collect()}
+    keys = ("idviagem", "d_barco_idbarco", "d_condutor_idcondutor", "d_localizacao_idlocalizacao")
+    operational = [
+        {row[0]: row[1] for row in datasets.read_columns(folder, t)} for t in ("barco", "condutor", "localizacao")
+    ]
+    minted = set(sql_rows("minted_id_collisions", folder, "dimension", "member_id"))
+    reported = sql_rows("new_voyages", folder, "idviagem", "nomebarco", "nomecondutor", "cidade_origem")
+    for (voyage, *ids), (_, *names) in zip(sql_rows("load_voyage_feed", folder, *keys), reported, strict=True):
+        fact = facts.pop(voyage)
+        collides = [pair in minted for pair in zip((D_VESSEL.name, D_SKIPPER.name, D_LOCATION.name), ids, strict=True)]
+        assert (fact.source, fact.keys_moved) == ("feed", sum(collides))
+        for old, new, moved, taken in zip(ids, fact[2:5], collides, operational, strict=True):
+            assert new not in taken if moved else new == old
+        found = (fact.barco_nome, fact.condutor_nome, fact.origem_cidade)
+        assert [name.rstrip(" ").lower() for name in found] == [name.rstrip(" ").lower() for name in names]
+    from_feed = {voyage for voyage, *_ in reported}
+    expected = {
+        voyage: ("relational", *ids, 0, *[names[key] for names, key in zip(operational, ids, strict=True)])
+        for voyage, *ids in sql_rows("load_relational", folder, *keys)
+        if voyage not in from_feed
+    }
+    assert minted and expected == {voyage: (*fact[1:7], *fact[8:10]) for voyage, fact in facts.items()}
+    before = star_rows(spark, tmp_path)
+    alternating.load_alternating_sources(spark, settings)
+    assert star_rows(spark, tmp_path) == before
+
+
+def test_a_withdrawn_delivery_leaves_nothing_behind_and_stays_out(spark, tmp_path):
+    good, bad, later = date(2024, 6, 3), date(2024, 6, 10), date(2024, 6, 17)
+    records = [
+        datasets.voyage_record(1, good),
+        datasets.voyage_record(2, bad, nomebarco="Wrong", datachegada="9/9/2024"),
+        datasets.voyage_record(3, bad, cidade_origem="Nowhere"),
+        datasets.voyage_record(4, later, idviagem="2", nomebarco="Right"),
+    ]
+    datasets.write_tables(tmp_path, voyage_feed=records, enrichment_feed=[(1, later, "2", "calmo", "70")])
+    settings = Settings(data=str(tmp_path), warehouse=f"{tmp_path}/star")
+    build.load_all_sources(spark, settings)
+    for chosen in (None, bad):
+        facts = withdraw.withdraw_delivery(spark, replace(settings, delivery=chosen))
+        assert [row[:4] for row in rows_of(facts)] == [
+            (1, "kept", 1, "delta"),
+            (2, "replaced", 4, "right"),
+            (3, "deleted", None, None),
+        ]
+        star = star_rows(spark, settings.warehouse)
+        assert [(row[0], row[-1]) for row in star[FACT.name]] == [(1, None), (2, 70)]
+        assert [row[:2] for row in star[D_VESSEL.name]] == [(1, "Delta"), (3, "Right")]
+        assert (len(star[D_LOCATION.name]), len(star[D_DATE.name])) == (1, 2)
+
+
+def test_numbered_sea_files_keep_their_order_across_runs_and_other_files_always_apply(spark, copy_of_built, tmp_path):
+    for name, distance, expected in (("20", 20, 20), ("10", 10, 20), ("sea", 7, 7)):
+        (path := tmp_path / f"{name}.csv").write_text(f"id_viagem,estado_mar,distancia_km\n1,calmo,{distance}")
+        facts = enrichment.load_enrichment(spark, replace(copy_of_built, enrichment_feed=str(path)))
+        assert facts.where("idviagem = 1").first().distancia_km == expected
 
 
 def test_a_key_floor_keeps_feed_members_clear_of_source_ids(spark, harbour, tmp_path):

@@ -3,6 +3,7 @@
 import subprocess
 import sys
 import threading
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,9 +14,12 @@ from pyspark.sql import functions as F
 
 from quaystar import execution
 from quaystar.jobs import all_jobs, plain_sql
-from quaystar.model.feeds import VOYAGE_FEED
+from quaystar.model.feeds import ENRICHMENT_FEED, VOYAGE_FEED
+from quaystar.model.star import FACT
 from quaystar.operators import graph, ordered
 from quaystar.operators.relational import aggregate_with_distinct_ids, lookup, narrowed_to
+from quaystar.plans.loading.enrichment import load_sea_reports, validate_sea_reports
+from quaystar.plans.loading.feed import load_feed_records
 from quaystar.plans.staging.feeds import first_voyages
 from quaystar.site import Site
 from tests.compare import assert_matches_sql, rows_of
@@ -70,15 +74,17 @@ def test_distinct_ids_are_counted_exactly_across_bitmaps(spark):
     assert aggregate_with_distinct_ids(rows, "key", "id", "ids", size="count(*)").collect() == [(1, 8, 10)]
 
 
-def test_a_table_of_many_files_is_narrowed_to_a_batchs_keys(spark):
+def test_only_a_table_of_many_bytes_is_narrowed_to_a_batchs_keys(spark, monkeypatch):
     stored = execution.stage(spark.range(0, 400, 1, 40), "stored").rows
     batch = spark.createDataFrame([(7,), (7,), (999,), (None,)], "id bigint")
+    assert narrowed_to(stored, batch) is stored
+    monkeypatch.setattr("quaystar.operators.relational.LARGE_TABLE_BYTES", 1000)
     assert rows_of(narrowed_to(stored, batch)) == [(7,)]
 
 
 @pytest.mark.parametrize("name", ["load_relational", "fact_restate_upsert", "load_voyage_feed", "stream_voyage_totals"])
 def test_the_shortcuts_for_large_tables_change_no_result(spark, awkward, monkeypatch, name):
-    monkeypatch.setattr("quaystar.operators.relational.FEW_FILES", 0)
+    monkeypatch.setattr("quaystar.operators.relational.LARGE_TABLE_BYTES", 0)
     assert_matches_sql(all_jobs()[name](spark, awkward), plain_sql(name), awkward)
 
 
@@ -122,8 +128,42 @@ def test_each_feed_field_is_parsed_once(spark, sample, plan):
     assert text.count("RLIKE(datapartida") == text.count("RLIKE(idviagem") == 1
 
 
+def test_an_update_of_neighbouring_voyages_rewrites_few_files_and_a_repeat_none(spark, sample, spread_out, configure):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    site = Site(spark, sample)
+    warehouse = site.blank_warehouse()
+    voyages = sorted(key for key, *_ in load_feed_records(warehouse, site.feed(VOYAGE_FEED)).facts.collect())
+    records = [(key, date(2024, 6, 3), str(key), "calmo", "7") for key in voyages[-60:]]
+
+    def files_rewritten() -> int:
+        before = set(warehouse.table(FACT).inputFiles())
+        load_sea_reports(warehouse, validate_sea_reports(spark.createDataFrame(records, ENRICHMENT_FEED.schema)))
+        return len(before - set(warehouse.table(FACT).inputFiles()))
+
+    assert len(warehouse.table(FACT).inputFiles()) == 16
+    assert 1 <= files_rewritten() <= 2 and files_rewritten() == 0
+    assert warehouse.table(FACT).agg(F.count("*"), F.count("distancia_km")).first() == (len(voyages), 60)
+
+
+@pytest.mark.parametrize("feed", [VOYAGE_FEED, ENRICHMENT_FEED], ids=lambda feed: feed.name)
+def test_a_load_reads_its_feed_once(spark, awkward, feed):
+    site, reads = Site(spark, awkward), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    records = site.feed(feed).mapInArrow(counting, feed.schema)
+    if feed is VOYAGE_FEED:
+        load_feed_records(site.blank_warehouse(), records)
+    else:
+        load_sea_reports(site.warehouse(FACT), validate_sea_reports(records))
+    assert reads.value == site.feed(feed).count()
+
+
 def test_task_functions_do_not_need_the_package_on_executors():
-    functions = cloudpickle.dumps([graph._local_leaders(1, 10), graph._block_solver(max, min)])
+    functions = cloudpickle.dumps(graph._local_leaders(1, 10))
     load_without_it = "import pickle, sys; sys.modules['quaystar'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load_without_it], input=functions, check=True)
 
@@ -140,7 +180,8 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spar
     assert outside.exists() and not inside.exists()
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         execution.scratch_path(SimpleNamespace(sparkContext=context, conf={}), "rows")

@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, datetime
 
 from quaystar.model.feeds import ENRICHMENT_FEED, VOYAGE_FEED
 from quaystar.model.star import D_VESSEL, FACT
@@ -6,7 +6,7 @@ from quaystar.plans.loading.feed import load_feed_records
 from quaystar.plans.loading.relational import load_relational
 from quaystar.plans.loading.restate import fact_restate_upsert
 from quaystar.plans.quality.conflicts import stored_fact_drift
-from quaystar.plans.upkeep.enrichment import PENDING, keep_pending, replay_pending
+from quaystar.plans.upkeep.enrichment import PENDING, enrichment_pending, keep_pending, replay_pending
 from quaystar.plans.upkeep.members import merge_duplicate_members, skipper_history
 from quaystar.plans.upkeep.summary import monthly_summary_refresh
 from quaystar.settings import Settings
@@ -68,6 +68,40 @@ def test_pending_reports_outlast_deliveries_and_never_overwrite_a_later_one(spar
     assert rows_of(store.read(PENDING).select("idviagem")) == [(3,)]
 
 
+def test_pending_reports_are_the_same_however_the_feed_is_delivered(spark, tmp_path):
+    june, july = date(2024, 6, 3), date(2024, 7, 1)
+    early = [(1, june, "1", "calmo", "10"), (2, june, "1", "calmo", "20"), (3, june, "2", "calmo", "5")]
+    late = [(4, july, "1", "agitado", "30")]
+    settings = Settings(data=str(tmp_path), output=f"{tmp_path}/o")
+
+    def deliver(records: list, *facts: tuple) -> list:
+        datasets.write_harbour(tmp_path, enrichment_feed=records, f_viagem=list(facts))
+        return rows_of(enrichment_pending(spark, settings))
+
+    assert deliver(late) == [(1, 1, july, 4, 4, 30, True)]
+    assert deliver(early) == [(1, 3, june, 4, 4, 30, True), (2, 1, june, 3, 2, 5, True)]
+    assert deliver(early, datasets.fact(2)) == [(1, 3, june, 4, 4, 30, True)]
+
+
+def test_a_retired_member_stays_retired_through_later_loads(spark, tmp_path):
+    def sail(*vessels: int) -> None:
+        day = datetime(2024, 1, 1)
+        twins = [(key, "Aurora", "Carga", 90, "Malta", 500, 1) for key in (3, 7, 9)]
+        voyages = [(key, day, day, "concluida", 1, 2, vessel, 5) for key, vessel in enumerate(vessels)]
+        datasets.write_harbour(tmp_path, barco=twins, viagem=voyages)
+        load_relational(spark, settings)
+
+    settings = Settings(source=str(tmp_path), warehouse=f"{tmp_path}/w")
+    for vessels in ((7, 9), (7, 9, 3)):
+        sail(*vessels)
+        merge_duplicate_members(spark, settings)
+    sail(7, 9, 3, 9)
+    warehouse = Warehouse.open(spark, settings.warehouse)
+    load_feed_records(warehouse, spark.createDataFrame([datasets.voyage_record(50)], VOYAGE_FEED.schema))
+    assert [row[1] for row in rows_of(warehouse.table(FACT))] == [3, 3, 3, 3, 10]
+    assert rows_of(warehouse.table(D_VESSEL).select("idbarco")) == [(3,), (10,)]
+
+
 def test_drift_tells_inflated_sums_from_late_bookings(spark, tmp_path):
     def cause(**stored) -> list[str]:
         usual = {"receita_taxas_eur": 60, "num_contentores": 2, "peso_total_contentores_kg": 300}
