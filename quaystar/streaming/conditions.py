@@ -5,55 +5,71 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaystar.execution import stage
 from quaystar.functions.numbers import ratio
 from quaystar.jobs import Place, job
 from quaystar.model.feeds import ENRICHMENT_FEED
 from quaystar.model.spec import Table, Tables
 from quaystar.model.star import ROUGH_SEA_STATES
-from quaystar.operators.relational import aggregate
+from quaystar.operators.relational import aggregate, project
 from quaystar.plans.staging.feeds import sea_reports
 from quaystar.site import Site
 from quaystar.sources.keyed import KeyedTable
+from quaystar.sources.store import Change
 from quaystar.streaming.runner import Stream, keep_current
 
-# Event time counts from here. Weeks then begin on Mondays, and no date lies behind Spark's first watermark.
-_FIRST_MONDAY = "DATE'0000-12-25'"
+# A week counts as closed once deliveries are this many days past its end.
+CLOSED_AFTER_DAYS = 14
+LATE_REPORTS = "late_sea_reports"
 
+_COUNTS = {
+    "reports": "count(*)",
+    "unknown_labels": "count_if(estado_mar IS NULL)",
+    "rough_reports": f"count_if(estado_mar IN {ROUGH_SEA_STATES})",
+    "late_reports": "count_if(late)",
+}
 WEEKLY_SEA = KeyedTable(
-    Table(
-        "weekly_sea",
-        {
-            "week_of": "date",
-            "reports": "bigint",
-            "unknown_labels": "bigint",
-            "worst_state": "int",
-            "rough_share": "double",
-        },
-    ),
-    key=("week_of",),
+    Table("weekly_sea", {"week_of": "date", **dict.fromkeys(_COUNTS, "bigint"), "worst_state": "int"}), key=("week_of",)
 )
 
 
+def _add_reports(change: Change, reports: DataFrame) -> None:
+    """Add a batch to its weeks. The latest day seen is the watermark; what lies behind it is marked, not dropped."""
+    seen_until = F.lit(change.notes.get("seen_until")).cast("int")
+    weekly = reports.withColumn("week_of", F.expr("received_on - weekday(received_on)"))
+    late = seen_until >= F.unix_date("week_of") + 7 + CLOSED_AFTER_DAYS
+    until = F.max(F.greatest(F.unix_date("received_on"), seen_until))
+    batch = stage(weekly.withColumn("late", late), "sea-batch", until=until)
+    if batch.count:
+        change.notes["seen_until"] = batch.metrics["until"]
+    change.append(LATE_REPORTS, batch.rows.where("late").drop("late"))
+    weeks = aggregate(batch.rows, "week_of", **_COUNTS, worst_state="max(estado_mar)")
+    totals = WEEKLY_SEA.carry_over(WEEKLY_SEA.read(change), weeks, summed=list(_COUNTS), highest=["worst_state"])
+    WEEKLY_SEA.upsert(change, totals)
+
+
 def weekly_sea() -> Stream:
-    """A windowed aggregate. A week's state is dropped, and the week closed, once deliveries are two weeks past it."""
+    """Its whole state is the table of weeks, so no report is ever too late to be counted."""
 
-    def weeks(read: Tables) -> DataFrame:
-        midnight = F.timestamp_seconds(F.expr(f"datediff(received_on, {_FIRST_MONDAY}) * 86400L"))
-        reports = sea_reports(read(ENRICHMENT_FEED)).withColumn("time", midnight).withWatermark("time", "14 days")
-        totals = aggregate(
-            reports,
-            F.window("time", "7 days"),
-            reports="count(*)",
-            unknown_labels="count_if(estado_mar IS NULL)",
-            worst_state="max(estado_mar)",
-            rough_share=ratio(f"count_if(estado_mar IN {ROUGH_SEA_STATES})", "count(estado_mar)"),
-        )
-        return totals.withColumn("week_of", F.expr(f"{_FIRST_MONDAY} + int(unix_seconds(window.start) DIV 86400)"))
+    def reports(read: Tables) -> DataFrame:
+        return sea_reports(read(ENRICHMENT_FEED))
 
-    return Stream("weekly_sea", [ENRICHMENT_FEED], weeks, WEEKLY_SEA.upsert, order="received_on", output_mode="update")
+    return Stream("weekly_sea", [ENRICHMENT_FEED], reports, _add_reports, order="received_on")
 
 
 @job
 def stream_sea_conditions(spark: SparkSession, place: Place) -> DataFrame:
-    """Live weekly counts of sea reports, with the worst state, the share of rough ones and the unknown labels."""
-    return keep_current(Site(spark, place), weekly_sea(), WEEKLY_SEA)
+    """Live weekly counts of sea reports, with the worst state, the share of rough ones and the unknown labels.
+
+    A report for a closed week still counts. ``late_reports`` tells by how many a week was revised after it closed, and
+    the ``late_sea_reports`` table keeps them.
+    """
+    return project(
+        keep_current(Site(spark, place), weekly_sea(), WEEKLY_SEA),
+        "week_of",
+        "reports",
+        "unknown_labels",
+        "worst_state",
+        rough_share=ratio("rough_reports", "reports - unknown_labels"),
+        late_reports="late_reports",
+    )

@@ -9,9 +9,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaystar.execution import concurrently
+from quaystar.execution import concurrently, stage
 from quaystar.model.spec import Table
-from quaystar.operators.relational import union_all
+from quaystar.operators.relational import new_rows, union_all
 from quaystar.sources.archive import unpack
 from quaystar.sources.files import FileSystem
 
@@ -21,27 +21,51 @@ DELIVERIES = 3
 def replay(
     spark: SparkSession, tables: Mapping[Table, DataFrame], folder: str, order: str | None, count: int = DELIVERIES
 ) -> Iterator[str]:
-    """Put all rows, unchanged, into an inbox in ``count`` deliveries, and yield the inbox after each.
+    """Put the rows that an inbox lacks into it, unchanged, in ``count`` deliveries, and yield the inbox after each.
 
-    Deliveries are consecutive ranges of ``order``, or an arbitrary split without it. A replay that was stopped
-    goes on with the deliveries still waiting in ``folder``; one that has finished delivers nothing more.
+    Deliveries are consecutive ranges of ``order``, or an arbitrary split without it. A replay first completes one that
+    was stopped, and then delivers whatever the tables have gained since, so each row arrives exactly once.
     """
-    files, inbox, waiting = FileSystem(spark, folder), f"{folder}/inbox", f"{folder}/waiting"
-    if not files.exists(waiting):
-        draft = f"{folder}/{uuid.uuid4().hex}"
-        delivery = _ranges(tables.values(), order, count) if order else F.pmod(F.xxhash64("*"), F.lit(count))
+    files, inbox = FileSystem(spark, folder), f"{folder}/inbox"
 
-        def split(table: Table, rows: DataFrame) -> None:
-            rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{draft}/{table.name}")
-            files.make_folder(f"{inbox}/{table.name}")
+    def deliver(waiting: str) -> Iterator[str]:
+        for number in range(count):
+            parts = {table: f"{waiting}/{table.name}/delivery={number}" for table in tables}
+            if due := [table for table, part in parts.items() if files.exists(part)]:
+                for table in due:
+                    files.move(parts[table], f"{inbox}/{table.name}/{_run_number(waiting)}-{number}")
+                yield inbox
 
-        concurrently(spark, *[partial(split, table, rows) for table, rows in tables.items()])
-        files.move(draft, waiting)
-    for number in range(count):
-        for table in tables:
-            if files.exists(part := f"{waiting}/{table.name}/delivery={number}"):
-                files.move(part, f"{inbox}/{table.name}/{number}")
+    run = 0
+    if earlier := files.last_match(f"{folder}/waiting-*"):
         yield inbox
+        yield from deliver(earlier)
+        run = _run_number(earlier) + 1
+        tables = {table: _undelivered(rows, f"{inbox}/{table.name}") for table, rows in tables.items()}
+    draft, waiting = f"{folder}/{uuid.uuid4().hex}", f"{folder}/waiting-{run:06d}"
+    delivery = _ranges(tables.values(), order, count) if order else F.pmod(F.xxhash64("*"), F.lit(count))
+
+    def split(table: Table, rows: DataFrame) -> None:
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{draft}/{table.name}")
+        files.make_folder(f"{inbox}/{table.name}")
+
+    concurrently(spark, *[partial(split, table, rows) for table, rows in tables.items()])
+    files.move(draft, waiting)
+    yield from deliver(waiting)
+
+
+def _run_number(waiting: str) -> int:
+    return int(waiting.rpartition("-")[2])
+
+
+def _undelivered(rows: DataFrame, inbox: str) -> DataFrame:
+    """The rows that are not in the inbox yet. Equal rows count one by one, as two equal fees do."""
+    delivered = rows.sparkSession.read.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox)
+    if "file" not in rows.columns:
+        return stage(rows.exceptAll(delivered), "undelivered").rows
+    # When a CSV file grows, its earlier records get a new day of delivery.
+    identity = [column for column in rows.columns if column not in ("record_no", "received_on")]
+    return stage(new_rows(rows, delivered, *identity), "undelivered").rows
 
 
 def replay_archive(archive: DataFrame, kind: str, folder: str, count: int = DELIVERIES) -> Iterator[str]:

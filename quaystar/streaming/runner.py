@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from quaystar.execution import scratch_scope
+from quaystar.execution import is_local, scratch_scope
 from quaystar.model.spec import Feed, Table, Tables
 from quaystar.site import Site
 from quaystar.sources.files import require
@@ -18,6 +18,7 @@ from quaystar.sources.keyed import KeyedTable
 from quaystar.sources.store import Change, TableStore
 from quaystar.streaming.replay import replay
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
@@ -49,15 +50,21 @@ class Stream:
     output_mode: str = "append"
     watch: Callable[[SparkSession, str, Table], DataFrame] = watch_records
 
-    def start(self, inbox: str, store: TableStore, follow: bool = False) -> StreamingQuery:
-        """Resume on the files in the inbox, and stop when they are drained unless told to ``follow`` it."""
+    def start(
+        self, inbox: str, store: TableStore, follow: bool = False, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Resume on the files in the inbox, and stop when they are drained unless told to ``follow`` it.
+
+        A stream keeps for life the ``state_partitions`` of its first start: by default, the session's shuffle
+        partitions.
+        """
         writer = (
             self.transform(partial(self.watch, store.spark, inbox))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{store.root}/_progress/{self.name}")
             .foreachBatch(lambda rows, batch_no: self.commit(store, rows, batch_no))
         )
-        with _where_unset(store.spark, _state_settings(store)):
+        with _while_starting(store.spark, _state_settings(store, state_partitions)):
             return (writer if follow else writer.trigger(availableNow=True)).start()
 
     def commit(self, store: TableStore, rows: DataFrame, batch_no: int) -> None:
@@ -74,12 +81,13 @@ class Stream:
 
     def run(self, site: Site, store: TableStore) -> None:
         """Work through the site's inbox. Without one, replay its tables, restarting after every delivery."""
+        start = partial(self.start, store=store, state_partitions=site.settings.state_partitions)
         if site.settings.inbox:
-            self.start(site.settings.inbox, store, site.settings.follow).awaitTermination()
+            start(site.settings.inbox, follow=site.settings.follow).awaitTermination()
             return
         tables = {table: site.feed(table) if isinstance(table, Feed) else site.source(table) for table in self.inputs}
         for inbox in replay(site.spark, tables, f"{store.root}/_replay/{self.name}", self.order):
-            self.start(inbox, store).awaitTermination()
+            start(inbox).awaitTermination()
 
 
 def keep_current(site: Site, stream: Stream, table: KeyedTable) -> DataFrame:
@@ -89,27 +97,34 @@ def keep_current(site: Site, stream: Stream, table: KeyedTable) -> DataFrame:
     return table.read(store)
 
 
-def _state_settings(store: TableStore) -> dict[str, str]:
-    """State on disk, one partition per core. These jobs remember every voyage, which no heap would hold."""
-    settings = {"noDataMicroBatches.enabled": "false"}
-    if store.spark.conf.get("spark.sql.streaming.stateStore.providerClass", _ROCKSDB) == _ROCKSDB:
-        settings["stateStore.providerClass"] = _ROCKSDB
-        settings["stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
+def _state_settings(store: TableStore, partitions: int | None) -> dict[str, str]:
+    """State on disk, unless the session says otherwise. These jobs remember every voyage, which no heap would hold."""
+    spark, streaming = store.spark, {"noDataMicroBatches.enabled": "false"}
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", _ROCKSDB) == _ROCKSDB:
+        streaming["stateStore.providerClass"] = _ROCKSDB
+        streaming["stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
     if store.root.startswith("file:"):
         # On a mounted file system, the default way of renaming a checkpoint file starts several processes.
-        settings["checkpointFileManagerClass"] = _PLAIN_RENAMES
-    partitions = {"spark.sql.shuffle.partitions": str(store.spark.sparkContext.defaultParallelism)}
-    return partitions | {f"spark.sql.streaming.{key}": value for key, value in settings.items()}
+        streaming["checkpointFileManagerClass"] = _PLAIN_RENAMES
+    defaults = {f"spark.sql.streaming.{key}": value for key, value in streaming.items()}
+    if is_local(spark):
+        # Only here does the number of cores never change.
+        defaults[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    return settings | {_PARTITIONS: str(partitions)} if partitions else settings
 
 
 @contextmanager
-def _where_unset(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open, just long enough for a starting query to copy them."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def _while_starting(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session just long enough for a starting query to copy them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

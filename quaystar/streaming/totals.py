@@ -1,7 +1,7 @@
 """Live totals. No row is ever too late for them, so they keep their state without a watermark.
 
-The state is that of streaming aggregates, which reduce a much-repeated voyage inside each task. A batch
-emits only the keys that it touched, and only their rows of the result are written.
+Every batch is aggregated first, which reduces a much-repeated voyage inside each task. Only the keys
+that it touched go on, and only their rows of the result are written.
 """
 
 from __future__ import annotations
@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaystar.execution import stage
+from quaystar.execution import concurrently, stage
 from quaystar.functions.text import fold
 from quaystar.jobs import Place, job
 from quaystar.model.feeds import VOYAGE_FEED
 from quaystar.model.operational import BOOKED_ON, CONTAINERS, FEES, VOYAGES
 from quaystar.model.spec import Table, Tables
-from quaystar.operators.relational import aggregate, named, project
+from quaystar.operators.relational import aggregate, project
 from quaystar.operators.validation import parse_records, sound_records
 from quaystar.site import Site
 from quaystar.sources.keyed import KeyedTable
@@ -65,6 +65,10 @@ VOYAGE_TOTALS = KeyedTable(
     key=("idviagem",),
 )
 
+SEEN_CONTAINERS = KeyedTable(
+    Table("seen_containers", {"idviagem": "bigint", "run": "bigint", "ids": "bigint"}), key=("idviagem", "run")
+)
+
 
 def _stamped(rows: DataFrame) -> DataFrame:
     """Mark each row with its ``batch``. In a stream, the current time is fixed per batch."""
@@ -145,35 +149,40 @@ def delivery_monitor() -> Stream:
 
 
 def voyage_totals(voyages: DataFrame) -> Stream:
-    """Totals the bookings of the given ``voyages``. Each container is remembered, so that it counts once."""
+    """Totals the bookings of the given ``voyages``.
+
+    So that each container counts once, a voyage's ids are remembered as bitmaps of 64 neighbours. They are a table of
+    the store and not streaming state, so they have no fixed number of partitions.
+    """
 
-    def totals_and_containers(read: Tables) -> DataFrame:
-        """The running sums of each voyage that a batch touches, and each container that is new to its voyage."""
+    def bookings(read: Tables) -> DataFrame:
         fees = read(FEES).withColumn("is_fee", F.lit(True))
-        bookings = read(CONTAINERS).unionByName(fees, allowMissingColumns=True).dropna(subset=BOOKED_ON.column)
-        grain = [BOOKED_ON.column, CONTAINERS.key]
-        sums = {"weight": "sum(pesocontentor)", "revenue": "sum(valor)", "fees": "count(is_fee)"}
-        grouped = _stamped(bookings).groupingSets([grain[:1], grain], *grain)
-        groups = grouped.agg(*named({**sums, "is_new": _first_seen_in_this_batch()}))
-        return groups.where("idcontentor IS NULL OR is_new")
+        return read(CONTAINERS).unionByName(fees, allowMissingColumns=True)
 
-    def update(change: Change, groups: DataFrame) -> None:
-        of_voyage = "coalesce(max({}) FILTER (WHERE idcontentor IS NULL), 0)".format
-        touched = aggregate(
-            groups,
+    def update(change: Change, booked: DataFrame) -> None:
+        sums = {"fee_rows": "int(is_fee)", "peso_total_contentores_kg": "pesocontentor", "receita_taxas_eur": "valor"}
+        runs = aggregate(
+            booked,
             F.col(BOOKED_ON.column).alias(VOYAGES.key),
-            num_contentores="count(idcontentor)",
-            fee_rows=of_voyage("fees"),
-            peso_total_contentores_kg=of_voyage("weight"),
-            receita_taxas_eur=of_voyage("revenue"),
+            F.expr("coalesce(shiftright(idcontentor, 6), 0) AS run"),
+            ids="bit_or(coalesce(shiftleft(1L, int(idcontentor & 63)), 0))",
+            **{name: f"sum({amount})" for name, amount in sums.items()},
+        )
+        runs = stage(runs.join(voyages, VOYAGES.key, "left_semi"), "booked-runs").rows
+        seen = SEEN_CONTAINERS.read(change, needed_for=runs).withColumnRenamed("ids", "seen")
+        compared = runs.join(seen, list(SEEN_CONTAINERS.key), "left").fillna({"seen": 0})
+        merged = project(compared, *SEEN_CONTAINERS.key, *sums, ids="ids | seen", new="bit_count(ids & ~seen)")
+        merged = stage(merged, "merged-runs").rows
+        amounts = {"num_contentores": "sum(new)"} | {name: f"coalesce(sum({name}), 0)" for name in sums}
+        stored = VOYAGE_TOTALS.read(change, needed_for=merged)
+        totals = VOYAGE_TOTALS.carry_over(stored, aggregate(merged, VOYAGES.key, **amounts), summed=list(amounts))
+        concurrently(
+            change.spark,
+            lambda: SEEN_CONTAINERS.upsert(change, merged.where("new > 0")),
+            lambda: VOYAGE_TOTALS.upsert(change, totals),
         )
-        # Staged, so that the batch is computed exactly once and Spark knows whether it can broadcast it.
-        touched = stage(touched, "touched-voyages").rows
-        known = touched.join(voyages.select(VOYAGES.key), VOYAGES.key)
-        stored = VOYAGE_TOTALS.read(change, needed_for=touched)
-        VOYAGE_TOTALS.upsert(change, VOYAGE_TOTALS.carry_over(stored, known, summed=["num_contentores"]))
 
-    return Stream("voyage_totals", [CONTAINERS, FEES], totals_and_containers, update, output_mode="update")
+    return Stream("voyage_totals", [CONTAINERS, FEES], bookings, update)
 
 
 @job

@@ -1,6 +1,7 @@
 """Crashes, replays and delivery order. The final results are compared with SQL elsewhere."""
 
 import os
+from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -9,10 +10,11 @@ from pyspark.errors import StreamingQueryException
 
 from quaystar.model.feeds import ENRICHMENT_FEED, VOYAGE_FEED
 from quaystar.model.operational import CONTAINERS, FEES
+from quaystar.plans.loading.enrichment import load_enrichment
 from quaystar.settings import Settings
 from quaystar.sources.store import TableStore
 from quaystar.sources.warehouse import Warehouse
-from quaystar.streaming import loads, pairing, totals
+from quaystar.streaming import conditions, loads, pairing, totals
 from quaystar.streaming.runner import Stream
 from tests import datasets
 from tests.compare import rows_of
@@ -78,6 +80,69 @@ def test_a_file_is_loaded_once_however_old_its_timestamp(spark, tmp_path):
     assert Warehouse.open(spark, settings.warehouse).read("load_audit").select("rows_read").collect() == [(1,), (1,)]
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 100])
+def test_the_first_file_wins_whatever_the_batch_size_and_the_file_times(spark, tmp_path, monkeypatch, files_per_batch):
+    monkeypatch.setattr(loads, "FILES_PER_BATCH", files_per_batch)
+    (tmp_path / "voyage").mkdir()
+    for number, fee in ((9, "100"), (10, "200")):
+        path, fields = tmp_path / f"voyage/{number}.csv", voyage_record(1, taxa=fee)[2:]
+        path.write_text(f"{';'.join(VOYAGE_FEED.columns)}\n{';'.join(fields)}")
+        os.utime(path, (10**9 - number, 10**9 - number))
+    facts = loads.stream_csv_voyage_load(spark, Settings(landing=str(tmp_path)))
+    assert facts.select("receita_taxas_eur").collect() == [(86,)]
+
+
+def test_a_second_replay_delivers_what_the_tables_have_gained(spark, settings):
+    replayed, folder = replace(settings, inbox=None), Path(settings.data)
+    for voyages in (3, 6, 6):
+        datasets.write_harbour(folder, voyage_feed=[voyage_record(number) for number in range(voyages)])
+        assert totals.stream_daily_arrivals(spark, replayed).first().voyages == voyages
+    for equal_fees in (1, 2):
+        datasets.write_harbour(folder, contentores=[], taxas=[(1, 10)] * equal_fees)
+        assert totals.stream_voyage_totals(spark, replayed).first().fee_rows == equal_fees
+
+
+def test_a_report_for_a_closed_week_is_counted_and_kept(spark, settings, deliver):
+    later = MONDAY + timedelta(weeks=3)
+    deliver(ENRICHMENT_FEED, (1, MONDAY, "1", "calmo", "5"), (2, later, "1", "calmo", "5"))
+    conditions.stream_sea_conditions(spark, settings)
+    deliver(ENRICHMENT_FEED, (3, MONDAY + timedelta(6), "1", "tempestade", "5"), (4, later, "1", "nevoeiro", "5"))
+    weeks = conditions.stream_sea_conditions(spark, settings)
+    assert rows_of(weeks) == [(MONDAY, 2, 0, 5, 0.5, 1), (later, 2, 1, 2, 0.0, 0)]
+    assert TableStore(spark, f"{settings.output}/weekly_sea").read(conditions.LATE_REPORTS).first().record_no == 3
+
+
+def test_the_partitions_of_a_streams_state_are_a_setting(spark, settings, deliver):
+    deliver(VOYAGE_FEED, voyage_record(1))
+    totals.stream_daily_arrivals(spark, replace(settings, state_partitions=3))
+    assert len(list(Path(settings.output).glob("*/_progress/*/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_the_monitor_tells_rejected_repeated_and_late_records_across_batches(spark, settings, deliver):
+    # These voyages arrived 28 and 29 days before their delivery.
+    deliver(VOYAGE_FEED, voyage_record(1, datachegada="6/5/2024"), voyage_record(2, peso="heavy"))
+    totals.stream_delivery_monitor(spark, settings)
+    next_week = MONDAY + timedelta(7)
+    deliver(
+        VOYAGE_FEED, voyage_record(3, idviagem="2", datachegada="5/5/2024"), voyage_record(4, next_week, idviagem="01")
+    )
+    monitor = totals.stream_delivery_monitor(spark, settings)
+    assert rows_of(monitor) == [(MONDAY, 3, 1, 0, 2, 1, 29), (next_week, 1, 0, 1, 0, 0, None)]
+
+
+def test_the_batch_load_and_the_stream_respect_each_others_newer_records(spark, settings, deliver):
+    def load(*record) -> None:
+        datasets.write_table(Path(settings.data, "enrichment_feed.parquet"), ENRICHMENT_FEED, [record])
+        load_enrichment(spark, settings)
+
+    load(20, MONDAY, "1", "calmo", "20")
+    deliver(ENRICHMENT_FEED, (10, MONDAY, "1", "agitado", "10"), (40, MONDAY, "2", "calmo", "40"))
+    loads.stream_enrichment_upsert(spark, settings)
+    load(30, MONDAY, "2", "agitado", "30")
+    assert rows_of(loads.stream_enrichment_upsert(spark, settings)) == [(1, 2, 20, 20), (2, 2, 40, 40)]
+
+
 def test_an_older_sea_report_never_overwrites_a_newer_one(spark, settings, deliver):
     deliver(ENRICHMENT_FEED, (20, MONDAY, "1", "nevoeiro", "20"), (21, MONDAY, "77", "calmo", "1"))
     loads.stream_enrichment_upsert(spark, settings)
