@@ -1,5 +1,8 @@
 """The JDBC jobs, on an in-process database. Hosts, users and passwords are made up for the tests."""
 
+from dataclasses import replace
+from datetime import date
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
@@ -7,15 +10,16 @@ from pyspark.sql import functions as F
 from quaystar.jobs import plain_sql
 from quaystar.model.operational import FEES
 from quaystar.model.spec import Table
-from quaystar.model.star import D_LOCATION, FACT, STAR_TABLES
-from quaystar.operators.validation import conform
+from quaystar.model.star import D_DATE, D_LOCATION, FACT, MEMBER_LINKS, STAR_TABLES
+from quaystar.operators.validation import RejectedInput, conform
 from quaystar.plans.database import ingest, publish
+from quaystar.plans.loading.common import dated_facts
 from quaystar.plans.loading.relational import load_relational
 from quaystar.plans.reports.growth import growth_forecast
 from quaystar.plans.staging.extract import voyage_extract
 from quaystar.settings import Settings
 from quaystar.site import Site
-from quaystar.sources.jdbc import Database, sandbox
+from quaystar.sources.jdbc import Database, FetchedTables, sandbox
 from quaystar.sources.store import TableStore
 from tests import datasets
 from tests.compare import assert_matches_sql, rows_of
@@ -41,6 +45,15 @@ def test_each_dialect_gets_text_columns_that_hold_512_characters():
     assert "cidade NVARCHAR(1024)" in Database("jdbc:sqlserver://db.example").ddl(D_LOCATION)
 
 
+def test_each_dialect_can_number_the_dates_itself():
+    assert "idtempo BIGINT NOT NULL IDENTITY(1,1)," in Database(
+        "jdbc:sqlserver://db.example"
+    ).ddl(D_DATE, identity=True)
+    assert "idtempo BIGINT NOT NULL AUTO_INCREMENT," in Database(
+        "jdbc:mysql://db.example/star"
+    ).ddl(D_DATE, identity=True)
+
+
 def test_pieces_are_even_and_complete_despite_far_off_and_null_keys(spark, database):
     keys = [*range(10**8, 10**8 + 4000), -(2**63), 2**63 - 1, None, None]
     database.create_table(spark, FEES, constraints=False)
@@ -84,6 +97,79 @@ def test_loads_can_read_the_operational_database_directly(spark, awkward):
         assert_matches_sql(voyage_extract(spark, Settings(source_db=source)), plain_sql("voyage_extract"), awkward)
 
 
+def test_the_source_filters_the_voyages_and_each_table_is_fetched_once(spark, harbour, monkeypatch):
+    fetched, read_table = [], Database.read_table
+
+    def counting(self, session, table, *conditions):
+        rows = read_table(self, session, table, *conditions)
+        fetched.append((table.name, rows.count()))
+        return rows
+
+    with ingest.operational_database(Site(spark, harbour)) as source:
+        monkeypatch.setattr(Database, "read_table", counting)
+        assert load_relational(spark, Settings(source_db=source)).count() == 2
+    assert sorted(fetched) == sorted(
+        ({name: len(rows) for name, rows in datasets.HARBOUR.items()} | {"viagem": 3}).items()
+    )
+
+
+def test_a_sync_equals_publishing_afresh_and_a_second_one_writes_nothing(
+    spark, awkward, database, tmp_path, monkeypatch
+):
+    def contents(copy: Database) -> dict[str, list]:
+        tables = FetchedTables(spark, copy)
+        members = {link.parent.name: rows_of(tables(link.parent)) for link in MEMBER_LINKS}
+        return members | {
+            "days": rows_of(tables(D_DATE).drop("idtempo")),
+            "facts": rows_of(dated_facts(tables(FACT), tables)),
+        }
+
+    settings = Settings(data=str(awkward), warehouse=f"{tmp_path}/w", output=f"{tmp_path}/o", target_db=database)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(publish, "merge_duplicates", lambda _: 1 / 0)
+        publish.database_sync_changes(spark, settings)
+    old_facts, old_dates = contents(database)["facts"], rows_of(database.read_table(spark, D_DATE))
+    synced = rows_of(publish.database_sync_changes(spark, settings))
+    with sandbox(spark) as fresh:
+        publish.jdbc_sink(spark, replace(settings, target_db=fresh))
+        expected = contents(fresh)
+    assert database.generates_keys(spark, D_DATE) and contents(database) == expected
+    assert set(old_dates) < set(rows_of(database.read_table(spark, D_DATE)))
+    known = {fact[0] for fact in old_facts}
+    actions = ["unchanged" if f in old_facts else "updated" if f[0] in known else "inserted" for f in expected["facts"]]
+    assert synced == [(*fact, action) for fact, action in zip(expected["facts"], actions, strict=True)]
+    assert len(set(actions)) == 3
+    publish.jdbc_sink(spark, replace(settings, sync=True))
+    counts = Site(spark, settings).output("jdbc_sink").read(publish.SYNC_COUNTS)
+    assert counts.select(*publish.ACTIONS).collect() == [(0, 0, 0)] * 5
+
+
+def test_a_stopped_sync_is_completed_with_changed_members_and_deleted_facts(spark, database, tmp_path, monkeypatch):
+    def star(name: str, city: str | None, voyages: int):
+        facts = [datasets.fact(key, d_barco_idbarco=10 + key, d_condutor_idcondutor=5) for key in range(voyages)]
+        tables = {"localizacao": [(1, city, "País ")], "d_tempo": [datasets.calendar_row(1, date(2024, 1, 1))]}
+        return Site(spark, datasets.write_harbour(tmp_path / name, f_viagem=facts, **tables)).stored
+
+    reports, now = TableStore(spark, f"{tmp_path}/reports"), star("now", None, 1)
+    publish.publish(database, star("before", "Vigo", 2), reports)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(publish, "_delete_leftovers", lambda *_: 1 / 0)
+        publish.publish(database, now, reports, sync=True)
+    publish.publish(database, now, reports, sync=True)
+    for table in STAR_TABLES:
+        assert rows_of(database.read_table(spark, table)) == rows_of(now(table))
+
+
+def test_the_database_update_keeps_its_rejects_and_obeys_strict_mode(spark, harbour, tmp_path):
+    settings = Settings(data=str(harbour), enrichment_feed=f"{harbour}/sea.csv", output=str(tmp_path))
+    with pytest.raises(RejectedInput, match="malformed"):
+        publish.database_enrichment_update(spark, replace(settings, strict=True))
+    publish.database_enrichment_update(spark, settings)
+    reports = Site(spark, settings).output("database_enrichment_update")
+    assert reports.read("rejected_enrichment_feed").select("distancia_km").collect() == [("far",)]
+    assert reports.read("load_audit").select("rows_read", "unmatched", "rejected").collect() == [(7, 6, 1)]
+
+
 def test_publishing_resumes_after_a_stop_and_accounts_for_every_row(spark, awkward, database, tmp_path):
     star, reports = Site(spark, awkward).stored, TableStore(spark, str(tmp_path))
     publish.publish(database, star, reports)
