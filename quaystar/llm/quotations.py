@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from quaystar.llm.arrays import struct, text_udf
 from quaystar.llm.frames import settle
-from quaystar.operators.ordered import Sliced, over_ordered, running
-from quaystar.operators.relational import aggregate, project
+from quaystar.operators.ordered import Sliced, over_ordered, previous
+from quaystar.operators.relational import aggregate, project, union_all
 
 # A turn in the ChatML layout, given its role and its text.
 TURN_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
@@ -41,9 +41,9 @@ def link_replies(messages: DataFrame, key: str = "message_id", text: str = "text
     ``key`` may have any type that sorts in order of sending, such as a struct of time and id; null comes first. The
     parent is the earlier message that wrote most of what is quoted at the shallowest level with a known author, the
     latest on ties. So a reply whose parent is missing joins its grandparent, and one that quotes nothing known starts a
-    conversation. Whole paragraphs are matched first, then the sentences of trimmed quotes. Positions count from 0 by
-    depth, then by key, so a reply always follows its parent. ``conversation_id`` is the first message's key with a hash
-    of its content.
+    conversation. Whole paragraphs are matched first, then the sentences of trimmed quotes. Positions count from 0 in
+    reply order: a message, then each of its replies, by key, with all that answers that one. ``conversation_id`` is the
+    first message's key with a hash of its content.
 
     A null text is an empty one, and texts of any length are read whole. Repeated rows count once; different messages
     under one key all stay. Other columns are ignored.
@@ -53,12 +53,11 @@ def link_replies(messages: DataFrame, key: str = "message_id", text: str = "text
     parse = text_udf(_parse, f"own string, passages {_PASSAGES_SQL}")
     found = project(given, "message", "role", parsed=parse("text")).select("message", "role", "parsed.*")
     parsed = settle(found.dropDuplicates(["message"]), "messages").rows
-    ancestry = _find_roots(_find_parents(given, parsed))
-    placed = over_ordered(ancestry, ["root"], ["depth", "message"], place=running(F.lit(1)))
+    placed = _in_reply_order(_find_parents(given, parsed))
     return project(
         placed.join(parsed.drop("passages"), "message"),
         conversation_id="root",
-        position="place - 1",
+        position="position",
         depth="depth",
         **{key: "message.id"},
         parent_id="parent.id",
@@ -152,7 +151,7 @@ def _find_parents(given: DataFrame, parsed: DataFrame) -> DataFrame:
     quoted = sentences.where("level > 0").join(first.rows.where("unexplained"), "message", "left_semi")
     second = _best_source(quoted.unionByName(sentences.where("level = 0"))).withColumnRenamed("source", "finer")
     parent = "IF(source IS NULL OR finer.level < source.level, finer, source).author"
-    return project(first.rows.join(second, "message", "left"), "message", parent=parent)
+    return settle(project(first.rows.join(second, "message", "left"), "message", parent=parent), "parents").rows
 
 
 def _passage_rows(messages: DataFrame) -> DataFrame:
@@ -174,25 +173,52 @@ def _best_source(passages: DataFrame) -> DataFrame:
     return aggregate(votes, "message", source="max_by(struct(level, author), struct(-level, size, author))")
 
 
-def _find_roots(parents: DataFrame) -> DataFrame:
-    """Add each message's ``root`` and ``depth``. Every pass doubles how far back the unfinished ones point."""
-    state = project(
-        parents,
-        "message",
-        "parent",
-        root="coalesce(parent, message)",
-        depth="bigint(parent IS NOT NULL)",
-        finished="parent IS NULL",
-    )
-    while (written := settle(state, "ancestors", unfinished=F.count_if(~F.col("finished")))).metrics["unfinished"]:
-        ancestors = project(written.rows, root="message", ancestor="struct(root, depth, finished)")
-        jumped = project(
-            written.rows.where("NOT finished").join(ancestors, "root"),
-            "message",
+def _in_reply_order(parents: DataFrame) -> DataFrame:
+    """Each ``message`` with its ``parent``, ``root``, ``depth`` and ``position`` in a depth-first walk of its tree.
+
+    The walk enters and leaves every message, and each step knows only the one before it. Every pass doubles how far
+    back the steps point and adds up what lies between (Tarjan and Vishkin, 1985), so no task holds a whole tree.
+    """
+    steps = _single_steps(parents)
+    unfinished = F.count_if(F.expr("NOT finished AND NOT step.leaving"))
+    while (written := settle(steps, "reply-steps", unfinished=unfinished)).metrics["unfinished"]:
+        earlier = project(written.rows, back="step", earlier="struct(back, position, depth, finished)")
+        doubled = project(
+            written.rows.where("NOT finished").join(earlier, "back"),
+            "step",
             "parent",
-            root="ancestor.root",
-            depth="depth + ancestor.depth",
-            finished="ancestor.finished",
+            back="earlier.back",
+            position="position + earlier.position",
+            depth="depth + earlier.depth",
+            finished="earlier.finished",
         )
-        state = written.rows.where("finished").unionByName(jumped)
-    return written.rows.drop("finished")
+        steps = written.rows.where("finished").unionByName(doubled)
+    entered = written.rows.where("NOT step.leaving")
+    return project(entered, "parent", "position", "depth", message="step.message", root="back.message")
+
+
+def _single_steps(parents: DataFrame) -> DataFrame:
+    """Every ``step`` of the walks, with the one ``back`` from it and what it adds to ``position`` and ``depth``."""
+
+    def steps(rows: DataFrame, leaving: bool, left: str, entered: str, position: int, depth: int) -> DataFrame:
+        """Steps that follow leaving the message ``left`` or, where there is none, entering ``entered``."""
+        return project(
+            rows,
+            "parent",
+            step=f"struct(message, {leaving} AS leaving)",
+            back=f"struct(coalesce({left}, {entered}) AS message, {left} IS NOT NULL AS leaving)",
+            position=f"{position}L",
+            depth=f"{depth}L",
+            finished="parent IS NULL",
+        )
+
+    replies = parents.where("parent IS NOT NULL")
+    siblings = over_ordered(replies, ["parent"], ["message"], elder=previous("message"))
+    youngest = aggregate(replies, "parent", youngest="max(message)").withColumnRenamed("parent", "message")
+    return union_all(
+        [
+            steps(parents.where("parent IS NULL"), False, "NULL", "message", position=0, depth=0),
+            steps(siblings, False, "elder.message", "parent", position=1, depth=1),
+            steps(replies.join(youngest, "message", "left"), True, "youngest", "message", position=0, depth=-1),
+        ]
+    )

@@ -42,21 +42,17 @@ def test_a_hand_worked_thread(spark):
     assert rows_of(linked.select("message_id", "parent_id", "conversation_id.id", "depth", "position", "text")) == [
         (0, None, 0, 0, 0, QUESTION),
         (1, 0, 0, 1, 1, ANSWER),
-        (2, 1, 0, 2, 4, "Thanks!"),
-        (3, 0, 0, 1, 2, "See below.\n\nIt hangs by the gate."),
-        (4, 0, 0, 1, 3, "Agreed."),
+        (2, 1, 0, 2, 2, "Thanks!"),
+        (3, 0, 0, 1, 4, "See below.\n\nIt hangs by the gate."),
+        (4, 0, 0, 1, 5, "Agreed."),
         (5, None, 5, 0, 0, "How odd."),
         (6, None, 6, 0, 0, texts[6]),
-        (7, 1, 0, 2, 5, ""),
+        (7, 1, 0, 2, 3, ""),
     ]
     transcripts = format_conversations(linked, template="%s: %s|", part_messages=4).where("conversation_id.id = 0")
     assert sorted(transcripts.select("part", "messages.message_id", "text").collect()) == [
-        (
-            0,
-            [0, 1, 3, 4],
-            f"writer0: {QUESTION}|writer1: {ANSWER}|writer3: See below.\n\nIt hangs by the gate.|writer4: Agreed.|",
-        ),
-        (1, [2, 7], "writer2: Thanks!|"),
+        (0, [0, 1, 2, 7], f"writer0: {QUESTION}|writer1: {ANSWER}|writer2: Thanks!|"),
+        (1, [3, 4], "writer3: See below.\n\nIt hangs by the gate.|writer4: Agreed.|"),
     ]
 
 
@@ -76,8 +72,14 @@ def test_random_trees_a_long_chain_and_a_much_repeated_opening_are_rebuilt(spark
         return [key] if parents[key] is None else [*ancestry(parents[key]), key]
 
     linked = link_replies(mailbox(spark, rng.sample(rows, len(rows))))
-    expected = [(key, parents[key], ancestry(key)[0], len(ancestry(key)) - 1, own[key]) for key in range(600)]
-    assert rows_of(linked.select("message_id", "parent_id", "conversation_id.id", "depth", "text")) == expected
+    walk = sorted(range(600), key=ancestry)
+    expected = [
+        (key, parents[key], root, len(line), walk.index(key) - walk.index(root), own[key])
+        for key, (root, *line) in enumerate(map(ancestry, range(600)))
+    ]
+    assert rows_of(
+        linked.select("message_id", "parent_id", "conversation_id.id", "depth", "position", "text")
+    ) == expected
 
 
 def test_null_repeated_and_very_long_messages(spark):
