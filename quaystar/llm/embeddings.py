@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from quaystar.llm.arrays import Ragged, mix
 from quaystar.llm.frames import settle
-from quaystar.llm.tiles import compare_in_tiles, merge_copies, with_classes
+from quaystar.llm.tiles import as_nodes, compare_in_tiles, merge_copies, with_classes
 from quaystar.operators.relational import aggregate, lookup, project, union_all
 
 _LEVELS_PER_PASS = 8
@@ -72,7 +72,7 @@ def near_duplicate_vectors(
     digest = F.expr("array(xxhash64(0, scope, vector), xxhash64(1, scope, vector))")
     rows = given.withColumn("digest", F.when(F.expr(usable), digest))
     distinct = merge_copies(rows, vector=F.first("vector"), cell=F.first(F.xxhash64("scope", F.size("vector"))))
-    originals = settle(distinct, "vectors").rows
+    originals = as_nodes(distinct)
     places = _grow(originals, forest, math.sqrt(2 - 2 * cosine))
     leaves = settle(aggregate(places, "node", leaves="collect_set(cell)"), "leaves").rows
     seats = project(leaves, "node", group="explode(leaves)", resident="true", load="1")

@@ -3,8 +3,9 @@
 A set of n tokens can lose only n - ceil(t * n) of them, its slack, and still be similar to another. Every step
 below follows from that, so none loses a link:
 
-1. Each set shows its first tokens in a fixed order. If more than its slack are shown by no other set, it has no
-   partner. This settles most of a corpus while shuffling a small part of its tokens.
+1. Each set shows its first tokens in a fixed order, some more than its slack. Similar sets both show at least as many
+   as the smaller one's surplus (Wang, Li and Feng, 2012), so a set that shares fewer with all others has no partner.
+   This settles most of a corpus while shuffling a small part of its tokens.
 2. The other sets are ordered by the exact frequency of their tokens. Similar sets share one of their slack + 1 rarest
    (Chaudhuri, Ganti and Kaushik, 2006), so boilerplate brings together only texts that have little else.
 3. Sets that share such a token are seated in groups, in which each pair meets once, and are compared in tiles.
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from quaystar.llm.arrays import Ragged, struct, text_udf
 from quaystar.llm.frames import settle, whole_row, with_results
-from quaystar.llm.tiles import Matcher, compare_in_tiles, merge_copies, with_classes
+from quaystar.llm.tiles import Matcher, as_nodes, compare_in_tiles, merge_copies, with_classes
 from quaystar.operators.relational import aggregate, lookup, project
 
 # A block of a tile holds about this many tokens. Each set counts for some at least, which bounds their number too.
@@ -56,6 +57,10 @@ class Threshold:
     def slack(self, sizes: np.ndarray) -> np.ndarray:
         return sizes * (self.whole - self.parts) // self.whole
 
+    def surplus(self, sizes: np.ndarray) -> np.ndarray:
+        """How many tokens beyond its slack a set shows. This never falls as sets grow."""
+        return np.minimum(self.slack(sizes) // 2 + 3, sizes - self.slack(sizes))
+
     @property
     def slack_sql(self) -> str:
         return f"(size * {self.whole - self.parts} DIV {self.whole})"
@@ -78,11 +83,11 @@ def link_similar_sets(
     """
     texts = project(docs, identity=_identity(key, text), text=F.col(text))
     surveyed = settle(_survey(texts, token_sets, threshold), "set-survey").rows
-    rows = project(surveyed, "identity", "size", "digest", id="identity.id")
-    distinct = merge_copies(rows, identity=F.min("identity"), size=F.min("size"))
+    rows = project(surveyed, "identity", "size", "digest", "most_private", id="identity.id")
+    distinct = merge_copies(rows, **{name: F.min(name) for name in ("identity", "size", "most_private")})
     counted = distinct.withColumn("owner", F.xxhash64("digest")).join(_count_private(surveyed), "owner", "left")
-    judged = counted.withColumn("hopeful", F.expr(f"coalesce(private, 0) <= {threshold.slack_sql}"))
-    originals = settle(judged.where("hopeful OR copies > 1").drop("owner", "private"), "set-originals").rows
+    judged = counted.withColumn("hopeful", F.expr("coalesce(private, 0) <= most_private"))
+    originals = as_nodes(judged.where("hopeful OR copies > 1").drop("owner", "private", "most_private"))
     members = settle(_sets_of(texts, originals.where("hopeful"), token_sets), "sets").rows
     postings = settle(_rarest_tokens(members, threshold, partitions), "set-postings").rows
     seats = settle(_seat(postings), "set-seats").rows
@@ -107,15 +112,18 @@ def _identity(key: str, text: str) -> Column:
 
 
 def _survey(texts: DataFrame, token_sets: TokenSets, threshold: Threshold) -> DataFrame:
-    """Each set's ``size``, its ``digest``, and the tokens that it has ``shown``: half as many again as its slack."""
+    """Each set's ``size``, ``digest`` and ``shown`` tokens, of which a partner leaves ``most_private`` unshown."""
 
     def survey(batch: pa.Array) -> pa.StructArray:
         sets = token_sets(batch)
         digests = pa.array([xxhash.xxh3_128_digest(row.tobytes()) if len(row) else None for row in sets], pa.binary())
-        shown = sets.heads(threshold.slack(sets.sizes) * 3 // 2 + 3)
-        return struct(size=sets.sizes, digest=digests, shown=shown.to_arrow())
+        slack = threshold.slack(sets.sizes)
+        shown = sets.heads(slack + threshold.surplus(sets.sizes))
+        smallest_partner = sets.sizes - slack
+        most_private = shown.sizes - threshold.surplus(smallest_partner)
+        return struct(size=sets.sizes, digest=digests, shown=shown.to_arrow(), most_private=most_private)
 
-    surveyed = text_udf(survey, "size bigint, digest binary, shown array<bigint>")("text")
+    surveyed = text_udf(survey, "size bigint, digest binary, shown array<bigint>, most_private bigint")("text")
     return project(texts, "identity", surveyed=surveyed).select("identity", "surveyed.*")
 
 

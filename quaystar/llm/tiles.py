@@ -25,12 +25,13 @@ Matcher = Callable[[pa.Table, int], tuple[np.ndarray, np.ndarray]]
 
 
 def merge_copies(rows: DataFrame, **kept: Column) -> DataFrame:
-    """One ``node`` for each ``digest`` that is not null, with its lowest ``id`` and its number of ``copies``.
+    """One row for each ``digest`` that is not null, with its lowest ``id`` and its number of ``copies``."""
+    return aggregate(rows.where("digest IS NOT NULL"), "digest", id=F.min("id"), copies=F.count("*"), **kept)
 
-    The nodes' numbers are arbitrary, so write the result before using it twice.
-    """
-    merged = aggregate(rows.where("digest IS NOT NULL"), "digest", id=F.min("id"), copies=F.count("*"), **kept)
-    return merged.withColumn("node", F.monotonically_increasing_id())
+
+def as_nodes(originals: DataFrame) -> DataFrame:
+    """Give each row an arbitrary ``node`` number. It is drawn while writing, so no repeated task can change it."""
+    return settle(originals.withColumn("node", F.monotonically_increasing_id()), "nodes").rows
 
 
 def compare_in_tiles(seats: DataFrame, members: DataFrame, match: Matcher, block_load: int) -> DataFrame:
@@ -92,7 +93,7 @@ def _summarise(tile: pa.Table, a: np.ndarray, b: np.ndarray) -> pa.Table:
 def with_classes(rows: DataFrame, originals: DataFrame, links: DataFrame) -> DataFrame:
     """Replace the ``digest`` of each row with its ``n_links``, its ``component_id`` and whether it is ``kept``.
 
-    ``originals`` comes from :func:`merge_copies` and ``links`` from :func:`compare_in_tiles`. A row without a digest
+    ``originals`` comes from :func:`as_nodes` and ``links`` from :func:`compare_in_tiles`. A row without a digest
     links with nothing.
     """
     links = settle(links, "links").rows

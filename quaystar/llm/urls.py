@@ -69,7 +69,8 @@ def judge_urls(
     the rules reject nothing or accept nothing, there is no contrast to learn: the chance is 0 and the rest is
     allowed.
 
-    The results replace input columns of the same names. No rows give no rows.
+    The rules become part of the plan, which suits up to some hundreds. The results replace input columns of the same
+    names. No rows give no rows.
     """
     address = F.coalesce(F.col(url), F.lit(""))
     parsed = pages.select(whole_row(), *named({"url": address, "host": url_host(address), "path": url_path(address)}))

@@ -61,6 +61,12 @@ def test_a_pair_exactly_at_the_threshold_links(spark):
     assert rows_of(result.select("doc_id", "component_id")) == [(0, 0), (1, 0), (2, 2), (3, 3)]
 
 
+def test_a_low_threshold_links_a_text_with_its_short_beginning(spark):
+    texts = [" ".join(f"w{pair}-{word}" for word in range(words)) for pair in range(60) for words in (100, 10)]
+    result = ngram_join(corpus.documents(spark, list(enumerate(texts))), width=1, similarity=0.1)
+    assert rows_of(result.select("doc_id", "component_id")) == [(key, key - key % 2) for key in range(120)]
+
+
 def test_one_row_of_each_group_stays_even_with_null_and_repeated_keys(spark):
     rng = random.Random(0)
     first, second, third = (corpus.prose(rng, 200) for _ in range(3))
