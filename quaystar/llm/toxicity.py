@@ -33,7 +33,10 @@ SHORT_TEXT_WORDS = 400
 
 @dataclass(frozen=True)
 class Training:
-    """How the machine is fitted. ``per_class`` bounds the sample of labelled documents for each label."""
+    """How the machine is fitted. ``per_class`` bounds the sample of labelled documents for each label.
+
+    ``weight_penalty`` is shared out over the examples, so weights are held back less as the evidence grows.
+    """
 
     per_class: int = 5_000
     telling_terms: int = 1_024
@@ -43,7 +46,7 @@ class Training:
     batch_rows: int = 256
     weight_rate: float = 0.1
     factor_rate: float = 0.02
-    weight_penalty: float = 0.001
+    weight_penalty: float = 0.3
     factor_penalty: float = 0.03
     seed: int = 0
 
@@ -177,7 +180,7 @@ def _fit_machine(vocabulary: Vocabulary, examples: pa.Table, training: Training)
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     random = np.random.default_rng(training.seed)
     scales = (1, vocabulary.weight_scales, vocabulary.factor_scales[:, None])
-    penalties = (0, training.weight_penalty, training.factor_penalty)
+    penalties = (0, training.weight_penalty / len(labels), training.factor_penalty)
     rates = (training.weight_rate, training.weight_rate, training.factor_rate)
     starts = (np.zeros(1), np.zeros(width), random.normal(0, 0.01, (width, training.factors)))
     parameters = [start.astype(np.float32) for start in starts]
