@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -57,6 +58,20 @@ def spread_out(configure) -> None:
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def losing_shuffle_files(spark, spread_out) -> Iterator[None]:
+    """Lose all shuffle output once a second, as if executors kept dying."""
+    outputs, finished = spark.sparkContext._jsc.sc().env().mapOutputTracker(), threading.Event()
+
+    def lose_them_all() -> None:
+        while not finished.wait(1):
+            outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+
+    threading.Thread(target=lose_them_all, daemon=True).start()
+    yield
+    finished.set()
+
+
 @pytest.fixture(scope="session")
 def sample() -> Path:
     """A realistic data set of some thousand voyages."""

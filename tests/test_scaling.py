@@ -2,7 +2,6 @@
 
 import subprocess
 import sys
-import threading
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -89,18 +88,8 @@ def test_the_shortcuts_for_large_tables_change_no_result(spark, awkward, monkeyp
 
 
 @pytest.mark.parametrize("name", ["load_voyage_feed", "skipper_history"])
-def test_jobs_survive_losing_their_shuffle_files(spark, awkward, spread_out, name):
-    outputs, finished = spark.sparkContext._jsc.sc().env().mapOutputTracker(), threading.Event()
-
-    def lose_them_all() -> None:
-        while not finished.wait(1):
-            outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
-
-    threading.Thread(target=lose_them_all, daemon=True).start()
-    try:
-        assert_matches_sql(all_jobs()[name](spark, awkward), plain_sql(name), awkward)
-    finally:
-        finished.set()
+def test_jobs_survive_losing_their_shuffle_files(spark, awkward, losing_shuffle_files, name):
+    assert_matches_sql(all_jobs()[name](spark, awkward), plain_sql(name), awkward)
 
 
 def test_the_extract_pushes_its_filter_down_and_stays_in_the_jvm(spark, sample, plan):
