@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 256
+SPARSE_ROW = "columns array<int>, values array<float>"
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -127,3 +128,10 @@ def text_udf(function: Callable[..., pa.Array], result_type: str, **limits: int)
 
 def struct(**fields: pa.Array | np.ndarray | list) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
+
+
+def sparse_rows(matrix: np.ndarray) -> pa.StructArray:
+    """The cells of each row that are not zero, in the layout ``SPARSE_ROW``."""
+    rows, columns = np.nonzero(matrix)
+    present = Ragged.from_sizes(columns.astype(np.int32), np.bincount(rows, minlength=len(matrix)))
+    return struct(columns=present.to_arrow(), values=present.with_values(matrix[rows, columns]).to_arrow())

@@ -92,7 +92,7 @@ def _grow(originals: DataFrame, forest: Forest, radius: float) -> DataFrame:
         finished.append(growing.join(splits.rows, "cell", "left_anti").select("node", "cell"))
         route = partial(_route, forest=forest, depth=depth, margin=forest.spill * radius)
         routed = settle(growing.join(splits.rows, "cell").mapInArrow(route, _ROUTES), "tree-routes").rows
-        placed = settle(_judge_splits(routed, forest), "tree-cells", unfinished=F.count_if("too_large"))
+        placed = settle(_weigh_splits(routed, forest), "tree-cells", unfinished=F.count_if("too_large"))
         finished.append(placed.rows.where("NOT too_large").select("node", "cell"))
         if not placed.metrics["unfinished"]:
             return union_all(finished)
@@ -151,14 +151,14 @@ def _descend(heights: np.ndarray, levels: np.ndarray, margin: float) -> tuple[np
     return rows, paths, direct
 
 
-def _judge_splits(routed: DataFrame, forest: Forest) -> DataFrame:
+def _weigh_splits(routed: DataFrame, forest: Forest) -> DataFrame:
     """Mark the new cells that are ``too_large``. Where spill ate up a split's gain, its parent is the leaf."""
     siblings = Window.partitionBy("tree", "parent")
     sizes = aggregate(routed, "tree", "parent", "cell", size="count(*)", direct_size="count_if(direct)")
     pairs_after, pairs_before = F.sum(F.pow("size", 2)).over(siblings), F.pow(F.sum("direct_size").over(siblings), 2)
-    judged = lookup(routed, project(sizes, "cell", "size", gains=pairs_after <= _WORTHWHILE * pairs_before), ["cell"])
+    weighed = lookup(routed, project(sizes, "cell", "size", gains=pairs_after <= _WORTHWHILE * pairs_before), ["cell"])
     return project(
-        judged.where("gains OR direct"),
+        weighed.where("gains OR direct"),
         "node",
         "tree",
         cell="IF(gains, cell, parent)",

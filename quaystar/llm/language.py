@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaystar.execution import stage
-from quaystar.llm.arrays import Ragged, slices, struct, text_udf
+from quaystar.llm.arrays import SPARSE_ROW, Ragged, sparse_rows, struct, text_udf
 from quaystar.llm.frames import sample_per_class
 from quaystar.llm.words import SPACE, Words
 from quaystar.operators.relational import project
@@ -172,25 +172,25 @@ def _fit_machines(sample: DataFrame, duels: Sequence[Sequence[Sequence[str]]], c
     ]
     # A row for each language in each of its duels is broadcast.
     casting = F.broadcast(sample.sparkSession.createDataFrame(pa.Table.from_pylist(parts)))
+    extracts = F.array("text", *[F.substring("text", size + 1, size) for size in EXTRACT_CHARACTERS])
+    cut = sample.select("language", F.xxhash64("text").alias("source"), F.posexplode(extracts).alias("part", "extract"))
+    # Unlike a text, its features have a bounded size, and so has the task of a duel.
+    encode = text_udf(lambda texts: sparse_rows(_features(texts)), SPARSE_ROW)
+    encoded = cut.withColumn("features", encode("extract")).select("language", "source", "part", "features.*")
 
     def fit(duel: tuple[pa.Scalar, ...], examples: pa.Table) -> pa.Table:
-        ordered = examples.sort_by([("text", "ascending"), ("sign", "ascending")])
-        texts = ordered["text"].combine_chunks()
-        extracts = [pc.utf8_slice_codeunits(texts, size, 2 * size) for size in EXTRACT_CHARACTERS]
-        signs = np.tile(np.asarray(ordered["sign"]), 1 + len(extracts))
-        weights = _fit_svm(pa.concat_arrays([texts, *extracts]), signs, cost)
-        return pa.table({"duel": [duel[0].as_py()], "weights": [weights]})
-
-    by_duel = sample.join(casting, "language").repartition(4 * len(duels), "duel").groupBy("duel")
+        ordered = examples.sort_by([(column, "ascending") for column in ("source", "part", "sign")])
+        return pa.table({"duel": [duel[0].as_py()], "weights": [_fit_svm(ordered, cost)]})
+
+    by_duel = encoded.join(casting, "language").repartition(4 * len(duels), "duel").groupBy("duel")
     fitted = by_duel.applyInArrow(fit, "duel bigint, weights array<float>").toArrow().sort_by("duel")
     return Ragged.from_arrow(fitted["weights"]).values.reshape(len(duels), -1)
 
 
-def _fit_svm(texts: pa.Array, signs: np.ndarray, cost: float, passes: int = 8) -> np.ndarray:
+def _fit_svm(rows: pa.Table, cost: float, passes: int = 8) -> np.ndarray:
     """A linear machine with the squared hinge loss, by dual coordinate descent (Hsieh et al., 2008)."""
-    examples = []
-    for (part,) in slices(texts):
-        examples += [(cells := np.flatnonzero(row), row[cells]) for row in _features(part)]
+    examples = list(zip(Ragged.from_arrow(rows["columns"]), Ragged.from_arrow(rows["values"])))
+    signs = np.asarray(rows["sign"])
     weights, duals = np.zeros(1 << FEATURE_BITS, np.float32), [0.0] * len(examples)
     # The smaller side's errors cost more, so that both sides weigh the same.
     slack = {sign: float(np.mean(signs == sign)) / cost for sign in (1.0, -1.0)}

@@ -20,7 +20,7 @@ from quaystar.llm.ngram_join import ngram_join
 from quaystar.llm.packing import pack_documents
 from quaystar.llm.spot_signatures import spot_duplicates
 from quaystar.llm.toxicity import fit_toxicity, score_toxicity
-from quaystar.llm.urls import ALLOW, BLOCK, Rule, judge_urls
+from quaystar.llm.urls import ALLOW, BLOCK, Rule, screen_urls
 from quaystar.llm.words import Words, utf8_bytes
 from quaystar.operators.relational import project
 
@@ -144,8 +144,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed, by a rule or else by the character models that the rules have taught."""
-    judged = judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
-    return judged.drop("url")
+    return screen_urls(read_table(spark, folder, "pages").select("page_id", "url"), URL_RULES).drop("url")
 
 
 def pack_by_words(documents: DataFrame) -> DataFrame:

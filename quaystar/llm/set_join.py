@@ -82,12 +82,12 @@ def link_similar_sets(
     array computed from ``size``. Empty sets link with nothing.
     """
     texts = project(docs, identity=_identity(key, text), text=F.col(text))
-    surveyed = settle(_survey(texts, token_sets, threshold), "set-survey").rows
-    rows = project(surveyed, "identity", "size", "digest", "most_private", id="identity.id")
+    outlines = settle(_outline(texts, token_sets, threshold), "set-outlines").rows
+    rows = project(outlines, "identity", "size", "digest", "most_private", id="identity.id")
     distinct = merge_copies(rows, **{name: F.min(name) for name in ("identity", "size", "most_private")})
-    counted = distinct.withColumn("owner", F.xxhash64("digest")).join(_count_private(surveyed), "owner", "left")
-    judged = counted.withColumn("hopeful", F.expr("coalesce(private, 0) <= most_private"))
-    originals = as_nodes(judged.where("hopeful OR copies > 1").drop("owner", "private", "most_private"))
+    counted = distinct.withColumn("owner", F.xxhash64("digest")).join(_count_private(outlines), "owner", "left")
+    screened = counted.withColumn("hopeful", F.expr("coalesce(private, 0) <= most_private"))
+    originals = as_nodes(screened.where("hopeful OR copies > 1").drop("owner", "private", "most_private"))
     members = settle(_sets_of(texts, originals.where("hopeful"), token_sets), "sets").rows
     postings = settle(_rarest_tokens(members, threshold, partitions), "set-postings").rows
     seats = settle(_seat(postings), "set-seats").rows
@@ -111,10 +111,10 @@ def _identity(key: str, text: str) -> Column:
     return F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash"))
 
 
-def _survey(texts: DataFrame, token_sets: TokenSets, threshold: Threshold) -> DataFrame:
+def _outline(texts: DataFrame, token_sets: TokenSets, threshold: Threshold) -> DataFrame:
     """Each set's ``size``, ``digest`` and ``shown`` tokens, of which a partner leaves ``most_private`` unshown."""
 
-    def survey(batch: pa.Array) -> pa.StructArray:
+    def outline(batch: pa.Array) -> pa.StructArray:
         sets = token_sets(batch)
         digests = pa.array([xxhash.xxh3_128_digest(row.tobytes()) if len(row) else None for row in sets], pa.binary())
         slack = threshold.slack(sets.sizes)
@@ -123,13 +123,13 @@ def _survey(texts: DataFrame, token_sets: TokenSets, threshold: Threshold) -> Da
         most_private = shown.sizes - threshold.surplus(smallest_partner)
         return struct(size=sets.sizes, digest=digests, shown=shown.to_arrow(), most_private=most_private)
 
-    surveyed = text_udf(survey, "size bigint, digest binary, shown array<bigint>, most_private bigint")("text")
-    return project(texts, "identity", surveyed=surveyed).select("identity", "surveyed.*")
+    outlines = text_udf(outline, "size bigint, digest binary, shown array<bigint>, most_private bigint")("text")
+    return project(texts, "identity", outlines=outlines).select("identity", "outlines.*")
 
 
-def _count_private(surveyed: DataFrame) -> DataFrame:
+def _count_private(outlines: DataFrame) -> DataFrame:
     """For each set, as the ``owner`` of the tokens that it shows: how many of them no other set shows."""
-    shown = project(surveyed, owner=F.xxhash64("digest"), shown="shown").selectExpr("owner", "explode(shown) AS token")
+    shown = project(outlines, owner=F.xxhash64("digest"), shown="shown").selectExpr("owner", "explode(shown) AS token")
     private = aggregate(shown, "token", first="min(owner)", last="max(owner)").where("first = last")
     return aggregate(private, F.col("first").alias("owner"), private="count(*)")
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaystar.execution import stage
-from quaystar.llm.arrays import Ragged, struct, text_udf
+from quaystar.llm.arrays import SPARSE_ROW, Ragged, sparse_rows, text_udf
 from quaystar.llm.frames import sample_per_class
 from quaystar.llm.words import Words
 from quaystar.operators.relational import aggregate, project
@@ -68,12 +68,6 @@ class Vocabulary:
         dilution = np.sqrt(np.maximum(words / SHORT_TEXT_WORDS, 1), dtype=np.float32)
         return np.log1p(counts / dilution[:, None])
 
-    def sparse_features(self, texts: pa.Array) -> pa.StructArray:
-        features = self.features(texts)
-        rows, columns = np.nonzero(features)
-        present = Ragged.from_sizes(columns.astype(np.int32), np.bincount(rows, minlength=len(texts)))
-        return struct(columns=present.to_arrow(), values=present.with_values(features[rows, columns]).to_arrow())
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -131,7 +125,7 @@ def fit_toxicity(
         nothing = np.zeros(0, np.int64)
         return ToxicityModel(Vocabulary(nothing, nothing, nothing), np.array([-9.0]), nothing, np.zeros((0, 0)))
     vocabulary = _choose_terms(sample.rows, toxic, clean, training)
-    encode = text_udf(vocabulary.sparse_features, "columns array<int>, values array<float>")
+    encode = text_udf(lambda texts: sparse_rows(vocabulary.features(texts)), SPARSE_ROW)
     encoded = project(sample.rows, "label", order=F.xxhash64("key", "label"), features=encode("text"))
     return _fit_machine(vocabulary, encoded.select("label", "order", "features.*").toArrow().sort_by("order"), training)
 

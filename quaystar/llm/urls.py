@@ -24,7 +24,7 @@ from quaystar.operators.relational import aggregate, lookup, named, project
 ALLOW, BLOCK = "allow", "block"
 # What a model gives a character about which it knows nothing.
 UNSEEN = 1 / 256
-# One in this many judged URLs is kept out of the counts and calibrates the scores instead.
+# One in this many URLs with a rule is kept out of the counts and calibrates the scores instead.
 CALIBRATION_FOLDS = 5
 _START, _END = "\x02", "\x03"
 _LEAST_VARIANCE = 1e-3
@@ -58,14 +58,14 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), "://[^/?#]*([^?#]*)", 1)
 
 
-def judge_urls(
+def screen_urls(
     pages: DataFrame, rules: Sequence[Rule], url: str = "url", order: int = 4, threshold: float = 0.5
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``log_ratio`` and ``block_chance`` to every row.
 
     The longest rule that fits decides; of equally long ones, a block. Otherwise ``rule`` is null, and the URL is
     blocked if its ``block_chance`` exceeds ``threshold``. The models look back up to ``order`` characters, and read
-    URLs of any length whole. A null URL is judged as an empty one. A URL teaches once, however many rows have it. If
+    URLs of any length whole. A null URL is read as an empty one. A URL teaches once, however many rows have it. If
     the rules reject nothing or accept nothing, there is no contrast to learn: the chance is 0 and the rest is
     allowed.
 

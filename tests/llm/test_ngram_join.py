@@ -52,6 +52,13 @@ def test_the_join_equals_brute_force(spark, spread_out, width, similarity, block
     assert dict(result.select("doc_id", "n_shingles").collect()) == {key: len(found) for key, found in sets.items()}
 
 
+def test_the_join_survives_losing_its_shuffle_files(spark, losing_shuffle_files):
+    rows = [(key, text) for key, text in corpus.near_copies(seed=7) if len(text or "") < 5000]
+    sets = {key: corpus.shingles(text, 5) for key, text in rows}
+    expected = corpus.classes_by_brute_force(sets, corpus.jaccard_reaches("0.8"))
+    assert corpus.classes_of(ngram_join(corpus.documents(spark, rows))) == expected
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     def counting(name: str, words: int) -> str:
         return " ".join(f"{name}{number}" for number in range(words))

@@ -68,7 +68,7 @@ def test_without_both_classes_nothing_is_toxic(examples, known):
     assert score_toxicity(examples.limit(0), model).collect() == []
 
 
-def test_held_out_documents_are_judged_well(spark, sample):
+def test_held_out_documents_are_scored_well(spark, sample):
     folder = sample.parent / "sf0.1"
     unseen = toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
     hits, flagged, toxic = unseen.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quaystar.llm.queries import URL_RULES, URL_RULINGS_SQL, url_verdicts
-from quaystar.llm.urls import ALLOW, BLOCK, UNSEEN, Rule, judge_urls, log_ratios
+from quaystar.llm.urls import ALLOW, BLOCK, UNSEEN, Rule, screen_urls, log_ratios
 from tests.compare import assert_matches_sql
 from tests.llm import corpus
 
@@ -65,9 +65,9 @@ def test_the_longest_rule_decides_and_odd_urls_get_a_verdict(spark):
         **dict.fromkeys(["example.org/es/", "", None], ("", "", None)),
     }
     given = pages(spark, list(cases) * 2)
-    judged = judge_urls(given.withColumn("host", F.lit(0)), URL_RULES)
-    assert judged.columns == [*given.columns, "host", "path", "rule", "verdict", "log_ratio", "block_chance"]
-    rows = judged.collect()
+    screened = screen_urls(given.withColumn("host", F.lit(0)), URL_RULES)
+    assert screened.columns == [*given.columns, "host", "path", "rule", "verdict", "log_ratio", "block_chance"]
+    rows = screened.collect()
     assert Counter(row.url for row in rows) == dict.fromkeys(cases, 2)
     for row in rows:
         assert (row.host, row.path, row.rule, row.verdict)[: len(cases[row.url])] == cases[row.url]
@@ -84,20 +84,20 @@ def test_the_models_carry_the_rules_over_to_unlisted_hosts(spark, spread_out):
 
     listed = [address(False, "good") for _ in range(400)] + [address(True, "bad") for _ in range(80)]
     unlisted = {address(spam, "test"): spam for spam in [True, False] * 100}
-    judged = judge_urls(pages(spark, [*listed, *unlisted]), [Rule(ALLOW, "good"), Rule(BLOCK, "bad")])
-    rows = judged.where("rule IS NULL").collect()
+    screened = screen_urls(pages(spark, [*listed, *unlisted]), [Rule(ALLOW, "good"), Rule(BLOCK, "bad")])
+    rows = screened.where("rule IS NULL").collect()
     assert sum((row.verdict == BLOCK) == unlisted[row.url] for row in rows) >= 0.97 * len(unlisted)
     assert sum((row.block_chance - unlisted[row.url]) ** 2 for row in rows) / len(rows) < 0.03
 
 
 def test_without_rejected_examples_the_rest_is_allowed(spark):
-    judged = judge_urls(pages(spark, ["http://a.org/", "http://b.net/"]), [Rule(ALLOW, "org")])
-    assert judged.select("verdict", "block_chance").collect() == [(ALLOW, 0.0)] * 2
-    assert judge_urls(pages(spark, []), []).collect() == []
+    screened = screen_urls(pages(spark, ["http://a.org/", "http://b.net/"]), [Rule(ALLOW, "org")])
+    assert screened.select("verdict", "block_chance").collect() == [(ALLOW, 0.0)] * 2
+    assert screen_urls(pages(spark, []), []).collect() == []
 
 
 def test_the_query_applies_its_rules_as_the_sql_does_without_python(spark, sample):
-    judged = url_verdicts(spark, sample)
-    rulings = judged.selectExpr("page_id", "host", "path", "rule", "IF(rule IS NULL, NULL, verdict) AS verdict")
+    screened = url_verdicts(spark, sample)
+    rulings = screened.selectExpr("page_id", "host", "path", "rule", "IF(rule IS NULL, NULL, verdict) AS verdict")
     assert_matches_sql(rulings, URL_RULINGS_SQL, sample)
-    assert not corpus.runs_python(judged)
+    assert not corpus.runs_python(screened)
