@@ -109,3 +109,10 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+@contextmanager
+def in_background(spark: SparkSession, step: Callable[[], Any]) -> Iterator[Callable[[], Any]]:
+    """Run a step beside the block, which gets a function that waits for its result. The block outlasts the step."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        yield pool.submit(copy_context().run, inheritable_thread_target(spark)(step)).result

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from quaystar.execution import concurrently
+from quaystar.execution import concurrently, in_background
 from quaystar.jobs import Place, job
 from quaystar.model.feeds import ENRICHMENT_FEED, VOYAGE_FEED
 from quaystar.model.spec import Tables
 from quaystar.model.star import FACT, STAR_TABLES
 from quaystar.operators.integrity import key_violations, null_violations, orphans, require_none
 from quaystar.plans.loading.common import LoadReport, dated_facts
-from quaystar.plans.loading.enrichment import load_sea_reports, validate_sea_reports
+from quaystar.plans.loading.enrichment import load_sea_reports, validate_sea_reports, with_reports
 from quaystar.plans.loading.feed import insert_parsed_feed, load_feed_records
 from quaystar.plans.loading.relational import load_operational_tables
 from quaystar.plans.staging.feeds import parse_feed
@@ -25,13 +23,14 @@ from quaystar.sources.warehouse import Warehouse
 
 def verify_star(warehouse: Warehouse) -> None:
     """Raise ``IntegrityError`` unless all primary, mandatory and foreign keys of the star hold."""
-    star = warehouse.table
-    violations = {
-        "primary keys": key_violations({table.name: star(table).select(table.key) for table in STAR_TABLES}),
-        "mandatory keys": null_violations(FACT.name, star(FACT), FACT.key, [link.column for link in FACT.links]),
-        "foreign keys": orphans({FACT: star(FACT)}, star),
-    }
-    concurrently(warehouse.spark, *[partial(require_none, rows, what) for what, rows in violations.items()])
+    star, keys = warehouse.table, [link.column for link in FACT.links]
+    ids = {table.name: star(table).select(table.key) for table in STAR_TABLES}
+    concurrently(
+        warehouse.spark,
+        lambda: require_none(key_violations(ids), "primary keys"),
+        lambda: require_none(null_violations(FACT.name, star(FACT), FACT.key, keys), "mandatory keys"),
+        lambda: require_none(orphans({FACT: star(FACT)}, star), "foreign keys"),
+    )
 
 
 def build_star(
@@ -39,17 +38,23 @@ def build_star(
 ) -> list[LoadReport]:
     """Run the three loads and verify the result. After a stop, running it again gives the same star.
 
-    The operational tables go first, so that the feed numbers its members after their ids.
+    The operational tables go first, so that the feed numbers its members after their ids. New facts get their sea
+    report as they are written, so the enrichment load has only those to rewrite that were there before.
     """
-    first, parsed, validated = concurrently(
-        warehouse.spark,
-        lambda: load_operational_tables(warehouse, source, rules),
-        lambda: parse_feed(voyages, VOYAGE_FEED),
-        lambda: validate_sea_reports(sea_reports, rules),
-    )
+    spark = warehouse.spark
+    with in_background(spark, lambda: validate_sea_reports(sea_reports, rules).staged()) as validated:
+
+        def enriched(facts: DataFrame) -> DataFrame:
+            return with_reports(facts, validated().latest)
+
+        first, parsed = concurrently(
+            spark,
+            lambda: load_operational_tables(warehouse, source, rules, enriched),
+            lambda: parse_feed(voyages, VOYAGE_FEED),
+        )
     with warehouse.change() as change:
-        second = insert_parsed_feed(change, parsed, rules)
-    reports = [first.report, second.report, load_sea_reports(warehouse, validated)]
+        second = insert_parsed_feed(change, parsed, rules, enriched)
+    reports = [first.report, second.report, load_sea_reports(warehouse, validated())]
     verify_star(warehouse)
     return reports
 

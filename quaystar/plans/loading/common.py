@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +35,9 @@ log = logging.getLogger(__name__)
 
 AUDIT_TABLE = "load_audit"
 
+# A last step that a load applies to its new facts before writing them.
+Finish = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -132,6 +135,10 @@ def add_checked_facts(
     return written
 
 
+def unchanged(facts: DataFrame) -> DataFrame:
+    return facts
+
+
 def insert_facts(change: StarChange, facts: DataFrame, report: LoadReport, given: Sequence[Link] = FACT.links) -> Load:
     """The last steps of an inserting load, once its members are written."""
     written, _ = concurrently(

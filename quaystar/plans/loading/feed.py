@@ -19,7 +19,16 @@ from quaystar.model.star import D_DATE, D_VESSEL, FACT, MEMBER_LINKS, ORIGIN, SK
 from quaystar.operators.dimensions import match_key, resolve_keys, unseen_by_key
 from quaystar.operators.relational import keep_first, narrowed_to, new_rows, project
 from quaystar.operators.validation import refuse_any, rejected_records
-from quaystar.plans.loading.common import Load, LoadReport, add_dates, insert_facts, quarantine_records, with_date_keys
+from quaystar.plans.loading.common import (
+    Finish,
+    Load,
+    LoadReport,
+    add_dates,
+    insert_facts,
+    quarantine_records,
+    unchanged,
+    with_date_keys,
+)
 from quaystar.plans.loading.minted import highest_spent, note_minted
 from quaystar.plans.staging.feeds import ParsedFeed, new_voyages, parse_feed, reported_hours
 from quaystar.settings import DEFAULT_RULES, Rules
@@ -132,7 +141,9 @@ def _rejects(unsound: DataFrame, facts: DataFrame, voyages: DataFrame) -> DataFr
     return rejected_records(unloaded.where("inserted_at IS NULL OR record_no < inserted_at"), VOYAGE_FEED)
 
 
-def insert_parsed_feed(change: StarChange, feed: ParsedFeed, rules: Rules = DEFAULT_RULES) -> Load:
+def insert_parsed_feed(
+    change: StarChange, feed: ParsedFeed, rules: Rules = DEFAULT_RULES, finish: Finish = unchanged
+) -> Load:
     """Add each new voyage's first sound record, with the members and dates that it needs, to a change."""
     named = feed.sound.select(FACT.key).union(feed.unsound.select(FACT.key))
     facts = narrowed_to(change.table(FACT).select(FACT.key), named)
@@ -147,7 +158,7 @@ def insert_parsed_feed(change: StarChange, feed: ParsedFeed, rules: Rules = DEFA
     )
     skipped = feed.records - voyages.count - rejected
     report = LoadReport(SOURCE, feed.records, inserted=voyages.count, skipped=skipped, rejected=rejected)
-    return insert_facts(change, as_facts(voyages.rows, change.table), report, given=())
+    return insert_facts(change, finish(as_facts(voyages.rows, change.table)), report, given=())
 
 
 def insert_feed_records(change: StarChange, records: DataFrame, rules: Rules = DEFAULT_RULES) -> Load:
@@ -169,7 +180,9 @@ def load_voyage_feed(spark: SparkSession, place: Place) -> DataFrame:
     """
     site = Site(spark, place)
     records = site.feed(VOYAGE_FEED)
-    return load_feed_records(site.warehouse(), records, site.settings).facts
+    parsed, warehouse = concurrently(spark, lambda: parse_feed(records, VOYAGE_FEED), site.warehouse)
+    with warehouse.change() as change:
+        return insert_parsed_feed(change, parsed, site.settings).facts
 
 
 def _load_dimension(site: Site, link: Link) -> DataFrame:
