@@ -25,6 +25,12 @@ def settle(rows: DataFrame, label: str, **metrics: Column) -> Written:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal rows out if they have fewer partitions than there are cores, ahead of work that costs more than that."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def whole_row() -> Column:
     """All input columns as one struct, so that their names cannot clash with working columns."""
     return F.struct("*").alias("row")

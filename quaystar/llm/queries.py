@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quaystar.llm.arrays import Ragged, struct, text_udf
 from quaystar.llm.byte_pairs import BATCH_LIMITS, BytePairCodec
 from quaystar.llm.embeddings import near_duplicate_vectors
+from quaystar.llm.frames import on_all_cores
 from quaystar.llm.hilbert import assign_shards
 from quaystar.llm.language import fit_languages, identify_language
 from quaystar.llm.ngram_join import ngram_join
@@ -182,5 +183,5 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         )
 
     digests = text_udf(round_trip, "n_tokens bigint, ids_sha256 string, decoded_sha256 string", **BATCH_LIMITS)
-    documents = read_table(spark, folder, "documents")
+    documents = on_all_cores(read_table(spark, folder, "documents").select("doc_id", "text"))
     return project(documents, "doc_id", digests=digests("text")).select("doc_id", "digests.*")
