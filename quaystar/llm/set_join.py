@@ -112,7 +112,7 @@ def _identity(key: str, text: str) -> Column:
 
 
 def _outline(texts: DataFrame, token_sets: TokenSets, threshold: Threshold) -> DataFrame:
-    """Each set's ``size``, ``digest`` and ``shown`` tokens, of which a partner leaves ``most_private`` unshown."""
+    """Each set's ``size``, ``digest`` and ``shown`` tokens. With a partner, ``most_private`` can be its own."""
 
     def outline(batch: pa.Array) -> pa.StructArray:
         sets = token_sets(batch)
@@ -157,8 +157,7 @@ def _seat(postings: DataFrame) -> DataFrame:
     """Groups in which any two nodes with a common bucket meet exactly once.
 
     Near copies share many buckets, and sending their sets to each would multiply them. Instead a node resides with
-    the lowest node of its largest bucket, and is a guest of the lower groups that have a resident in one of its
-    buckets.
+    the lowest node of its largest bucket, and visits the lower groups that have a resident in one of its buckets.
     """
     buckets = aggregate(postings, "bucket", nodes="count(*)", lowest="min(node)").where("nodes > 1")
     shared = lookup(postings, buckets, ["bucket"], "inner")

@@ -77,9 +77,8 @@ def test_random_trees_a_long_chain_and_a_much_repeated_opening_are_rebuilt(spark
         (key, parents[key], root, len(line), walk.index(key) - walk.index(root), own[key])
         for key, (root, *line) in enumerate(map(ancestry, range(600)))
     ]
-    assert rows_of(
-        linked.select("message_id", "parent_id", "conversation_id.id", "depth", "position", "text")
-    ) == expected
+    found = linked.select("message_id", "parent_id", "conversation_id.id", "depth", "position", "text")
+    assert rows_of(found) == expected
 
 
 def test_null_repeated_and_very_long_messages(spark):

@@ -55,10 +55,8 @@ def test_odd_texts_get_scores_and_the_end_of_a_long_text_counts(spark, examples)
 def test_repeated_rows_and_partitioning_do_not_change_the_model(examples):
     training = Training(per_class=50, steps=50)
     doubled = examples.union(examples).repartition(5)
-    first, second = (fit_toxicity(rows, rows, training=training) for rows in (examples, doubled))
-    assert rows_of(examples.select("doc_id", first.score("text"))) == rows_of(
-        examples.select("doc_id", second.score("text"))
-    )
+    first, second = (fit_toxicity(rows, rows, training=training).score("text") for rows in (examples, doubled))
+    assert rows_of(examples.select("doc_id", first)) == rows_of(examples.select("doc_id", second))
 
 
 @pytest.mark.parametrize("known", ["false", "toxic = 0", "toxic = 1"])

@@ -41,9 +41,8 @@ def witten_bell(urls: list[str], order: int):
 
 def test_scores_equal_those_of_plain_character_models(spark):
     accepted, rejected = ["http://news.test/a", "http://news.test/b/ä", "http://wiki.test"], ["http://WIN-🚢.test/$$"]
-    verdicts = dict.fromkeys(accepted, ALLOW) | dict.fromkeys(rejected, BLOCK) | dict.fromkeys(
-        ["", "🚢\n🚢", "win.test/a"]
-    )
+    unlisted = ["", "🚢\n🚢", "win.test/a"]
+    verdicts = dict.fromkeys(accepted, ALLOW) | dict.fromkeys(rejected, BLOCK) | dict.fromkeys(unlisted)
     urls = spark.createDataFrame(
         [(url, url, verdict) for url, verdict in verdicts.items()], ["digest", "url", "verdict"]
     )
