@@ -45,13 +45,10 @@ def test_each_dialect_gets_text_columns_that_hold_512_characters():
     assert "cidade NVARCHAR(1024)" in Database("jdbc:sqlserver://db.example").ddl(D_LOCATION)
 
 
-def test_each_dialect_can_number_the_dates_itself():
-    assert "idtempo BIGINT NOT NULL IDENTITY(1,1)," in Database(
-        "jdbc:sqlserver://db.example"
-    ).ddl(D_DATE, identity=True)
-    assert "idtempo BIGINT NOT NULL AUTO_INCREMENT," in Database(
-        "jdbc:mysql://db.example/star"
-    ).ddl(D_DATE, identity=True)
+@pytest.mark.parametrize("product, clause", [("sqlserver", "IDENTITY(1,1)"), ("mysql", "AUTO_INCREMENT")])
+def test_each_dialect_can_number_the_dates_itself(product, clause):
+    statement = Database(f"jdbc:{product}://db.example").ddl(D_DATE, identity=True)
+    assert statement.startswith(f"CREATE TABLE d_tempo (idtempo BIGINT NOT NULL {clause}, datacompleta DATE,")
 
 
 def test_pieces_are_even_and_complete_despite_far_off_and_null_keys(spark, database):

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from quaystar.plans.learning.skippers import skipper_record_linkage
+from quaystar.plans.learning.skippers import _strangers, skipper_record_linkage
 from quaystar.plans.learning.vessels import impute_vessel_size, vessel_segments
 from quaystar.plans.learning.voyages import FEE_INPUTS, fee_anomalies, impute_sea_state, predict_voyage_duration
 from quaystar.settings import Settings
@@ -180,6 +180,13 @@ def test_linkage_sees_through_birthdays_and_typos_and_tells_namesakes_apart(spar
     assert dict(links.select("nome", "idcondutor").collect()) == expected
 
 
+@pytest.mark.parametrize("people, profiles", [(7, 300), (300, 7)])
+def test_chance_agreement_is_learned_from_every_person_and_every_profile(spark, people, profiles):
+    persons = spark.range(people).selectExpr("'kim' AS nome", "id AS idade", "'' AS certificacao", "-1 AS true_profile")
+    pairs = _strangers(persons, spark.range(profiles).toDF("profile")).select("idade", "profile").collect()
+    assert len(pairs) == 300 and [len(set(side)) for side in zip(*pairs, strict=True)] == [people, profiles]
+
+
 @pytest.mark.parametrize("data", ["awkward", "empty"])
 def test_linkage_gives_each_person_one_row(spark, request, data):
     links = skipper_record_linkage(spark, request.getfixturevalue(data)).collect()
