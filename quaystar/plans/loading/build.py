@@ -54,9 +54,11 @@ def build_star(
         )
     with warehouse.change() as change:
         second = insert_parsed_feed(change, parsed, rules, enriched)
-    reports = [first.report, second.report, load_sea_reports(warehouse, validated())]
-    verify_star(warehouse)
-    return reports
+    verified = warehouse.paths(FACT.name)
+    third, _ = concurrently(spark, lambda: load_sea_reports(warehouse, validated()), lambda: verify_star(warehouse))
+    if warehouse.paths(FACT.name) != verified:
+        verify_star(warehouse)
+    return [first.report, second.report, third]
 
 
 @job

@@ -131,10 +131,15 @@ def add_checked_facts(
     if unresolved := written.metrics["unresolved"]:
         raise IntegrityError(f"{unresolved} new facts have a null key")
     if given:
-        require_none(orphans({replace(FACT, links=tuple(given)): written.rows}, change.table), "keys of new facts")
+        require_members(change, written.rows, given)
     return written
 
 
+def require_members(change: StarChange, facts: DataFrame, links: Sequence[Link]) -> None:
+    """Fail a change unless these keys of its new facts are all in their dimensions."""
+    require_none(orphans({replace(FACT, links=tuple(links)): facts}, change.table), "keys of new facts")
+
+
 def unchanged(facts: DataFrame) -> DataFrame:
     return facts
 
