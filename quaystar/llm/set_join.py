@@ -142,15 +142,21 @@ def _sets_of(texts: DataFrame, originals: DataFrame, token_sets: TokenSets) -> D
 
 
 def _rarest_tokens(members: DataFrame, threshold: Threshold, partitions: Column | None) -> DataFrame:
-    """A ``bucket`` for each of a node's slack + 1 rarest tokens that some other node has too."""
+    """A ``bucket`` for each of a node's slack + 1 rarest tokens that some other node has too.
+
+    The smaller set of a pair can lose only about half its slack. ``can_host`` tells whether a node could be that one.
+    """
     uses = project(members, "node", "size", token=F.explode("tokens"))
     shared = lookup(uses, aggregate(uses, "token", sets="count(*)").where("sets > 1"), ["token"], "inner")
-    ranked = aggregate(shared, "node", "size", ranked="sort_array(collect_list(struct(sets, token)))")
-    rarest = f"slice(ranked.token, 1, int(greatest({threshold.slack_sql} + 1 - (size - size(ranked)), 0)))"
-    postings = project(ranked, "node", "size", bucket=f"explode({rarest})")
+    by_rarity = "sort_array(collect_list(struct(sets, token)))"
+    ranked = aggregate(shared, "node", "size", shared="count(*)", ranked=by_rarity)
+    rarest = f"slice(ranked.token, 1, int(greatest({threshold.slack_sql} + 1 - (size - shared), 0)))"
+    can_host = threshold.reached(F.col("shared"), 2 * F.col("size"))
+    postings = project(ranked, "node", "size", can_host=can_host, bucket=f"explode({rarest})")
     if partitions is None:
         return postings
-    return project(postings.withColumn("part", F.explode(partitions)), "node", "size", bucket="xxhash64(bucket, part)")
+    by_part = postings.withColumn("part", F.explode(partitions))
+    return by_part.withColumn("bucket", F.xxhash64("bucket", "part")).drop("part")
 
 
 def _seat(postings: DataFrame) -> DataFrame:
@@ -158,12 +164,13 @@ def _seat(postings: DataFrame) -> DataFrame:
 
     Near copies share many buckets, and sending their sets to each would multiply them. Instead a node resides with
     the lowest node of its largest bucket, and visits the lower groups that have a resident in one of its buckets.
+    A node that cannot host resides nowhere and visits them all, so pages that only share a template never meet.
     """
     buckets = aggregate(postings, "bucket", nodes="count(*)", lowest="min(node)").where("nodes > 1")
     shared = lookup(postings, buckets, ["bucket"], "inner")
-    home = "min_by(lowest, struct(-nodes, lowest))"
+    home = "min_by(lowest, struct(-nodes, lowest)) FILTER (WHERE can_host)"
     homes = aggregate(shared, "node", "size", home=home, buckets="collect_list(bucket)")
     housed = project(settle(homes, "set-homes").rows, "node", "size", "home", bucket="explode(buckets)")
-    hosts = project(housed, "bucket", group="home").distinct()
-    visits = housed.join(hosts, "bucket").where("group <= home")
-    return project(visits, "group", "node", resident="group = home", load=f"greatest(size, {_LEAST_LOAD})").distinct()
+    hosts = project(housed.where("home IS NOT NULL"), "bucket", group="home").distinct()
+    visits = housed.join(hosts, "bucket").where("home IS NULL OR group <= home")
+    return project(visits, "group", "node", resident="group <=> home", load=f"greatest(size, {_LEAST_LOAD})").distinct()

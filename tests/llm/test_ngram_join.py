@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quaystar.llm import ngram_join as trees
-from quaystar.llm import spot_signatures
+from quaystar.llm import set_join, spot_signatures
 from quaystar.llm.arrays import Ragged
 from quaystar.llm.ngram_join import drop_near_duplicates, ngram_join, shingle_sets
 from quaystar.llm.queries import SHINGLE_DUPLICATES_SQL, shingle_duplicates
@@ -68,6 +68,21 @@ def test_a_pair_exactly_at_the_threshold_links(spark):
     assert rows_of(result.select("doc_id", "component_id")) == [(0, 0), (1, 0), (2, 2), (3, 3)]
 
 
+def test_pages_of_one_template_meet_the_bare_template_but_not_each_other(spark, monkeypatch):
+    seatings, compare = [], set_join.compare_in_tiles
+
+    def spying(seats, *others):
+        seatings.append(seats)
+        return compare(seats, *others)
+
+    monkeypatch.setattr(set_join, "compare_in_tiles", spying)
+    template = " ".join(f"common{word}" for word in range(102))
+    texts = [template, *[template + "".join(f" own{page}-{word}" for word in range(8)) for page in range(200)]]
+    result = ngram_join(corpus.documents(spark, list(enumerate(texts))), width=3, similarity=0.9, block_tokens=5000)
+    assert corpus.classes_of(result) == {0: (200, 0, True)} | dict.fromkeys(range(1, 201), (1, 0, False))
+    assert rows_of(seatings[0].groupBy("resident").count()) == [(False, 200), (True, 1)]
+
+
 def test_a_low_threshold_links_a_text_with_its_short_beginning(spark):
     texts = [" ".join(f"w{pair}-{word}" for word in range(words)) for pair in range(60) for words in (100, 10)]
     result = ngram_join(corpus.documents(spark, list(enumerate(texts))), width=1, similarity=0.1)
