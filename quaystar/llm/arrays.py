@@ -121,6 +121,8 @@ def text_udf(function: Callable[..., pa.Array], result_type: str, **limits: int)
     """
 
     def by_slices(*texts: pa.Array) -> pa.Array:
+        # Workers are reused, and Arrow's allocator would hold on to what earlier batches and tasks have freed.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays([function(*part) for part in slices(*texts, **limits)])
 
     return F.arrow_udf(by_slices, result_type)
