@@ -6,7 +6,7 @@ the one that ends there and may follow the last token of the prefix before it. A
 all prefixes at once. Appending bytes only extends it, and an edit only touches its neighbourhood.
 
 Ids are those that the tiktoken library gives for the same ranks and ``SPLIT_PATTERN``, without special tokens.
-What counts as a letter follows the Unicode version of the ``regex`` package, which may be newer than that library's.
+That library encodes no text here. It is only asked which characters its version of Unicode knows.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import os
 import sys
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -34,6 +35,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BATCH_LIMITS = {"max_bytes": 16 << 20, "max_rows": 1 << 16}
 _REMEMBERED_PAIRS = 500_000
 _NEVER = sys.maxsize
+# A character that is no letter, number or white space in any version of Unicode.
+_SYMBOL = "\ufffd"
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_START_WHITE_SPACE = np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -49,6 +52,7 @@ class BytePairCodec:
         for token, rank in ranks.items():
             self.tokens[rank] = token
         self.longest = max(map(len, ranks))
+        self._too_new = _too_new_characters()
         self._longest_ending: dict[bytes, int] = {}
         for token in sorted(ranks, key=len):
             self._longest_ending[token[-3:]] = len(token)
@@ -64,7 +68,7 @@ class BytePairCodec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A null text has none."""
         phrases, first_phrases = _phrases(texts)
-        pieces, first_pieces = _pieces(phrases.dictionary)
+        pieces, first_pieces = _pieces(phrases.dictionary, self._too_new)
         by_piece = self._encode_pieces(pieces.dictionary.cast(pa.binary()))
         by_phrase = _joined(by_piece.take(pieces.indices), first_pieces)
         return _joined(by_phrase.take(phrases.indices), first_phrases)
@@ -236,11 +240,34 @@ def _phrases(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return _binary(text.values, cuts).dictionary_encode(), np.searchsorted(cuts, text.offsets)
 
 
-def _pieces(phrases: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The matches of the split pattern in all phrases, and where each phrase's begin."""
-    split, pieces, firsts = regex.compile(SPLIT_PATTERN).findall, [], [0]
-    for phrase in phrases.cast(pa.string()).to_numpy(zero_copy_only=False):
-        pieces += split(phrase)
+@cache
+def _too_new_characters() -> str:
+    """A pattern for the characters that are letters or numbers to the ``regex`` package, but not yet to tiktoken."""
+    # Imported here, so that executors need not have it.
+    import tiktoken
+
+    alphanumeric, single_bytes = r"[\p{L}\p{N}]", {bytes([byte]): byte for byte in range(256)}
+    characters = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4").tobytes().decode("utf-32-le")
+    ours = "".join(regex.findall(f"{alphanumeric}+", characters))
+    sieve = tiktoken.Encoding("sieve", pat_str=alphanumeric, mergeable_ranks=single_bytes, special_tokens={})
+    points = np.array(sorted(map(ord, {_SYMBOL, *ours} - set(sieve.decode(sieve.encode_ordinary(ours))))))
+    runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+    return "[" + "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs) + "]"
+
+
+def _pieces(phrases: pa.Array, too_new: str) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The matches of the split pattern in all phrases, and where each phrase's begin.
+
+    Characters that match ``too_new`` are split as symbols are.
+    """
+    pattern, texts, pieces, firsts = regex.compile(SPLIT_PATTERN), phrases.cast(pa.string()), [], [0]
+    mask = regex.compile(too_new).sub
+    needs_mask = pc.match_substring_regex(texts, too_new).to_numpy(zero_copy_only=False).tolist()
+    for phrase, masked in zip(texts.to_numpy(zero_copy_only=False), needs_mask):
+        if masked:
+            pieces += [phrase[match.start() : match.end()] for match in pattern.finditer(mask(_SYMBOL, phrase))]
+        else:
+            pieces += pattern.findall(phrase)
         firsts.append(len(pieces))
     return pa.array(pieces, pa.string()).dictionary_encode(), np.array(firsts)
 

@@ -32,11 +32,19 @@ def expected_ids(codec):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(TRICKY) | st.characters(exclude_categories=["Cs", "Cn"])).map("".join)))
+@given(st.lists(st.lists(st.sampled_from(TRICKY) | st.characters(exclude_categories=["Cs"])).map("".join)))
 def test_ids_are_those_of_tiktoken(codec, expected_ids, texts):
     assert codec.encode(pa.array(texts, pa.string())).to_pylist() == list(map(expected_ids, texts))
 
 
+def test_every_character_is_split_as_tiktoken_splits_it(codec, expected_ids):
+    # A contraction is a piece of its own after a letter or number, but not after a symbol.
+    points = [*range(0xD800), *range(0xE000, 0x40000)]
+    texts = [" ".join(f"{chr(point)}'s" for point in points[at : at + 64]) for at in range(0, len(points), 64)]
+    found = codec.encode(pa.array(texts)).to_pylist()
+    assert [text[0] for text, ids in zip(texts, found) if ids != expected_ids(text)] == []
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(
     st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=25),
