@@ -5,7 +5,8 @@ sides, so a split seldom parts two near neighbours, and all trees must part them
 leaves, cosines are computed exactly, and the links found are united into components.
 
 No tree is ever held in one place. A tree node is a number on its vectors' rows, and each pass sends the vectors of all
-nodes that are still too large several levels down.
+nodes that are still too large several levels down. The leaves first compare coarse vectors of one byte per component,
+with a margin that covers the rounding. A whole vector is sent only to the leaves in which it may have a partner.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ _LEVELS_PER_PASS = 8
 # A split is undone unless it leaves at most this share of the pairs to compare.
 _WORTHWHILE = 0.75
 _ROWS_AT_ONCE = 2_048
+_LARGEST = "greatest(abs(double(array_max(vector))), abs(double(array_min(vector))))"
 _ROUTES = "node bigint, tree int, parent bigint, cell bigint, direct boolean"
 
 
@@ -72,10 +74,10 @@ def near_duplicate_vectors(
     digest = F.expr("array(xxhash64(0, scope, vector), xxhash64(1, scope, vector))")
     rows = given.withColumn("digest", F.when(F.expr(usable), digest))
     distinct = merge_copies(rows, vector=F.first("vector"), cell=F.first(F.xxhash64("scope", F.size("vector"))))
-    originals = as_nodes(distinct)
+    originals = as_nodes(distinct.withColumn("largest", F.expr(_LARGEST)))
     places = _grow(originals, forest, math.sqrt(2 - 2 * cosine))
     leaves = settle(aggregate(places, "node", leaves="collect_set(cell)"), "leaves").rows
-    seats = project(leaves, "node", group="explode(leaves)", resident="true", load="1")
+    seats = _hopeful_seats(originals, leaves, cosine, forest.leaf_size)
     members = originals.select("node", "copies", "vector").join(leaves, "node")
     links = compare_in_tiles(seats, members, partial(_match_tile, cosine=cosine), forest.leaf_size)
     return with_classes(rows.select("id", "digest"), originals, links).withColumnRenamed("id", key)
@@ -104,8 +106,7 @@ def _plan_splits(growing: DataFrame, forest: Forest, radius: float) -> DataFrame
 
     A cell whose vectors lie within about a link's length of their centre stays whole, as any split would cut links.
     """
-    largest = "greatest(abs(double(array_max(vector))), abs(double(array_min(vector))))"
-    scaled = project(growing, "cell", "vector", largest=largest)
+    scaled = project(growing, "cell", "vector", largest=_LARGEST)
     measured = scaled.withColumn("length", F.expr("sqrt(aggregate(vector, 0D, (sum, x) -> sum + pow(x / largest, 2)))"))
     parts = measured.selectExpr("cell", "largest", "length", "posexplode(vector) AS (axis, x)")
     # Rounding hides the order in which the tasks' sums were added.
@@ -166,6 +167,14 @@ def _weigh_splits(routed: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
+def _hopeful_seats(originals: DataFrame, leaves: DataFrame, cosine: float, block_size: int) -> DataFrame:
+    """A seat for each node in those of its leaves where the coarse vectors cannot rule out a link."""
+    seats = project(leaves, "node", group="explode(leaves)", resident="true", load="1")
+    coarse = project(originals, "node", "copies", vector="transform(vector, x -> tinyint(rint(x / largest * 127)))")
+    found = compare_in_tiles(seats, coarse, partial(_screen_tile, cosine=cosine), block_size)
+    return settle(project(found, "node", "group", resident="true", load="1").distinct(), "leaf-seats").rows
+
+
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Lists of numbers as rows of doubles, filled up with zeros."""
     rows = Ragged.from_arrow(lists)
@@ -181,6 +190,22 @@ def _unit_rows(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _screen_tile(tile: pa.Table, first_block: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """One possible partner for each coarse vector that has any.
+
+    Rounding has moved each component by a half at most, which bounds the angle through which a vector has turned.
+    """
+    coarse, second_block = _matrix(tile["vector"]), first_block % len(tile)
+    lengths = np.linalg.norm(coarse, axis=1, keepdims=True)
+    turned = math.asin(min(0.501 * math.sqrt(coarse.shape[1]) / lengths.min(), 1))
+    units = coarse / lengths
+    close = units[:first_block] @ units[second_block:].T >= math.cos(min(math.acos(cosine) + 2 * turned, math.pi))
+    if not second_block:
+        np.fill_diagonal(close, False)
+    a, b = np.flatnonzero(close.any(1)), np.flatnonzero(close.any(0))
+    return np.append(a, close[:, b].argmax(0)), np.append(close[a].argmax(1), b) + second_block
+
+
 def _match_tile(tile: pa.Table, first_block: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """The links that this leaf answers for: a pair that shares several leaves belongs to the lowest."""
     units, second_block = _unit_rows(tile["vector"]), first_block % len(tile)

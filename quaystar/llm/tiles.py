@@ -35,7 +35,7 @@ def as_nodes(originals: DataFrame) -> DataFrame:
 
 
 def compare_in_tiles(seats: DataFrame, members: DataFrame, match: Matcher, block_load: int) -> DataFrame:
-    """Links within groups, as rows of a ``node``, its ``links`` in one tile, and a ``leader`` that it is connected to.
+    """Links as rows of a ``group``, a ``node``, its ``links`` in one tile, and a ``leader`` that it is connected to.
 
     ``seats`` puts a ``node`` with its ``load`` into a ``group``, as a ``resident`` or a guest. Residents are compared
     with everyone in the group, guests only with the residents. ``members`` has each ``node`` once, with the ``copies``
@@ -72,7 +72,8 @@ def compare_in_tiles(seats: DataFrame, members: DataFrame, match: Matcher, block
             tile = tile.sort_by("second")
         return _summarise(tile, *match(tile, first_block))
 
-    return tiles.groupBy("group", "low", "high").applyInArrow(compare, "node bigint, links bigint, leader bigint")
+    summary = "group bigint, node bigint, links bigint, leader bigint"
+    return tiles.groupBy("group", "low", "high").applyInArrow(compare, summary)
 
 
 def _summarise(tile: pa.Table, a: np.ndarray, b: np.ndarray) -> pa.Table:
@@ -86,8 +87,8 @@ def _summarise(tile: pa.Table, a: np.ndarray, b: np.ndarray) -> pa.Table:
         while (leader != (further := leader[leader])).any():
             leader = further
         a, b = leader[a], leader[b]
-    linked = links > 0
-    return pa.table({"node": nodes[linked], "links": links[linked], "leader": nodes[leader[linked]]})
+    columns = {"group": np.asarray(tile["group"]), "node": nodes, "links": links, "leader": nodes[leader]}
+    return pa.table({name: values[links > 0] for name, values in columns.items()})
 
 
 def with_classes(rows: DataFrame, originals: DataFrame, links: DataFrame) -> DataFrame:
@@ -96,7 +97,7 @@ def with_classes(rows: DataFrame, originals: DataFrame, links: DataFrame) -> Dat
     ``originals`` comes from :func:`as_nodes` and ``links`` from :func:`compare_in_tiles`. A row without a digest
     links with nothing.
     """
-    links = settle(links, "links").rows
+    links = settle(links.drop("group"), "links").rows
     edges = project(links.where("node <> leader"), a="node", b="leader").distinct()
     nodes = originals.join(aggregate(links, "node", links="sum(links)"), "node", "left")
     linked = project(nodes, "node", "digest", "id", n_links="copies - 1 + coalesce(links, 0)").where("n_links > 0")

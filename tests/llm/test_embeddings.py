@@ -45,6 +45,17 @@ def test_leaves_stay_small_when_trees_need_several_passes(spark, monkeypatch):
     assert np.bincount(nodes).min() >= 2 and 2 * len(points) < len(nodes) < 3 * len(points)
 
 
+@pytest.mark.parametrize("block_size", [64, 1000], ids=["many_tiles", "one_tile"])
+def test_coarse_vectors_keep_pairs_at_the_very_threshold_and_dismiss_strangers(spark, block_size):
+    rng = np.random.default_rng(2)
+    planes = np.linalg.qr(rng.standard_t(4, (150, 48, 2))).Q
+    points = np.concatenate([planes[:, :, 0], planes @ [0.98, math.sqrt(1 - 0.98**2)], rng.normal(size=(200, 48))])
+    rows = spark.createDataFrame(list(enumerate(points.tolist())), "node bigint, vector array<double>")
+    originals = rows.selectExpr("*", "1L AS copies", f"{embeddings._LARGEST} AS largest")
+    seats = embeddings._hopeful_seats(originals, rows.selectExpr("node", "array(7L) AS leaves"), 0.98, block_size)
+    assert rows_of(seats.select("node", "group")) == [(node, 7) for node in range(300)]
+
+
 def test_odd_vectors_link_with_nothing_and_extreme_ones_still_link(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]]
     rows = [(vector, 1) for vector in unusable * 2] + [([3.0, 4.0], None)] * 2 + [([3.0, 4.0], 2), ([3.0, 4.0, 0.0], 1)]
