@@ -44,23 +44,33 @@ def ngram_join(
     fewer than ``width`` words is one shingle; one that is null or has no word links with nothing. A repeated row links
     with its twin. A row with a null key links like any other, and is kept only if its component has no key at all.
     """
-    linked = _link(docs, key, text, width, similarity, block_tokens)
+    linked = _link(docs, key, text, width, similarity, block_tokens, count_links=True)
     return class_columns(linked, key, "n_shingles")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, similarity: float = 0.8
+    docs: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    width: int = 5,
+    similarity: float = 0.8,
+    block_tokens: int = BLOCK_TOKENS,
 ) -> DataFrame:
-    """The rows that :func:`ngram_join` keeps, with all their columns. Of rows equal in key and text, one stays."""
-    return keep_originals(docs, key, text, _link(docs, key, text, width, similarity, BLOCK_TOKENS))
+    """The rows that :func:`ngram_join` keeps, with all their columns. Of rows equal in key and text, one stays.
+
+    Links are not counted, which spares most comparisons within a large group of near copies.
+    """
+    return keep_originals(docs, key, text, _link(docs, key, text, width, similarity, block_tokens, count_links=False))
 
 
-def _link(docs: DataFrame, key: str, text: str, width: int, similarity: float, block_tokens: int) -> DataFrame:
+def _link(
+    docs: DataFrame, key: str, text: str, width: int, similarity: float, block_tokens: int, count_links: bool
+) -> DataFrame:
     if width < 1:
         raise ValueError("a shingle needs at least one word")
     threshold = Threshold.of(similarity)
     sets, match = partial(shingle_sets, width=width), partial(_match_tile, threshold=threshold)
-    return link_similar_sets(docs, key, text, sets, threshold, match, block_tokens=block_tokens)
+    return link_similar_sets(docs, key, text, sets, threshold, match, block_tokens=block_tokens, count_links=count_links)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from quaystar.llm.arrays import Ragged, struct, text_udf
 from quaystar.llm.frames import settle, whole_row, with_results
-from quaystar.llm.tiles import Matcher, as_nodes, compare_in_tiles, merge_copies, with_classes
+from quaystar.llm.tiles import Matcher, as_nodes, compare_in_tiles, connect_in_tiles, merge_copies, with_classes
 from quaystar.operators.relational import aggregate, lookup, project
 
 # A block of a tile holds about this many tokens. Each set counts for some at least, which bounds their number too.
@@ -75,11 +75,13 @@ def link_similar_sets(
     match: Matcher,
     partitions: Column | None = None,
     block_tokens: int = BLOCK_TOKENS,
+    count_links: bool = True,
 ) -> DataFrame:
     """For every row: its ``id`` and ``identity``, its set's ``size``, ``n_links``, ``component_id`` and ``kept``.
 
     ``match`` finds the similar ``tokens`` in a tile. Sets meet only if they share one of their ``partitions``, an
-    array computed from ``size``. Empty sets link with nothing.
+    array computed from ``size``. Empty sets link with nothing. Without ``count_links`` there is no ``n_links``, and
+    sets that are known to be connected are not compared.
     """
     texts = project(docs, identity=_identity(key, text), text=F.col(text))
     outlines = settle(_outline(texts, token_sets, threshold), "set-outlines").rows
@@ -91,7 +93,9 @@ def link_similar_sets(
     members = settle(_sets_of(texts, originals.where("hopeful"), token_sets), "sets").rows
     postings = settle(_rarest_tokens(members, threshold, partitions), "set-postings").rows
     seats = settle(_seat(postings), "set-seats").rows
-    return with_classes(rows, originals, compare_in_tiles(seats, members.drop("size"), match, block_tokens))
+    find_links = compare_in_tiles if count_links else connect_in_tiles
+    classes = with_classes(rows, originals, find_links(seats, members.drop("size"), match, block_tokens))
+    return classes if count_links else classes.drop("n_links")
 
 
 def class_columns(linked: DataFrame, key: str, size: str) -> DataFrame:

@@ -34,26 +34,18 @@ def as_nodes(originals: DataFrame) -> DataFrame:
     return settle(originals.withColumn("node", F.monotonically_increasing_id()), "nodes").rows
 
 
-def compare_in_tiles(seats: DataFrame, members: DataFrame, match: Matcher, block_load: int) -> DataFrame:
+def compare_in_tiles(
+    seats: DataFrame, members: DataFrame, match: Matcher, block_load: int, joined: str = "false"
+) -> DataFrame:
     """Links as rows of a ``group``, a ``node``, its ``links`` in one tile, and a ``leader`` that it is connected to.
 
     ``seats`` puts a ``node`` with its ``load`` into a ``group``, as a ``resident`` or a guest. Residents are compared
     with everyone in the group, guests only with the residents. ``members`` has each ``node`` once, with the ``copies``
-    that a link to it counts for and whatever ``match`` needs. A block holds about ``block_load``.
+    that a link to it counts for and whatever ``match`` needs. A block holds about ``block_load``. Two seats for which
+    the condition ``joined`` holds are not compared.
     """
-
-    def blocks(side: str) -> str:
-        return f"int(least(ceil(sum(IF({side}, load, 0)) / {block_load}), count_if({side})))"
-
-    sizes = aggregate(seats, "group", seats="count(*)", own=blocks("resident"), guests=blocks("NOT resident"))
-    seated = project(
-        lookup(seats, sizes.where("seats > 1 AND own > 0"), ["group"], "inner"),
-        "group",
-        "node",
-        block="IF(resident, pmod(hash(node), own), own + pmod(hash(node), guests))",
-        partners="own + IF(resident, guests, 0)",
-    )
-    dealt = seated.join(members, "node").withColumn("partner", F.expr("explode(sequence(0, partners - 1))"))
+    seated = _deal_blocks(seats.withColumn("joined", F.expr(joined)), block_load)
+    dealt = seated.join(members, "node").withColumn("partner", F.explode(F.sequence("first_partner", "last_partner")))
     tiles = project(
         dealt,
         "group",
@@ -76,6 +68,46 @@ def compare_in_tiles(seats: DataFrame, members: DataFrame, match: Matcher, block
     return tiles.groupBy("group", "low", "high").applyInArrow(compare, summary)
 
 
+def connect_in_tiles(seats: DataFrame, members: DataFrame, match: Matcher, block_load: int) -> DataFrame:
+    """Enough of the links of :func:`compare_in_tiles` to give exactly the same classes, but not their full count.
+
+    A group of several blocks is first compared with one of its residents. Those that link with it are connected
+    already and need not meet each other, so a crowd of near copies costs work in proportion to its size.
+    """
+    sizes = aggregate(seats.where("resident"), "group", hub="min(node)", load="sum(load)")
+    crowds = settle(sizes.where(F.col("load") > block_load).drop("load"), "crowds")
+    if not crowds.count:
+        return compare_in_tiles(seats, members, match, block_load)
+    around_hubs = lookup(seats, crowds.rows, ["group"], "inner").withColumn("resident", F.expr("node = hub"))
+    spokes = settle(compare_in_tiles(around_hubs, members, match, block_load), "spokes").rows
+    reached = project(spokes, "group", "node", reached="true").distinct()
+    marked = settle(seats.join(reached, ["group", "node"], "left"), "marked-seats").rows
+    return spokes.unionByName(compare_in_tiles(marked, members, match, block_load, joined="reached IS NOT NULL"))
+
+
+def _deal_blocks(seats: DataFrame, block_load: int) -> DataFrame:
+    """Each seat's ``block`` in its group, and the blocks that it meets, from ``first_partner`` to ``last_partner``.
+
+    Blocks are numbered kind by kind: joined residents, other residents, other guests, joined guests. In this order,
+    the kinds that any one has to meet lie next to each other.
+    """
+    kinds = seats.withColumn("kind", F.expr("IF(resident, IF(joined, 0, 1), IF(joined, 3, 2))"))
+    blocks = [
+        f"int(least(ceil(sum(IF(kind = {kind}, load, 0)) / {block_load}), count_if(kind = {kind})))"
+        for kind in range(4)
+    ]
+    starts = ", ".join(" + ".join(["0", *blocks[:kind]]) for kind in range(5))
+    sizes = aggregate(kinds, "group", seats="count(*)", starts=f"array({starts})")
+    return project(
+        lookup(kinds, sizes.where("seats > 1"), ["group"], "inner"),
+        "group",
+        "node",
+        block="starts[kind] + pmod(hash(node), starts[kind + 1] - starts[kind])",
+        first_partner="IF(joined, starts[1], 0)",
+        last_partner="starts[IF(resident, IF(joined, 3, 4), 2)] - 1",
+    ).where("first_partner <= last_partner")
+
+
 def _summarise(tile: pa.Table, a: np.ndarray, b: np.ndarray) -> pa.Table:
     """Count each row's links, and unite linked rows under a leader."""
     nodes, copies = np.asarray(tile["node"]), np.asarray(tile["copies"])

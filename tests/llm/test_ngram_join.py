@@ -52,6 +52,14 @@ def test_the_join_equals_brute_force(spark, spread_out, width, similarity, block
     assert dict(result.select("doc_id", "n_shingles").collect()) == {key: len(found) for key, found in sets.items()}
 
 
+def test_dropping_keeps_what_brute_force_keeps_when_crowds_span_many_blocks(spark):
+    rows = corpus.near_copies(seed=11)
+    sets = {key: corpus.shingles(text, 5) for key, text in rows}
+    classes = corpus.classes_by_brute_force(sets, corpus.jaccard_reaches("0.8"))
+    result = drop_near_duplicates(corpus.documents(spark, rows), block_tokens=1000)
+    assert rows_of(result.select("doc_id")) == sorted((key,) for key, (_, _, kept) in classes.items() if kept)
+
+
 def test_the_join_survives_losing_its_shuffle_files(spark, losing_shuffle_files):
     rows = [(key, text) for key, text in corpus.near_copies(seed=7) if len(text or "") < 5000]
     sets = {key: corpus.shingles(text, 5) for key, text in rows}
