@@ -7,6 +7,10 @@ leaves, cosines are computed exactly, and the links found are united into compon
 No tree is ever held in one place. A tree node is a number on its vectors' rows, and each pass sends the vectors of all
 nodes that are still too large several levels down. The leaves first compare coarse vectors of one byte per component,
 with a margin that covers the rounding. A whole vector is sent only to the leaves in which it may have a partner.
+
+No hyperplane can thin out a crowd of near copies. The strangers in its cell are peeled off by their distance from its
+centre and split further on their own. The crowd's core, within half a link's length of the centre, is all linked by the
+triangle inequality, so its links are counted without comparing its members. Neither step loses a link.
 """
 
 from __future__ import annotations
@@ -24,15 +28,17 @@ from pyspark.sql import functions as F
 
 from quaystar.llm.arrays import Ragged, mix
 from quaystar.llm.frames import settle
-from quaystar.llm.tiles import as_nodes, compare_in_tiles, merge_copies, with_classes
-from quaystar.operators.relational import aggregate, lookup, project, union_all
+from quaystar.llm.tiles import Matcher, as_nodes, compare_in_tiles, merge_copies, with_classes
+from quaystar.operators.relational import aggregate, lookup, no_rows, project, union_all
 
 _LEVELS_PER_PASS = 8
 # A split is undone unless it leaves at most this share of the pairs to compare.
 _WORTHWHILE = 0.75
+# Vectors further than this many links from the centre of a crowd are peeled off it.
+_CROWD_REACH = 2
 _ROWS_AT_ONCE = 2_048
 _LARGEST = "greatest(abs(double(array_max(vector))), abs(double(array_min(vector))))"
-_ROUTES = "node bigint, tree int, parent bigint, cell bigint, direct boolean"
+_ROUTES = "node bigint, tree int, parent bigint, cell bigint, direct boolean, central boolean, outlying boolean"
 
 
 @dataclass(frozen=True)
@@ -75,11 +81,14 @@ def near_duplicate_vectors(
     rows = given.withColumn("digest", F.when(F.expr(usable), digest))
     distinct = merge_copies(rows, vector=F.first("vector"), cell=F.first(F.xxhash64("scope", F.size("vector"))))
     originals = as_nodes(distinct.withColumn("largest", F.expr(_LARGEST)))
-    places = _grow(originals, forest, math.sqrt(2 - 2 * cosine))
-    leaves = settle(aggregate(places, "node", leaves="collect_set(cell)"), "leaves").rows
-    seats = _hopeful_seats(originals, leaves, cosine, forest.leaf_size)
-    members = originals.select("node", "copies", "vector").join(leaves, "node")
-    links = compare_in_tiles(seats, members, partial(_match_tile, cosine=cosine), forest.leaf_size)
+    radius = math.sqrt(2 - 2 * cosine)
+    leaves = settle(aggregate(_grow(originals, forest, radius), "node", leaves="collect_set(cell)"), "leaves").rows
+    cores, core_seats = _find_cores(originals, leaves, radius, forest.leaf_size)
+    seats = _hopeful_seats(originals, leaves, core_seats, cosine, forest.leaf_size)
+    placed = leaves.join(cores.drop("copies"), "node", "left")
+    members = originals.select("node", "copies", "vector").join(placed, "node")
+    compared = _compare(seats, core_seats, members, partial(_match_tile, cosine=cosine), forest.leaf_size)
+    links = compared.unionByName(_core_links(cores))
     return with_classes(rows.select("id", "digest"), originals, links).withColumnRenamed("id", key)
 
 
@@ -92,7 +101,7 @@ def _grow(originals: DataFrame, forest: Forest, radius: float) -> DataFrame:
         if not splits.count:
             return union_all([*finished, growing.select("node", "cell")])
         finished.append(growing.join(splits.rows, "cell", "left_anti").select("node", "cell"))
-        route = partial(_route, forest=forest, depth=depth, margin=forest.spill * radius)
+        route = partial(_route, forest=forest, depth=depth, radius=radius)
         routed = settle(growing.join(splits.rows, "cell").mapInArrow(route, _ROUTES), "tree-routes").rows
         placed = settle(_weigh_splits(routed, forest), "tree-cells", unfinished=F.count_if("too_large"))
         finished.append(placed.rows.where("NOT too_large").select("node", "cell"))
@@ -101,43 +110,61 @@ def _grow(originals: DataFrame, forest: Forest, radius: float) -> DataFrame:
         growing = placed.rows.where("too_large").drop("too_large").join(vectors, "node")
 
 
-def _plan_splits(growing: DataFrame, forest: Forest, radius: float) -> DataFrame:
-    """The ``centre`` of each cell that is to be split, and by how many ``levels``.
-
-    A cell whose vectors lie within about a link's length of their centre stays whole, as any split would cut links.
-    """
-    scaled = project(growing, "cell", "vector", largest=_LARGEST)
+def _centres(rows: DataFrame, larger_than: int) -> DataFrame:
+    """The ``size`` of each large ``cell``, and the ``centre`` and ``variance`` of its vectors at unit length."""
+    scaled = project(rows, "cell", "vector", largest=_LARGEST)
     measured = scaled.withColumn("length", F.expr("sqrt(aggregate(vector, 0D, (sum, x) -> sum + pow(x / largest, 2)))"))
     parts = measured.selectExpr("cell", "largest", "length", "posexplode(vector) AS (axis, x)")
     # Rounding hides the order in which the tasks' sums were added.
     means = aggregate(parts, "cell", "axis", size="count(*)", mean="round(avg(x / largest / length), 5)")
-    cells = aggregate(
-        means.where(f"size > {forest.leaf_size}"),
+    return aggregate(
+        means.where(f"size > {larger_than}"),
         "cell",
         "size",
         centre="sort_array(collect_list(struct(axis, mean))).mean",
         variance="1 - sum(mean * mean)",
     )
-    levels = f"int(least(ceil(log2(size / {forest.leaf_size})) + 1, {_LEVELS_PER_PASS}))"
-    return project(cells.where(F.col("variance") > (1.5 * radius) ** 2), "cell", "centre", levels=levels)
 
 
-def _route(batches: Iterator[pa.RecordBatch], forest: Forest, depth: int, margin: float) -> Iterator[pa.RecordBatch]:
-    """Send vectors down from their cells: from a root into every tree, later within their own."""
+def _plan_splits(growing: DataFrame, forest: Forest, radius: float) -> DataFrame:
+    """The ``centre`` of each cell that is too large, and by how many ``levels`` of hyperplanes it is to be split.
+
+    A cell whose vectors lie within about a link's length of their centre gets none, as any would cut links.
+    """
+    needed = F.expr(f"int(least(ceil(log2(size / {forest.leaf_size})) + 1, {_LEVELS_PER_PASS}))")
+    levels = F.when(F.col("variance") > (1.5 * radius) ** 2, needed).otherwise(0)
+    return project(_centres(growing, forest.leaf_size), "cell", "centre", levels=levels)
+
+
+def _route(batches: Iterator[pa.RecordBatch], forest: Forest, depth: int, radius: float) -> Iterator[pa.RecordBatch]:
+    """Send vectors down from their cells: from a root into every tree, later within their own.
+
+    The ``central`` and the ``outlying`` vectors of a cell overlap by a link's length, so no link lies across them.
+    """
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
             part = batch[start : start + _ROWS_AT_ONCE]
-            offsets = _unit_rows(part["vector"]) - _matrix(part["centre"])
+            units, centres = _unit_rows(part["vector"]), _matrix(part["centre"])
+            offsets, distances = units - centres, _distances(units, centres)
+            central, outlying = distances <= (_CROWD_REACH + 1.001) * radius, distances > _CROWD_REACH * radius
             nodes, cells, trees, levels = (np.asarray(part[name]) for name in ("node", "cell", "tree", "levels"))
             for tree in range(forest.trees):
                 own = np.flatnonzero((trees == tree) | (depth == 0))
                 random = np.random.default_rng([forest.seed, tree, depth])
                 heights = offsets[own] @ random.standard_normal((offsets.shape[1], _LEVELS_PER_PASS))
-                rows, paths, direct = _descend(heights, levels[own], margin)
-                parents = cells[own[rows]]
-                children = mix(mix(parents.view(np.uint64) + np.uint64(tree)) + paths).view(np.int64)
-                columns = [nodes[own[rows]], np.full(len(rows), tree, np.int32), parents, children, direct]
-                yield pa.record_batch(columns, ["node", "tree", "parent", "cell", "direct"])
+                places, paths, direct = _descend(heights, levels[own], forest.spill * radius)
+                rows = own[places]
+                yield pa.record_batch(
+                    {
+                        "node": nodes[rows],
+                        "tree": np.full(len(rows), tree, np.int32),
+                        "parent": cells[rows],
+                        "cell": mix(mix(cells[rows].view(np.uint64) + np.uint64(tree)) + paths).view(np.int64),
+                        "direct": direct,
+                        "central": central[rows],
+                        "outlying": outlying[rows],
+                    }
+                )
 
 
 def _descend(heights: np.ndarray, levels: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -153,26 +180,76 @@ def _descend(heights: np.ndarray, levels: np.ndarray, margin: float) -> tuple[np
 
 
 def _weigh_splits(routed: DataFrame, forest: Forest) -> DataFrame:
-    """Mark the new cells that are ``too_large``. Where spill ate up a split's gain, its parent is the leaf."""
+    """Mark the new cells that are ``too_large``.
+
+    Where a split gained too little, its parent is the leaf, but loses its outlying vectors to a cell of their own if
+    they are few enough.
+    """
     siblings = Window.partitionBy("tree", "parent")
-    sizes = aggregate(routed, "tree", "parent", "cell", size="count(*)", direct_size="count_if(direct)")
-    pairs_after, pairs_before = F.sum(F.pow("size", 2)).over(siblings), F.pow(F.sum("direct_size").over(siblings), 2)
-    weighed = lookup(routed, project(sizes, "cell", "size", gains=pairs_after <= _WORTHWHILE * pairs_before), ["cell"])
-    return project(
-        weighed.where("gains OR direct"),
-        "node",
-        "tree",
-        cell="IF(gains, cell, parent)",
-        too_large=f"gains AND size > {forest.leaf_size}",
+    counts = {"size": "count(*)", "own": "count_if(direct)", "far": "count_if(direct AND outlying)"}
+    pairs, whole, outliers = (F.sum(amount).over(siblings) for amount in (F.pow("size", 2), "own", "far"))
+    verdicts = project(
+        aggregate(routed, "tree", "parent", "cell", **counts),
+        "cell",
+        "size",
+        outliers=outliers,
+        gains=pairs <= _WORTHWHILE * F.pow(whole, 2),
+        peels=outliers <= _WORTHWHILE * whole,
     )
+    child = f"struct(cell, size > {forest.leaf_size} AS too_large)"
+    leaf = "struct(parent AS cell, false AS too_large)"
+    peel = f"struct(xxhash64(parent, tree) AS cell, outliers > {forest.leaf_size} AS too_large)"
+    cells = f"""CASE WHEN gains THEN array({child}) WHEN NOT (peels AND outlying) THEN array({leaf})
+                     WHEN central THEN array({leaf}, {peel}) ELSE array({peel}) END"""
+    return lookup(routed, verdicts, ["cell"]).where("gains OR direct").selectExpr("node", "tree", f"inline({cells})")
 
 
-def _hopeful_seats(originals: DataFrame, leaves: DataFrame, cosine: float, block_size: int) -> DataFrame:
-    """A seat for each node in those of its leaves where the coarse vectors cannot rule out a link."""
-    seats = project(leaves, "node", group="explode(leaves)", resident="true", load="1")
+def _find_cores(originals: DataFrame, leaves: DataFrame, radius: float, leaf_size: int) -> tuple[DataFrame, DataFrame]:
+    """Each ``node`` that lies in the ``core`` of a crowd, and in each crowded leaf the seats of its largest core.
+
+    A node can belong only to the core of its largest leaf, so no pair is counted twice.
+    """
+    spark, seats = originals.sparkSession, project(leaves, "node", group="explode(leaves)")
+    crowded = settle(aggregate(seats, "group", size="count(*)").where(f"size > {leaf_size}"), "crowded-leaves")
+    if not crowded.count:
+        return no_rows(spark, "node bigint, copies bigint, core bigint"), no_rows(spark, "node bigint, group bigint")
+
+    @F.arrow_udf("double")
+    def distance(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        return pa.array(_distances(_unit_rows(vectors), _matrix(centres)))
+
+    seats = seats.join(crowded.rows, "group")
+    homes = aggregate(seats, "node", cell="max_by(group, struct(size, group))")
+    crowds = settle(homes.join(originals.select("node", "copies", "vector"), "node"), "crowds").rows
+    close = lookup(crowds, _centres(crowds, 1), ["cell"], "inner").where(distance("vector", "centre") < 0.499 * radius)
+    cores = settle(project(close, "node", "copies", core="cell"), "cores").rows
+    seated = seats.join(cores, "node")
+    shares = aggregate(seated, "group", "core", nodes="count(*)")
+    largest = aggregate(shares, "group", core="max_by(core, struct(nodes, core))")
+    return cores, settle(lookup(seated, largest, ["group", "core"], "inner").select("node", "group"), "core-seats").rows
+
+
+def _core_links(cores: DataFrame) -> DataFrame:
+    """The links within each core, in the form that a tile would give them."""
+    totals = aggregate(cores, "core", everyone="sum(copies)", leader="min(node)")
+    return project(lookup(cores, totals, ["core"], "inner"), "node", "leader", group="core", links="everyone - copies")
+
+
+def _compare(seats: DataFrame, core_seats: DataFrame, members: DataFrame, match: Matcher, block_size: int) -> DataFrame:
+    """Compare all nodes with a seat in the same leaf, except those of its largest core with each other."""
+    marked = seats.join(core_seats.withColumn("in_core", F.lit(True)), ["node", "group"], "left")
+    residents = project(marked, "node", "group", "in_core", resident="true", load="1")
+    return compare_in_tiles(residents, members, match, block_size, joined="in_core IS NOT NULL")
+
+
+def _hopeful_seats(
+    originals: DataFrame, leaves: DataFrame, core_seats: DataFrame, cosine: float, block_size: int
+) -> DataFrame:
+    """A seat for each node in those of its leaves where the coarse vectors cannot rule out an uncounted link."""
+    seats = project(leaves, "node", group="explode(leaves)")
     coarse = project(originals, "node", "copies", vector="transform(vector, x -> tinyint(rint(x / largest * 127)))")
-    found = compare_in_tiles(seats, coarse, partial(_screen_tile, cosine=cosine), block_size)
-    return settle(project(found, "node", "group", resident="true", load="1").distinct(), "leaf-seats").rows
+    found = _compare(seats, core_seats, coarse, partial(_screen_tile, cosine=cosine), block_size)
+    return settle(found.select("node", "group").distinct(), "leaf-seats").rows
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -190,6 +267,12 @@ def _unit_rows(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _distances(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """How far each unit vector is from the point of the unit sphere above its centre, or from a centre of zero."""
+    lengths = np.linalg.norm(centres, axis=1, keepdims=True)
+    return np.linalg.norm(units - centres / np.where(lengths > 0, lengths, 1), axis=1)
+
+
 def _screen_tile(tile: pa.Table, first_block: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """One possible partner for each coarse vector that has any.
 
@@ -207,9 +290,15 @@ def _screen_tile(tile: pa.Table, first_block: int, cosine: float) -> tuple[np.nd
 
 
 def _match_tile(tile: pa.Table, first_block: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """The links that this leaf answers for: a pair that shares several leaves belongs to the lowest."""
+    """The links that this leaf answers for: a pair that shares several leaves belongs to the lowest.
+
+    The links within a core are counted elsewhere.
+    """
     units, second_block = _unit_rows(tile["vector"]), first_block % len(tile)
     linked = units[:first_block] @ units[second_block:].T >= cosine
+    cores, in_core = np.asarray(tile["core"].fill_null(0)), np.asarray(tile["core"].is_valid())
+    both_in_cores = in_core[:first_block, None] & in_core[second_block:]
+    linked &= ~both_in_cores | (cores[:first_block, None] != cores[second_block:])
     a, b = np.nonzero(linked if second_block else np.triu(linked, 1))
     if not len(a):
         return a, b

@@ -35,6 +35,30 @@ def test_a_deep_forest_finds_the_links_of_brute_force_once_each(spark, spread_ou
     assert corpus.classes_of(found) == expected
 
 
+def test_a_tight_crowd_has_exact_link_counts_without_being_compared_in_pairs(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    middle = rng.normal(size=32)
+    crowd, fringe = middle + rng.normal(0, 0.03, (1500, 32)), middle + rng.normal(0, 0.17, (20, 32))
+    points = np.concatenate([crowd, crowd[:5], fringe, rng.normal(size=(300, 32))])
+    comparisons, compare = spark.sparkContext.accumulator(0), embeddings.compare_in_tiles
+
+    def counting(seats, members, match, *limits, **options):
+        def counted(tile, first_block):
+            comparisons.add(first_block * (len(tile) - first_block % len(tile)))
+            return match(tile, first_block)
+
+        return compare(seats, members, counted, *limits, **options)
+
+    monkeypatch.setattr(embeddings, "compare_in_tiles", counting)
+    rows = vectors(spark, [(row, point.tolist(), 0) for row, point in enumerate(points)])
+    found = near_duplicate_vectors(rows, forest=Forest(trees=2, leaf_size=64))
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.98
+    expected = corpus.classes_by_brute_force({row: row for row in range(len(points))}, lambda a, b: linked[a, b])
+    assert corpus.classes_of(found) == expected
+    assert 0 < comparisons.value < 100 * len(points)
+
+
 def test_leaves_stay_small_when_trees_need_several_passes(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "_LEVELS_PER_PASS", 2)
     points = np.random.default_rng(0).normal(size=(1500, 32))
@@ -52,7 +76,8 @@ def test_coarse_vectors_keep_pairs_at_the_very_threshold_and_dismiss_strangers(s
     points = np.concatenate([planes[:, :, 0], planes @ [0.98, math.sqrt(1 - 0.98**2)], rng.normal(size=(200, 48))])
     rows = spark.createDataFrame(list(enumerate(points.tolist())), "node bigint, vector array<double>")
     originals = rows.selectExpr("*", "1L AS copies", f"{embeddings._LARGEST} AS largest")
-    seats = embeddings._hopeful_seats(originals, rows.selectExpr("node", "array(7L) AS leaves"), 0.98, block_size)
+    leaves, no_core = rows.selectExpr("node", "array(7L) AS leaves"), rows.selectExpr("node", "7L AS group").limit(0)
+    seats = embeddings._hopeful_seats(originals, leaves, no_core, 0.98, block_size)
     assert rows_of(seats.select("node", "group")) == [(node, 7) for node in range(300)]
 
 
