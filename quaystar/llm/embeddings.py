@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from quaystar.llm.arrays import Ragged, mix
 from quaystar.llm.frames import settle
-from quaystar.llm.tiles import Matcher, as_nodes, compare_in_tiles, merge_copies, with_classes
+from quaystar.llm.tiles import Matcher, as_nodes, compare_in_tiles, core_links, merge_copies, with_classes
 from quaystar.operators.relational import aggregate, lookup, no_rows, project, union_all
 
 _LEVELS_PER_PASS = 8
@@ -88,7 +88,7 @@ def near_duplicate_vectors(
     placed = leaves.join(cores.drop("copies"), "node", "left")
     members = originals.select("node", "copies", "vector").join(placed, "node")
     compared = _compare(seats, core_seats, members, partial(_match_tile, cosine=cosine), forest.leaf_size)
-    links = compared.unionByName(_core_links(cores))
+    links = compared.unionByName(core_links(cores))
     return with_classes(rows.select("id", "digest"), originals, links).withColumnRenamed("id", key)
 
 
@@ -229,12 +229,6 @@ def _find_cores(originals: DataFrame, leaves: DataFrame, radius: float, leaf_siz
     return cores, settle(lookup(seated, largest, ["group", "core"], "inner").select("node", "group"), "core-seats").rows
 
 
-def _core_links(cores: DataFrame) -> DataFrame:
-    """The links within each core, in the form that a tile would give them."""
-    totals = aggregate(cores, "core", everyone="sum(copies)", leader="min(node)")
-    return project(lookup(cores, totals, ["core"], "inner"), "node", "leader", group="core", links="everyone - copies")
-
-
 def _compare(seats: DataFrame, core_seats: DataFrame, members: DataFrame, match: Matcher, block_size: int) -> DataFrame:
     """Compare all nodes with a seat in the same leaf, except those of its largest core with each other."""
     marked = seats.join(core_seats.withColumn("in_core", F.lit(True)), ["node", "group"], "left")

@@ -9,6 +9,8 @@ below follows from that, so none loses a link:
 2. The other sets are ordered by the exact frequency of their tokens. Similar sets share one of their slack + 1 rarest
    (Chaudhuri, Ganti and Kaushik, 2006), so boilerplate brings together only texts that have little else.
 3. Sets that share such a token are seated in groups, in which each pair meets once, and are compared in tiles.
+4. The Jaccard distance obeys the triangle inequality. So in a crowded group, all sets within half the permitted
+   distance of the group's majority tokens link with each other, and their links are counted without comparing them.
 
 Equal sets are compared once, whatever their number. Tokens are hashes, and a set is known by a hash of 128 bits.
 """
@@ -27,7 +29,15 @@ from pyspark.sql import functions as F
 
 from quaystar.llm.arrays import Ragged, struct, text_udf
 from quaystar.llm.frames import settle, whole_row, with_results
-from quaystar.llm.tiles import Matcher, as_nodes, compare_in_tiles, connect_in_tiles, merge_copies, with_classes
+from quaystar.llm.tiles import (
+    Matcher,
+    as_nodes,
+    compare_in_tiles,
+    connect_in_tiles,
+    core_links,
+    merge_copies,
+    with_classes,
+)
 from quaystar.operators.relational import aggregate, lookup, project
 
 # A block of a tile holds about this many tokens. Each set counts for some at least, which bounds their number too.
@@ -61,6 +71,11 @@ class Threshold:
         """How many tokens beyond its slack a set shows. This never falls as sets grow."""
         return np.minimum(self.slack(sizes) // 2 + 3, sizes - self.slack(sizes))
 
+    @property
+    def halfway(self) -> Threshold:
+        """Two sets that both reach this threshold with a third one are similar."""
+        return Threshold(self.parts + self.whole, 2 * self.whole)
+
     @property
     def slack_sql(self) -> str:
         return f"(size * {self.whole - self.parts} DIV {self.whole})"
@@ -93,9 +108,10 @@ def link_similar_sets(
     members = settle(_sets_of(texts, originals.where("hopeful"), token_sets), "sets").rows
     postings = settle(_rarest_tokens(members, threshold, partitions), "set-postings").rows
     seats = settle(_seat(postings), "set-seats").rows
-    find_links = compare_in_tiles if count_links else connect_in_tiles
-    classes = with_classes(rows, originals, find_links(seats, members.drop("size"), match, block_tokens))
-    return classes if count_links else classes.drop("n_links")
+    if count_links:
+        return with_classes(rows, originals, _count_links(seats, members, threshold, match, block_tokens))
+    links = connect_in_tiles(seats, members.drop("size"), match, block_tokens)
+    return with_classes(rows, originals, links).drop("n_links")
 
 
 def class_columns(linked: DataFrame, key: str, size: str) -> DataFrame:
@@ -178,3 +194,31 @@ def _seat(postings: DataFrame) -> DataFrame:
     hosts = project(housed.where("home IS NOT NULL"), "bucket", group="home").distinct()
     visits = housed.join(hosts, "bucket").where("home IS NULL OR group <= home")
     return project(visits, "group", "node", resident="group <=> home", load=f"greatest(size, {_LEAST_LOAD})").distinct()
+
+
+def _count_links(
+    seats: DataFrame, members: DataFrame, threshold: Threshold, match: Matcher, block_tokens: int
+) -> DataFrame:
+    """All links between seated nodes. In a group of several blocks, the residents of its core are not compared."""
+    residents, sets = seats.where("resident"), members.drop("size")
+    sizes = aggregate(residents, "group", nodes="count(*)", load="sum(load)")
+    crowded = sizes.where(F.col("load") > block_tokens).drop("load")
+    crowds = settle(lookup(residents.select("group", "node"), crowded, ["group"], "inner"), "crowds")
+    if not crowds.count:
+        return compare_in_tiles(seats, sets, match, block_tokens)
+    cores = settle(_cores(members.join(crowds.rows, "node"), threshold), "cores").rows
+    in_cores = project(cores, "node", group="core", in_core="true")
+    marked = settle(seats.join(in_cores, ["group", "node"], "left"), "marked-seats").rows
+    compared = compare_in_tiles(marked, sets, match, block_tokens, joined="in_core IS NOT NULL")
+    return compared.unionByName(core_links(cores))
+
+
+def _cores(crowds: DataFrame, threshold: Threshold) -> DataFrame:
+    """The nodes that are close to the centre of their group, the set of tokens that most of its residents have."""
+    uses = project(crowds, "group", "nodes", "node", "copies", "size", token="explode(tokens)")
+    votes = aggregate(uses, "group", "nodes", "token", sets="count(*)")
+    centres = settle(votes.where("2 * sets > nodes").select("group", "token"), "centres").rows
+    overlaps = aggregate(uses.join(centres, ["group", "token"]), "group", "node", "copies", "size", overlap="count(*)")
+    measured = lookup(overlaps, aggregate(centres, "group", centre_size="count(*)"), ["group"], "inner")
+    close = threshold.halfway.reached(F.col("overlap"), F.col("size") + F.col("centre_size"))
+    return project(measured.where(close), "node", "copies", core="group")

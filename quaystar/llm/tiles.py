@@ -85,6 +85,12 @@ def connect_in_tiles(seats: DataFrame, members: DataFrame, match: Matcher, block
     return spokes.unionByName(compare_in_tiles(marked, members, match, block_load, joined="reached IS NOT NULL"))
 
 
+def core_links(cores: DataFrame) -> DataFrame:
+    """What :func:`compare_in_tiles` would give for nodes that are known to link with all others of their ``core``."""
+    totals = aggregate(cores, "core", everyone="sum(copies)", leader="min(node)")
+    return project(lookup(cores, totals, ["core"], "inner"), "node", "leader", group="core", links="everyone - copies")
+
+
 def _deal_blocks(seats: DataFrame, block_load: int) -> DataFrame:
     """Each seat's ``block`` in its group, and the blocks that it meets, from ``first_partner`` to ``last_partner``.
 

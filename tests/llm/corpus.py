@@ -90,3 +90,18 @@ def classes_of(result: DataFrame) -> dict[int, tuple]:
 
 def runs_python(rows: DataFrame) -> bool:
     return bool(re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().executedPlan().toString()))
+
+
+def count_comparisons(spark, monkeypatch, module):
+    """An accumulator of the pairs in all tiles that ``module`` has compared from now on."""
+    comparisons, compare = spark.sparkContext.accumulator(0), module.compare_in_tiles
+
+    def counting(seats, members, match, *limits, **options):
+        def counted(tile, first_block):
+            comparisons.add(first_block * (len(tile) - first_block % len(tile)))
+            return match(tile, first_block)
+
+        return compare(seats, members, counted, *limits, **options)
+
+    monkeypatch.setattr(module, "compare_in_tiles", counting)
+    return comparisons

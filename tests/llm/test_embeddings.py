@@ -40,16 +40,7 @@ def test_a_tight_crowd_has_exact_link_counts_without_being_compared_in_pairs(spa
     middle = rng.normal(size=32)
     crowd, fringe = middle + rng.normal(0, 0.03, (1500, 32)), middle + rng.normal(0, 0.17, (20, 32))
     points = np.concatenate([crowd, crowd[:5], fringe, rng.normal(size=(300, 32))])
-    comparisons, compare = spark.sparkContext.accumulator(0), embeddings.compare_in_tiles
-
-    def counting(seats, members, match, *limits, **options):
-        def counted(tile, first_block):
-            comparisons.add(first_block * (len(tile) - first_block % len(tile)))
-            return match(tile, first_block)
-
-        return compare(seats, members, counted, *limits, **options)
-
-    monkeypatch.setattr(embeddings, "compare_in_tiles", counting)
+    comparisons = corpus.count_comparisons(spark, monkeypatch, embeddings)
     rows = vectors(spark, [(row, point.tolist(), 0) for row, point in enumerate(points)])
     found = near_duplicate_vectors(rows, forest=Forest(trees=2, leaf_size=64))
     units = points / np.linalg.norm(points, axis=1, keepdims=True)

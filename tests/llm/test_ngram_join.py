@@ -113,3 +113,20 @@ def test_no_documents_give_no_rows(spark):
 
 def test_the_query_matches_its_sql(spark, sample):
     assert_matches_sql(shingle_duplicates(spark, sample), SHINGLE_DUPLICATES_SQL, sample)
+
+
+def test_a_crowd_of_near_copies_has_exact_link_counts_without_being_compared_in_pairs(spark, monkeypatch):
+    rng = random.Random(11)
+
+    def edited(edits: int) -> list[str]:
+        changed = rng.sample(range(150), edits)
+        return [f"x{rng.getrandbits(48)}" if place in changed else f"w{place}" for place in range(150)]
+
+    texts = [edited(edits) for edits in [1] * 500 + [2] * 6 + [3] * 4]
+    texts += texts[:3] + texts[-8:-6]
+    comparisons = corpus.count_comparisons(spark, monkeypatch, set_join)
+    docs = corpus.documents(spark, [(key, " ".join(words)) for key, words in enumerate(texts)])
+    found = ngram_join(docs, width=3, similarity=0.9, block_tokens=8_192)
+    sets = {key: set(zip(words, words[1:], words[2:])) for key, words in enumerate(texts)}
+    assert corpus.classes_of(found) == corpus.classes_by_brute_force(sets, lambda a, b: len(a & b) >= 9 * len(a ^ b))
+    assert 0 < comparisons.value < 12 * len(texts)
