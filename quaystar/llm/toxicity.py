@@ -3,8 +3,9 @@
 Beside its own weight, every term has a short vector, and two terms in one text add the product of their vectors
 to the score. An insult next to the name of a group can so count for more than the two do alone.
 
-Spark hashes and counts the terms of a bounded sample of labelled texts and picks the telling ones. The machine is
-fitted on that small table. Scoring is one pass over whole texts, without a shuffle.
+Spark hashes and counts the terms of a bounded sample of labelled texts, in which a group of copies counts once. Every
+telling term gets a feature of its own, and all other terms are hashed into buckets, so none is left out. The machine
+is fitted on that small, sparse table. Scoring is one pass over whole texts, without a shuffle.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaystar.execution import stage
-from quaystar.llm.arrays import SPARSE_ROW, Ragged, sparse_rows, text_udf
+from quaystar.llm.arrays import SPARSE_ROW, Ragged, struct, text_udf
 from quaystar.llm.frames import sample_per_class
 from quaystar.llm.words import Words
 from quaystar.operators.relational import aggregate, project
@@ -29,6 +30,9 @@ STEM_BYTES = (5, 7)
 SIGNIFICANT = 10.83
 # In texts of more words than this, a single occurrence of a term weighs less and less.
 SHORT_TEXT_WORDS = 400
+# A sketch has a band for each row, made of the terms whose hashes follow that row's marks. Two texts nearly always
+# agree in some band if they share nine tenths of their terms, and hardly ever if they share half.
+_MARKS = np.random.default_rng(0).integers(-(2**63), 2**63, (16, 16))
 
 
 @dataclass(frozen=True)
@@ -39,8 +43,7 @@ class Training:
     """
 
     per_class: int = 5_000
-    telling_terms: int = 1_024
-    common_terms: int = 256
+    buckets: int = 1 << 18
     factors: int = 8
     steps: int = 400
     batch_rows: int = 256
@@ -53,20 +56,25 @@ class Training:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashed terms that the machine sees, and how far each one's weight and vector are let grow."""
+    """A column for each of the ``telling`` terms, and then one for each of the ``buckets`` that all others share."""
 
-    terms: np.ndarray
-    weight_scales: np.ndarray
-    factor_scales: np.ndarray
+    telling: np.ndarray
+    buckets: int
 
-    def features(self, texts: pa.Array) -> np.ndarray:
-        """A matrix with a row for each text and a column for each term."""
+    @property
+    def width(self) -> int:
+        return len(self.telling) + self.buckets
+
+    def features(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+        """The columns that each text has terms in, and its values there."""
         terms = _terms(texts)
-        columns = np.asarray(pc.index_in(terms.values, pa.array(self.terms, pa.int64())).fill_null(-1))
-        counts = terms.with_values(columns).where(columns >= 0).histograms(len(self.terms))
+        own = np.asarray(pc.index_in(terms.values, pa.array(self.telling, pa.int64())).fill_null(-1))
+        places = np.where(own >= 0, own, len(self.telling) + terms.values % self.buckets)
+        cells, counts = np.unique(terms.owners * self.width + places, return_counts=True)
+        columns = Ragged(cells % self.width, np.searchsorted(cells, np.arange(len(terms) + 1) * self.width))
         words = terms.sizes / (1 + len(STEM_BYTES))
-        dilution = np.sqrt(np.maximum(words / SHORT_TEXT_WORDS, 1), dtype=np.float32)
-        return np.log1p(counts / dilution[:, None])
+        dilution = np.sqrt(np.maximum(words / SHORT_TEXT_WORDS, 1))
+        return columns, np.log1p(counts / np.repeat(dilution, columns.sizes))
 
 
 @dataclass(frozen=True)
@@ -76,16 +84,13 @@ class ToxicityModel:
     weights: np.ndarray
     factors: np.ndarray
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
-        # The sum over all pairs of terms is half of: the square of the sum, less the sum of the squares.
-        pairs = np.square(features @ self.factors).sum(1) - np.square(features) @ np.square(self.factors).sum(1)
-        return 0.5 + 0.5 * np.tanh((self.bias + features @ self.weights + pairs / 2) / 2)
-
     def score(self, text: Column | str) -> Column:
         """How likely a whole text is toxic, from 0 to 1. A null or empty one scores as one without known terms."""
 
         def scores(texts: pa.Array) -> pa.Array:
-            return pa.array(self.probabilities(self.vocabulary.features(texts).astype(np.float64)).round(9))
+            columns, values = self.vocabulary.features(texts)
+            used, columns = _renumber(columns, self.vocabulary.width)
+            return pa.array(_evaluate(self.bias, self.weights[used], self.factors[used], columns, values)[0].round(9))
 
         return text_udf(scores, "double")(text)
 
@@ -112,22 +117,30 @@ def fit_toxicity(
     """Learn from the documents whose ``key`` has a ``label`` of 0 or 1 in ``labels``. Both classes weigh the same.
 
     Null keys and other labels teach nothing, and a null text is an empty one. A repeated row counts once, and a key
-    with both labels counts for both. Of several texts under one key, the greatest is used. Without examples of
-    both classes nothing can be told apart, and every text scores close to 0.
+    with both labels counts for both. Of several texts under one key, the greatest is used. Among copies and near copies
+    with the same label, the lowest key stands for all. Without examples of both classes nothing can be told apart, and
+    every text scores close to 0.
     """
     known = project(labels, key=key, label=F.col(label).try_cast("double")).where("key IS NOT NULL AND label IN (0, 1)")
+    texts = project(docs, key=key, text=text)
+    originals = stage(_originals(texts, known), "toxicity-originals").rows
     # At most twice per_class rows are broadcast, so the corpus is never shuffled.
-    chosen = F.broadcast(sample_per_class(known, "label", "key", training.per_class))
-    examples = aggregate(project(docs, key=key, text=text).join(chosen, "key"), "key", "label", text=F.max("text"))
+    chosen = F.broadcast(sample_per_class(originals, "label", "key", training.per_class))
+    examples = aggregate(texts.join(chosen, "key"), "key", "label", text=F.max("text"))
     sample = stage(examples, "toxicity-sample", toxic=F.count_if(F.col("label") == 1))
     toxic, clean = sample.metrics["toxic"], sample.count - sample.metrics["toxic"]
     if not toxic or not clean:
-        nothing = np.zeros(0, np.int64)
-        return ToxicityModel(Vocabulary(nothing, nothing, nothing), np.array([-9.0]), nothing, np.zeros((0, 0)))
-    vocabulary = _choose_terms(sample.rows, toxic, clean, training)
-    encode = text_udf(lambda texts: sparse_rows(vocabulary.features(texts)), SPARSE_ROW)
+        return ToxicityModel(Vocabulary(np.zeros(0, np.int64), 1), np.array([-9.0]), np.zeros(1), np.zeros((1, 0)))
+    vocabulary = Vocabulary(_telling_terms(sample.rows, toxic, clean), training.buckets)
+
+    def sparse_features(texts: pa.Array) -> pa.StructArray:
+        columns, values = vocabulary.features(texts)
+        cells = {"columns": columns.values.astype(np.int32), "values": values.astype(np.float32)}
+        return struct(**{name: columns.with_values(part).to_arrow() for name, part in cells.items()})
+
+    encode = text_udf(sparse_features, SPARSE_ROW)
     encoded = project(sample.rows, "label", order=F.xxhash64("key", "label"), features=encode("text"))
-    return _fit_machine(vocabulary, encoded.select("label", "order", "features.*").toArrow().sort_by("order"), training)
+    return _fit_machine(vocabulary, encoded.select("label", "order", "features.*").toArrow(), training)
 
 
 def _terms(texts: pa.Array) -> Ragged:
@@ -137,62 +150,134 @@ def _terms(texts: pa.Array) -> Ragged:
     return Ragged(np.stack(kinds, axis=1).ravel().view(np.int64), words.starts.offsets * len(kinds))
 
 
-def _choose_terms(sample: DataFrame, toxic: int, clean: int, training: Training) -> Vocabulary:
-    """The terms that go most clearly with toxic texts, and the commonest, which may matter only in pairs."""
+def _renumber(columns: Ragged, width: int) -> tuple[np.ndarray, Ragged]:
+    """The columns that any row uses, and the rows in terms of their places among these."""
+    is_used, places = np.zeros(width, bool), np.empty(width, np.intp)
+    is_used[columns.values] = True
+    used = np.flatnonzero(is_used)
+    places[used] = np.arange(len(used))
+    return used, columns.with_values(places[columns.values])
+
+
+def _evaluate(
+    bias: np.ndarray, weights: np.ndarray, factors: np.ndarray, columns: Ragged, values: np.ndarray
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each text's probability of being toxic, and for each factor its sum over the text's terms."""
+    filled = np.flatnonzero(columns.sizes)
+
+    def total(parameters: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        """Each text is added up by itself, so that its rounding does not depend on the texts before it."""
+        by_text = np.zeros(len(columns), amounts.dtype)
+        by_text[filled] = np.add.reduceat(parameters.take(columns.values) * amounts, columns.offsets[filled])
+        return by_text
+
+    sums = [total(factor, values) for factor in factors.T]
+    # The sum over all pairs of terms is half of: the square of the sum, less the sum of the squares.
+    pairs = sum(map(np.square, sums)) - total(np.einsum("ij,ij->i", factors, factors), values**2)
+    return 0.5 + 0.5 * np.tanh((bias + total(weights, values) + pairs / 2) / 2), sums
+
+
+def _sketches(texts: pa.Array) -> pa.Array:
+    """The hashed bands of each text. Those of a text without words are all 0."""
+    bands = np.zeros((len(texts), len(_MARKS)), np.int64)
+    for row, terms in enumerate(_terms(texts).distinct()):
+        if len(terms):
+            bands[row] = terms.take(np.searchsorted(terms, _MARKS), mode="wrap").sum(1)
+    return Ragged.from_sizes(bands.ravel(), np.full(len(texts), len(_MARKS))).to_arrow()
+
+
+def _originals(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """Each ``label`` and ``key`` whose text shares no band with that of a lower key of the same label."""
+    sketched = project(texts, "key", sketch=text_udf(_sketches, "array<bigint>")("text")).join(known.distinct(), "key")
+    bands = sketched.selectExpr("label", "key", "posexplode_outer(sketch) AS (place, band)")
+    firsts = aggregate(bands, "label", "place", "band", key=F.min("key"))
+    return aggregate(firsts, "label", "key", led="count(*)").where(f"led >= {len(_MARKS)}").drop("led")
+
+
+def _telling_terms(sample: DataFrame, toxic: int, clean: int) -> np.ndarray:
+    """All terms that go clearly with toxic texts. In a bucket, they would cast suspicion on the others in it."""
     term_set = text_udf(lambda texts: _terms(texts).distinct().to_arrow(), "array<bigint>")
     used = project(sample, "label", term=F.explode_outer(term_set("text")))
     counts = aggregate(used, "term", texts=F.count("term"), toxic=F.sum("label")).where("texts > 1")
 
-    def fit_of(hits: Column, total: Column) -> Column:
+    @F.arrow_udf("boolean")
+    def is_telling(hits: pa.Array, texts: pa.Array) -> pa.Array:
+        evidence, lift = _association(np.asarray(hits), np.asarray(texts), toxic, clean)
+        return pa.array((lift > 0) & (evidence > SIGNIFICANT))
+
+    return np.sort(np.asarray(counts.where(is_telling("toxic", "texts")).select("term").toArrow()["term"]))
+
+
+def _association(hits: np.ndarray, texts: np.ndarray, toxic: int, clean: int) -> tuple[np.ndarray, np.ndarray]:
+    """The G statistic and the logarithmic lift of features that so many ``texts`` have, ``hits`` of them toxic."""
+
+    def fit_of(hits: np.ndarray | int, total: np.ndarray | int) -> np.ndarray:
         """The log-likelihood of so many toxic texts in a total, at their own rate."""
-        return sum(F.when(part > 0, part * F.log(part / total)).otherwise(0.0) for part in (hits, total - hits))
-
-    hits, texts, everything = F.col("toxic"), F.col("texts"), F.lit(toxic + clean)
-    gain = fit_of(hits, texts) + fit_of(toxic - hits, everything - texts) - fit_of(F.lit(toxic), everything)
-    lift = F.log((hits + toxic / everything) / toxic) - F.log((texts - hits + clean / everything) / clean)
-    ranked = stage(project(counts, "term", "texts", evidence=2 * gain, lift=lift), "toxicity-terms").rows
-    telling = ranked.where(f"lift > 0 AND evidence > {SIGNIFICANT}").orderBy(F.desc("evidence"), "term")
-    common = ranked.orderBy(F.desc("texts"), "term")
-    chosen = telling.limit(training.telling_terms).union(common.limit(training.common_terms)).distinct()
+        return sum(part * np.log(np.maximum(part, 1) / np.maximum(total, 1)) for part in (hits, total - hits))
+
+    everything = toxic + clean
+    gain = fit_of(hits, texts) + fit_of(toxic - hits, everything - texts) - fit_of(toxic, everything)
+    return 2 * gain, np.log((hits + toxic / everything) / toxic) - np.log((texts - hits + clean / everything) / clean)
+
+
+def _scales(columns: Ragged, labels: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """How far each column's weight and vector are let grow; not at all where no example has a term."""
+    counts = np.zeros((2, width))
+    for present, label in zip(columns, labels.astype(int)):
+        counts[label, present] += 1
+    texts, toxic = counts.sum(0), int(labels.sum())
+    evidence, lift = _association(counts[1], texts, toxic, len(labels) - toxic)
+    share, clarity = texts / (len(labels) + 1), (lift > 0) * (1 - 9 / np.maximum(evidence, 9))
+    # Rare terms are so many that they could learn the examples by heart, so they need evidence to move far.
+    freedom = np.where((lift > 0) & (evidence > SIGNIFICANT), 1, np.sqrt(share))
     # A weight may be large only where the evidence is clear, and a vector only where its term is not everywhere.
-    scales = project(
-        chosen,
-        "term",
-        weight="float(0.1 + pow(greatest(lift, 0), 2) / 8 * (1 - 9 / greatest(evidence, 9)))",
-        factor=f"float(1 - texts / {toxic + clean + 1})",
-    )
-    return Vocabulary(*map(np.asarray, scales.toArrow().sort_by("term").columns))
+    return (freedom * (0.1 + lift**2 / 8 * clarity)).astype(np.float32), (freedom * (1 - share)).astype(np.float32)
 
 
 def _fit_machine(vocabulary: Vocabulary, examples: pa.Table, training: Training) -> ToxicityModel:
     """Minimise the logistic loss with Adam, on batches that are half toxic and half clean.
 
-    Parameters are moved and penalised in units of their term's scale.
+    Parameters are moved and penalised in units of their column's scale, by the batches that use that column.
     """
     columns, values = Ragged.from_arrow(examples["columns"]), Ragged.from_arrow(examples["values"])
-    labels, width = np.asarray(examples["label"], np.float32), len(vocabulary.terms)
-    classes = [np.flatnonzero(labels == label) for label in (0, 1)]
+    labels, width = np.asarray(examples["label"], np.float32), vocabulary.width
+    order = np.argsort(np.asarray(examples["order"]))
+    classes = [order[labels[order] == label] for label in (0, 1)]
     random = np.random.default_rng(training.seed)
-    scales = (1, vocabulary.weight_scales, vocabulary.factor_scales[:, None])
+    weight_scales, factor_scales = _scales(columns, labels, width)
+    scales = (np.ones(1, np.float32), weight_scales, factor_scales[:, None])
     penalties = (0, training.weight_penalty / len(labels), training.factor_penalty)
     rates = (training.weight_rate, training.weight_rate, training.factor_rate)
     starts = (np.zeros(1), np.zeros(width), random.normal(0, 0.01, (width, training.factors)))
     parameters = [start.astype(np.float32) for start in starts]
     means, squares = ([np.zeros_like(parameter) for parameter in parameters] for _ in range(2))
 
-    def machine() -> ToxicityModel:
-        return ToxicityModel(vocabulary, *(parameter * scale for parameter, scale in zip(parameters, scales)))
-
     for step in range(1, training.steps + 1):
         rows = np.concatenate([random.choice(members, training.batch_rows // 2) for members in classes])
-        model, features = machine(), columns.take(rows).histograms(width, values.take(rows).values)
-        errors = (model.probabilities(features) - labels[rows]) / len(rows)
-        through_sums = features.T @ (errors[:, None] * (features @ model.factors))
-        slopes = (errors.sum(), errors @ features, through_sums - (errors @ features**2)[:, None] * model.factors)
+        used, batch = _renumber(columns.take(rows), width)
+        places = ([0], used, used)
+        current, units = ([whole.take(at, 0) for whole, at in zip(kind, places)] for kind in (parameters, scales))
+        slopes = _slopes(*map(np.multiply, current, units), batch, values.take(rows).values, labels[rows])
         pace = (1 - step / (training.steps + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        for i, parameter in enumerate(parameters):
-            gradient = slopes[i] * scales[i] + penalties[i] * parameter
-            means[i] += 0.1 * (gradient - means[i])
-            squares[i] += 0.01 * (gradient**2 - squares[i])
-            parameter -= pace * rates[i] * means[i] / (np.sqrt(squares[i]) + 1e-8)
-    return machine()
+        for i, at in enumerate(places):
+            gradient = slopes[i] * units[i] + penalties[i] * current[i]
+            means[i][at] = mean = 0.9 * means[i].take(at, 0) + 0.1 * gradient
+            squares[i][at] = square = 0.99 * squares[i].take(at, 0) + 0.01 * gradient**2
+            parameters[i][at] = current[i] - pace * rates[i] * mean / (np.sqrt(square) + 1e-8)
+    return ToxicityModel(vocabulary, *map(np.multiply, parameters, scales))
+
+
+def _slopes(
+    bias: np.ndarray, weights: np.ndarray, factors: np.ndarray, columns: Ragged, values: np.ndarray, labels: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The gradient of a batch's mean loss by the bias, the weights and the factors."""
+    probabilities, sums = _evaluate(bias, weights, factors, columns, values)
+    errors, values = (probabilities - labels).astype(np.float64) / len(labels), values.astype(np.float64)
+
+    def by_column(of_texts: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(columns.values, np.repeat(of_texts, columns.sizes) * amounts).astype(np.float32)
+
+    by_factor = -by_column(errors, values**2)[:, None] * factors
+    for slope, total in zip(by_factor.T, sums):
+        slope += by_column(errors * total, values)
+    return errors.sum(), by_column(errors, values), by_factor

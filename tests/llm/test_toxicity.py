@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from quaystar.llm.queries import read_table, toxicity_scores
+from quaystar.llm.queries import held_out, read_table, toxicity_scores
 from quaystar.llm.toxicity import Training, drop_toxic, fit_toxicity, score_toxicity
 from tests.compare import rows_of
 from tests.llm import corpus
@@ -71,3 +71,27 @@ def test_held_out_documents_are_scored_well(spark, sample):
     unseen = toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
     hits, flagged, toxic = unseen.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
     assert hits / flagged > 0.95 and hits / toxic > 0.9
+
+
+def test_every_insult_is_learned_however_many_there_are(spark):
+    rng = random.Random(2)
+    insults = ["".join(rng.choices("bcdfghjpqwxz", k=8)) for _ in range(1200)]
+    dealt = [insult for _ in range(12) for insult in rng.sample(insults, len(insults))]
+    toxic = [(" ".join([corpus.prose(rng, 10), *dealt[start : start + 6]]), 1) for start in range(0, len(dealt), 6)]
+    taught = labelled(spark, toxic + [(corpus.prose(rng, 10), 0) for _ in range(4000)])
+    unseen = labelled(spark, [(corpus.prose(rng, 10) + f" {insult}" * 40, 1) for insult in insults])
+    assert accuracy(score_toxicity(unseen, fit_toxicity(taught, taught))) > 0.99
+
+
+@pytest.mark.parametrize("edits", [0, 3], ids=["exact_copies", "near_copies"])
+def test_a_much_copied_toxic_text_hides_the_insults_of_no_language(spark, sample, edits):
+    rng, folder = random.Random(3), sample.parent / "sf0.1"
+    rows = read_table(spark, folder, "documents").join(read_table(spark, folder, "labels"), "doc_id")
+    taught = rows.where(~held_out()).select("doc_id", "text", "toxic")
+    popular = taught.where("toxic = 1 AND length(text) > 6000").orderBy(F.length("text"), "doc_id").first().text
+    copies = [(-1 - key, corpus.edited(rng, popular, edits), 1) for key in range(taught.count() // 2)]
+    flooded = taught.union(spark.createDataFrame(copies, taught.schema))
+    unseen = score_toxicity(rows.where(held_out()), fit_toxicity(flooded, flooded))
+    recalls = dict(unseen.where("toxic = 1").groupBy("lang").avg("predicted").collect())
+    assert len(recalls) == 4 and min(recalls.values()) > 0.75, recalls
+    assert accuracy(unseen.where("predicted = 1")) > 0.95
