@@ -42,6 +42,10 @@ STOP_WORDS = tuple(
     y o no del al por para con se su
     """.split()
 )
+# Prose has a signature for about every ten words. With more words than this for each, they do not describe the text.
+SPARSE_WORDS = 25
+# Fewer signatures than this may all come from one stock line, however short the text is.
+FEW_SIGNATURES = 5
 # A signature has six bytes, which are eight characters of a fingerprint.
 _BYTES, _CHARACTERS = 6, 8
 
@@ -50,8 +54,9 @@ _BYTES, _CHARACTERS = 6, 8
 class SpotSigs:
     """A signature is an anchor and then every ``distance``-th content word, up to ``chain`` of them.
 
-    Words are runs of letters and digits, lower-cased. In a text where no content word follows an anchor, every word
-    serves as both, so lists and unknown languages have fingerprints too. A text that is null or has no word has the
+    Words are runs of letters and digits, lower-cased. In a text with fewer than ``FEW_SIGNATURES`` distinct signatures,
+    or more than ``SPARSE_WORDS`` distinct words for each, every word serves as both anchor and content. So lists and
+    unknown languages are fingerprinted whole, even beside a line of prose. A text that is null or has no word has the
     empty fingerprint.
     """
 
@@ -71,8 +76,19 @@ class SpotSigs:
         is_anchor = _among(words.values, self.anchors)
         is_content = ~is_anchor & ~_among(words.values, self.stop_words)
         is_spot = self._spots(words, owners, is_anchor, is_content)
-        if (lacks_spots := (words.where(is_spot).sizes == 0)[owners]).any():
-            is_spot, is_content = is_spot | lacks_spots, is_content | lacks_spots
+        anchored = self._chains(words, owners, is_spot, is_content)
+        # Repeats add no signatures, so they do not count as words either.
+        long = np.flatnonzero(words.sizes > SPARSE_WORDS * anchored.sizes)
+        lacks_spots = anchored.sizes < FEW_SIGNATURES
+        lacks_spots[long] |= words.take(long).distinct().sizes > SPARSE_WORDS * anchored.sizes[long]
+        sparse = words.take(np.flatnonzero(lacks_spots))
+        every_word = np.ones(len(sparse.values), bool)
+        whole = self._chains(sparse, sparse.owners, every_word, every_word)
+        both = Ragged.from_sizes(np.append(anchored.values, whole.values), np.append(anchored.sizes, whole.sizes))
+        return both.take(np.where(lacks_spots, len(words) + np.cumsum(lacks_spots) - 1, np.arange(len(words))))
+
+    def _chains(self, words: Ragged, owners: np.ndarray, is_spot: np.ndarray, is_content: np.ndarray) -> Ragged:
+        """The distinct hashes of each text's spots with the content words that follow them."""
         content, spots = words.where(is_content), words.where(is_spot)
         passed, ends = np.cumsum(is_content)[is_spot], content.offsets[owners[is_spot] + 1]
         chained = spots.values

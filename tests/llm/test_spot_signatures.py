@@ -26,7 +26,8 @@ def signatures(text: str | None, spots: SpotSigs = SpotSigs()) -> set[tuple[str,
 
     reach = spots.distance * spots.chain + 1
     everywhere = {tuple(words[start : start + reach : spots.distance]) for start in range(len(words))}
-    return chains(spots.anchors, {*spots.anchors, *spots.stop_words}) or everywhere
+    anchored = chains(spots.anchors, {*spots.anchors, *spots.stop_words})
+    return anchored if len(anchored) >= max(5, len(set(words)) / 25) else everywhere
 
 
 @settings(deadline=None, database=None)
@@ -77,7 +78,15 @@ def test_duplicates_equal_brute_force(spark):
 
 def test_repeated_rows_and_null_keys_link_like_any_other(spark):
     result = spot_duplicates(corpus.documents(spark, [(1, "the red fox"), (1, "the red fox"), (None, "The red fox!")]))
-    assert rows_of(result) == [(1, 1, 1, 2, True), (1, 1, 1, 2, True), (None, 1, 1, 2, False)]
+    assert rows_of(result) == [(1, 3, 1, 2, True), (1, 3, 1, 2, True), (None, 3, 1, 2, False)]
+
+
+@pytest.mark.parametrize(("items", "lines"), [(6, 1), (800, 1), (800, 3)])
+def test_different_lists_are_not_linked_by_their_stock_lines(spark, items, lines):
+    stock = ["The prices are final.", "The shop is closed on a holiday.", "A parcel is sent the next day."][:lines]
+    lists = [" | ".join([*(f"{kind}{item}" for item in range(items)), *stock * 20]) for kind in ("net", "oar", "sail")]
+    found = spot_duplicates(corpus.documents(spark, list(enumerate([*lists, f"Sale {lists[0]}"]))))
+    assert corpus.classes_of(found) == {0: (1, 0, True), 1: (0, 1, True), 2: (0, 2, True), 3: (1, 0, False)}
 
 
 def test_no_documents_give_no_rows(spark):
