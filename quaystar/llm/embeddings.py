@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from itertools import count
 
 import numpy as np
@@ -38,15 +38,19 @@ _WORTHWHILE = 0.75
 _CROWD_REACH = 2
 _ROWS_AT_ONCE = 2_048
 _LARGEST = "greatest(abs(double(array_max(vector))), abs(double(array_min(vector))))"
-_ROUTES = "node bigint, tree int, parent bigint, cell bigint, direct boolean, central boolean, outlying boolean"
+_ROUTES = """node bigint, tree int, parent bigint, cell bigint, allowance double, remaining double,
+             direct boolean, central boolean, outlying boolean"""
+# From root to leaf, a tree may part as many links as this many splits of vectors with a variance of 1 do.
+_ALLOWANCE = 13.0
 
 
 @dataclass(frozen=True)
 class Forest:
-    """``spill`` is how far either side of a split overlaps the other, as a share of the longest link.
+    """``spill`` is the least by which either side of a split overlaps the other, as a share of the longest link.
 
-    With the defaults, one split parts about 3% of the pairs that lie exactly at the threshold, and far fewer of
-    closer ones. A million vectors need 13 levels, at which one such pair in 5,000 is missed by all trees.
+    With the defaults, one split of vectors that point in all directions parts about 3% of the pairs that lie exactly at
+    the threshold, and far fewer of closer ones. After 13 levels, one such pair in 5,000 is missed by all trees. A cell
+    whose vectors lie closer together, or that needs more levels, spills as much further as keeps those odds.
     """
 
     trees: int = 8
@@ -94,8 +98,8 @@ def near_duplicate_vectors(
 
 def _grow(originals: DataFrame, forest: Forest, radius: float) -> DataFrame:
     """Each ``node`` with every leaf ``cell`` that it falls into. ``radius`` is the length of the longest link."""
-    vectors, growing = originals.select("node", "vector"), project(originals, "node", "cell", "vector", tree="0")
-    finished = []
+    growing = project(originals, "node", "cell", "vector", tree="0", allowance=F.lit(_ALLOWANCE))
+    vectors, finished = originals.select("node", "vector"), []
     for depth in count():
         splits = settle(_plan_splits(growing, forest, radius), "tree-splits")
         if not splits.count:
@@ -127,13 +131,35 @@ def _centres(rows: DataFrame, larger_than: int) -> DataFrame:
 
 
 def _plan_splits(growing: DataFrame, forest: Forest, radius: float) -> DataFrame:
-    """The ``centre`` of each cell that is too large, and by how many ``levels`` of hyperplanes it is to be split.
+    """The measures of each cell that is too large, and by how many ``levels`` of hyperplanes it is to be split.
 
     A cell whose vectors lie within about a link's length of their centre gets none, as any would cut links.
     """
     needed = F.expr(f"int(least(ceil(log2(size / {forest.leaf_size})) + 1, {_LEVELS_PER_PASS}))")
     levels = F.when(F.col("variance") > (1.5 * radius) ** 2, needed).otherwise(0)
-    return project(_centres(growing, forest.leaf_size), "cell", "centre", levels=levels)
+    return project(_centres(growing, forest.leaf_size), "cell", "size", "centre", "variance", levels=levels)
+
+
+def _parted(spill: float) -> float:
+    """How far the heights of a link's ends differ beyond the overlap, on average and in links.
+
+    The share of links that a split parts is this, divided by the standard deviation of the heights, times a constant.
+    """
+    return math.exp(-2 * spill**2) / math.sqrt(2 * math.pi) * 2 - 2 * spill * math.erfc(math.sqrt(2) * spill)
+
+
+def _choose_spill(size: float, variance: float, allowance: float, forest: Forest, radius: float) -> tuple[float, float]:
+    """The least spill at which a cell's ``allowance`` lasts down to its leaves, and what one level uses of it."""
+    spill, deviation = forest.spill, math.sqrt(max(variance, 1e-12))
+    while True:
+        cost = _parted(spill) / max(_parted(forest.spill), 1e-12) / deviation
+        # A side gets its half of the vectors, and half of those in the overlap.
+        share = (1 + math.erf(spill * radius / deviation / math.sqrt(2))) / 2
+        # A pass goes up to two levels further than needed.
+        levels = math.log(size / forest.leaf_size) / -math.log(min(share, 0.99)) + 2
+        if cost * levels <= allowance:
+            return spill, cost
+        spill += 0.01
 
 
 def _route(batches: Iterator[pa.RecordBatch], forest: Forest, depth: int, radius: float) -> Iterator[pa.RecordBatch]:
@@ -141,6 +167,7 @@ def _route(batches: Iterator[pa.RecordBatch], forest: Forest, depth: int, radius
 
     The ``central`` and the ``outlying`` vectors of a cell overlap by a link's length, so no link lies across them.
     """
+    choose = lru_cache(_ROWS_AT_ONCE)(partial(_choose_spill, forest=forest, radius=radius))
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
             part = batch[start : start + _ROWS_AT_ONCE]
@@ -148,11 +175,15 @@ def _route(batches: Iterator[pa.RecordBatch], forest: Forest, depth: int, radius
             offsets, distances = units - centres, _distances(units, centres)
             central, outlying = distances <= (_CROWD_REACH + 1.001) * radius, distances > _CROWD_REACH * radius
             nodes, cells, trees, levels = (np.asarray(part[name]) for name in ("node", "cell", "tree", "levels"))
+            measures = np.column_stack([part[name] for name in ("size", "variance", "allowance")])
+            kinds, kind = np.unique(measures, axis=0, return_inverse=True)
+            spills, costs = np.array([choose(*cell) for cell in kinds.tolist()])[kind.ravel()].T
+            left = np.maximum(measures[:, 2] - levels * costs, 1e-9)
             for tree in range(forest.trees):
                 own = np.flatnonzero((trees == tree) | (depth == 0))
                 random = np.random.default_rng([forest.seed, tree, depth])
                 heights = offsets[own] @ random.standard_normal((offsets.shape[1], _LEVELS_PER_PASS))
-                places, paths, direct = _descend(heights, levels[own], forest.spill * radius)
+                places, paths, direct = _descend(heights, levels[own], spills[own] * radius)
                 rows = own[places]
                 yield pa.record_batch(
                     {
@@ -160,6 +191,8 @@ def _route(batches: Iterator[pa.RecordBatch], forest: Forest, depth: int, radius
                         "tree": np.full(len(rows), tree, np.int32),
                         "parent": cells[rows],
                         "cell": mix(mix(cells[rows].view(np.uint64) + np.uint64(tree)) + paths).view(np.int64),
+                        "allowance": measures[rows, 2],
+                        "remaining": left[rows],
                         "direct": direct,
                         "central": central[rows],
                         "outlying": outlying[rows],
@@ -167,13 +200,13 @@ def _route(batches: Iterator[pa.RecordBatch], forest: Forest, depth: int, radius
                 )
 
 
-def _descend(heights: np.ndarray, levels: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _descend(heights: np.ndarray, levels: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every path of each row, given its heights above the hyperplanes, and whether it is the one without spill."""
     rows, paths, direct = np.arange(len(heights)), np.ones(len(heights), np.uint64), np.ones(len(heights), bool)
     for level in range(levels.max(initial=0)):
         height, moves = heights[rows, level], levels[rows] > level
         paths = np.where(moves, 2 * paths + (height > 0), paths)
-        spills = np.flatnonzero(moves & (np.abs(height) < margin))
+        spills = np.flatnonzero(moves & (np.abs(height) < margins[rows]))
         rows, paths = np.append(rows, rows[spills]), np.append(paths, paths[spills] ^ np.uint64(1))
         direct = np.append(direct, np.zeros(len(spills), bool))
     return rows, paths, direct
@@ -201,7 +234,8 @@ def _weigh_splits(routed: DataFrame, forest: Forest) -> DataFrame:
     peel = f"struct(xxhash64(parent, tree) AS cell, outliers > {forest.leaf_size} AS too_large)"
     cells = f"""CASE WHEN gains THEN array({child}) WHEN NOT (peels AND outlying) THEN array({leaf})
                      WHEN central THEN array({leaf}, {peel}) ELSE array({peel}) END"""
-    return lookup(routed, verdicts, ["cell"]).where("gains OR direct").selectExpr("node", "tree", f"inline({cells})")
+    placed = lookup(routed, verdicts, ["cell"]).where("gains OR direct")
+    return placed.selectExpr("node", "tree", "if(gains, remaining, allowance) AS allowance", f"inline({cells})")
 
 
 def _find_cores(originals: DataFrame, leaves: DataFrame, radius: float, leaf_size: int) -> tuple[DataFrame, DataFrame]:

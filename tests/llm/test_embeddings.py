@@ -60,6 +60,19 @@ def test_leaves_stay_small_when_trees_need_several_passes(spark, monkeypatch):
     assert np.bincount(nodes).min() >= 2 and 2 * len(points) < len(nodes) < 3 * len(points)
 
 
+def test_pairs_at_the_threshold_share_a_leaf_in_a_narrow_cone(spark):
+    pairs, variance = 1500, 0.1
+    planes = np.linalg.qr(np.random.default_rng(3).normal(size=(pairs, 48, 2))).Q
+    turn = 1 - (1 - 0.98) / variance
+    sideways = np.concatenate([planes[:, :, 0], planes @ [turn, math.sqrt(1 - turn**2)]]) * math.sqrt(variance)
+    points = np.pad(sideways, ((0, 0), (0, 1)), constant_values=math.sqrt(1 - variance))
+    rows = spark.createDataFrame(list(enumerate(points.tolist())), "node bigint, vector array<double>")
+    places = embeddings._grow(rows.selectExpr("*", "0L AS cell"), Forest(leaf_size=128), radius=0.2)
+    ends = places.distinct().selectExpr(f"node % {pairs} AS pair", "cell").groupBy("pair", "cell").count()
+    assert pairs - ends.where("count = 2").select("pair").distinct().count() <= 1
+    assert places.groupBy("cell").count().where("count > 128 * 8").isEmpty()
+
+
 @pytest.mark.parametrize("block_size", [64, 1000], ids=["many_tiles", "one_tile"])
 def test_coarse_vectors_keep_pairs_at_the_very_threshold_and_dismiss_strangers(spark, block_size):
     rng = np.random.default_rng(2)
