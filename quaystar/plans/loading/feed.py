@@ -136,8 +136,11 @@ def as_facts(voyages: DataFrame, star: Tables) -> DataFrame:
 
 def _rejects(unsound: DataFrame, facts: DataFrame, voyages: DataFrame) -> DataFrame:
     """An unsound record is only skipped, not rejected, if its voyage is a fact by the time it arrives."""
-    inserted = project(voyages, FACT.key, inserted_at="record_no")
-    unloaded = new_rows(unsound, facts, FACT.key).join(inserted, FACT.key, "left")
+    # Anti-joins and left joins can broadcast only their right side, so it is cut down to the voyages in question.
+    named = unsound.select(FACT.key).distinct()
+    stored = facts.join(named, FACT.key, "left_semi")
+    inserted = project(voyages, FACT.key, inserted_at="record_no").join(named, FACT.key, "left_semi")
+    unloaded = new_rows(unsound, stored, FACT.key).join(inserted, FACT.key, "left")
     return rejected_records(unloaded.where("inserted_at IS NULL OR record_no < inserted_at"), VOYAGE_FEED)
 
 

@@ -47,15 +47,21 @@ def read_csv_files(
 
 
 def read_csv_feed(
-    spark: SparkSession, path: Paths, feed: Feed, small_file_bytes: int = SMALL_FILE_BYTES
+    spark: SparkSession,
+    path: Paths,
+    feed: Feed,
+    small_file_bytes: int = SMALL_FILE_BYTES,
+    listing: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`read_csv_files` with the ``record_no`` and ``received_on`` that loads need.
 
     Files named by a number arrive in that order, after all others, which arrive in order of name.
     ``received_on`` is the day on which a file was last modified. The records are staged, so a job that
-    makes several passes reads the text only once.
+    makes several passes reads the text only once. A caller that already has the ``listing`` of exactly these
+    files, from :func:`describe_files`, saves making another.
     """
-    listing = _listing(spark, path)
+    if listing is None:
+        listing = _listing(spark, path)
     largest = _largest(listing)
     files = in_order_of_arrival(listing)
     records = _fields(_records(spark, path, feed, largest, small_file_bytes), feed)
@@ -73,9 +79,13 @@ def file_number(file: str) -> Column:
     return F.regexp_extract(file, r"/(-?[0-9]+)\.[^/]*\z", 1).try_cast("bigint")
 
 
+def describe_files(files: DataFrame, *kept: str) -> DataFrame:
+    """Each ``file`` of a ``binaryFile`` source with its ``length`` and ``received_on``. No content is read."""
+    return files.selectExpr(*kept, "_metadata.file_path AS file", "length", "to_date(modificationTime) AS received_on")
+
+
 def _listing(spark: SparkSession, path: Paths) -> DataFrame:
-    files = spark.read.format("binaryFile").load(require(spark, path) if isinstance(path, str) else path)
-    return files.selectExpr("_metadata.file_path AS file", "length", "to_date(modificationTime) AS received_on")
+    return describe_files(spark.read.format("binaryFile").load(require(spark, path) if isinstance(path, str) else path))
 
 
 def _largest(listing: DataFrame) -> int:

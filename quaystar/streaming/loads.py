@@ -16,11 +16,11 @@ from quaystar.plans.loading.enrichment import apply_sea_reports, validate_sea_re
 from quaystar.plans.loading.feed import insert_feed_records
 from quaystar.settings import DEFAULT_RULES, Rules
 from quaystar.site import Site
-from quaystar.sources.csv_files import in_order_of_arrival, read_csv_feed
+from quaystar.sources.csv_files import describe_files, in_order_of_arrival, read_csv_feed
 from quaystar.sources.files import require
 from quaystar.sources.warehouse import StarChange
 from quaystar.streaming.replay import replay_archive
-from quaystar.streaming.runner import Stream, file_reader
+from quaystar.streaming.runner import Stream, file_reader, files_in_bulk
 
 # New files are loaded this many at a time, in their order of arrival, which gives the same star as all at once.
 FILES_PER_BATCH = 10_000
@@ -35,21 +35,23 @@ def voyage_loader(rules: Rules = DEFAULT_RULES) -> Stream:
 def voyage_file_loader(rules: Rules = DEFAULT_RULES) -> Stream:
     """Like :func:`voyage_loader`, for the CSV files of a landing folder. Files must be moved there complete.
 
-    The stream carries only the names of new files, so a large one can still be read by many tasks. It takes all new
-    files in one commit, because Spark would split them up by modification time and not by name.
+    The stream carries only a listing of new files, so a large one can still be read by many tasks. It takes all new
+    files in one commit, because Spark would split them up by modification time and not by name. Where many files
+    land at once, run it within :func:`files_in_bulk`.
     """
 
     def new_files(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
         listing = file_reader(spark, "path string, modificationTime timestamp, length bigint, content binary")
         folder = require(spark, f"{landing}/{FILE_KINDS[feed]}")
-        return listing.load(folder, "binaryFile").selectExpr("path", "_metadata.file_path AS file")
+        return describe_files(listing.load(folder, "binaryFile"), "path")
 
     def load(change: StarChange, files: DataFrame) -> None:
         listed = stage(in_order_of_arrival(files), "new-files")
         for done in range(0, listed.count, FILES_PER_BATCH):
             batch = listed.rows.where(F.col("arrival").between(done + 1, done + FILES_PER_BATCH))
             paths = [path for (path,) in batch.select("path").collect()]
-            insert_feed_records(change, read_csv_feed(change.spark, paths, VOYAGE_FEED), rules)
+            records = read_csv_feed(change.spark, paths, VOYAGE_FEED, listing=batch.drop("path", "arrival"))
+            insert_feed_records(change, records, rules)
 
     return Stream("voyage_file_loader", [VOYAGE_FEED], lambda read: read(VOYAGE_FEED), load, watch=new_files)
 
@@ -77,12 +79,13 @@ def stream_csv_voyage_load(spark: SparkSession, place: Place) -> DataFrame:
     """Load raw voyage files into a new star as they land, each exactly once; returns all facts."""
     site = Site(spark, place)
     warehouse, loader = site.blank_warehouse(), voyage_file_loader(site.settings)
-    if site.settings.landing:
-        loader.start(site.settings.landing, warehouse, site.settings.follow).awaitTermination()
-    else:
-        folder = f"{warehouse.root}/_replay/{loader.name}"
-        for landing in replay_archive(site.archive(), FILE_KINDS[VOYAGE_FEED], folder):
-            loader.start(landing, warehouse).awaitTermination()
+    with files_in_bulk(spark):
+        if site.settings.landing:
+            loader.start(site.settings.landing, warehouse, site.settings.follow).awaitTermination()
+        else:
+            folder = f"{warehouse.root}/_replay/{loader.name}"
+            for landing in replay_archive(site.archive(), FILE_KINDS[VOYAGE_FEED], folder):
+                loader.start(landing, warehouse).awaitTermination()
     return warehouse.table(FACT)
 
 

@@ -21,6 +21,11 @@ from quaystar.streaming.replay import replay
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+# By default Spark lists a stream's new files in a task each, and scans them as if each held 4 MB more than it does.
+_FILES_IN_BULK = {
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    "spark.sql.files.openCostInBytes": "256k",
+}
 
 
 def file_reader(spark: SparkSession, schema: str) -> DataStreamReader:
@@ -28,6 +33,17 @@ def file_reader(spark: SparkSession, schema: str) -> DataStreamReader:
     return spark.readStream.schema(schema).option("maxFileAge", "36500d")
 
 
+@contextmanager
+def files_in_bulk(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task lists or reads many small files at once, unless the session says otherwise.
+
+    Each task reports back with some kilobytes, which is as much as a small file holds. The block must outlast a
+    stream, as its file source takes settings from the session itself and not from the query's copy.
+    """
+    with _with_settings(spark, _unset(spark, _FILES_IN_BULK)):
+        yield
+
+
 def watch_records(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
     """The rows of the Parquet files that appear under ``<inbox>/<table>``."""
     reader = file_reader(spark, table.schema).option("recursiveFileLookup", True)
@@ -64,7 +80,7 @@ class Stream:
             .option("checkpointLocation", f"{store.root}/_progress/{self.name}")
             .foreachBatch(lambda rows, batch_no: self.commit(store, rows, batch_no))
         )
-        with _while_starting(store.spark, _state_settings(store, state_partitions)):
+        with _with_settings(store.spark, _state_settings(store, state_partitions)):
             return (writer if follow else writer.trigger(availableNow=True)).start()
 
     def commit(self, store: TableStore, rows: DataFrame, batch_no: int) -> None:
@@ -110,13 +126,18 @@ def _state_settings(store: TableStore, partitions: int | None) -> dict[str, str]
     if is_local(spark):
         # Only here does the number of cores never change.
         defaults[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
-    settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    settings = _unset(spark, defaults)
     return settings | {_PARTITIONS: str(partitions)} if partitions else settings
 
 
+def _unset(spark: SparkSession, defaults: dict[str, str]) -> dict[str, str]:
+    """Those of the defaults for which the session has no value of its own."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
-def _while_starting(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change settings of the session just long enough for a starting query to copy them."""
+def _with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session until the block ends. A query that starts meanwhile keeps a copy of them."""
     before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)

@@ -1,5 +1,6 @@
 """Properties of plans and scratch storage that only matter on a cluster, checked here in miniature."""
 
+import re
 import subprocess
 import sys
 from datetime import date
@@ -18,10 +19,11 @@ from quaystar.model.star import FACT
 from quaystar.operators import graph, ordered
 from quaystar.operators.relational import aggregate_with_distinct_ids, lookup, narrowed_to
 from quaystar.plans.loading.enrichment import load_sea_reports, validate_sea_reports
-from quaystar.plans.loading.feed import load_feed_records
-from quaystar.plans.staging.feeds import first_voyages
+from quaystar.plans.loading.feed import _rejects, load_feed_records
+from quaystar.plans.staging.feeds import first_voyages, parse_feed
 from quaystar.site import Site
 from tests.compare import assert_matches_sql, rows_of
+from tests.datasets import voyage_record
 
 ROWS = 300_000
 
@@ -81,6 +83,19 @@ def test_only_a_table_of_many_bytes_is_narrowed_to_a_batchs_keys(spark, monkeypa
     assert rows_of(narrowed_to(stored, batch)) == [(7,)]
 
 
+def test_judging_a_few_faulty_records_broadcasts_only_their_voyages(spark, plan):
+    # Deliberately broken records, made up for the test.
+    keys = {1: "5", 2: "1500", 3: "unknown", 2500: "1500", 2501: "3000"}
+    records = [voyage_record(number, idviagem=key, peso="heavy") for number, key in keys.items()]
+    unsound = parse_feed(spark.createDataFrame(records, VOYAGE_FEED.schema), VOYAGE_FEED).unsound
+    facts = execution.stage(spark.range(1000).toDF(FACT.key), "facts").rows
+    voyages = execution.stage(spark.range(1000, 2000).selectExpr("id AS idviagem", "id AS record_no"), "voyages").rows
+    rejects = _rejects(unsound, facts, voyages).select("record_no")
+    assert sorted(rejects.collect()) == [(2,), (3,), (2501,)]
+    sizes = re.findall(r"BroadcastQueryStage .*rowCount=([^,)]+)", plan(rejects))
+    assert max(map(float, sizes)) <= len(records)
+
+
 @pytest.mark.parametrize("name", ["load_relational", "fact_restate_upsert", "load_voyage_feed", "stream_voyage_totals"])
 def test_the_shortcuts_for_large_tables_change_no_result(spark, awkward, monkeypatch, name):
     monkeypatch.setattr("quaystar.operators.relational.LARGE_TABLE_BYTES", 0)

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from quaystar.model.feeds import ENRICHMENT_FEED, VOYAGE_FEED
@@ -92,6 +93,24 @@ def test_the_first_file_wins_whatever_the_batch_size_and_the_file_times(spark, t
     assert facts.select("receita_taxas_eur").collect() == [(86,)]
 
 
+def test_many_small_files_are_loaded_without_a_task_for_each(spark, tmp_path):
+    context, files = spark.sparkContext, 300
+    (tmp_path / "voyage").mkdir()
+    for number in range(files):
+        fields = voyage_record(number)[2:]
+        (tmp_path / f"voyage/{number}.csv").write_text(f"{';'.join(VOYAGE_FEED.columns)}\n{';'.join(fields)}")
+
+    def next_stage() -> int:
+        return context.parallelize([0], 1).map(lambda _: TaskContext.get().stageId()).first()
+
+    first, configured = next_stage(), spark.conf.getAll
+    facts = loads.stream_csv_voyage_load(spark, Settings(landing=str(tmp_path)))
+    stages = map(context.statusTracker().getStageInfo, range(first, next_stage()))
+    assert max(stage.numTasks for stage in stages if stage) < files / 3
+    assert rows_of(facts.select("idviagem")) == rows_of(spark.range(files))
+    assert spark.conf.getAll == configured
+
+
 def test_a_second_replay_delivers_what_the_tables_have_gained(spark, settings):
     replayed, folder = replace(settings, inbox=None), Path(settings.data)
     for voyages in (3, 6, 6):
