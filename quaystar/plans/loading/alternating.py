@@ -52,7 +52,7 @@ def load_alternating_sources(spark: SparkSession, place: Place) -> DataFrame:
     load_feed_records(warehouse, site.feed(VOYAGE_FEED), site.settings)
     renumber_minted(warehouse, site.source)
     load_operational_tables(warehouse, site.source, site.settings)
-    facts = warehouse.facts_with_lineage().where("source IS NOT NULL").withColumn("keys_moved", F.lit(0))
+    facts = warehouse.facts_with_lineage(only_loaded=True).withColumn("keys_moved", F.lit(0))
     for link in MEMBER_LINKS:
         facts = repoint(facts, link.column, _moves(warehouse, link.parent).select("new_id", "new_id"), "keys_moved")
     names = ("barco_nome", "barco_nomeempresa", "condutor_nome", "origem_cidade")

@@ -19,9 +19,9 @@ from quaystar.model.star import FACT, MEMBER_LINKS
 from quaystar.operators.dimensions import repoint
 from quaystar.operators.integrity import IntegrityError
 from quaystar.operators.ordered import number_rows
-from quaystar.operators.relational import new_rows, project, single_row, union_all
+from quaystar.operators.relational import aggregate, new_rows, project, single_row, union_all
 from quaystar.sources.export import MEMBER_SOURCES
-from quaystar.sources.store import Change, Snapshot
+from quaystar.sources.store import FILE, Change, Snapshot
 from quaystar.sources.warehouse import StarChange, Warehouse
 
 # Moved members go to the start of an unused stretch of 2 ** 40 ids. Later feed members follow them there.
@@ -90,8 +90,11 @@ def with_stored_keys(voyages: DataFrame, warehouse: Snapshot) -> DataFrame:
     return voyages
 
 
-def repoint_facts(change: StarChange, moves: dict[Link, DataFrame], log_table: str) -> None:
-    """Apply tables of old and new ids to the facts' keys. ``log_table`` tells how many keys of which facts changed."""
+def repoint_facts(change: StarChange, moves: dict[Link, DataFrame], log_table: str, candidates: str = "true") -> None:
+    """Apply tables of old and new ids to the facts' keys. ``log_table`` tells how many keys of which facts changed.
+
+    ``candidates`` is a condition that every fact with an old id meets. It lets the scan skip the others.
+    """
 
     def move(facts: DataFrame) -> DataFrame:
         facts = facts.withColumn("keys_changed", F.lit(0))
@@ -99,21 +102,23 @@ def repoint_facts(change: StarChange, moves: dict[Link, DataFrame], log_table: s
             facts = repoint(facts, link.column, ids, "keys_changed")
         return facts
 
-    affected = move(change.table(FACT)).where("keys_changed > 0").select(FACT.key, "keys_changed")
-    if (repointed := change.replace(log_table, affected)).count:
-        change.update_facts(repointed.rows, move)
+    moved = move(change.read_located(FACT.name).where(candidates)).where("keys_changed > 0")
+    affected = stage(moved.select(FACT.key, "keys_changed", FILE), "repointed-facts").rows
+    if change.replace(log_table, affected.drop(FILE)).count:
+        change.update_facts(affected, move)
 
 
 def renumber_minted(warehouse: Warehouse, source: Tables) -> None:
     """Move every feed member whose id an operational member has to a free id, with its facts, in one commit."""
     found = concurrently(warehouse.spark, *[partial(_colliding_ids, warehouse, source, link) for link in MEMBER_LINKS])
-    colliding = {link: ids.rows for link, ids in zip(MEMBER_LINKS, found, strict=True) if ids.count}
+    colliding = {link: ids for link, ids in zip(MEMBER_LINKS, found, strict=True) if ids.count}
     if not colliding:
         return
+    spans = [f"{link.column} BETWEEN {ids.metrics['low']} AND {ids.metrics['high']}" for link, ids in colliding.items()]
     with warehouse.change() as change:
-        steps = [partial(_move_members, change, source, link, ids) for link, ids in colliding.items()]
+        steps = [partial(_move_members, change, source, link, ids.rows) for link, ids in colliding.items()]
         moves = concurrently(change.spark, *steps)
-        repoint_facts(change, dict(zip(colliding, moves, strict=True)), "renumbered_facts")
+        repoint_facts(change, dict(zip(colliding, moves, strict=True)), "renumbered_facts", " OR ".join(spans))
 
 
 def _colliding_ids(warehouse: Warehouse, source: Tables, link: Link) -> Written:
@@ -122,14 +127,14 @@ def _colliding_ids(warehouse: Warehouse, source: Tables, link: Link) -> Written:
     ids = operational.where(is_minted(warehouse, dimension, "old_id"))
     if moved_table(dimension) in warehouse:
         ids = new_rows(ids, warehouse.read(moved_table(dimension)), "old_id")
-    return stage(ids, "colliding-ids")
+    return stage(ids, "colliding-ids", low=F.min("old_id"), high=F.max("old_id"))
 
 
 def _move_members(change: StarChange, source: Tables, link: Link, colliding: DataFrame) -> DataFrame:
     dimension, members = link.parent, change.table(link.parent)
     taken = [project(rows, id=dimension.key) for rows in (members, source(MEMBER_SOURCES[dimension]))]
-    spent = single_row(change.spark, id=highest_spent(change, dimension, 0))
-    start = _free_stretch(union_all([*taken, project(change.table(FACT), id=link.column), spent]))
+    spent = highest_spent(change, dimension, 0)
+    start = _free_stretch(union_all([*taken, project(change.table(FACT), id=link.column)]), spent)
     numbered = number_rows(colliding, ["old_id"], "new_id").withColumn("new_id", F.col("new_id") + start)
     moves = change.append(moved_table(dimension), numbered)
     note_minted(change, dimension, start + 1, start + moves.count)
@@ -139,8 +144,18 @@ def _move_members(change: StarChange, source: Tables, link: Link, colliding: Dat
     return moves.rows
 
 
-def _free_stretch(taken: DataFrame) -> int:
-    """The start of the highest stretch of ids that follows a used one, is unused, and is far from overflowing."""
-    used = project(taken, stretch=F.shiftright("id", _STRETCH_BITS)).distinct()
-    free = new_rows(project(used, stretch="stretch + 1"), used, "stretch")
-    return free.where(F.col("stretch") < 2 ** (62 - _STRETCH_BITS)).agg(F.max("stretch")).first()[0] << _STRETCH_BITS
+def _free_stretch(taken: DataFrame, spent: int) -> int:
+    """The start of the highest stretch of ids that follows a used one, is unused, and is far from overflowing.
+
+    ``spent`` counts as taken too. Lower ids matter only if no such stretch lies above it, so they are left out at
+    first, which lets the scans skip every row group without a higher one.
+    """
+
+    def highest_free(ids: DataFrame) -> int | None:
+        ids = ids.union(single_row(ids.sparkSession, id=spent))
+        stretches = project(ids, stretch=F.shiftright("id", _STRETCH_BITS))
+        with_next = stretches.selectExpr("stack(2, stretch, true, stretch + 1, false) AS (stretch, used)")
+        free = aggregate(with_next, "stretch", used="any(used)").where("NOT used")
+        return free.where(F.col("stretch") < 2 ** (62 - _STRETCH_BITS)).agg(F.max("stretch")).first()[0]
+
+    return (highest_free(taken.where(F.col("id") > spent)) or highest_free(taken)) << _STRETCH_BITS

@@ -27,6 +27,9 @@ from quaystar.sources.files import FileSystem
 MAX_SMALL_FILES = 64
 SMALL_FILE_BYTES = 8 * 1024 * 1024
 
+# The column that tells which file holds a row.
+FILE = "file_path"
+
 
 class Snapshot:
     """The tables of a store at one version, and the small JSON ``notes`` that jobs keep with them."""
@@ -60,6 +63,15 @@ class Snapshot:
             self._listed[name] = entry, self._read_paths(name, self.paths(name))
         return self._listed[name][1]
 
+    def read_own(self, name: str) -> DataFrame:
+        """The rows that the store wrote itself, without opening a table's adopted files."""
+        return self._read_paths(name, [path for path in self.paths(name) if path.startswith(f"{self.root}/")])
+
+    def read_located(self, name: str) -> DataFrame:
+        """A table's rows, each with its ``file_path``."""
+        file = F.col(f"_metadata.{FILE}") if self.paths(name) else F.lit(None).cast("string")
+        return self.read(name).withColumn(FILE, file)
+
     def _read_paths(self, name: str, paths: Sequence[str]) -> DataFrame:
         schema = self._manifest["tables"][name]["schema"]
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
@@ -83,12 +95,16 @@ class Change(Snapshot):
         return self._write(name, rows, [], metrics)
 
     def rewrite(self, name: str, keys: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> Written:
-        """Pass the files that hold one of the distinct ``keys`` through ``transform``, and keep the others."""
+        """Pass the files that hold one of the distinct ``keys`` through ``transform``, and keep the others.
+
+        Keys that bring their ``file_path`` from :meth:`read_located` spare the table a search.
+        """
         stored = self.read(name)
         if len(stored.inputFiles()) <= 1:
             return self.replace(name, transform(stored))
-        located = stored.select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "left_semi")
-        return self._swap(name, _files_of(located), transform)
+        if FILE not in keys.columns:
+            keys = stored.select(*keys.columns, f"_metadata.{FILE}").join(keys, keys.columns, "left_semi")
+        return self._swap(name, _files_of(keys), transform)
 
     def _merge_small_files(self, name: str) -> None:
         small = _files_of(self.read(name).select("_metadata.*").where(F.col("file_size") < SMALL_FILE_BYTES))
@@ -126,7 +142,7 @@ def _as_path(uri: str) -> str:
 
 def _files_of(rows: DataFrame) -> set[str]:
     """The distinct values of ``file_path``, which are no more than the listing that Spark holds anyway."""
-    return {_as_path(uri) for (uri,) in rows.select("file_path").distinct().collect()}
+    return {_as_path(uri) for (uri,) in rows.select(FILE).distinct().collect()}
 
 
 def _folders(file: str) -> list[str]:

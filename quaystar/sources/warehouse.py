@@ -11,7 +11,7 @@ from quaystar.execution import Written
 from quaystar.model.spec import Table
 from quaystar.model.star import FACT, STAR_TABLES
 from quaystar.operators.validation import conform
-from quaystar.sources.store import Change, Snapshot, TableStore
+from quaystar.sources.store import FILE, Change, Snapshot, TableStore
 
 # Stored beside each fact: the load that inserted it and the warehouse version that this made; the feed record and
 # delivery that it came from; and the number of the record, or file, of the last sea report applied to it. All are null
@@ -32,8 +32,10 @@ class _Star(Snapshot):
         """One of the five star tables, with exactly the model's columns."""
         return self.read(table.name).select(*table.columns)
 
-    def facts_with_lineage(self) -> DataFrame:
-        return conform(self.read(FACT.name), STORED_FACT)
+    def facts_with_lineage(self, only_loaded: bool = False) -> DataFrame:
+        """All facts, or only those that a load inserted. None of those lies in an adopted file."""
+        facts = self.read_own(FACT.name).where("source IS NOT NULL") if only_loaded else self.read(FACT.name)
+        return conform(facts, STORED_FACT)
 
 
 class StarChange(Change, _Star):
@@ -50,12 +52,15 @@ class StarChange(Change, _Star):
         return self.append(FACT.name, conform(facts.withColumns(lineage), STORED_FACT), **metrics)
 
     def update_facts(self, voyages: DataFrame, update: Callable[[DataFrame], DataFrame]) -> Written:
-        """Apply ``update`` to the fact files that hold any of ``voyages``, which has one row per voyage."""
+        """Apply ``update`` to the fact files that hold any of ``voyages``, which has one row per voyage.
+
+        If ``voyages`` tells each one's ``file_path``, the facts are not searched for them.
+        """
 
         def transform(facts: DataFrame) -> DataFrame:
             return conform(update(conform(facts, STORED_FACT)), STORED_FACT)
 
-        return self.rewrite(FACT.name, voyages.select(FACT.key), transform)
+        return self.rewrite(FACT.name, voyages.select(FILE if FILE in voyages.columns else FACT.key), transform)
 
     def _arranged(self, name: str, rows: DataFrame) -> DataFrame:
         """Each fact file holds one sorted range of voyages, so an update of neighbouring ones touches few files."""
