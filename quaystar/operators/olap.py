origin_rollup: count distinct vessels apart from the sums

Symptom: A report of about 300 rows shuffled more than four times the size of the fact table.
Evidence: On 0.02 GB it wrote and read 94 MB of shuffle; 70 MB came from copying every port and vessel pair, with its names and sums, to all three levels for the distinct count.
Fix: Add up the measures per port, and count vessels from bare port and vessel ids partitioned by vessel, so that the copies for each level stay inside their task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 213 -> 245 s, shuffle 0.94 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.12 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 352 -> 103 MB; at 6 GB of input CPU 740 -> 457 s, shuffle 5.68 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.68 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 1074 -> 268 MB; with hot keys, at 1 GB of input CPU 230 -> 170 s, shuffle 0.72 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 285 -> 103 MB.

@@ -34,6 +34,17 @@ def rollup(rows: DataFrame, levels: Sequence[str], within: Sequence[str] = (), *
     return totals.select(*within, "depth", *levels, *measures)
 
 
+def distinct_rollup(rows: DataFrame, levels: Sequence[str], member: str) -> DataFrame:
+    """The rows of :func:`rollup` with the exact number of distinct ``members`` in each. Null is no member.
+
+    If ``rows`` are partitioned by ``member``, their copies for the higher levels never cross a shuffle.
+    """
+    copies = rows.withColumn("depth", F.explode(F.lit(list(range(len(levels) + 1)))))
+    blanked = {level: f"if(depth > {above}, {level}, NULL)" for above, level in enumerate(levels)}
+    memberships = project(copies, member, "depth", **blanked).distinct()
+    return aggregate(memberships, "depth", *levels, members=F.count(member))
+
+
 def cube(rows: DataFrame, dimensions: Sequence[str], **measures: Column) -> DataFrame:
     """Measures for every subset of the dimensions.
 

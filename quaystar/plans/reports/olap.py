@@ -21,7 +21,7 @@ from quaystar.model.star import (
     SEA_STATES,
     VESSEL,
 )
-from quaystar.operators.olap import crosstab, cube, dice, distinct_cube, rollup, top_rows, wide_view
+from quaystar.operators.olap import crosstab, cube, dice, distinct_cube, distinct_rollup, rollup, top_rows, wide_view
 from quaystar.operators.ordered import rank_descending
 from quaystar.operators.relational import aggregate, fill_zero, follow, lookup
 from quaystar.plans.reports.measures import TRAFFIC, mean_hours, of_summaries, summarise, summarise_along
@@ -53,11 +53,25 @@ def time_rollup(spark: SparkSession, place: Place) -> DataFrame:
     return rollup(days, CALENDAR_LEVELS, ["date_role"], **of_summaries(*TRAFFIC, "teu"), mean_hours=mean_hours())
 
 
+def vessels_by_origin(star: Tables, *levels: str) -> DataFrame:
+    """The number of distinct ``vessels`` at every depth of a hierarchy of origin attributes."""
+    pairs = star(FACT).select(ORIGIN.column, VESSEL.column).distinct()
+    # A vessel has at most one row per port by now. The count is given because adaptive execution merges partitions by
+    # their bytes, and would put too many of these narrow rows into one task's hash table.
+    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    visits = follow(pairs.repartition(partitions, VESSEL.column), ORIGIN, star, *levels)
+    return distinct_rollup(visits, levels, VESSEL.column).withColumnRenamed("members", "vessels")
+
+
 @job
 def origin_rollup(spark: SparkSession, place: Place) -> DataFrame:
-    """Traffic and distinct vessels by origin city, by country and in total, with each group's share."""
-    pairs = summarise_along(Site(spark, place).star, ORIGIN, "pais", "cidade", also_by=(VESSEL.column,))
-    groups = rollup(pairs, ["pais", "cidade"], **of_summaries(*TRAFFIC), vessels=F.count_distinct(VESSEL.column))
+    """Traffic and distinct vessels by origin city, by country and in total, with each group's share.
+
+    Vessels are counted apart from the sums, which would otherwise be shuffled once for every vessel and level.
+    """
+    star, levels = Site(spark, place).star, ("pais", "cidade")
+    sums = rollup(summarise_along(star, ORIGIN, *levels), levels, **of_summaries(*TRAFFIC))
+    groups = lookup(sums, vessels_by_origin(star, *levels), ["depth", *levels], nulls_match=True)
     siblings = Window.partitionBy("depth", F.when(F.col("depth") == 2, F.col("pais")))
     share = ratio("voyages", F.sum("voyages").over(siblings))
     return groups.withColumn("share_of_parent", F.when(F.col("depth") > 0, share))

@@ -1,9 +1,10 @@
 from quaystar.plans.loading.relational import load_relational
 from quaystar.plans.reports.dashboards import DATA_SETS, dashboard_refresh
-from quaystar.plans.reports.olap import star_view
+from quaystar.plans.reports.olap import origin_rollup, star_view
 from quaystar.settings import Settings
 from quaystar.site import Site
 from quaystar.sources.warehouse import Warehouse
+from tests import datasets
 from tests.compare import rows_of
 
 
@@ -21,3 +22,17 @@ def test_dashboards_are_rebuilt_after_a_load_and_only_then(spark, harbour, tmp_p
         totals = dashboard_refresh(spark, settings).groupBy("data_set").sum("voyages", "revenue_eur")
         assert rows_of(totals) == [(name, 2, 60) for name in sorted(DATA_SETS)]
     assert Site(spark, settings).output("dashboard_refresh").version == 2
+
+
+def test_origins_roll_up_over_null_repeated_and_dangling_keys(spark, tmp_path):
+    ports = [(1, "Vigo", "Espanha"), (2, "Vigo", "Espanha"), (3, None, "Espanha"), (4, None, None), (4, None, None)]
+    visits = [(1, 7), (1, 7), (2, 7), (2, 8), (3, 7), (3, None), (4, None), (99, 9), (None, 9)]
+    facts = [datasets.fact(1, d_localizacao_idlocalizacao=port, d_barco_idbarco=vessel) for port, vessel in visits]
+    assert rows_of(origin_rollup(spark, datasets.write_tables(tmp_path, localizacao=ports, f_viagem=facts))) == [
+        (0, None, None, 8, 800, 16, 80, 2, None),
+        (1, "Espanha", None, 6, 600, 12, 60, 2, 0.75),
+        (1, None, None, 2, 200, 4, 20, 0, 0.25),
+        (2, "Espanha", "Vigo", 4, 400, 8, 40, 2, 4 / 6),
+        (2, "Espanha", None, 2, 200, 4, 20, 1, 2 / 6),
+        (2, None, None, 2, 200, 4, 20, 0, 1.0),
+    ]

@@ -123,6 +123,12 @@ def test_companies_are_read_only_by_reports_that_show_them(spark, sample, plan):
     assert "empresabarco.parquet" not in plan(all_jobs()["slice_dice"](spark, sample))
 
 
+def test_the_origin_rollup_shuffles_vessels_with_nothing_but_their_ports_id(spark, sample, plan):
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan(all_jobs()["origin_rollup"](spark, sample)))
+    with_vessels = {re.sub(r"#\d+L?", "", columns) for columns in shuffled if "d_barco_idbarco" in columns}
+    assert with_vessels == {"d_localizacao_idlocalizacao, d_barco_idbarco"}
+
+
 def test_top_voyages_are_limited_before_the_shuffle(spark, sample, plan):
     assert "row_number(), 5, Partial" in plan(all_jobs()["drill_through_top_voyages"](spark, sample))
 
