@@ -9,14 +9,17 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quaystar.model.spec import Table, Tables
+from quaystar.model.spec import Link, Table, Tables
 from quaystar.operators.relational import aggregate, follow, named, project
 
 
-def wide_view(fact: Table, star: Tables) -> DataFrame:
-    """The facts whose keys all resolve, with every attribute of every dimension as ``<role>_<attribute>``."""
+def wide_view(fact: Table, star: Tables, first: Sequence[Link] = ()) -> DataFrame:
+    """The facts whose keys all resolve, with every attribute of every dimension as ``<role>_<attribute>``.
+
+    The links in ``first`` are joined before the others.
+    """
     rows = star(fact)
-    for link in fact.links:
+    for link in dict.fromkeys([*first, *fact.links]):
         attributes = {f"{link.role}_{name}": name for name in link.parent.columns if name != link.parent.key}
         rows = follow(rows, link, star, **attributes)
     return rows

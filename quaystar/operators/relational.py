@@ -19,6 +19,8 @@ from quaystar.model.spec import Link, Tables
 
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 LARGE_TABLE_BYTES = 256 * 1024 * 1024
+# A join's hash table cannot spill, and takes several times the bytes that its rows take in storage.
+MAX_HASHED_BYTES_PER_TASK = 8 * 1024 * 1024
 
 
 def named(columns: Mapping[str, Column | str]) -> list[Column]:
@@ -115,6 +117,13 @@ def is_large(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) > LARGE_TABLE_BYTES
 
 
+def suits_hash_join(table: DataFrame) -> bool:
+    """Whether a table is too large to broadcast, yet small enough for each task to hash its share of it."""
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    conf = table.sparkSession._jsparkSession.sessionState().conf()
+    return conf.autoBroadcastJoinThreshold() < size <= conf.numShufflePartitions() * MAX_HASHED_BYTES_PER_TASK
+
+
 def narrowed_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """A table to use in place of ``stored`` when only its rows with one of ``keys`` matter.
 

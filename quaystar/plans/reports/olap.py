@@ -13,17 +13,21 @@ from quaystar.model.star import (
     ARRIVAL,
     CALENDAR_LEVELS,
     D_DATE,
+    D_SKIPPER,
+    D_VESSEL,
     DEPARTURE,
     FACT,
     MEASURES,
     ORIGIN,
     ROUGH_SEA_STATES,
     SEA_STATES,
+    SKIPPER,
+    STAR_TABLES,
     VESSEL,
 )
 from quaystar.operators.olap import crosstab, cube, dice, distinct_cube, distinct_rollup, rollup, top_rows, wide_view
 from quaystar.operators.ordered import rank_descending
-from quaystar.operators.relational import aggregate, fill_zero, follow, lookup
+from quaystar.operators.relational import aggregate, fill_zero, follow, lookup, suits_hash_join
 from quaystar.plans.reports.measures import TRAFFIC, mean_hours, of_summaries, summarise, summarise_along
 from quaystar.site import Site
 
@@ -32,16 +36,29 @@ WINTER_QUARTERS = (1, 4)
 TOP_VOYAGES = 5
 
 
-@job
-def star_view(spark: SparkSession, place: Place) -> DataFrame:
-    """Each fact with its vessel, company, skipper, origin and both dates; SQL users find it as ``star_view``."""
-    wide = wide_view(FACT, Site(spark, place).star)
+def _shown(wide: DataFrame) -> DataFrame:
     wide = wide.withColumnsRenamed({"partida_datacompleta": "partida_data", "chegada_datacompleta": "chegada_data"})
     # A skipper's sex is left out: for operational skippers it is a drawn stand-in, not a fact.
     hidden = {*FACT.columns, "condutor_sexo"}
-    view = wide.select(FACT.key, *MEASURES, *[column for column in wide.columns if column not in hidden])
+    return wide.select(FACT.key, *MEASURES, *[column for column in wide.columns if column not in hidden])
+
+
+@job
+def star_view(spark: SparkSession, place: Place) -> DataFrame:
+    """Each fact with its vessel, company, skipper, origin and both dates; SQL users find it as ``star_view``.
+
+    The result is planned for being read whole. The named view has the same rows but no hint, so that Spark can
+    still broadcast a dimension that a query has narrowed down.
+    """
+    site = Site(spark, place)
+    star = {table: site.star(table) for table in STAR_TABLES}
+    view = _shown(wide_view(FACT, star.get))
     view.createOrReplaceTempView(STAR_VIEW)
-    return view
+    if not (suits_hash_join(star[D_SKIPPER].drop("sexo")) and suits_hash_join(star[D_VESSEL])):
+        return view
+    # The facts are shuffled for both, so the wider vessel comes second. Hashing it saves sorting the widened facts.
+    star[D_VESSEL] = star[D_VESSEL].hint("shuffle_hash")
+    return _shown(wide_view(FACT, star.get, first=[SKIPPER])).select(view.columns)
 
 
 @job

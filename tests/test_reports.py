@@ -1,3 +1,5 @@
+from datetime import date
+
 from quaystar.plans.loading.relational import load_relational
 from quaystar.plans.reports.dashboards import DATA_SETS, dashboard_refresh
 from quaystar.plans.reports.olap import origin_rollup, star_view
@@ -13,6 +15,21 @@ def test_the_wide_view_is_open_to_sql(spark, sample):
     assert spark.sql("SELECT count(partida_ano) FROM star_view").first() == (facts,)
 
 
+def test_the_wide_view_repeats_facts_of_repeated_members_and_drops_unresolved_ones(spark, tmp_path, spread_out):
+    keys = [(10, 5), (12, 5), (None, 5), (10, None), (99, 5), (10, 99)]
+    folder = datasets.write_harbour(
+        tmp_path,
+        barco=[*datasets.HARBOUR["barco"], datasets.HARBOUR["barco"][0]],
+        condutor=[(5, None, None, None)] * 2,
+        d_tempo=[datasets.calendar_row(1, date(2024, 1, 1))],
+        f_viagem=[datasets.fact(n, d_barco_idbarco=v, d_condutor_idcondutor=s) for n, (v, s) in enumerate(keys)],
+    )
+    wide = star_view(spark, folder)
+    names = wide.select("idviagem", "barco_nome", "barco_nomeempresa", "condutor_nome")
+    assert rows_of(names) == [(0, "Aurora", "Atlântico", None)] * 4 + [(1, "Cisne", None, None)] * 2
+    assert rows_of(wide) == rows_of(spark.table("star_view"))
+
+
 def test_dashboards_are_rebuilt_after_a_load_and_only_then(spark, harbour, tmp_path):
     settings = Settings(source=str(harbour), warehouse=f"{tmp_path}/w", output=f"{tmp_path}/o")
     Warehouse.open_or_create(spark, settings.warehouse)

@@ -123,6 +123,25 @@ def test_companies_are_read_only_by_reports_that_show_them(spark, sample, plan):
     assert "empresabarco.parquet" not in plan(all_jobs()["slice_dice"](spark, sample))
 
 
+def test_the_wide_view_adds_vessels_after_both_member_shuffles(spark, sample, spread_out, plan):
+    text = plan(all_jobs()["star_view"](spark, sample))
+    facts = [columns for columns in re.findall(r"\) Exchange\nInput (.*)", text) if FACT.key in columns]
+    assert ["barco_nome" in columns for columns in facts[:2]] == [False, False]
+    assert "ShuffledHashJoin Inner BuildRight" in text and "Broadcast" not in text
+    assert "ShuffledHashJoin" not in plan(spark.table("star_view"))
+
+
+def test_vessels_are_hashed_only_if_too_many_to_broadcast_and_few_for_a_task(spark, sample, plan, request, monkeypatch):
+    assert "ShuffledHashJoin" not in plan(all_jobs()["star_view"](spark, sample))
+    request.getfixturevalue("spread_out")
+    monkeypatch.setattr("quaystar.operators.relational.MAX_HASHED_BYTES_PER_TASK", 100)
+    assert "ShuffledHashJoin" not in plan(all_jobs()["star_view"](spark, sample))
+
+
+def test_the_wide_view_is_the_same_when_nothing_is_broadcast(spark, any_data, spread_out):
+    assert_matches_sql(all_jobs()["star_view"](spark, any_data), plain_sql("star_view"), any_data)
+
+
 def test_the_origin_rollup_shuffles_vessels_with_nothing_but_their_ports_id(spark, sample, plan):
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan(all_jobs()["origin_rollup"](spark, sample)))
     with_vessels = {re.sub(r"#\d+L?", "", columns) for columns in shuffled if "d_barco_idbarco" in columns}
